@@ -1,0 +1,204 @@
+"""Ordered windows and lookups that stay parallel when one key holds much of the table.
+
+Aggregations absorb a hot key by themselves, in their map-side half. A window does not: it sorts
+all rows of a key in one task. Nor does a join next to an aggregation on the same key, which
+adaptive execution refuses to split.
+
+The operators here first count and sample their input to find the keys that exceed one task's fair
+share, and cut these into slices. The sample decides only where the work is divided; every row is
+processed and the result is exact wherever the cuts fall. Without hot keys the plan is the plain
+window or join.
+"""
+
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from daybook.functions.measures import or_zero
+from daybook.session import parallelism
+
+# Keys with fewer rows are never cut: the extra tasks would cost more than they save.
+MIN_SLICE_ROWS_SETTING = "spark.daybook.minSliceRows"
+MIN_SLICE_ROWS = 50_000
+
+SLICES_PER_TASK = 4
+SAMPLES_PER_SLICE = 32
+
+
+@dataclass(frozen=True)
+class _HotKeys:
+    """One row per hot key, with the sorted array ``cuts`` of the rows at which slices start.
+
+    There are about ``SLICES_PER_TASK`` cuts per task at most, however large the input is. That
+    bound is what allows this table, and anything with one row per slice, to be broadcast.
+    """
+
+    table: DataFrame
+    slice_rows: int
+    most_cuts: int
+    repeats_a_cut: bool
+
+
+def _find_hot_keys(rows: DataFrame, keys: Sequence[str], position: Column) -> _HotKeys | None:
+    spark = rows.sparkSession
+    total = rows.count()
+    slice_rows = max(
+        int(spark.conf.get(MIN_SLICE_ROWS_SETTING, str(MIN_SLICE_ROWS))),
+        total // (SLICES_PER_TASK * parallelism(spark)),
+    )
+    if total <= slice_rows:
+        return None
+
+    stride = min(SAMPLES_PER_SLICE, slice_rows)
+    in_order = Window.partitionBy(*keys).orderBy("position")
+    cuts = (
+        rows.sample(stride / slice_rows, seed=0)
+        .select(*keys, position.alias("position"))
+        .withColumn("number", F.row_number().over(in_order))
+        .where(F.col("number") % stride == 0)
+        .groupBy(*keys)
+        .agg(F.sort_array(F.collect_list("position")).alias("cuts"))
+        .withColumn("cut_count", F.size("cuts"))
+        .withColumn("repeats", F.size(F.array_distinct("cuts")) < F.size("cuts"))
+    )
+    found = cuts.toArrow()
+    if not found.num_rows:
+        return None
+    return _HotKeys(
+        table=spark.createDataFrame(found, cuts.schema).select(*keys, "cuts"),
+        slice_rows=slice_rows,
+        most_cuts=max(found["cut_count"].to_pylist()),
+        repeats_a_cut=any(found["repeats"].to_pylist()),
+    )
+
+
+def _attach(rows: DataFrame, per_slice: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Left join to a table with at most one row per slice, null keys matching each other."""
+    renamed = {key: f"_hot_{key}" for key in keys}
+    same_key = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
+    small = F.broadcast(per_slice.withColumnsRenamed(renamed))
+    return rows.join(small, same_key, "left").drop(*renamed.values())
+
+
+def salted_join(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join ``rows`` to a ``lookup`` with one row per key, spreading the rows of hot keys.
+
+    The lookup row of a hot key is copied to each of its slices. A right join can therefore return
+    such a row unmatched more than once, so follow it with an aggregation by ``keys``.
+    """
+    hot = _find_hot_keys(rows, keys, F.lit(0))
+    if hot is None:
+        return rows.join(lookup, list(keys), how)
+
+    last_slice = or_zero(F.array_size("cuts")).cast("long")
+    # The partition id spreads even identical rows, and is the same when a task is run again.
+    spread = F.xxhash64(*rows.columns, F.spark_partition_id())
+    salted = _attach(rows, hot.table, keys).withColumn("salt", F.pmod(spread, last_slice + 1))
+    copied = _attach(lookup, hot.table, keys).withColumn(
+        "salt", F.explode(F.sequence(F.lit(0), last_slice))
+    )
+    return salted.drop("cuts").join(copied.drop("cuts"), [*keys, "salt"], how).drop("salt")
+
+
+def with_history(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], **latest: Column
+) -> DataFrame:
+    """Put the rows of each key in order, and tell each row what came before it.
+
+    Returns the columns ``keys`` and ``order`` (ascending, nulls first) and ``seq``, which numbers
+    a key's rows from 1. Each keyword adds a column: the last value other than null that its
+    expression had on an earlier row of the key. That is ``lag`` for an expression that is never
+    null, and an as-of lookup for one that is null on the rows to be passed over.
+    """
+    columns = [*keys, *order]
+    rows = rows.select(*columns)
+    hot = _find_hot_keys(rows, keys, F.struct(*order))
+    if hot is None:
+        result = _running(_valued(rows, F.lit(1), latest), keys, order, latest)
+    elif hot.repeats_a_cut:
+        # Copies of one row fill more than a slice, and no cut can separate them. Count them
+        # instead, and write them out again afterwards.
+        counted = _valued(rows.groupBy(*columns).count(), F.col("count"), latest)
+        result = _expand_copies(_running_sliced(counted, keys, order, latest, hot), latest, hot)
+    else:
+        result = _running_sliced(_valued(rows, F.lit(1), latest), keys, order, latest, hot)
+    return result.select(*columns, (F.col("rows_before") + 1).alias("seq"), *latest)
+
+
+def _valued(rows: DataFrame, copies: Column, latest: dict[str, Column]) -> DataFrame:
+    own = {f"own_{name}": value for name, value in latest.items()}
+    return rows.withColumns({"copies": copies, **own})
+
+
+def _running(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], names: Sequence[str]
+) -> DataFrame:
+    earlier = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    return rows.withColumns(
+        {
+            "rows_before": or_zero(F.sum("copies").over(earlier)),
+            **{name: F.last(f"own_{name}", ignorenulls=True).over(earlier) for name in names},
+        }
+    )
+
+
+def _with_slice(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], hot: _HotKeys
+) -> DataFrame:
+    """Add ``slice``, the number of cuts at or before the row, found by binary search."""
+    rows = _attach(rows, hot.table, keys).withColumn("slice", F.lit(0))
+    for bit in reversed(range(hot.most_cuts.bit_length())):
+        further = F.col("slice") + (1 << bit)
+        is_past = F.get("cuts", further - 1) <= F.struct(*order)
+        rows = rows.withColumn("slice", F.when(is_past, further).otherwise(F.col("slice")))
+    return rows
+
+
+def _running_sliced(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], names: Sequence[str], hot: _HotKeys
+) -> DataFrame:
+    """Run the window inside each slice, then add what the key's earlier slices hand on."""
+    sliced = _with_slice(rows, keys, order, hot)
+    slice_key = [*keys, "slice"]
+
+    def last_in_slice(column: str) -> Column:
+        return F.max_by(column, F.when(F.col(column).isNotNull(), F.struct(*order))).alias(column)
+
+    summaries = (
+        sliced.where(F.col("cuts").isNotNull())
+        .groupBy(*slice_key)
+        .agg(F.sum("copies").alias("copies"), *[last_in_slice(f"own_{name}") for name in names])
+    )
+    handed_on = _running(summaries, keys, ["slice"], names).select(
+        *slice_key, *[F.col(name).alias(f"carried_{name}") for name in ["rows_before", *names]]
+    )
+    local = _running(sliced.drop("cuts"), slice_key, order, names)
+    return _attach(local, handed_on, slice_key).withColumns(
+        {
+            "rows_before": F.col("rows_before") + or_zero("carried_rows_before"),
+            **{name: F.coalesce(name, f"carried_{name}") for name in names},
+        }
+    )
+
+
+def _expand_copies(rows: DataFrame, names: Sequence[str], hot: _HotKeys) -> DataFrame:
+    """Turn each counted row back into its copies, a bounded run of them at a time."""
+    run = min(hot.slice_rows, MIN_SLICE_ROWS)
+    last_copy = F.col("copies") - 1
+    run_end = F.least(F.col("run_start") + run - 1, last_copy)
+    is_repeat = F.col("copy") > 0
+    return (
+        rows.withColumn("run_start", F.explode(F.sequence(F.lit(0), last_copy, F.lit(run))))
+        .repartition(parallelism(rows.sparkSession))
+        .withColumn("copy", F.explode(F.sequence("run_start", run_end)))
+        .withColumns(
+            {
+                "rows_before": F.col("rows_before") + F.col("copy"),
+                **{n: F.coalesce(F.when(is_repeat, F.col(f"own_{n}")), n) for n in names},
+            }
+        )
+    )
