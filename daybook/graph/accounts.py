@@ -4,6 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from daybook.graph.contraction import connected_components
+from daybook.operators.skew import salted_join
+from daybook.schema import SESSION_KEY
 from daybook.sources.workspace import materialize
 
 
@@ -13,26 +15,22 @@ def linked_accounts(events: DataFrame) -> DataFrame:
     A group is everyone connected by a chain of shared session ids. The users of a session are tied
     to its lowest user and not to each other, so a session of any size adds one link per user.
     """
+    visitors = materialize(events.select(*SESSION_KEY).distinct(), "session_users")
     hosts = materialize(
-        events.select("session_id", "user_id")
-        .distinct()
-        .groupBy("session_id")
+        visitors.groupBy("session_id")
         .agg(F.min("user_id").alias("host"), F.count("*").alias("users"))
         .where(F.col("users") > 1),
         "shared_sessions",
     )
-    links = events.join(hosts, "session_id").select(
-        F.col("user_id").alias("a"), F.col("host").alias("b")
-    )
+    links = salted_join(visitors, hosts, ["session_id"]).select("user_id", "host").toDF("a", "b")
     members = connected_components(links).withColumnRenamed("node", "user_id")
-    groups = materialize(
-        members.groupBy("component").agg(F.min("user_id").alias("lowest"), F.count("*").alias("size")),
-        "account_groups",
+    groups = members.groupBy("component").agg(
+        F.min("user_id").alias("lowest"), F.count("*").alias("size")
     )
     return (
-        events.select("user_id")
+        visitors.select("user_id")
         .distinct()
-        .join(members.join(groups, "component"), "user_id", "left")
+        .join(salted_join(members, groups, ["component"]), "user_id", "left")
         .select(
             "user_id",
             F.coalesce("lowest", "user_id").alias("group_id"),

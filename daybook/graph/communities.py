@@ -5,12 +5,12 @@ from pyspark.sql import functions as F
 
 from daybook.functions.measures import or_zero
 from daybook.graph.co_enrolment import learners
-from daybook.graph.contraction import relabelled
+from daybook.graph.contraction import connected_components, relabelled
 from daybook.operators.skew import with_history
 from daybook.sources.workspace import materialize, materialize_measured
 
 # Two groups merge only if they are linked more than this many times as often as by chance.
-RESOLUTION = 2.0
+RESOLUTION = 3.0
 
 
 def _links(enrolments: DataFrame) -> DataFrame:
@@ -33,28 +33,33 @@ def _links(enrolments: DataFrame) -> DataFrame:
     return ring.select(F.inline(both_ways), F.lit(1).alias("weight"))
 
 
-def _best_merges(links: DataFrame, total_weight: int, resolution: float) -> DataFrame:
-    """Each group joins the larger neighbour that it is tied to most, unless that one moves too.
+def _closest_neighbours(links: DataFrame, total_weight: int, resolution: float) -> DataFrame:
+    """An edge from each group to the one it is tied to most, if merging the two adds modularity.
 
-    A tie is the gain in modularity, scaled by the sizes so that big groups do not swallow the rest.
+    A tie is that gain scaled by the groups' sizes, so that big groups do not swallow the rest.
     """
-    volumes = links.groupBy("a").agg(F.sum("weight").cast("double").alias("volume"))
+    volumes = materialize(
+        links.groupBy("a").agg(F.sum("weight").cast("double").alias("volume")), "volumes"
+    )
     by_chance = F.col("a_volume") * F.col("b_volume") / total_weight
     tie = (F.col("weight") - resolution * by_chance) / F.sqrt(by_chance)
-    wishes = (
-        links.join(volumes.toDF("a", "a_volume"), "a")
+    return (
+        links.where(F.col("a") != F.col("b"))
+        .join(volumes.toDF("a", "a_volume"), "a")
         .join(volumes.toDF("b", "b_volume"), "b")
-        .where((tie > 0) & (F.struct("a_volume", "a") < F.struct("b_volume", "b")))
-        .groupBy(F.col("a").alias("node"))
-        .agg(F.max(F.struct(tie, "b"))["b"].alias("label"))
+        .where(tie > 0)
+        .groupBy("a")
+        .agg(F.max(F.struct(tie, "b"))["b"].alias("b"))
     )
-    return wishes.join(wishes.select(F.col("node").alias("label")), "label", "left_anti")
 
 
 def course_communities(
     events: DataFrame, courses: DataFrame, resolution: float = RESOLUTION
 ) -> DataFrame:
-    """Every catalogued course with its community, found by merging while modularity grows.
+    """Every catalogued course with its community.
+
+    Each course starts as a group. At every step all groups merge with their closest neighbour, if
+    they have one, which at least halves their number (affinity clustering).
 
     A community is named after its course with the most learners. ``cohesion`` is the share of its
     courses' links that stay inside it. A course that shares no learner is a community of one. A
@@ -70,10 +75,9 @@ def course_communities(
         )
         if not graph["weight"]:
             break
-        merge, step = materialize_measured(
-            _best_merges(links, graph["weight"], resolution), "merges", merged=F.count("*")
-        )
-        if not step["merged"]:
+        closest = _closest_neighbours(links, graph["weight"], resolution)
+        merge = connected_components(closest).toDF("node", "label")
+        if merge.isEmpty():
             break
         merges.append(merge)
         links = relabelled(links, ["a", "b"], [merge])

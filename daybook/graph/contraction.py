@@ -32,19 +32,19 @@ def connected_components(edges: DataFrame) -> DataFrame:
         between = edges.where(F.col("a") != F.col("b")).select(
             F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")
         )
-        edges, measured = materialize_measured(between.distinct(), "edges", edges=F.count("*"))
-        if not measured["edges"]:
-            break
+        edges = materialize(between.distinct(), "edges")
         priorities = {f"{end}_priority": F.xxhash64(F.lit(step), end) for end in ("a", "b")}
-        merge = (
+        offers = (
             edges.withColumns(priorities)
             .mapInArrow(propose_labels, "node string, label string, priority bigint")
             .groupBy("node")
-            .agg(F.min(F.struct("priority", "label"))["label"].alias("label"))
+            .agg(
+                F.min(F.struct("priority", "label"))["label"].alias("label"),
+                (F.min("label") != F.max("label")).alias("is_disputed"),
+            )
         )
-        merges.append(materialize(merge, "merges"))
-        edges = relabelled(edges, ["a", "b"], merges[-1:])
-
-    if not merges:
-        return edges.toDF("node", "component")
-    return relabelled(merges[0].withColumnRenamed("label", "component"), ["component"], merges[1:])
+        merge, measured = materialize_measured(offers, "merges", disputes=F.count_if("is_disputed"))
+        merges.append(merge.select("node", "label"))
+        if not measured["disputes"]:
+            return relabelled(merges[0].toDF("node", "component"), ["component"], merges[1:])
+        edges = relabelled(edges, ["a", "b"], [merge])

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from daybook.functions.measures import is_type, of_type, or_zero, total_of
 from daybook.graph.flow import total_flow
-from daybook.operators.skew import with_history
+from daybook.operators.catalogue import course_views
+from daybook.operators.skew import salted_join, with_history
 from daybook.schema import SESSION_KEY
 from daybook.sources.workspace import materialize
 
@@ -24,18 +25,18 @@ def course_navigation_rank(
     Jumps reach all courses alike, so the scores are proportional to the flow that results when
     each course is seeded with 1. They add up to 1.
     """
-    views = events.where(is_type("page_view")).join(courses, "course_id", "left_semi")
+    order = ["event_time", "event_id", "course_id"]
+    views = course_views(events).select(*SESSION_KEY, *order)
+    catalogued = salted_join(views, courses.select("course_id"), ["course_id"], "left_semi")
     moves = materialize(
-        with_history(
-            views, SESSION_KEY, ["event_time", "event_id", "course_id"], source=F.col("course_id")
-        )
+        with_history(catalogued, SESSION_KEY, order, sample_from=views, source=F.col("course_id"))
         .where(F.col("source") != F.col("course_id"))
         .groupBy("source", F.col("course_id").alias("target"))
         .count(),
         "moves",
     )
-    exits = materialize(moves.groupBy("source").agg(F.sum("count").alias("exits")), "exits")
-    links = moves.join(exits, "source").select(
+    exits = moves.groupBy("source").agg(F.sum("count").alias("exits"))
+    links = salted_join(moves, exits, ["source"]).select(
         "source", "target", (damping * F.col("count") / F.col("exits")).alias("weight")
     )
     flow = total_flow(courses.select(F.col("course_id").alias("node"), F.lit(1.0).alias("value")), links)

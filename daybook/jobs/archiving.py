@@ -10,16 +10,19 @@ from pyspark.sql import functions as F
 
 from daybook.functions.labels import byte_size, partition_name
 from daybook.functions.measures import exact_ratio, or_zero, total_of
-from daybook.operators.periods import on_days, rows_per_day
-from daybook.operators.tiers import proven_days
-from daybook.session import run_together, small_table
+from daybook.operators.periods import on_days
+from daybook.operators.tiers import count_tiers, proven_days
+from daybook.session import small_table
 from daybook.sources.archive import Archive
-from daybook.sources.store import Store, Table
-from daybook.sources.tables import LIVE_EVENTS, live_events
+from daybook.sources.store import Change, Snapshot, Store, Table
+from daybook.sources.tables import LIVE_EVENTS, add_events, live_events
 from daybook.sources.warehouse import Warehouse
 
 HOT_DAYS = 7
 
+# The note in which the live store lists the days whose rows are now in the archive alone.
+RETIRED_DAYS = "retired days"
+
 SIZE_REPORT = Table(
     "size_report",
     "name string, row_count bigint, table_bytes bigint, archive_bytes bigint, ratio double, "
@@ -27,10 +30,26 @@ SIZE_REPORT = Table(
 )
 
 
-def _count_tiers(live: DataFrame, archived: DataFrame) -> list[dict[date, int]]:
-    return run_together(
-        live.sparkSession, [lambda: rows_per_day(live), lambda: rows_per_day(archived)]
-    )
+def _retired_days(snapshot: Snapshot) -> set[date]:
+    return set(map(date.fromisoformat, snapshot.notes.get(RETIRED_DAYS, [])))
+
+
+def _note_retired(change: Change, days: set[date]) -> None:
+    change.note(RETIRED_DAYS, sorted(day.isoformat() for day in days))
+
+
+def restore_reopened_days(warehouse: Warehouse) -> Snapshot:
+    """Bring back from the archive the retired days on which late events have arrived since.
+
+    Exports and reports take a day from the live table as soon as that has any row of it. Call this
+    before them, or the few late rows would stand in for the whole day. Returns the live tables.
+    """
+    with warehouse.live.change() as change:
+        retired = _retired_days(change.before)
+        if reopened := retired.intersection(change.before.days(LIVE_EVENTS)):
+            add_events(change, on_days(warehouse.archive.read(), reopened))
+            _note_retired(change, retired - reopened)
+    return warehouse.live.snapshot()
 
 
 def catch_up(archive: Archive, live: DataFrame) -> DataFrame:
@@ -40,7 +59,7 @@ def catch_up(archive: Archive, live: DataFrame) -> DataFrame:
     of either tier: the ``action`` taken, and the rows and amount that the archive now holds.
     """
     archived = archive.read()
-    live_rows, archive_rows = _count_tiers(live, archived)
+    live_rows, archive_rows = count_tiers(live, archived)
     open_day = max(live_rows, default=None)
     finished = {day: rows for day, rows in live_rows.items() if day != open_day}
     kept = proven_days(live, archived, finished, archive_rows)
@@ -74,11 +93,12 @@ def retire_old_days(live: Store, archived: DataFrame, hot_days: int = HOT_DAYS)
     """
     with live.change() as change:
         events = live_events(change.before)
-        live_rows, archive_rows = _count_tiers(events, archived)
+        live_rows, archive_rows = count_tiers(events, archived)
         last_old_day = max(live_rows, default=date.max) - timedelta(days=hot_days)
         old = {day: rows for day, rows in live_rows.items() if day <= last_old_day}
         dropped = proven_days(events, archived, old, archive_rows)
         change.drop(LIVE_EVENTS, dropped)
+        _note_retired(change, _retired_days(change.before) | dropped)
 
     outcomes = [
         (day, "dropped" if day in dropped else "blocked" if day in old else "hot", rows)

@@ -2,12 +2,13 @@
 
 import logging
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame
 
-from daybook.jobs.archiving import publish_size_report
+from daybook.jobs.archiving import publish_size_report, restore_reopened_days
 from daybook.jobs.catalogue import add_new_courses
-from daybook.jobs.reports import publish_load_report
+from daybook.jobs.reports import LOAD_SUMMARY, publish_load_report
 from daybook.operators.validation import as_stored, course_rules, event_rules, require_valid
 from daybook.session import run_together
 from daybook.sources.catalog import refresh_statistics
@@ -33,17 +34,17 @@ def load_once(
     the tables as they are about to be published, and can call the load off by raising.
     """
     with live.change() as change:
-        if change.before.folders_of(LIVE_EVENTS):
+        if change.before.has_rows(LIVE_EVENTS):
             log.info("the live table holds events, so the load is skipped")
             return False
-        if validate:
-            require_valid(events, event_rules())
-            events = as_stored(events)
+        checks = [lambda: require_valid(events, event_rules())]
+        writes = [partial(add_events, change, as_stored(events) if validate else events)]
         if courses is not None:
-            if validate:
-                require_valid(courses, course_rules())
-            add_new_courses(change, courses)
-        add_events(change, events)
+            checks.append(lambda: require_valid(courses, course_rules()))
+            writes.append(partial(add_new_courses, change, courses))
+        if validate:
+            run_together(live.spark, checks)
+        run_together(live.spark, writes)
         if before_commit:
             before_commit(change.after)
     return True
@@ -54,15 +55,16 @@ def load_and_archive(
 ) -> bool:
     """Load, refresh statistics, summarise, archive every day and report the sizes of both tiers.
 
-    Returns whether it loaded. A rerun skips the load, but archives and reports again. The events
-    are registered in the session's catalog as ``table_name``.
+    Returns whether it loaded. A rerun skips the load, makes up for any step that a stopped run did
+    not reach, and archives and reports again. SQL users find the events under ``table_name``.
     """
     loaded = load_once(warehouse.live, events, courses)
-    snapshot = warehouse.live.snapshot()
+    snapshot = restore_reopened_days(warehouse)
     stored = live_events(snapshot)
     steps = [lambda: warehouse.archive.export(stored)]
-    if loaded:
+    if loaded or not warehouse.spark.catalog.tableExists(table_name):
         steps.append(lambda: refresh_statistics(snapshot, table_name))
+    if loaded or not warehouse.reports.snapshot().folders_of(LOAD_SUMMARY):
         steps.append(lambda: publish_load_report(warehouse.reports, stored))
     run_together(warehouse.spark, steps)
     publish_size_report(warehouse)

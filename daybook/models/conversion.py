@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from daybook.functions.calendar import DAY_US, floor_div, instant, micros_between
 from daybook.functions.measures import effective_price, is_discounted, is_type
 from daybook.models.fitting import WEEK, fit_and_predict, log_end
+from daybook.operators.catalogue import course_views
 from daybook.operators.skew import salted_join, with_history
 from daybook.schema import LEARNER_KEY
 from daybook.sources.workspace import materialize, materialize_measured
@@ -95,11 +96,7 @@ def enroll_propensity(
 
     The cutoff defaults to a week before the newest event.
     """
-    first_views = (
-        events.where(is_type("page_view") & F.col("course_id").isNotNull())
-        .groupBy(*LEARNER_KEY)
-        .agg(F.min("event_time").alias("time"))
-    )
+    first_views = course_views(events).groupBy(*LEARNER_KEY).agg(F.min("event_time").alias("time"))
     enrolls = events.where(is_type("enroll")).select(*LEARNER_KEY, "event_time")
     in_time = micros_between("time", "event_time").between(0, _micros(ENROLL_HORIZON))
     cases = (

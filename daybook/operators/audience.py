@@ -20,6 +20,7 @@ from daybook.functions.measures import (
     total_of,
 )
 from daybook.schema import BUSINESS_ZONE, LEARNER_KEY
+from daybook.sources.workspace import materialize_measured
 
 
 def daily_kpis(events: DataFrame, zone: str = BUSINESS_ZONE) -> DataFrame:
@@ -81,32 +82,28 @@ def rolling_active_users(
     no user is copied once per day of a window.
     """
     until_next = F.datediff(F.lead("day").over(Window.partitionBy("user_id").orderBy("day")), "day")
-    tallies = (
+    tallies, span = materialize_measured(
         events.where(is_type("page_view"))
         .select("user_id", local_day(zone=zone).alias("day"))
         .distinct()
         .withColumn("stands", F.least(until_next, F.lit(max(widths))))
         .groupBy("day", "stands")
-        .agg(F.count("*").alias("users"))
+        .agg(F.count("*").alias("users")),
+        "visit_tallies",
+        last_day=F.max(F.unix_date("day")),
     )
-    span = tallies.where(F.col("users") > 0).agg(F.min("day").alias("first"), F.max("day").alias("last"))
-    calendar = span.select(F.explode(F.sequence("first", "last")).alias("day"))
-    counted = tallies.select(
-        "day", "users", F.explode(F.sequence(F.lit(0), F.col("stands") - 1)).alias("age")
-    ).withColumn("day", F.date_add("day", "age"))
-    visitors = {
-        f"visitors_{width}d": total_of(F.when(F.col("age") < width, F.col("users")))
+    calendar = tallies.agg(F.sequence(F.min("day"), F.max("day")).alias("days"))
+    visitors = [
+        total_of(F.when(F.col("age") < width, F.col("users"))).alias(f"visitors_{width}d")
         for width in widths
-    }
+    ]
     return (
-        counted.unionByName(calendar, allowMissingColumns=True)
+        tallies.withColumn("age", F.explode(F.sequence(F.lit(0), F.col("stands") - 1)))
+        .withColumn("day", F.date_add("day", "age"))
+        .where(F.unix_date("day") <= span["last_day"])
+        .unionByName(calendar.select(F.explode("days").alias("day")), allowMissingColumns=True)
         .groupBy("day")
-        .agg(
-            F.bool_or(F.col("age").isNull()).alias("in_calendar"),
-            *[count.alias(name) for name, count in visitors.items()],
-        )
-        .where("in_calendar")
-        .select("day", *visitors)
+        .agg(*visitors)
     )
 
 

@@ -9,11 +9,17 @@ from daybook.functions.measures import (
     effective_price,
     exact_ratio,
     is_discounted,
+    is_type,
     revenue_measures,
 )
 from daybook.schema import BUSINESS_ZONE, LEARNER_KEY
 
 
+def course_views(events: DataFrame) -> DataFrame:
+    """The views of course pages, which leaves out those of the home and search pages."""
+    return events.where(is_type("page_view") & F.col("course_id").isNotNull())
+
+
 def course_pricing(courses: DataFrame) -> DataFrame:
     """Per category, its free and discounted courses and the mean price that paid ones charge."""
     is_paid = ~F.col("is_free")

@@ -4,7 +4,7 @@
 of :func:`range_activity`, so that a caller who wants several of them scans the log once.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from daybook.functions.calendar import DAY_US, HOUR_US, bucket_start, local_day
@@ -15,6 +15,7 @@ from daybook.functions.measures import (
     error_status,
     net_amount,
     of_type,
+    percent,
     total_of,
 )
 from daybook.operators.analyses import (
@@ -67,6 +68,12 @@ def type_counts(activity: DataFrame) -> DataFrame:
     return activity.groupBy("range_id", "event_type").agg(F.sum("events").alias("cnt"))
 
 
+def type_shares(activity: DataFrame) -> DataFrame:
+    """:func:`type_counts` with each type's percentage of its range, as the pie chart labels it."""
+    total = F.sum("cnt").over(Window.partitionBy("range_id"))
+    return type_counts(activity).withColumn("pct", percent(F.col("cnt"), total, decimals=1))
+
+
 def _series_time(bucket_us: int) -> Column:
     if bucket_us <= 0 or bucket_us % ACTIVITY_GRAIN_US:
         raise ValueError("the buckets of a series must be whole quarter hours")

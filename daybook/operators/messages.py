@@ -12,6 +12,7 @@ from daybook.functions.payloads import (
 )
 from daybook.operators.validation import event_rules, is_valid
 from daybook.schema import EVENT_COLUMNS
+from daybook.session import parallelism
 
 # Members that may be absent or null. One of the wrong JSON type still spoils the message.
 OPTIONAL_MEMBERS = ("course_id", "amount", "error_code")
@@ -20,11 +21,13 @@ OPTIONAL_MEMBERS = ("course_id", "amount", "error_code")
 def _with_document(messages: DataFrame) -> DataFrame:
     """Add ``document``, the parsed payload.
 
-    It passes through a one-element ``explode``. Otherwise the optimizer would copy the parser into
-    every later filter, once for each member that the filter looks at.
+    Parsing costs far more than shuffling, so messages that came in a few files are spread over the
+    cluster first. The result passes through a one-element ``explode``; otherwise the optimizer
+    would copy the parser into every later filter, once for each member that the filter looks at.
     """
     payload = F.col("payload")
-    parsed = messages.withColumn("parsed", F.explode(F.array(parse_sealed(payload))))
+    spread = messages.repartition(parallelism(messages.sparkSession), "message_id")
+    parsed = spread.withColumn("parsed", F.explode(F.array(parse_sealed(payload))))
     return parsed.withColumn("document", sealed_object(F.col("parsed"), payload))
 
 

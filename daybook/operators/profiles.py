@@ -5,27 +5,49 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from daybook.functions.measures import or_zero, percent
+from daybook.functions.measures import or_zero, percent, total_of
+from daybook.session import small_table
 
 KEY_COLUMNS = ("user_id", "course_id")
 
 
-def column_profile(rows: DataFrame, exact: bool = True) -> DataFrame:
-    """Each column's percentage of nulls and number of distinct values, in one scan.
+def _value_counts(rows: DataFrame, label: str) -> DataFrame:
+    """The ``rows`` per ``value``, as text, of every column, whose name is in ``label``."""
+    texts = [
+        (F.unix_micros(name) if kind == "timestamp" else F.col(name)).cast("string").alias(name)
+        for name, kind in rows.dtypes
+    ]
+    cells = rows.select(*texts).unpivot([], rows.columns, label, "value")
+    return cells.groupBy(label, "value").agg(F.count("*").alias("rows"))
+
+
+def _padded(rows: DataFrame, label: str, names: Sequence[str]) -> DataFrame:
+    """Add a row of nulls for each name, so that it is reported even if it has no rows."""
+    padding = small_table(rows.sparkSession, f"{label} string", [(name,) for name in names])
+    return rows.unionByName(padding, allowMissingColumns=True)
 
-    With ``exact=False`` the numbers are estimates, within about 2%, and no value is shuffled.
-    """
 
-    def profile(name: str):
-        distinct = F.count_distinct(name) if exact else F.approx_count_distinct(name, 0.02)
-        return F.struct(
+def column_profile(rows: DataFrame) -> DataFrame:
+    """Each column's percentage of nulls and exact number of distinct values, in one scan."""
+    nulls = total_of(F.when(F.col("value").isNull(), F.col("rows")))
+    return (
+        _padded(_value_counts(rows, "column_name"), "column_name", rows.columns)
+        .groupBy("column_name")
+        .agg(percent(nulls, F.sum("rows")).alias("null_pct"), F.count("value").alias("distinct_count"))
+    )
+
+
+def estimated_column_profile(rows: DataFrame, error: float = 0.02) -> DataFrame:
+    """:func:`column_profile` with this relative standard ``error``, and no value shuffled."""
+    profiles = [
+        F.struct(
             F.lit(name).alias("column_name"),
             percent(F.count_if(F.col(name).isNull()), F.count("*")).alias("null_pct"),
-            distinct.alias("distinct_count"),
+            F.approx_count_distinct(name, error).alias("distinct_count"),
         )
-
-    profiles = rows.agg(F.array(*map(profile, rows.columns)).alias("profiles"))
-    return profiles.select(F.inline("profiles"))
+        for name in rows.columns
+    ]
+    return rows.agg(F.array(*profiles).alias("profiles")).select(F.inline("profiles"))
 
 
 def skew_profile(
@@ -40,10 +62,8 @@ def skew_profile(
     so the values themselves are never sorted.
     """
     histogram = (
-        events.unpivot([], list(keys), "key_column", "value")
+        _value_counts(events.select(*keys), "key_column")
         .where(F.col("value").isNotNull())
-        .groupBy("key_column", "value")
-        .agg(F.count("*").alias("rows"))
         .groupBy("key_column", "rows")
         .agg(F.count("*").alias("values"))
     )
@@ -61,15 +81,12 @@ def skew_profile(
         .where(F.col("first_rank") <= F.col("last_rank"))
         .withColumn("rank", F.explode(F.sequence("first_rank", "last_rank")))
     )
-    every_key = events.sparkSession.range(1, numPartitions=1).select(
-        F.explode(F.lit(list(keys))).alias("key_column")
-    )
 
     x, y = F.log("rank"), F.when(F.col("rank") <= fitted_ranks, F.log("rows"))
     can_fit, is_flat = F.count(y) >= 2, F.min(y) == F.max(y)
     top_ten = F.sum(F.when(F.col("rank") <= 10, F.col("rows")))
     return (
-        ranks.unionByName(every_key, allowMissingColumns=True)
+        _padded(ranks, "key_column", keys)
         .groupBy("key_column")
         .agg(
             or_zero(F.max("n_keys")).alias("n_keys"),

@@ -84,13 +84,13 @@ def category_revenue_rollup(
 ) -> DataFrame:
     """Buyers and revenue by week and category, with both subtotals and the grand total.
 
-    Payments are summed per buyer first, so the fourfold expansion of the cube acts on those sums.
+    Payments are summed per buyer, course and week before they meet the catalogue and the cube.
     """
     per_user = (
         events.where(is_type("purchase", "refund"))
-        .join(courses.select("course_id", "category"), "course_id")
-        .groupBy(local_week(zone=zone).alias("week"), "category", "user_id", "event_type")
+        .groupBy(local_week(zone=zone).alias("week"), *LEARNER_KEY, "event_type")
         .agg(F.sum("amount").alias("amount"))
+        .join(courses.select("course_id", "category"), "course_id")
     )
     cube = per_user.cube("week", "category").agg(
         F.get(F.lit(list(ROLLUP_LEVELS)), F.grouping_id().cast("int")).alias("level"),

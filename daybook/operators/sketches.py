@@ -8,10 +8,12 @@ from pyspark.sql import functions as F
 
 from daybook.functions.calendar import hour_start, local_day, micros_between
 from daybook.functions.measures import is_type, or_zero
+from daybook.operators.catalogue import course_views
 from daybook.operators.profiles import KEY_COLUMNS
 from daybook.operators.ranges import forward, join_ranges
 from daybook.operators.sessions import session_spans
-from daybook.schema import BUSINESS_ZONE
+from daybook.operators.skew import salted_join
+from daybook.schema import BUSINESS_ZONE, LEARNER_KEY
 from daybook.session import parallelism
 
 # Sketches of users have 2**14 cells, which gives a standard error of about 0.8%.
@@ -102,8 +104,10 @@ def audience_overlap(events: DataFrame, courses: DataFrame) -> DataFrame:
     Users are never paired: each audience is one theta sketch. Categories are hashed into bands and
     every pair of bands is a join key, so the pairs that make up the result are spread over tasks.
     """
-    views = events.where(is_type("page_view")).join(
-        courses.select("course_id", "category"), "course_id"
+    views = salted_join(
+        course_views(events).select(*LEARNER_KEY),
+        courses.select("course_id", "category"),
+        ["course_id"],
     )
     audiences = (
         views.select("category", "user_id", _merge_lane(views))

@@ -82,15 +82,23 @@ def _attach(rows: DataFrame, per_slice: DataFrame, keys: Sequence[str]) -> DataF
     return rows.join(small, same_key, "left").drop(*renamed.values())
 
 
+def _fits_broadcast(table: DataFrame) -> bool:
+    """Whether the optimizer's estimate of the table's size is within the session's limit."""
+    limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
+
+
 def salted_join(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
     """Join ``rows`` to a ``lookup`` with one row per key, spreading the rows of hot keys.
 
-    The lookup row of a hot key is copied to each of its slices. A right join can therefore return
-    such a row unmatched more than once, so follow it with an aggregation by ``keys``.
+    A lookup that is small enough for Spark to broadcast needs no such care. Otherwise the lookup
+    row of a hot key is copied to each of its slices. A right join can then return such a row
+    unmatched more than once, so follow it with an aggregation by ``keys``.
     """
-    hot = _find_hot_keys(rows, keys, F.lit(0))
+    is_broadcast = how != "right" and _fits_broadcast(lookup)
+    hot = None if is_broadcast else _find_hot_keys(rows, keys, F.lit(0))
     if hot is None:
         return rows.join(lookup, list(keys), how)
 
@@ -105,7 +113,11 @@ def salted_join(
 
 
 def with_history(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], **latest: Column
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    sample_from: DataFrame | None = None,
+    **latest: Column,
 ) -> DataFrame:
     """Put the rows of each key in order, and tell each row what came before it.
 
@@ -113,10 +125,13 @@ def with_history(
     a key's rows from 1. Each keyword adds a column: the last value other than null that its
     expression had on an earlier row of the key. That is ``lag`` for an expression that is never
     null, and an as-of lookup for one that is null on the rows to be passed over.
+
+    If ``rows`` are costly to compute, give a cheaper superset of them as ``sample_from``.
     """
     columns = [*keys, *order]
     rows = rows.select(*columns)
-    hot = _find_hot_keys(rows, keys, F.struct(*order))
+    sampled = rows if sample_from is None else sample_from.select(*columns)
+    hot = _find_hot_keys(sampled, keys, F.struct(*order))
     if hot is None:
         result = _running(_valued(rows, F.lit(1), latest), keys, order, latest)
     elif hot.repeats_a_cut:

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 from daybook.functions.calendar import local_day
 from daybook.functions.measures import count_of, net_amount, or_zero, total_of
 from daybook.operators.analyses import first_visits, new_visitors_per_day
-from daybook.operators.periods import business_day, distinct_days, on_days
+from daybook.operators.periods import business_day, distinct_days, on_days, rows_per_day
 from daybook.schema import EVENT_COLUMNS
+from daybook.session import run_together, small_table
 
 
 def _surplus(live: DataFrame, archive: DataFrame, days: Collection[date]) -> DataFrame:
@@ -37,34 +38,37 @@ def _surplus(live: DataFrame, archive: DataFrame, days: Collection[date]) -> Dat
     )
 
 
+def count_tiers(live: DataFrame, archive: DataFrame) -> list[dict[date, int]]:
+    """The rows per day of the live table and of the archive."""
+    counts = [lambda: rows_per_day(live), lambda: rows_per_day(archive)]
+    return run_together(live.sparkSession, counts)
+
+
 def verify_archive(live: DataFrame, archive: DataFrame) -> DataFrame:
     """Per day, both tiers' row counts, the rows missing from or extra in the archive, and a status.
 
     Only days that both tiers hold are compared row by row; the others are merely counted.
     """
-
-    def counted(events: DataFrame, name: str) -> DataFrame:
-        return events.groupBy(business_day(events).alias("day")).agg(F.count("*").alias(name))
-
+    in_live, in_archive = count_tiers(live, archive)
+    days = small_table(
+        live.sparkSession,
+        "day date, live_rows bigint, archive_rows bigint",
+        [(day, in_live.get(day, 0), in_archive.get(day, 0)) for day in sorted(in_live | in_archive)],
+    )
     live_rows, archive_rows = F.col("live_rows"), F.col("archive_rows")
-    counts = counted(live, "live_rows").join(counted(archive, "archive_rows"), "day", "full")
-    counts = live.sparkSession.createDataFrame(counts.toArrow(), counts.schema)
-    shared_days = distinct_days(counts.dropna(), F.col("day"))
     status = (
-        F.when(archive_rows.isNull(), "live_only")
-        .when(live_rows.isNull(), "archive_only")
+        F.when(archive_rows == 0, "live_only")
+        .when(live_rows == 0, "archive_only")
         .when(F.col("missing_rows").isNull(), "equal")
         .otherwise("different")
     )
-    missing = F.when(archive_rows.isNull(), live_rows).otherwise(F.col("missing_rows"))
-    extra = F.when(live_rows.isNull(), archive_rows).otherwise(F.col("extra_rows"))
-    return counts.join(_surplus(live, archive, shared_days), "day", "left").select(
-        "day",
-        or_zero(live_rows).alias("live_rows"),
-        or_zero(archive_rows).alias("archive_rows"),
-        or_zero(missing).alias("missing_rows"),
-        or_zero(extra).alias("extra_rows"),
-        status.alias("status"),
+    surplus = _surplus(live, archive, in_live.keys() & in_archive.keys())
+    return days.join(surplus, "day", "left").withColumns(
+        {
+            "missing_rows": F.when(archive_rows == 0, live_rows).otherwise(or_zero("missing_rows")),
+            "extra_rows": F.when(live_rows == 0, archive_rows).otherwise(or_zero("extra_rows")),
+            "status": status,
+        }
     )
 
 
@@ -84,16 +88,19 @@ def proven_days(
 
 def whole_history(live: DataFrame, archive: DataFrame) -> DataFrame:
     """The events of both tiers with their ``tier``. A day with any live row is taken from there."""
-    archived_only = set(distinct_days(archive)) - set(distinct_days(live))
-    return live.select(*EVENT_COLUMNS, F.lit("live").alias("tier")).unionByName(
-        on_days(archive, archived_only).select(*EVENT_COLUMNS, F.lit("archive").alias("tier"))
-    )
+
+    def labelled(events: DataFrame, tier: str) -> DataFrame:
+        day = business_day(events).alias("event_date")
+        return events.select(*EVENT_COLUMNS, day, F.lit(tier).alias("tier"))
+
+    archived_only = archive.where(~business_day(archive).isin(distinct_days(live)))
+    return labelled(live, "live").unionByName(labelled(archived_only, "archive"))
 
 
 def tiered_daily_metrics(live: DataFrame, archive: DataFrame) -> DataFrame:
     """Traffic, errors, net revenue and new visitors per day of :func:`whole_history`."""
     history = whole_history(live, archive)
-    totals = history.groupBy(local_day().alias("day"), "tier").agg(
+    totals = history.groupBy(F.col("event_date").alias("day"), "tier").agg(
         F.count("*").alias("total"),
         count_of("error").alias("errors"),
         net_amount().alias("net_amount"),

@@ -17,12 +17,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 Query = Callable[[SparkSession, str], DataFrame]
 
-# Streams that end up with the result of a batch query share its SQL.
-_SAME_RESULT_AS = {
-    "stream_daily_revenue": "daily_revenue",
-    "stream_new_visitors": "daily_new_visitors",
-}
-
 
 def all_queries() -> dict[str, Query]:
     """The public functions of this package's modules, by name."""
@@ -41,4 +35,8 @@ def equivalent_sql() -> dict[str, str]:
         file.name.removesuffix(".sql"): file.read_text(encoding="utf-8")
         for file in resources.files(__name__).joinpath("sql").iterdir()
     }
-    return statements | {name: statements[twin] for name, twin in _SAME_RESULT_AS.items()}
+    return statements | {
+        "stream_daily_revenue": statements["daily_revenue"],
+        "stream_new_visitors": statements["daily_new_visitors"],
+        "audit_events": "({audit_event_rows}) UNION ALL ({audit_event_order})".format(**statements),
+    }

@@ -56,6 +56,11 @@ def range_type_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return dashboard.type_counts(_activity(spark, data_dir))
 
 
+def range_type_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each type's percentage of the events in each saved range."""
+    return dashboard.type_shares(_activity(spark, data_dir))
+
+
 def range_top_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten most active users of each saved range."""
     return dashboard.top_users(read_events(spark, data_dir), _ranges(spark, data_dir))

@@ -9,6 +9,7 @@ from daybook.functions.labels import partition_name
 from daybook.jobs import archiving, compaction
 from daybook.jobs.loading import load_once
 from daybook.operators import periods, tiers
+from daybook.operators.analyses import load_summary
 from daybook.schema import EVENT_COLUMNS
 from daybook.sources import catalog
 from daybook.sources.archive import Archive
@@ -47,6 +48,14 @@ def scan_day(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_day(snapshot, open_day - timedelta(days=1))
 
 
+def recent_events(spark: SparkSession, data_dir: str, hours: int = 48) -> DataFrame:
+    """Store the log and summarise its last two days, opening only the partitions that hold them."""
+    snapshot = _warehouse_with_log(spark, data_dir).live.snapshot()
+    end = periods.latest_event_time(live_events(snapshot, snapshot.days(LIVE_EVENTS)[-1:]))
+    events = live_events(snapshot)
+    return load_summary(periods.within(events, end - timedelta(hours=hours), end) if end else events)
+
+
 def analyze_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the log as a named table, refresh its statistics and list them per column."""
     name = fresh_name("events")

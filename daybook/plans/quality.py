@@ -23,6 +23,11 @@ def audit_event_order(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.audit_event_order(read_events(spark, data_dir))
 
 
+def audit_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both audits of the log as one list of thirteen rules."""
+    return audit_event_rows(spark, data_dir).unionByName(audit_event_order(spark, data_dir))
+
+
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of nulls and the number of distinct values in each column of the log."""
     return profiles.column_profile(read_events(spark, data_dir))

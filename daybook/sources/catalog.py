@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from daybook.functions.calendar import to_micros
 from daybook.schema import EVENT_COLUMNS, EVENTS
 from daybook.session import small_table
+from daybook.sources.files import Folder
 from daybook.sources.store import Snapshot
 from daybook.sources.tables import LIVE_EVENTS
 
@@ -26,6 +27,10 @@ def _partition_clause(folder: str) -> str:
     return f"PARTITION ({', '.join(f'{name}={_quoted(value)}' for name, value in parts)})"
 
 
+def _describe(spark: SparkSession, subject: str) -> dict[str, str]:
+    return {row[0]: row[1] for row in spark.sql(f"DESCRIBE EXTENDED {subject}").collect()}
+
+
 def register_events(snapshot: Snapshot, name: str) -> None:
     """Make the external table ``name`` show this snapshot's events. No data is copied.
 
@@ -38,6 +43,9 @@ def register_events(snapshot: Snapshot, name: str) -> None:
         f"CREATE TABLE IF NOT EXISTS {name} ({EVENTS.toDDL()}, event_date DATE, write_id STRING) "
         f"USING parquet PARTITIONED BY (event_date, write_id) LOCATION {_quoted(base.path)}"
     )
+    details = _describe(spark, name)
+    if details.get("Type") != "EXTERNAL" or Folder(spark, details["Location"]).qualified() != base:
+        raise ValueError(f"the name {name} is taken by another table")
     listed = {_partition_clause(row[0]) for row in spark.sql(f"SHOW PARTITIONS {name}").collect()}
     wanted = {
         _partition_clause(folder): base.child(folder).path
@@ -75,13 +83,10 @@ def stored_statistics(
     The lowest and highest value are given for integers, and for instants as epoch microseconds.
     """
 
-    def describe(subject: str) -> dict[str, str]:
-        return {row[0]: row[1] for row in spark.sql(f"DESCRIBE EXTENDED {subject}").collect()}
-
     def record(column: str) -> tuple:
-        described = describe(f"{name} {column}")
+        described = _describe(spark, f"{name} {column}")
         nulls = int(described["num_nulls"])
         return column, row_count, nulls, _bound(described, "min"), _bound(described, "max")
 
-    row_count = int(describe(name)["Statistics"].rpartition(", ")[2].removesuffix(" rows"))
+    row_count = int(_describe(spark, name)["Statistics"].rpartition(", ")[2].removesuffix(" rows"))
     return small_table(spark, STATISTICS_COLUMNS, map(record, columns))

@@ -53,17 +53,21 @@ def _day_of(folder: str) -> str:
 
 @dataclass(frozen=True)
 class Snapshot:
-    """The tables as one commit left them."""
+    """The tables as one commit left them, and the small ``notes`` that jobs keep with them."""
 
     root: Folder
     version: int = 0
     folders: dict[str, list[str]] = field(default_factory=dict)
-    progress: dict[str, int] = field(default_factory=dict)
+    notes: dict[str, object] = field(default_factory=dict)
 
     def days(self, table: Table) -> list[date]:
         """The days on which a partitioned table holds rows, in order. No data is read."""
         return sorted({date.fromisoformat(_day_of(folder)) for folder in self.folders_of(table)})
 
+    def has_rows(self, table: Table) -> bool:
+        """Whether the table holds any row. A partitioned one has no folder without rows."""
+        return bool(self.folders_of(table)) if table.day_column else not self.read(table).isEmpty()
+
     def folders_of(self, table: Table, days: Iterable[date] | None = None) -> list[str]:
         """The table's folders, or those of some days, relative to the table's own folder."""
         folders = self.folders.get(table.name, [])
@@ -98,7 +102,7 @@ class Change:
     def __init__(self, before: Snapshot):
         self.before = before
         self.after = Snapshot(
-            before.root, before.version + 1, dict(before.folders), dict(before.progress)
+            before.root, before.version + 1, dict(before.folders), dict(before.notes)
         )
 
     def append(self, table: Table, rows: DataFrame, *, rebalance: bool = True) -> Snapshot:
@@ -137,9 +141,9 @@ class Change:
             folder for folder in self.after.folders_of(table) if folder not in dropped
         ]
 
-    def record_progress(self, stream: str, batch_id: int) -> None:
-        """Note, as part of this change, that it holds a stream's micro-batch."""
-        self.after.progress[stream] = batch_id
+    def note(self, name: str, value: object) -> None:
+        """Publish a small JSON value together with the writes, such as how far a stream has got."""
+        self.after.notes[name] = value
 
 
 class Store:
@@ -156,7 +160,7 @@ class Store:
         if not version:
             return Snapshot(self.root)
         record = json.loads(self._commits.read_text(f"{version}.json"))
-        return Snapshot(self.root, version, record["folders"], record["progress"])
+        return Snapshot(self.root, version, record["folders"], record["notes"])
 
     def read(self, table: Table, days: Iterable[date] | None = None) -> DataFrame:
         """The table as it is now; see :meth:`Snapshot.read`."""
@@ -172,8 +176,8 @@ class Store:
         with microsecond_timestamps(self.spark):
             yield change
         before, after = change.before, change.after
-        if (after.folders, after.progress) != (before.folders, before.progress):
-            record = {"folders": after.folders, "progress": after.progress}
+        if (after.folders, after.notes) != (before.folders, before.notes):
+            record = {"folders": after.folders, "notes": after.notes}
             self._commits.create_text(f"{after.version}.json", json.dumps(record, indent=1))
 
     def create(self, table: Table) -> None:
@@ -189,19 +193,20 @@ class Store:
             change.replace(table, rows, days)
         return change.after.read(table)
 
-    def unused_folders(self, table: Table) -> list[str]:
+    def unused_folders(self) -> list[str]:
         """Folders of replaced rows, dropped days and stopped jobs, for housekeeping to remove.
 
         Ask while no writer is running, since a write in progress is not published yet either.
         """
-        used = set(self.snapshot().folders_of(table))
-        used_writes = {folder.partition("/")[0] for folder in used}
-        base = self.root.child(table.name)
-        unused = [write for write in base.names() if write not in used_writes]
-        for write in sorted(used_writes - used):
-            days = [f"{write}/{name}" for name in base.child(write).names() if "=" in name]
-            unused += [folder for folder in days if folder not in used]
-        return [base.child(folder).path for folder in unused]
+        unused = []
+        for name, folders in self.snapshot().folders.items():
+            base, used = self.root.child(name), set(folders)
+            used_writes = {folder.partition("/")[0] for folder in used}
+            found = [write for write in base.names() if write not in used_writes]
+            for write in used_writes - used:
+                found += [f"{write}/{day}" for day in base.child(write).names() if "=" in day]
+            unused += [base.child(folder).path for folder in found if folder not in used]
+        return sorted(unused)
 
     def _latest_version(self) -> int:
         """Records are numbered without gaps, so the newest is found without listing them all."""

@@ -10,7 +10,7 @@ from daybook.operators.periods import distinct_days
 from daybook.operators.validation import as_stored
 from daybook.schema import EVENT_COLUMNS
 from daybook.sources.store import Change, Store
-from daybook.sources.tables import QUARANTINED_MESSAGES, add_events, live_events
+from daybook.sources.tables import LIVE_EVENTS, QUARANTINED_MESSAGES, add_events, live_events
 from daybook.streaming.runner import cached, start_stream
 
 
@@ -35,8 +35,10 @@ def ingest_distinct(events: DataFrame, live: Store, every: str | None = None) ->
     """
 
     def apply(batch: DataFrame, change: Change) -> None:
-        with cached(batch.distinct()) as arrivals:
-            stored = live_events(change.before, distinct_days(arrivals))
-            add_events(change, not_yet_stored(arrivals, stored, EVENT_COLUMNS))
+        arrivals = batch.distinct()
+        if change.before.has_rows(LIVE_EVENTS):
+            stored = live_events(change.before, distinct_days(batch))
+            arrivals = not_yet_stored(arrivals, stored, EVENT_COLUMNS)
+        add_events(change, arrivals)
 
     return start_stream(events.select(*EVENT_COLUMNS), live, "ingest_distinct", apply, every)

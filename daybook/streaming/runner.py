@@ -23,15 +23,16 @@ def start_stream(
     stop, that number shows whether it is stored already. Spark's own progress is kept inside the
     store, under the stream's ``name``, so that the two stay together.
     """
+    last_batch = f"last batch of {name}"
 
     def commit(batch: DataFrame, batch_id: int) -> None:
         with store.change() as change:
-            if batch_id <= change.before.progress.get(name, -1):
+            if batch_id <= change.before.notes.get(last_batch, -1):
                 # The batch must still be computed, or Spark's state would fall behind the tables.
                 batch.write.format("noop").mode("append").save()
             else:
                 apply(batch, change)
-                change.record_progress(name, batch_id)
+                change.note(last_batch, batch_id)
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return (
