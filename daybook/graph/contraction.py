@@ -15,8 +15,8 @@ def relabelled(rows: DataFrame, columns: Sequence[str], merges: Sequence[DataFra
     for merge in merges:
         for column in columns:
             lookup = merge.select(F.col("node").alias(column), "label")
-            rows = rows.join(lookup, column, "left")
-            rows = rows.withColumn(column, F.coalesce("label", column)).drop("label")
+            joined = rows.join(lookup, column, "left")
+            rows = joined.withColumn(column, F.coalesce("label", column)).select(*rows.columns)
     return rows
 
 

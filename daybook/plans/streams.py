@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from daybook.schema import EVENT_COLUMNS
 from daybook.sources.inputs import read_courses, stream_input
 from daybook.sources.store import Store
-from daybook.sources.tables import LIVE_EVENTS, QUARANTINED_MESSAGES
+from daybook.sources.tables import LIVE_EVENTS
 from daybook.sources.warehouse import fresh_warehouse
 from daybook.streaming import ingest, leaderboard, metrics, refunds, visitors, visits
 
@@ -28,9 +28,7 @@ def _caught_up(
 def stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the buffered JSON messages, and list each as stored with its event or as quarantined."""
     live = _caught_up(spark, data_dir, ingest.ingest_messages, "event_messages")
-    stored = live.read(LIVE_EVENTS).select("message_id", F.lit(True).alias("stored"), *EVENT_COLUMNS)
-    set_aside = live.read(QUARANTINED_MESSAGES).select("message_id", F.lit(False).alias("stored"))
-    return stored.unionByName(set_aside, allowMissingColumns=True)
+    return ingest.message_outcomes(live)
 
 
 def stream_dedup_events(spark: SparkSession, data_dir: str) -> DataFrame:

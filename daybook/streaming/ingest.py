@@ -27,6 +27,16 @@ def ingest_messages(messages: DataFrame, live: Store, every: str | None = None)
     return start_stream(messages, live, "ingest_messages", apply, every)
 
 
+def message_outcomes(live: Store) -> DataFrame:
+    """Every message taken in so far: whether it was ``stored``, and if so as which event."""
+    snapshot = live.snapshot()
+    stored = snapshot.read(LIVE_EVENTS).where(F.col("message_id").isNotNull())
+    set_aside = snapshot.read(QUARANTINED_MESSAGES)
+    return stored.select("message_id", F.lit(True).alias("stored"), *EVENT_COLUMNS).unionByName(
+        set_aside.select("message_id", F.lit(False).alias("stored")), allowMissingColumns=True
+    )
+
+
 def ingest_distinct(events: DataFrame, live: Store, every: str | None = None) -> StreamingQuery:
     """Store each event unless one that equals it in every column is stored already.
 
