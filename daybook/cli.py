@@ -102,8 +102,10 @@ def _retire(spark: SparkSession, options: Options) -> DataFrame:
 
 
 def _compact(spark: SparkSession, options: Options) -> DataFrame:
-    """Rewrite the live days that consist of many small files."""
+    """Rewrite the live tables and days that consist of many small files."""
     live = Warehouse(spark, options.warehouse).live
+    for table in tables.UNPARTITIONED:
+        compaction.compact_table(live, table)
     return compaction.compaction_report(compaction.compact_days(live))
 
 

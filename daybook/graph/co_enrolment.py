@@ -10,14 +10,15 @@ from pyspark.sql import functions as F
 
 from daybook.functions.measures import is_type, or_zero
 from daybook.operators.ranking import top_per_group
+from daybook.operators.skew import tiled_join
 from daybook.schema import LEARNER_KEY
 from daybook.session import small_table
 from daybook.sources.workspace import materialize
 
-# A user with more courses than this is wide. It is also the size of a tile in ``_paired``.
+# A user with more courses than this is wide. It is also the side of one tile of pairs.
 WIDE_FROM = 128
 
-# The widest users get the bits of one positive 64-bit integer.
+# The widest users get the bits of one positive 64-bit integer. Tables by bit are broadcast.
 MASK_BITS = 62
 
 
@@ -31,50 +32,38 @@ def learners(events: DataFrame, courses: DataFrame) -> DataFrame:
     )
 
 
-def _paired(enrolments: DataFrame, tile: int) -> DataFrame:
-    """Shared learners per pair of courses, among the users who have no bit.
+def _paired(enrolments: DataFrame) -> DataFrame:
+    """One row for each pair of courses that a user without a bit has in common.
 
-    If there are more wide users than bits, each of the rest is cut into tiles of about ``tile``
-    courses, and each pair of tiles is a join key of its own. No key then yields more than some
-    ``tile`` squared rows, and they are counted before they are shuffled.
+    If there are more wide users than bits, the pairs of the rest are spread over tiles. Either way
+    no join key yields more than about ``WIDE_FROM`` squared rows, which are counted map-side.
     """
-    tiles = F.coalesce(F.ceil(F.col("width") / tile), F.lit(1))
+    one = enrolments.select("user_id", "tiles", "course_id")
+    pairs = tiled_join(one, one.withColumnRenamed("course_id", "other_course_id"), ["user_id"])
+    return pairs.select("course_id", "other_course_id", F.lit(1).alias("paired"))
 
-    def side(course: str, own: str, other: str) -> DataFrame:
-        return enrolments.select(
-            "user_id",
-            F.col("course_id").alias(course),
-            F.pmod(F.xxhash64("course_id"), tiles).alias(own),
-            F.explode(F.sequence(F.lit(0), tiles - 1)).alias(other),
-        )
 
-    return (
-        side("course_id", "row", "column")
-        .join(side("other_course_id", "column", "row").hint("merge"), ["user_id", "row", "column"])
-        .select("course_id", "other_course_id", F.lit(1).alias("paired"))
-    )
-
-
-def _partners_through_wide_users(enrolments: DataFrame, n: int) -> DataFrame:
+def _partners_through_wide_users(enrolments: DataFrame, n: int, tile: int) -> DataFrame:
     """Every pair that can make a course's top ``n`` on the strength of wide users alone.
 
     Look at such a pair from the shared user with the highest bit: its count is the overlap of the
     two masks up to that bit. That user's courses with equal masks up to there are interchangeable,
     and ties go to the lowest id, so ``n`` + 1 of each kind stand for all of them.
     """
-    kinds = enrolments.select(
-        "bit", "course_id", F.col("mask").bitwiseAND(F.col("bit") * 2 - 1).alias("kind")
-    )
-    delegates = top_per_group(kinds, ["bit", "kind"], ["course_id"], n + 1).select(
-        "bit", F.col("kind").alias("other_kind"), F.col("course_id").alias("other_course_id")
+    kind = ["bit", "kind"]
+    courses = enrolments.select(
+        "bit", F.col("mask").bitwiseAND(F.col("bit") * 2 - 1).alias("kind"), "course_id"
     )
-    best = top_per_group(
-        kinds.select("bit", "kind").distinct().join(delegates, "bit"),
-        ["bit", "kind"],
-        [_shared_bits("kind", "other_kind").desc(), "other_course_id"],
-        n + 1,
+    delegates = materialize(top_per_group(courses, kind, ["course_id"], n + 1), "delegates")
+    tiles = delegates.groupBy("bit").agg(F.ceil(F.count("*") / tile).alias("tiles"))
+    delegates = delegates.join(F.broadcast(tiles), "bit")
+    contenders = tiled_join(
+        delegates.where(F.col("rank") == 1).select(*kind, "tiles"),
+        delegates.selectExpr("bit", "kind AS other_kind", "course_id AS other_course_id", "tiles"),
+        ["bit"],
     )
-    return kinds.join(best, ["bit", "kind"]).select(
+    by_overlap = [_shared_bits("kind", "other_kind").desc(), "other_course_id"]
+    return courses.join(top_per_group(contenders, kind, by_overlap, n + 1), kind).select(
         "course_id", "other_course_id", F.lit(0).alias("paired")
     )
 
@@ -91,10 +80,8 @@ def co_enrolled_courses(
     Every user counts, however wide. Ties go to the lowest course id.
     """
     enrolments = materialize(learners(events, courses).select(*LEARNER_KEY), "learners")
-    wide = materialize(
-        enrolments.groupBy("user_id").agg(F.count("*").alias("width")).where(F.col("width") > wide_from),
-        "wide_users",
-    )
+    widths = enrolments.groupBy("user_id").agg(F.count("*").alias("width"))
+    wide = materialize(widths.where(F.col("width") > wide_from), "wide_users")
     widest = wide.orderBy(F.desc("width"), "user_id").take(MASK_BITS)
     bits = small_table(
         events.sparkSession,
@@ -110,10 +97,11 @@ def co_enrolled_courses(
     )
 
     has_bit = F.col("bit").isNotNull()
-    pairs = _paired(marked.where(~has_bit).join(wide, "user_id", "left"), wide_from)
+    tiles = F.coalesce(F.ceil(F.col("width") / wide_from), F.lit(1))
+    pairs = _paired(marked.where(~has_bit).join(wide, "user_id", "left").withColumn("tiles", tiles))
     if widest:
         with_masks = marked.where(has_bit).join(profiles, "course_id")
-        pairs = pairs.unionByName(_partners_through_wide_users(with_masks, n))
+        pairs = pairs.unionByName(_partners_through_wide_users(with_masks, n, wide_from))
 
     scored = (
         pairs.where(F.col("course_id") != F.col("other_course_id"))

@@ -84,7 +84,10 @@ def course_communities(
 
     sizes = enrolments.groupBy("course_id").agg(F.count("*").alias("learners"))
     members = courses.join(sizes, "course_id", "left").select(
-        "course_id", "category", or_zero("learners").alias("learners"), F.col("course_id").alias("a")
+        "course_id",
+        "category",
+        or_zero("learners").alias("learners"),
+        F.col("course_id").alias("a"),
     )
     members = materialize(relabelled(members, ["a"], merges), "members")
     inside = F.sum(F.when(F.col("a") == F.col("b"), F.col("weight")))

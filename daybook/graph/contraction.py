@@ -11,7 +11,7 @@ from daybook.sources.workspace import materialize, materialize_measured
 
 
 def relabelled(rows: DataFrame, columns: Sequence[str], merges: Sequence[DataFrame]) -> DataFrame:
-    """Follow ``columns`` through steps of merges, each a table of ``node`` and its new ``label``."""
+    """Follow ``columns`` through steps of merges, each a table of ``node`` and new ``label``."""
     for merge in merges:
         for column in columns:
             lookup = merge.select(F.col("node").alias(column), "label")

@@ -60,7 +60,7 @@ def total_flow(seeds: DataFrame, links: DataFrame) -> DataFrame:
         )
         state, measured = _advance(state, settled(arriving, inner), decay)
         if not measured["moved"] or measured["surprise"] <= TOLERANCE * (1 - decay) ** 2:
-            # Every node's flow now shrinks by ``decay`` per pass, so the rest is a geometric series.
+            # All flows now shrink by ``decay`` per pass, so the rest is a geometric series.
             rest = F.col("value") * decay / (1 - decay)
             return state.select("node", (F.col("total") + rest).alias("value"))
         decay = measured["moved"] / moved if moved and measured["moved"] < moved else 0.0

@@ -39,7 +39,8 @@ def course_navigation_rank(
     links = salted_join(moves, exits, ["source"]).select(
         "source", "target", (damping * F.col("count") / F.col("exits")).alias("weight")
     )
-    flow = total_flow(courses.select(F.col("course_id").alias("node"), F.lit(1.0).alias("value")), links)
+    seeds = courses.select(F.col("course_id").alias("node"), F.lit(1.0).alias("value"))
+    flow = total_flow(seeds, links)
     score = F.col("value") / flow.agg(F.sum("value")).scalar()
     return flow.select(F.col("node").alias("course_id"), score.alias("score"))
 
@@ -61,14 +62,15 @@ def _transitions(events: DataFrame) -> DataFrame:
         has_bought=of_type("purchase", F.lit(True)),
     )
     return (
-        history.where(F.col("has_bought").isNull() & ~F.struct(*order).eqNullSafe(F.col("previous")))
+        history.where(F.col("has_bought").isNull())
+        .where(~F.struct(*order).eqNullSafe(F.col("previous")))
         .groupBy("page", state.alias("state"))
         .count()
     )
 
 
 def purchase_reach_probability(events: DataFrame) -> DataFrame:
-    """Each page's views, and the chance that a walk from it along observed moves ends in a purchase.
+    """Each page's views, and the chance that a walk from it along observed moves ends in a sale.
 
     The home page has a null ``course_id``. The chance flows backwards from the purchases, so it is
     exactly 0 on pages from which none can be reached. Reloads change no chance and are set aside.

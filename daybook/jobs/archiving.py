@@ -1,4 +1,4 @@
-"""The life of a day after it is loaded: exported, measured, and at last dropped from the live table.
+"""The life of a loaded day: exported, measured, and at last dropped from the live table.
 
 These jobs decide day by day, on one row count per day; the rows themselves stay in the cluster.
 """
@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from daybook.functions.labels import byte_size, partition_name
 from daybook.functions.measures import exact_ratio, or_zero, total_of
+from daybook.jobs.compaction import fragmented_days
 from daybook.operators.periods import on_days
 from daybook.operators.tiers import count_tiers, proven_days
 from daybook.session import small_table
@@ -52,6 +53,12 @@ def restore_reopened_days(warehouse: Warehouse) -> Snapshot:
     return warehouse.live.snapshot()
 
 
+def export_live_days(warehouse: Warehouse) -> None:
+    """Archive every live day. Unless some are fragmented, this takes no shuffle."""
+    live = restore_reopened_days(warehouse)
+    warehouse.archive.export(live_events(live), rebalance=bool(fragmented_days(live)))
+
+
 def catch_up(archive: Archive, live: DataFrame) -> DataFrame:
     """Export the finished days that the archive lacks or holds wrongly, and no others.
 

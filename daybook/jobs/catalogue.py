@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from daybook.operators.copies import first_per_key, last_per_key
+from daybook.operators.skew import salted_join
 from daybook.operators.validation import course_rules, is_valid
 from daybook.schema import COURSE_COLUMNS
 from daybook.sources.store import Change, Store
@@ -25,7 +26,7 @@ def load_courses(live: Store, course_batches: DataFrame) -> DataFrame:
     """
     refused = course_batches.where(~is_valid(course_rules())).select("batch_id").distinct()
     with live.change() as change:
-        add_new_courses(change, course_batches.join(refused, "batch_id", "left_anti"))
+        add_new_courses(change, salted_join(course_batches, refused, ["batch_id"], "left_anti"))
     return _compared(change).select(*COURSE_COLUMNS, F.col("before").isNull().alias("added"))
 
 

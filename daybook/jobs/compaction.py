@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from daybook.functions.measures import total_of
 from daybook.operators.periods import rows_per_day
-from daybook.sources.store import Change, Snapshot, Store
+from daybook.sources.store import Change, Snapshot, Store, Table
 from daybook.sources.tables import LIVE_EVENTS, live_events
 
 # A day of up to this many events becomes one file, of roughly 100 MB.
@@ -17,9 +17,8 @@ ROWS_PER_FILE = 2_000_000
 
 def fragmented_days(snapshot: Snapshot) -> list[date]:
     """The days whose events were stored by more than one write."""
-    return [
-        day for day in snapshot.days(LIVE_EVENTS) if len(snapshot.folders_of(LIVE_EVENTS, [day])) > 1
-    ]
+    days = snapshot.days(LIVE_EVENTS)
+    return [day for day in days if len(snapshot.folders_of(LIVE_EVENTS, [day])) > 1]
 
 
 def compact_days(
@@ -40,16 +39,21 @@ def compact_days(
             whole_days = before.read(LIVE_EVENTS, small).repartition("event_date")
             change.append(LIVE_EVENTS, whole_days, rebalance=False)
         if large:
+            files = sum(large.values()) // rows_per_file + 1
             # The partition that a row was read in lets a cut fall between rows of the same instant.
-            stretches = (
-                before.read(LIVE_EVENTS, large)
-                .withColumn("source", F.spark_partition_id())
-                .repartitionByRange(sum(large.values()) // rows_per_file + 1, "event_time", "source")
-            )
+            rows = before.read(LIVE_EVENTS, large).withColumn("source", F.spark_partition_id())
+            stretches = rows.repartitionByRange(files, "event_time", "source")
             change.append(LIVE_EVENTS, stretches, rebalance=False)
     return change
 
 
+def compact_table(store: Store, table: Table) -> None:
+    """Rewrite a table without day partitions, if several appends have built it up."""
+    with store.change() as change:
+        if len(change.before.folders_of(table)) > 1:
+            change.replace(table, change.before.read(table).hint("rebalance"))
+
+
 def compaction_report(change: Change) -> DataFrame:
     """Per day, control totals of the table after a compaction, and its files before and after."""
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from daybook.functions.measures import or_zero, total_of
 from daybook.jobs.catalogue import add_new_courses
 from daybook.operators.copies import first_per_key, not_yet_stored
+from daybook.operators.skew import salted_join
 from daybook.operators.validation import (
     as_stored,
     bad_columns,
@@ -39,11 +40,10 @@ def append_batches(live: Store, event_batches: DataFrame, course_batches: DataFr
     """
     verdicts = materialize(judge_batches(event_batches, course_batches), "batch_verdicts")
     with live.change() as change:
-        due = verdicts.where("accepted").join(
-            change.before.read(STORED_BATCHES), "batch_id", "left_anti"
-        )
-        events = as_stored(event_batches.join(due, "batch_id", "left_semi"))
-        courses = course_batches.join(due, "batch_id", "left_semi")
+        accepted = verdicts.where("accepted").select("batch_id")
+        due = accepted.join(change.before.read(STORED_BATCHES), "batch_id", "left_anti")
+        events = as_stored(salted_join(event_batches, due, ["batch_id"], "left_semi"))
+        courses = salted_join(course_batches, due, ["batch_id"], "left_semi")
         run_together(
             live.spark,
             [

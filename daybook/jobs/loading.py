@@ -6,7 +6,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from daybook.jobs.archiving import publish_size_report, restore_reopened_days
+from daybook.jobs.archiving import export_live_days, publish_size_report
 from daybook.jobs.catalogue import add_new_courses
 from daybook.jobs.reports import LOAD_SUMMARY, publish_load_report
 from daybook.operators.validation import as_stored, course_rules, event_rules, require_valid
@@ -59,13 +59,12 @@ def load_and_archive(
     not reach, and archives and reports again. SQL users find the events under ``table_name``.
     """
     loaded = load_once(warehouse.live, events, courses)
-    snapshot = restore_reopened_days(warehouse)
-    stored = live_events(snapshot)
-    steps = [lambda: warehouse.archive.export(stored)]
+    snapshot = warehouse.live.snapshot()
+    steps = [lambda: export_live_days(warehouse)]
     if loaded or not warehouse.spark.catalog.tableExists(table_name):
         steps.append(lambda: refresh_statistics(snapshot, table_name))
     if loaded or not warehouse.reports.snapshot().folders_of(LOAD_SUMMARY):
-        steps.append(lambda: publish_load_report(warehouse.reports, stored))
+        steps.append(lambda: publish_load_report(warehouse.reports, live_events(snapshot)))
     run_together(warehouse.spark, steps)
     publish_size_report(warehouse)
     return loaded

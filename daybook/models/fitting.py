@@ -36,7 +36,9 @@ def fit_and_predict(
     are all alike, or there are none, every row gets the same best guess.
     """
     examples, seen = materialize_measured(
-        training.select(_vector(features).alias("features"), F.col(label).cast("double").alias("label")),
+        training.select(
+            _vector(features).alias("features"), F.col(label).cast("double").alias("label")
+        ),
         "examples",
         rows=F.count("*"),
         total=F.sum("label"),

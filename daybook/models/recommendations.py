@@ -9,6 +9,7 @@ Among courses that a user never touched, the more popular one of a category alwa
 so only the heads of the popularity charts can make the list.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -20,7 +21,7 @@ from daybook.functions.measures import is_type, of_type, or_zero
 from daybook.models.fitting import WEEK, log_end
 from daybook.operators.periods import before
 from daybook.operators.ranking import top_per_group
-from daybook.operators.skew import with_history
+from daybook.operators.skew import salted_join, with_history
 from daybook.schema import LEARNER_KEY
 from daybook.session import run_together
 from daybook.sources.workspace import materialize, materialize_measured
@@ -28,120 +29,133 @@ from daybook.sources.workspace import materialize, materialize_measured
 # A course's popularity is its learners, plus this much for each user who came by and for existing.
 INTEREST_WEIGHT = 0.1
 
+# The chance that each habit gives a course.
+HABITS = ("by_crowd", "by_taste", "by_return")
+
 # Blends are tried in tenths, and no habit is ever ruled out.
 BLENDS = [(a / 10, b / 10, (10 - a - b) / 10) for a in range(1, 9) for b in range(1, 10 - a)]
 EVEN_BLEND = (1 / 3, 1 / 3, 1 / 3)
 
 
 @dataclass(frozen=True)
-class _Habits:
-    """What a stretch of history says about the courses and about each user."""
+class _Model:
+    """What a stretch of history says about courses, about users, and about their categories."""
 
     courses: DataFrame
-    tastes: DataFrame
     users: DataFrame
+    tastes: DataFrame
 
-    def describe(self, pairs: DataFrame) -> DataFrame:
-        """Add to pairs of user and course, which say if it was ``viewed``, each habit's chance."""
-        touched = F.col("touched")
+    def chances(self, pairs: DataFrame, was_viewed: Column) -> DataFrame:
+        """Pairs of a known user and a course in its ``category``, with each habit's chance."""
         return (
-            pairs.join(self.courses, "course_id")
+            pairs.join(self.courses.drop("category"), "course_id")
             .join(self.users.select("user_id", "touched"), "user_id")
-            .join(self.tastes, ["user_id", "category"], "left")
-            .select(
-                *LEARNER_KEY,
-                F.col("overall_share").alias("by_crowd"),
-                (F.col("category_share") * or_zero("in_category") / touched).alias("by_taste"),
-                (F.col("viewed").cast("int") / touched).alias("by_return"),
-            )
+            .join(self.tastes.drop("enrolled"), ["user_id", "category"], "left")
+            .withColumn("by_taste", F.col("category_share") * or_zero("taste"))
+            .withColumn("by_return", was_viewed.cast("int") / F.col("touched"))
         )
 
 
-def _learn_habits(history: DataFrame, courses: DataFrame, until: datetime) -> _Habits:
-    touches = history.where(F.col("touched_at") < instant(until))
-    enrolled = F.count_if(F.col("enrolled_at") < instant(until))
+def _course_shares(touches: DataFrame, courses: DataFrame) -> DataFrame:
+    """Each course's share of all popularity, ``by_crowd``, and of its category's."""
+    demand = touches.groupBy("course_id").agg(
+        (F.count_if("is_owned") + INTEREST_WEIGHT * F.count("*")).alias("demand")
+    )
+    popularity = (or_zero("demand") + INTEREST_WEIGHT).alias("popularity")
+    rated = courses.join(demand, "course_id", "left").select("course_id", "category", popularity)
+    rated, overall = materialize_measured(rated, "popularity", total=F.sum("popularity"))
+    categories = rated.groupBy("category").agg(F.sum("popularity").alias("category_total"))
+    shares = salted_join(rated, categories, ["category"]).select(
+        "course_id",
+        "category",
+        (F.col("popularity") / F.lit(overall["total"])).alias("by_crowd"),
+        (F.col("popularity") / F.col("category_total")).alias("category_share"),
+    )
+    return materialize(shares, "course_shares")
 
-    def course_shares() -> DataFrame:
-        demand = touches.groupBy("course_id").agg(
-            (enrolled + INTEREST_WEIGHT * F.count("*")).alias("demand")
-        )
-        popularity = or_zero("demand") + INTEREST_WEIGHT
-        rated = materialize(
-            courses.join(demand, "course_id", "left").select(
-                "course_id", "category", popularity.alias("popularity")
-            ),
-            "popularity",
-        )
-        categories, overall = materialize_measured(
-            rated.groupBy("category").agg(F.sum("popularity").alias("category_total")),
-            "categories",
-            total=F.sum("category_total"),
-        )
-        return rated.join(categories, "category").select(
-            "course_id",
-            "category",
-            (F.col("popularity") / F.lit(overall["total"])).alias("overall_share"),
-            (F.col("popularity") / F.col("category_total")).alias("category_share"),
-        )
 
-    def user_tastes() -> tuple[DataFrame, DataFrame]:
-        tastes = materialize(
-            touches.groupBy("user_id", "category").agg(
-                F.count("*").alias("in_category"), enrolled.alias("enrolled")
-            ),
-            "tastes",
-        )
-        users = tastes.groupBy("user_id").agg(
-            F.sum("in_category").alias("touched"), F.sum("enrolled").alias("enrolled")
-        )
-        return tastes, materialize(users, "users")
+def _user_tastes(touches: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Each user's courses touched and enrolled in, and each category's share of them."""
+    counts = touches.groupBy("user_id", "category").agg(
+        F.count("*").alias("in_category"), F.count_if("is_owned").alias("enrolled")
+    )
+    counts = materialize(counts, "tastes")
+    users = counts.groupBy("user_id").agg(
+        F.sum("in_category").alias("touched"), F.sum("enrolled").alias("enrolled")
+    )
+    users = materialize(users, "users")
+    tastes = counts.join(users.drop("enrolled"), "user_id").select(
+        "user_id", "category", "enrolled", (F.col("in_category") / F.col("touched")).alias("taste")
+    )
+    return users, tastes
 
-    shares, (tastes, users) = run_together(history.sparkSession, [course_shares, user_tastes])
-    return _Habits(shares, tastes, users)
 
+def _fit(history: DataFrame, courses: DataFrame, until: datetime) -> _Model:
+    touches = history.where(F.col("touched_at") < instant(until)).withColumn(
+        "is_owned", F.col("enrolled_at") < instant(until)
+    )
+    parts = [lambda: _course_shares(touches, courses), lambda: _user_tastes(touches)]
+    shares, (users, tastes) = run_together(history.sparkSession, parts)
+    return _Model(shares, users, tastes)
 
-def _blended(weights) -> Column:
-    habits = ("by_crowd", "by_taste", "by_return")
-    return sum(F.col(habit) * weights[index] for index, habit in enumerate(habits))
 
+def _blended(weights: Sequence[float] | Column) -> Column:
+    return sum(F.col(habit) * weights[index] for index, habit in enumerate(HABITS))
 
-def _learn_blend(history: DataFrame, courses: DataFrame, since: datetime) -> tuple[float, ...]:
+
+def _best_blend(history: DataFrame, courses: DataFrame, since: datetime) -> Sequence[float]:
     """The blend under which the enrolments from ``since`` on were likeliest beforehand."""
-    later = history.where(F.col("enrolled_at") >= instant(since)).select(
-        *LEARNER_KEY, (F.col("touched_at") < instant(since)).alias("viewed")
-    )
+    later = history.where(F.col("enrolled_at") >= instant(since))
     best = (
-        _learn_habits(history, courses, since)
-        .describe(later)
-        .withColumn("blend", F.explode(F.array(*[F.lit(list(blend)) for blend in BLENDS])))
+        _fit(history, courses, since)
+        .chances(later, was_viewed=F.col("touched_at") < instant(since))
+        .withColumn("blend", F.explode(F.lit([list(blend) for blend in BLENDS])))
         .groupBy("blend")
         .agg(F.sum(F.log(_blended(F.col("blend")))).alias("likelihood"))
         .orderBy(F.desc("likelihood"), "blend")
         .first()
     )
-    return tuple(best.blend) if best else EVEN_BLEND
+    return best.blend if best else EVEN_BLEND
 
 
-def _chart_leaders(habits: _Habits, n: int) -> DataFrame:
+def _chart_leaders(model: _Model, n: int) -> DataFrame:
     """For each user, the head of the overall chart and of the chart of each category they browse.
 
     A head is ``n`` places long, plus one for each course on that chart that the user has already.
+    A course that is reached through the overall chart alone gets no ``by_taste``. Either the user
+    has none for its category, or ``n`` courses of that category beat it anyway.
     """
     overall = F.struct(F.lit(True).alias("is_overall"), F.lit("").alias("category"))
     of_category = F.struct(F.lit(False).alias("is_overall"), "category")
-    entries = habits.courses.select(
-        F.explode(F.array(overall, of_category)).alias("chart"),
-        (-F.col("overall_share")).alias("obscurity"),
-        "course_id",
-    )
-    longest = habits.users.agg(F.max("enrolled") + n).scalar()
-    charts = with_history(entries, ["chart"], ["obscurity", "course_id"])
-    charts = materialize(charts.where(F.col("seq") <= longest), "charts")
+    entries = model.courses.select(
+        "*", F.explode(F.array(overall, of_category)).alias("chart")
+    ).withColumn("obscurity", -F.col("by_crowd"))
+    order = ["obscurity", "course_id", "by_crowd", "category_share"]
+    in_a_head = F.col("seq") <= model.users.agg(F.max("enrolled") + n).scalar()
+    charts = materialize(with_history(entries, ["chart"], order).where(in_a_head), "charts")
+
     places = F.explode(F.sequence(F.lit(1), F.col("enrolled") + n)).alias("seq")
-    wanted = habits.users.select("user_id", overall.alias("chart"), places).unionByName(
-        habits.tastes.select("user_id", of_category.alias("chart"), places)
+    by_category = model.tastes.select("user_id", "taste", of_category.alias("chart"), places)
+    wanted = by_category.unionByName(
+        model.users.select("user_id", F.lit(0.0).alias("taste"), overall.alias("chart"), places)
+    )
+    return wanted.join(charts, ["chart", "seq"]).select(
+        *LEARNER_KEY, "by_crowd", (F.col("category_share") * F.col("taste")).alias("by_taste")
+    )
+
+
+def _shortlist(history: DataFrame, model: _Model, n: int) -> DataFrame:
+    """The courses that can make each user's list, with each habit's chance."""
+    touched = model.chances(history, F.lit(True)).select(*LEARNER_KEY, *HABITS, "enrolled_at")
+    return (
+        touched.unionByName(_chart_leaders(model, n), allowMissingColumns=True)
+        .groupBy(*LEARNER_KEY)
+        .agg(
+            F.count("enrolled_at").alias("owned"),
+            *[or_zero(F.max(habit)).alias(habit) for habit in HABITS],
+        )
+        .where(F.col("owned") == 0)
     )
-    return wanted.join(charts, ["chart", "seq"]).select(*LEARNER_KEY)
 
 
 def course_recommendations(
@@ -164,19 +178,13 @@ def course_recommendations(
         .join(courses.select("course_id", "category"), "course_id"),
         "history",
     )
-
-    def shortlist() -> DataFrame:
-        habits = _learn_habits(history, courses, cutoff)
-        return habits.describe(
-            history.unionByName(_chart_leaders(habits, n), allowMissingColumns=True)
-            .groupBy(*LEARNER_KEY)
-            .agg((F.count("touched_at") > 0).alias("viewed"), F.count("enrolled_at").alias("owned"))
-            .where(F.col("owned") == 0)
-        )
-
-    candidates, blend = run_together(
-        events.sparkSession, [shortlist, lambda: _learn_blend(history, courses, cutoff - WEEK)]
+    shortlist, blend = run_together(
+        events.sparkSession,
+        [
+            lambda: _shortlist(history, _fit(history, courses, cutoff), n),
+            lambda: _best_blend(history, courses, cutoff - WEEK),
+        ],
     )
-    scored = candidates.select(*LEARNER_KEY, _blended(blend).alias("score"))
+    scored = shortlist.select(*LEARNER_KEY, _blended(blend).alias("score"))
     best = top_per_group(scored, ["user_id"], [F.desc("score"), "course_id"], n)
     return best.select("user_id", "rank", "course_id", "score")

@@ -109,22 +109,13 @@ def rolling_active_users(
 
 def user_summary(events: DataFrame, courses: DataFrame, zone: str = BUSINESS_ZONE) -> DataFrame:
     """One profile per user: time span, activity, net spending and the category viewed most."""
-    visits = events.groupBy(
-        "user_id",
-        of_type("page_view", "session_id").alias("session_id"),
-        of_type("page_view", local_day(zone=zone)).alias("day"),
-    ).agg(
+    activity = events.groupBy("user_id").agg(
         F.min("event_time").alias("first_event"),
         F.max("event_time").alias("last_event"),
+        F.count_distinct(of_type("page_view", local_day(zone=zone))).alias("active_days"),
+        F.count_distinct(of_type("page_view", "session_id")).alias("sessions"),
         net_amount().alias("net_amount"),
     )
-    activity = visits.groupBy("user_id").agg(
-        F.min("first_event").alias("first_event"),
-        F.max("last_event").alias("last_event"),
-        F.count_distinct("day").alias("active_days"),
-        F.count_distinct("session_id").alias("sessions"),
-        F.sum("net_amount").alias("net_amount"),
-    )
     is_candidate = F.col("category").isNotNull() & (F.col("views") > 0)
     most_viewed = F.min(F.when(is_candidate, F.struct(-F.col("views"), "category")))
     interests = (

@@ -9,9 +9,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from daybook.schema import EVENT_COLUMNS
+from daybook.session import fits_broadcast
 
 # Among copies of an event the earliest is kept; the other columns break ties, nulls lowest.
-COPY_ORDER = ("event_time", "event_type", "user_id", "session_id", "course_id", "amount", "error_code")
+COPY_ORDER = (
+    "event_time",
+    "event_type",
+    "user_id",
+    "session_id",
+    "course_id",
+    "amount",
+    "error_code",
+)
 
 
 def _pick(
@@ -62,8 +71,10 @@ def lacking_keys(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> Dat
 def not_yet_stored(arrivals: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The arrivals, which must be unique by ``keys``, that a much larger table does not hold.
 
-    A direct anti join would shuffle the whole stored table. Looking the arrivals up in it first
-    lets Spark broadcast them when they are small enough, and the table is then only scanned.
+    A direct anti join would shuffle the whole stored table. Arrivals that are small enough to be
+    broadcast are looked up in it first, and the table is then only scanned.
     """
-    known = having_keys(stored.select(*keys), arrivals, keys).distinct()
-    return lacking_keys(arrivals, known, keys)
+    known = stored.select(*keys)
+    if fits_broadcast(arrivals.select(*keys)):
+        known = having_keys(known, arrivals, keys)
+    return lacking_keys(arrivals, known.distinct(), keys)

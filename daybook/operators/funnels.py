@@ -86,9 +86,13 @@ def signup_conversion(events: DataFrame, zone: str = BUSINESS_ZONE) -> DataFrame
     A user's earliest signup counts, and only what they did from then on.
     """
     signups = (
-        events.where(is_type("signup")).groupBy("user_id").agg(F.min("event_time").alias("signed_up"))
+        events.where(is_type("signup"))
+        .groupBy("user_id")
+        .agg(F.min("event_time").alias("signed_up"))
+    )
+    actions = events.where(is_type("enroll", "purchase")).select(
+        "user_id", "event_type", "event_time"
     )
-    actions = events.where(is_type("enroll", "purchase")).select("user_id", "event_type", "event_time")
     waited = micros_between("signed_up", "event_time")
     since_signup = F.when(waited >= 0, waited)
     histogram = materialize(

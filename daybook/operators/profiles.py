@@ -33,7 +33,10 @@ def column_profile(rows: DataFrame) -> DataFrame:
     return (
         _padded(_value_counts(rows, "column_name"), "column_name", rows.columns)
         .groupBy("column_name")
-        .agg(percent(nulls, F.sum("rows")).alias("null_pct"), F.count("value").alias("distinct_count"))
+        .agg(
+            percent(nulls, F.sum("rows")).alias("null_pct"),
+            F.count("value").alias("distinct_count"),
+        )
     )
 
 

@@ -15,7 +15,8 @@ def with_share(counts: DataFrame, column: str, decimals: int = 2) -> DataFrame:
     """Add ``pct``: each row's ``column`` as a percentage of the column's total."""
     total = counts.agg(F.sum(column)).scalar()
     shares = counts.withColumn("_total", total)
-    return shares.withColumn("pct", percent(F.col(column), F.col("_total"), decimals)).drop("_total")
+    share = percent(F.col(column), F.col("_total"), decimals)
+    return shares.withColumn("pct", share).drop("_total")
 
 
 def top_per_group(

@@ -134,7 +134,8 @@ def concurrent_sessions(events: DataFrame, zone: str = BUSINESS_ZONE) -> DataFra
             first_peak("level", "at"),
         )
     )
-    open_before = F.sum("change").over(Window.partitionBy("day").orderBy("second")) - F.col("change")
+    in_day = Window.partitionBy("day").orderBy("second")
+    open_before = F.sum("change").over(in_day) - F.col("change")
     days = (
         seconds.withColumn("level", open_before + F.col("rise"))
         .groupBy("day")
@@ -144,4 +145,4 @@ def concurrent_sessions(events: DataFrame, zone: str = BUSINESS_ZONE) -> DataFra
             first_peak("level", "at"),
         )
     )
-    return days.select("day", "sessions", "peak_sessions", F.timestamp_micros("at").alias("peak_at"))
+    return days.withColumn("peak_at", F.timestamp_micros("at")).drop("at")

@@ -12,9 +12,10 @@ from daybook.operators.catalogue import course_views
 from daybook.operators.profiles import KEY_COLUMNS
 from daybook.operators.ranges import forward, join_ranges
 from daybook.operators.sessions import session_spans
-from daybook.operators.skew import salted_join
+from daybook.operators.skew import salted_join, tiled_join
 from daybook.schema import BUSINESS_ZONE, LEARNER_KEY
 from daybook.session import parallelism
+from daybook.sources.workspace import materialize
 
 # Sketches of users have 2**14 cells, which gives a standard error of about 0.8%.
 SKETCH_BITS = 14
@@ -43,7 +44,7 @@ def hourly_visitor_sketches(events: DataFrame) -> DataFrame:
 
 
 def range_visitors(sketches: DataFrame, ranges: DataFrame) -> DataFrame:
-    """Estimated distinct visitors of each range, widened to whole hours, from the sketches alone."""
+    """Estimated visitors of each range, widened to whole hours, from the sketches alone."""
     widened = forward(ranges).withColumn("range_start", hour_start("range_start"))
     estimates = (
         join_ranges(sketches, widened, "hour")
@@ -83,7 +84,7 @@ def heavy_keys(
 
 
 def session_quantiles(events: DataFrame, zone: str = BUSINESS_ZONE) -> DataFrame:
-    """The median, 90th and 99th percentile of session length for each day that sessions start on."""
+    """The median, 90th and 99th percentile of session length, by the day that sessions start."""
     percents = (50, 90, 99)
     lengths = F.percentile_approx(
         micros_between("started_at", "ended_at"), [p / 100 for p in percents], QUANTILE_ACCURACY
@@ -101,36 +102,27 @@ def session_quantiles(events: DataFrame, zone: str = BUSINESS_ZONE) -> DataFrame
 def audience_overlap(events: DataFrame, courses: DataFrame) -> DataFrame:
     """For each pair of categories, estimates of the users who viewed either and who viewed both.
 
-    Users are never paired: each audience is one theta sketch. Categories are hashed into bands and
-    every pair of bands is a join key, so the pairs that make up the result are spread over tasks.
+    Users are never paired: each audience is one theta sketch, and only the sketches meet.
     """
     views = salted_join(
         course_views(events).select(*LEARNER_KEY),
         courses.select("course_id", "category"),
         ["course_id"],
     )
-    audiences = (
+    audiences = materialize(
         views.select("category", "user_id", _merge_lane(views))
         .groupBy("category", "lane")
         .agg(F.theta_sketch_agg(_user_hash(), SKETCH_BITS).alias("sketch"))
         .groupBy("category")
-        .agg(F.theta_union_agg("sketch", SKETCH_BITS).alias("sketch"))
+        .agg(F.theta_union_agg("sketch", SKETCH_BITS).alias("sketch")),
+        "audiences",
     )
-    bands = math.isqrt(parallelism(events.sparkSession)) + 1
-
-    def side(own: str, other: str) -> DataFrame:
-        return audiences.select(
-            F.col("category").alias(f"category_{own}"),
-            F.col("sketch").alias(f"sketch_{own}"),
-            F.pmod(F.hash("category"), F.lit(bands)).alias(f"band_{own}"),
-            F.explode(F.sequence(F.lit(0), F.lit(bands - 1))).alias(f"band_{other}"),
-        )
-
+    tiled = audiences.withColumn("tiles", F.lit(math.isqrt(parallelism(events.sparkSession))))
+    one, other = (tiled.toDF(f"category_{side}", f"sketch_{side}", "tiles") for side in "ab")
     either = F.theta_sketch_estimate(F.theta_union("sketch_a", "sketch_b", SKETCH_BITS))
     both = F.theta_sketch_estimate(F.theta_intersection("sketch_a", "sketch_b"))
     return (
-        side("a", "b")
-        .join(side("b", "a"), ["band_a", "band_b"])
+        tiled_join(one, other, [])
         .where(F.col("category_a") < F.col("category_b"))
         .select(
             "category_a",

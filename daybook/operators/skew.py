@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from daybook.functions.measures import or_zero
-from daybook.session import parallelism
+from daybook.session import fits_broadcast, parallelism
 
 # Keys with fewer rows are never cut: the extra tasks would cost more than they save.
 MIN_SLICE_ROWS_SETTING = "spark.daybook.minSliceRows"
@@ -82,12 +82,6 @@ def _attach(rows: DataFrame, per_slice: DataFrame, keys: Sequence[str]) -> DataF
     return rows.join(small, same_key, "left").drop(*renamed.values())
 
 
-def _fits_broadcast(table: DataFrame) -> bool:
-    """Whether the optimizer's estimate of the table's size is within the session's limit."""
-    limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
-
-
 def salted_join(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
@@ -97,7 +91,7 @@ def salted_join(
     row of a hot key is copied to each of its slices. A right join can then return such a row
     unmatched more than once, so follow it with an aggregation by ``keys``.
     """
-    is_broadcast = how != "right" and _fits_broadcast(lookup)
+    is_broadcast = how != "right" and fits_broadcast(lookup)
     hot = None if is_broadcast else _find_hot_keys(rows, keys, F.lit(0))
     if hot is None:
         return rows.join(lookup, list(keys), how)
@@ -112,6 +106,28 @@ def salted_join(
     return salted.drop("cuts").join(copied.drop("cuts"), [*keys, "salt"], how).drop("salt")
 
 
+def tiled_join(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], tiles: str = "tiles"
+) -> DataFrame:
+    """A many-to-many join in which each key's matches are spread over a square of tasks.
+
+    Both sides give the side of that square, per key, in the column ``tiles``. Left rows are hashed
+    to a row of the square and right rows to a column, so each match arises in exactly one tile.
+    """
+
+    def placed(rows: DataFrame, own: str, other: str) -> DataFrame:
+        return rows.select(
+            "*",
+            F.pmod(F.xxhash64(*rows.columns), tiles).alias(own),
+            F.explode(F.sequence(F.lit(0), F.col(tiles).cast("long") - 1)).alias(other),
+        ).drop(tiles)
+
+    place = ["tile_row", "tile_column"]
+    # A broadcast would leave all matches of a key in the tasks that happen to hold its left rows.
+    shuffled = placed(right, *reversed(place)).hint("merge")
+    return placed(left, *place).join(shuffled, [*keys, *place]).drop(*place)
+
+
 def with_history(
     rows: DataFrame,
     keys: Sequence[str],

@@ -53,7 +53,7 @@ def verify_archive(live: DataFrame, archive: DataFrame) -> DataFrame:
     days = small_table(
         live.sparkSession,
         "day date, live_rows bigint, archive_rows bigint",
-        [(day, in_live.get(day, 0), in_archive.get(day, 0)) for day in sorted(in_live | in_archive)],
+        [(day, in_live.get(day, 0), in_archive.get(day, 0)) for day in in_live | in_archive],
     )
     live_rows, archive_rows = F.col("live_rows"), F.col("archive_rows")
     status = (

@@ -99,7 +99,8 @@ def valid_events(events: DataFrame) -> DataFrame:
 
 def violations(batches: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """Per rule, zeros included, the rows that break it and the number of batches they are in."""
-    per_batch = batches.groupBy("batch_id").agg(*[F.count_if(r.broken).alias(r.name) for r in rules])
+    counts = [F.count_if(rule.broken).alias(rule.name) for rule in rules]
+    per_batch = batches.groupBy("batch_id").agg(*counts)
     totals = [
         F.struct(
             F.lit(rule.name).alias("rule"),

@@ -53,7 +53,9 @@ def recent_events(spark: SparkSession, data_dir: str, hours: int = 48) -> DataFr
     snapshot = _warehouse_with_log(spark, data_dir).live.snapshot()
     end = periods.latest_event_time(live_events(snapshot, snapshot.days(LIVE_EVENTS)[-1:]))
     events = live_events(snapshot)
-    return load_summary(periods.within(events, end - timedelta(hours=hours), end) if end else events)
+    if end is not None:
+        events = periods.within(events, end - timedelta(hours=hours), end)
+    return load_summary(events)
 
 
 def analyze_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,7 +81,7 @@ def time_user_layout(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def compact_days(spark: SparkSession, data_dir: str, appends: int = 4) -> DataFrame:
-    """Store the log through several appends, compact it, and count files before and after."""
+    """Store the whole log in several appends, compact it, and count files before and after."""
     live, events = fresh_warehouse(spark).live, read_events(spark, data_dir)
     for shard in range(appends):
         with live.change() as change:
@@ -98,7 +100,7 @@ def archive_days(spark: SparkSession, data_dir: str) -> DataFrame:
 def size_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and archive the log, and compare each day's bytes in the two tiers."""
     warehouse = _warehouse_with_log(spark, data_dir)
-    warehouse.archive.export(live_events(warehouse.live))
+    archiving.export_live_days(warehouse)
     return archiving.publish_size_report(warehouse)
 
 

@@ -13,7 +13,8 @@ WITH judged AS (
     FROM course_batches
 ), verdicts AS (
     SELECT batch_id, count(*) FILTER (is_event) AS event_rows,
-           count(*) FILTER (NOT is_event) AS course_rows, count(*) FILTER (NOT is_valid) AS bad_rows,
+           count(*) FILTER (NOT is_event) AS course_rows,
+           count(*) FILTER (NOT is_valid) AS bad_rows,
            bool_and(is_valid) AS accepted
     FROM judged
     GROUP BY ALL

@@ -4,7 +4,7 @@ WITH active AS (
 ), members AS (
     SELECT user_id, min(week) AS cohort_week FROM active GROUP BY ALL
 ), chances AS (
-    SELECT *, unnest(generate_series(0, ((SELECT max(week) FROM active) - cohort_week) // 7))::INTEGER
+    SELECT *, unnest(range(((SELECT max(week) FROM active) - cohort_week) // 7 + 1))::INTEGER
                   AS week_offset
     FROM members
 ), counts AS (

@@ -7,5 +7,6 @@ WITH categories AS (
     GROUP BY category
 )
 SELECT * EXCLUDE (paid, charged),
-       sign(charged) * ((200 * abs(charged) + paid) // nullif(2 * paid, 0)) / 100.0 AS avg_paid_price
+       sign(charged) * ((200 * abs(charged) + paid) // nullif(2 * paid, 0)) / 100.0
+           AS avg_paid_price
 FROM categories

@@ -3,7 +3,8 @@ WITH signups AS (
     GROUP BY ALL
 ), users AS (
     SELECT user_id, signed_up, bool_or(event_type = 'enroll') AS has_enrolled,
-           epoch_us(min(event_time) FILTER (event_type = 'purchase')) - epoch_us(signed_up) AS waited
+           epoch_us(min(event_time) FILTER (event_type = 'purchase')) - epoch_us(signed_up)
+               AS waited
     FROM signups JOIN event_log USING (user_id)
     WHERE event_time >= signed_up
     GROUP BY 1, 2

@@ -1,6 +1,7 @@
 """Creating a session, and small helpers for working with one that the caller owns."""
 
-from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+import threading
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
@@ -10,6 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+# Per session and setting: the caller's own value, then that of each open ``setting`` block.
+_overrides: dict[tuple[SparkSession, str], dict[object, str | None]] = {}
+_overrides_lock = threading.Lock()
+
 
 def build_session(app_name: str = "daybook") -> SparkSession:
     """A session for the command line. Master and sizing are left to ``spark-submit``."""
@@ -32,6 +37,12 @@ def parallelism(spark: SparkSession) -> int:
     return max(shuffle_partitions, spark.sparkContext.defaultParallelism)
 
 
+def fits_broadcast(table: DataFrame) -> bool:
+    """Whether the optimizer's estimate of the table's size is within the session's limit."""
+    limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
+
+
 def small_table(
     spark: SparkSession, schema: StructType | str, rows: Iterable[Sequence] = ()
 ) -> DataFrame:
@@ -43,19 +54,28 @@ def small_table(
 
 
 @contextmanager
-def settings(spark: SparkSession, values: Mapping[str, object]) -> Iterator[None]:
-    """Apply session settings for the length of a ``with`` block."""
-    before = {key: spark.conf.get(key, None) for key in values}
-    for key, value in values.items():
-        spark.conf.set(key, str(value))
+def setting(spark: SparkSession, key: str, value: object) -> Iterator[None]:
+    """Apply a session setting for the length of a ``with`` block.
+
+    Blocks in different threads may overlap. The caller's own value returns when the last one ends.
+    """
+    block = object()
+    with _overrides_lock:
+        values = _overrides.setdefault((spark, key), {None: spark.conf.get(key, None)})
+        values[block] = str(value)
+        spark.conf.set(key, values[block])
     try:
         yield
     finally:
-        for key, value in before.items():
-            if value is None:
+        with _overrides_lock:
+            del values[block]
+            *outer, restored = values.values()
+            if not outer:
+                del _overrides[spark, key]
+            if restored is None:
                 spark.conf.unset(key)
             else:
-                spark.conf.set(key, value)
+                spark.conf.set(key, restored)
 
 
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], object]]) -> list:

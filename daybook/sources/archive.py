@@ -17,10 +17,11 @@ class Archive:
         self.spark = spark
         self.path = path
 
-    def export(self, events: DataFrame) -> None:
+    def export(self, events: DataFrame, *, rebalance: bool = True) -> None:
         """Write each day of ``events`` in the place of its earlier export. Other days survive.
 
-        Spark stages the new files and swaps them in once all tasks have finished.
+        Spark stages the new files and swaps them in once all tasks have finished. Events that are
+        read from tidy day partitions need no shuffle, and can go with ``rebalance=False``.
         """
         dated = events.select(
             *[F.col(field.name).cast(field.dataType) for field in EVENTS],
@@ -28,7 +29,7 @@ class Archive:
         )
         with microsecond_timestamps(self.spark):
             (
-                clustered(dated, ["event_date"], ["event_time"])
+                clustered(dated, ["event_date"], ["event_time"], rebalance)
                 .write.mode("overwrite")
                 .option("partitionOverwriteMode", "dynamic")
                 .parquet(self.path, partitionBy="event_date", compression="zstd")

@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import threading
 import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 
+# HDFS refuses to rename onto a file, but other file systems may not, so threads take turns.
+_CREATING = threading.Lock()
+
 
 @dataclass(frozen=True)
 class Folder:
@@ -59,8 +63,10 @@ class Folder:
             stream.write(text.encode())
         finally:
             stream.close()
-        if system.exists(target) or not system.rename(draft, target):
-            raise FileExistsError(self.child(name).path)
+        with _CREATING:
+            if system.exists(target) or not system.rename(draft, target):
+                failure = FileExistsError if system.exists(target) else OSError
+                raise failure(f"could not create {self.child(name).path}")
 
     def _resolve(self):
         path = self.spark._jvm.org.apache.hadoop.fs.Path(self.path)

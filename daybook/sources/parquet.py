@@ -5,7 +5,7 @@ from contextlib import AbstractContextManager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from daybook.session import settings
+from daybook.session import setting
 
 
 def microsecond_timestamps(spark: SparkSession) -> AbstractContextManager:
@@ -13,13 +13,18 @@ def microsecond_timestamps(spark: SparkSession) -> AbstractContextManager:
 
     Spark's default encoding keeps no minimum and maximum, so readers could skip nothing by time.
     """
-    return settings(spark, {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"})
+    return setting(spark, "spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
 
 
-def clustered(rows: DataFrame, partition_by: Sequence[str], order: Sequence[str]) -> DataFrame:
+def clustered(
+    rows: DataFrame, partition_by: Sequence[str], order: Sequence[str], rebalance: bool = True
+) -> DataFrame:
     """Arrange rows so that a partitioned write gives few, evenly sized and sorted files.
 
     Rebalancing merges small partitions into one task and splits a large one over many, so a day
-    that holds much of the table is written in parallel.
+    that holds much of the table is written in parallel. Rows that are grouped by partition already
+    can do without that shuffle.
     """
-    return rows.hint("rebalance", *partition_by).sortWithinPartitions(*partition_by, *order)
+    if partition_by and rebalance:
+        rows = rows.hint("rebalance", *partition_by)
+    return rows.sortWithinPartitions(*partition_by, *order) if order else rows

@@ -10,7 +10,7 @@ then lists the folders that make up each table::
 
 Readers follow the newest record. What a stopped job leaves behind is in no record and is never
 seen, and a reader that has started keeps its files, because nothing is overwritten or deleted.
-A store takes one writer at a time.
+A table takes one writer at a time.
 """
 
 from __future__ import annotations
@@ -22,6 +22,7 @@ from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 from datetime import date
+from functools import cached_property
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
@@ -41,12 +42,24 @@ class Table:
     day_column: str | None = None
     order: tuple[str, ...] = ()
 
-    @property
+    @cached_property
     def schema(self) -> StructType:
         """The declared columns as a schema."""
         return StructType.fromDDL(self.columns) if isinstance(self.columns, str) else self.columns
 
 
+class WriteConflict(RuntimeError):
+    """Another writer changed the same table first."""
+
+
+def _rebased(before: dict, after: dict, latest: dict) -> dict:
+    """``latest`` with the entries that changed from ``before`` to ``after``."""
+    changed = {name: value for name, value in after.items() if value != before.get(name)}
+    if clashes := [name for name in changed if latest.get(name) != before.get(name)]:
+        raise WriteConflict(f"another writer has changed {', '.join(clashes)}")
+    return latest | changed
+
+
 def _day_of(folder: str) -> str:
     return folder.rpartition("=")[2]
 
@@ -78,8 +91,8 @@ class Snapshot:
 
     def read(self, table: Table, days: Iterable[date] | None = None) -> DataFrame:
         """The table with its declared schema. With ``days``, no other day is listed or opened."""
-        schema = table.schema
-        return self._load(self.root.spark.read.format("parquet").schema(schema), table, days, schema)
+        reader = self.root.spark.read.format("parquet").schema(table.schema)
+        return self._load(reader, table, days, table.schema)
 
     def files(self, table: Table) -> DataFrame:
         """The day and the ``length`` in bytes of each data file of a partitioned table."""
@@ -112,10 +125,7 @@ class Change:
         """
         rows = rows.select(*[F.col(column.name).cast(column.dataType) for column in table.schema])
         partition_by = [table.day_column] if table.day_column else []
-        if partition_by and rebalance:
-            rows = clustered(rows, partition_by, table.order)
-        elif table.order:
-            rows = rows.sortWithinPartitions(*partition_by, *table.order)
+        rows = clustered(rows, partition_by, table.order, rebalance)
 
         write = f"write_id=v{self.after.version}-{uuid.uuid4().hex}"
         target = self.after.root.child(table.name).child(write)
@@ -170,15 +180,28 @@ class Store:
     def change(self) -> Iterator[Change]:
         """Collect writes in a ``with`` block, and publish them if it ends without an error.
 
-        Raises ``FileExistsError``, publishing nothing, if another writer has committed meanwhile.
+        Raises :class:`WriteConflict`, publishing nothing, if another writer has changed one of the
+        same tables meanwhile. The job can then simply be run again.
         """
         change = Change(self.snapshot())
         with microsecond_timestamps(self.spark):
             yield change
         before, after = change.before, change.after
         if (after.folders, after.notes) != (before.folders, before.notes):
-            record = {"folders": after.folders, "notes": after.notes}
-            self._commits.create_text(f"{after.version}.json", json.dumps(record, indent=1))
+            self._commit(before, after)
+
+    def _commit(self, before: Snapshot, after: Snapshot) -> None:
+        latest = before
+        while True:
+            record = {
+                "folders": _rebased(before.folders, after.folders, latest.folders),
+                "notes": _rebased(before.notes, after.notes, latest.notes),
+            }
+            try:
+                self._commits.create_text(f"{latest.version + 1}.json", json.dumps(record))
+                return
+            except FileExistsError:
+                latest = self.snapshot()
 
     def create(self, table: Table) -> None:
         """Declare a table without rows. One that exists is left as it is."""

@@ -26,6 +26,7 @@ QUARANTINED_EVENTS = Table(
     "quarantined_events", schema.extended(schema.EVENT_BATCHES, bad_columns=StringType())
 )
 QUARANTINED_MESSAGES = Table("quarantined_messages", schema.EVENT_MESSAGES)
+UNPARTITIONED = (LIVE_COURSES, STORED_BATCHES, QUARANTINED_EVENTS, QUARANTINED_MESSAGES)
 
 
 def with_origin(rows: DataFrame) -> DataFrame:
@@ -51,4 +52,4 @@ def live_courses(source: Store | Snapshot) -> DataFrame:
 
 def read_day(source: Store | Snapshot, day: date) -> DataFrame:
     """One day's events in time order, opening that day's files only."""
-    return live_events(source, [day]).select(*schema.EVENT_COLUMNS).orderBy("event_time", "event_id")
+    return live_events(source, [day]).drop("event_date").orderBy("event_time", "event_id")

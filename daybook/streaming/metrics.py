@@ -10,7 +10,7 @@ from daybook.functions.calendar import hour_start, local_day, micros_between
 from daybook.functions.measures import count_of, error_status, percent, revenue_measures
 from daybook.operators.copies import last_per_key
 from daybook.operators.messages import with_event_time
-from daybook.session import settings
+from daybook.session import setting
 from daybook.sources.store import Change, Store, Table
 from daybook.streaming.runner import start_stream
 
@@ -50,7 +50,7 @@ def _mirror(
         current = last_per_key(both, keys, ["is_new"])
         change.replace(table, current if keep is None else current.where(keep))
 
-    with settings(totals.sparkSession, {"spark.sql.shuffle.partitions": STATE_PARTITIONS}):
+    with setting(totals.sparkSession, "spark.sql.shuffle.partitions", STATE_PARTITIONS):
         return start_stream(totals, store, table.name, apply, every, output_mode="update")
 
 
@@ -80,7 +80,8 @@ def error_alerts(events: DataFrame, store: Store, every: str | None = None) -> S
             error_status(rate).alias("status"),
         )
     )
-    return _mirror(windows, store, ERROR_ALERTS, ["window_start"], every, F.col("status") != "green")
+    is_alert = F.col("status") != "green"
+    return _mirror(windows, store, ERROR_ALERTS, ["window_start"], every, keep=is_alert)
 
 
 def daily_revenue(events: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:

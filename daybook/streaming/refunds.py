@@ -68,7 +68,8 @@ def _apply(batch: DataFrame, change: Change) -> None:
 
     pairs = _pairs(payments("refund", refund_days), payments("purchase", purchase_days))
     untouched = lacking_keys(change.before.read(REFUND_PAIRS, refund_days), buyers, LEARNER_KEY)
-    change.replace(REFUND_PAIRS, untouched.unionByName(pairs.select(*untouched.columns)), refund_days)
+    current = untouched.unionByName(pairs.select(*untouched.columns))
+    change.replace(REFUND_PAIRS, current, refund_days)
 
 
 def match_refunds(events: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:

@@ -1,11 +1,12 @@
 """Daily new-visitor counts that correct themselves when an earlier page view arrives late."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from daybook.functions.calendar import local_day
 from daybook.operators.analyses import first_visits
+from daybook.operators.copies import first_per_key
 from daybook.sources.store import Change, Store, Table
 from daybook.streaming.runner import cached, start_stream
 
@@ -13,6 +14,9 @@ from daybook.streaming.runner import cached, start_stream
 FIRST_VISITS = Table("first_visits", "user_id string, first_seen timestamp, replaces timestamp")
 NEW_VISITORS = Table("new_visitors", "day date, new_visitors bigint")
 
+# Once the first visits lie in this many folders, they are rewritten as one row per user.
+MOST_FOLDERS = 100
+
 
 def _apply(batch: DataFrame, change: Change) -> None:
     with cached(first_visits(batch)) as arrivals:
@@ -25,7 +29,7 @@ def _apply(batch: DataFrame, change: Change) -> None:
         is_news = F.col("replaces").isNull() | (F.col("first_seen") < F.col("replaces"))
         news = change.append(FIRST_VISITS, arrivals.join(known, "user_id", "left").where(is_news))
 
-    def correction(time: str, step: int):
+    def correction(time: str, step: int) -> Column:
         return F.struct(local_day(time).alias("day"), F.lit(step).alias("new_visitors"))
 
     counts = (
@@ -38,6 +42,10 @@ def _apply(batch: DataFrame, change: Change) -> None:
     )
     change.replace(NEW_VISITORS, counts.where(F.col("new_visitors") > 0))
 
+    if len(change.after.folders_of(FIRST_VISITS)) >= MOST_FOLDERS:
+        current = first_per_key(change.after.read(FIRST_VISITS), ["user_id"], ["first_seen"])
+        change.replace(FIRST_VISITS, current)
+
 
 def new_visitors(events: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
     """Keep the users per day of their earliest page view in ``NEW_VISITORS``.

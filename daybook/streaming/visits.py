@@ -77,6 +77,7 @@ def track_visits(
             pieces = fragments.unionByName(in_reach.join(fragments, SESSION_KEY, "left_semi"))
             days = distinct_days(pieces, F.col("end_day"))
             untouched = before.read(VISITS, days).join(fragments, SESSION_KEY, "left_anti")
-            change.replace(VISITS, _merged(pieces, idle_us).drop("visit").unionByName(untouched), days)
+            current = _merged(pieces, idle_us).drop("visit").unionByName(untouched)
+            change.replace(VISITS, current, days)
 
     return start_stream(session_events(events), store, VISITS.name, apply, every)

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from daybook.operators.skew import MIN_SLICE_ROWS_SETTING
-from daybook.session import settings
+from daybook.session import setting
 from daybook.sources.warehouse import Warehouse
 from tests.awkward import awkward_tables
 from tests.support import write_inputs
@@ -18,10 +18,13 @@ def spark(tmp_path_factory):
     """A session in a zone with daylight saving, so that any reliance on the zone shows."""
     scratch = tmp_path_factory.mktemp("spark")
     options = {
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
         "spark.driver.memory": "4g",
         "spark.python.sql.dataFrameDebugging.enabled": "false",
+        "spark.sql.codegen.cache.maxEntries": "5000",
         "spark.sql.session.timeZone": "America/St_Johns",
         "spark.sql.shuffle.partitions": "8",
+        "spark.sql.sources.parallelPartitionDiscovery.threshold": "1000",
         "spark.sql.warehouse.dir": str(scratch / "catalog"),
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
@@ -63,7 +66,14 @@ def warehouse(spark, tmp_path) -> Warehouse:
 
 
 @pytest.fixture
-def tiny_slices(spark):
+def no_broadcasts(spark):
+    """Let no table count as small, as on a very large input."""
+    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", -1):
+        yield
+
+
+@pytest.fixture
+def tiny_slices(spark, no_broadcasts):
     """Treat keys of a few rows as hot, so that small inputs take the paths meant for huge ones."""
-    with settings(spark, {MIN_SLICE_ROWS_SETTING: 2, "spark.sql.autoBroadcastJoinThreshold": -1}):
+    with setting(spark, MIN_SLICE_ROWS_SETTING, 2):
         yield

@@ -1,5 +1,8 @@
 """Every query that plain SQL can state returns what DuckDB computes from that SQL."""
 
+from concurrent.futures import Future, ThreadPoolExecutor
+from functools import cache
+
 import pyarrow as pa
 import pytest
 
@@ -37,27 +40,45 @@ def columns(table: pa.Table) -> list[tuple[str, str]]:
     return [(field.name, str(field.type).partition(", tz=")[0]) for field in table.schema]
 
 
-def check(spark, name: str, data_dir: str) -> None:
-    actual, expected = QUERIES[name](spark, data_dir).toArrow(), run_sql(data_dir, STATEMENTS[name])
+def check(name: str, data_dir: str, actual: pa.Table) -> None:
+    expected = run_sql(data_dir, STATEMENTS[name])
     assert columns(actual) == columns(expected)
     assert bag(actual) == bag(expected)
     if name in ORDERED:
         assert rows(actual) == rows(expected)
 
 
+@pytest.fixture(scope="module")
+def results(spark, request):
+    """Gives a query's result on a folder. The selected queries run side by side, to save time."""
+    selected = [item for item in request.session.items if "results" in item.fixturenames]
+    names = {item.callspec.params["name"] for item in selected}
+
+    @cache
+    def run_all(data_dir: str) -> dict[str, Future]:
+        def run(name: str) -> pa.Table:
+            return QUERIES[name](spark, data_dir).toArrow()
+
+        with ThreadPoolExecutor(max_workers=4) as pool:
+            return {name: pool.submit(run, name) for name in names}
+
+    return lambda name, data_dir: run_all(data_dir)[name].result()
+
+
 @pytest.mark.parametrize("name", sorted(STATEMENTS))
 @pytest.mark.parametrize("folder", ["sample_dir", "awkward_dir", "empty_dir"])
-def test_query_equals_its_sql(spark, request, folder, name):
-    check(spark, name, request.getfixturevalue(folder))
+def test_query_equals_its_sql(results, request, folder, name):
+    data_dir = request.getfixturevalue(folder)
+    check(name, data_dir, results(name, data_dir))
 
 
 @pytest.mark.parametrize("name", SLICING)
 def test_query_equals_its_sql_when_hot_keys_are_split(spark, awkward_dir, tiny_slices, name):
-    check(spark, name, awkward_dir)
+    check(name, awkward_dir, QUERIES[name](spark, awkward_dir).toArrow())
 
 
 @pytest.mark.parametrize("name", sorted(QUERIES.keys() - STATEMENTS.keys()))
-def test_other_queries_keep_their_columns_on_empty_tables(spark, awkward_dir, empty_dir, name):
-    awkward, empty = QUERIES[name](spark, awkward_dir), QUERIES[name](spark, empty_dir)
+def test_other_queries_keep_their_columns_on_empty_tables(results, awkward_dir, empty_dir, name):
+    awkward, empty = results(name, awkward_dir), results(name, empty_dir)
     assert rows(awkward) and not rows(empty)
-    assert empty.dtypes == awkward.dtypes
+    assert columns(empty) == columns(awkward)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from daybook.functions import calendar
 from daybook.functions.labels import byte_size, partition_name
 from daybook.functions.measures import error_status, exact_ratio, percent
-from daybook.session import settings, small_table
+from daybook.session import setting, small_table
 from tests.support import at, rows
 
 
@@ -50,14 +50,18 @@ def test_byte_sizes(spark):
         5 * 1024**3: "5.0 GB",
         2000 * 1024**4: "2,000.0 TB",
     }
-    assert evaluate(spark, *[byte_size(F.lit(size)) for size in expected]) == tuple(expected.values())
+    shown = evaluate(spark, *[byte_size(F.lit(size)) for size in expected])
+    assert dict(zip(expected, shown)) == expected
 
 
-@pytest.mark.parametrize("session_zone", ["UTC", "America/New_York", "Asia/Seoul", "Asia/Kathmandu"])
+@pytest.mark.parametrize(
+    "session_zone", ["UTC", "America/New_York", "Asia/Seoul", "Asia/Kathmandu"]
+)
 @pytest.mark.parametrize("zone", ["Asia/Seoul", "America/New_York"])
 def test_calendar_ignores_the_session_zone(spark, session_zone, zone):
     starts = (datetime(2024, 11, 2, tzinfo=UTC), datetime(1969, 12, 30, tzinfo=UTC))
-    moments = [s + timedelta(hours=h, microseconds=-m) for s in starts for h in range(72) for m in (0, 1)]
+    hours = [start + timedelta(hours=count) for start in starts for count in range(72)]
+    moments = hours + [hour - timedelta(microseconds=1) for hour in hours]
 
     def expected(moment: datetime) -> tuple:
         local = moment.astimezone(ZoneInfo(zone))
@@ -65,7 +69,7 @@ def test_calendar_ignores_the_session_zone(spark, session_zone, zone):
         day_start = local.replace(hour=0, minute=0, second=0, microsecond=0).astimezone(UTC)
         return local.date(), local.hour, monday, day_start, f"events_{local:%Y%m%d}"
 
-    with settings(spark, {"spark.sql.session.timeZone": session_zone}):
+    with setting(spark, "spark.sql.session.timeZone", session_zone):
         day = calendar.local_day("time", zone)
         actual = small_table(spark, "time timestamp", [(moment,) for moment in moments]).select(
             day,

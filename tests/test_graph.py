@@ -11,7 +11,7 @@ import pytest
 from daybook.graph import co_enrolment, communities, flow, navigation
 from daybook.graph.contraction import connected_components
 from daybook.plans import equivalent_sql, graphs
-from daybook.session import settings, small_table
+from daybook.session import setting, small_table
 from daybook.sources.inputs import read_courses, read_events
 from tests.support import at, bag, course, event, frame, rows, run_sql, write_inputs
 
@@ -100,7 +100,7 @@ def test_walks_when_hot_sessions_are_split(spark, awkward_dir, tiny_slices):
 
 
 def test_walks_over_a_graph_of_many_blocks(spark, sample_dir):
-    with settings(spark, {flow.BLOCK_ROWS_SETTING: 300}):
+    with setting(spark, flow.BLOCK_ROWS_SETTING, 300):
         scores = dict(rows(graphs.course_navigation_rank(spark, sample_dir)))
         assert scores == pytest.approx(page_rank(sample_dir), rel=1e-4)
         check_reach(spark, sample_dir)
@@ -122,7 +122,7 @@ def test_reach_through_long_chains_tight_loops_and_dead_ends(spark):
 def test_components_of_chains_and_hubs_that_span_many_tasks(spark):
     edges = [(f"chain{n:04}", f"chain{n + 1:04}") for n in range(300)]
     edges += [("hub", f"hub{n}") for n in range(300)] + [("pair1", "pair2"), ("pair2", "pair1")]
-    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False}):
+    with setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", False):
         labelled = rows(connected_components(small_table(spark, "a string, b string", edges)))
     groups = defaultdict(set)
     for node, component in labelled:
@@ -164,6 +164,7 @@ def test_planted_communities_are_found_despite_a_crawler(spark):
     members = defaultdict(list)
     for row in found.orderBy("course_id").collect():
         members[row.community_id].append(row.course_id)
-        assert (row.community_size, row.cohesion > 0.8) == ((8, True) if row.learners else (1, False))
+        assert row.community_size == (8 if row.learners else 1)
+        assert row.cohesion > 0.8 if row.learners else row.cohesion == 0
     assert sorted(members.values()) == [*topics, ["unsold"]]
     assert all(name in keys for name, keys in members.items())

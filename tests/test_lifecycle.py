@@ -64,7 +64,7 @@ def test_the_archive_is_sorted_zstd_with_the_fixed_schema(warehouse, events):
 def test_catching_up_rewrites_only_what_is_due(spark, warehouse, events, awkward_dir):
     warehouse.archive.export(read_input(spark, awkward_dir, "event_archive"))
     before = data_files(warehouse.archive.path)
-    actions = {day: action for day, action, *_ in rows(archiving.catch_up(warehouse.archive, events))}
+    actions = dict(rows(archiving.catch_up(warehouse.archive, events).select("day", "action")))
     after = data_files(warehouse.archive.path)
     assert set(actions.values()) == {"archive_only", "open", "added", "kept", "replaced"}
     rewritten = {day_of(path) for path, _ in before.items() ^ after.items()}
@@ -188,7 +188,8 @@ def test_the_layout_gives_each_user_one_bucket(spark, awkward_dir):
     report = lifecycle.time_user_layout(spark, awkward_dir)
     expected = run_sql(
         awkward_dir,
-        f"SELECT {DAY}, user_id, count(*), min(event_time), max(event_time) FROM event_log GROUP BY ALL",
+        f"SELECT {DAY}, user_id, count(*), min(event_time), max(event_time) "
+        "FROM event_log GROUP BY ALL",
     )
     assert bag(report.drop("bucket")) == bag(expected)
     places = set(rows(report.select("user_id", "bucket")))

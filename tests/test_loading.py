@@ -35,7 +35,8 @@ def contents(live) -> list:
 
 
 def test_one_bad_event_stops_the_load_before_any_write(spark, warehouse):
-    events = frame(spark, "event_log", [event(1, "signup", "2025-01-06"), event(2, "like", "2025-01-06")])
+    log = [event(1, "signup", "2025-01-06"), event(2, "like", "2025-01-06")]
+    events = frame(spark, "event_log", log)
     with pytest.raises(InvalidRows) as refusal:
         loading.load_once(warehouse.live, events, frame(spark, "courses", [course("c1")]))
     assert refusal.value.violations == {"event_type_unknown": 1}
@@ -44,7 +45,8 @@ def test_one_bad_event_stops_the_load_before_any_write(spark, warehouse):
 
 def test_one_bad_course_stops_the_events_too(spark, warehouse, inputs):
     with pytest.raises(InvalidRows, match="price_null"):
-        loading.load_once(warehouse.live, inputs[0], frame(spark, "courses", [course("c", price=None)]))
+        courses = frame(spark, "courses", [course("c1", price=None)])
+        loading.load_once(warehouse.live, inputs[0], courses)
     assert not data_files(warehouse.root)
 
 
@@ -114,8 +116,13 @@ def test_quarantine_keeps_bad_rows_as_delivered(spark, warehouse):
 
 
 def test_merge_finds_an_id_on_another_day_in_another_case(spark, warehouse):
-    loading.load_once(warehouse.live, frame(spark, "event_log", [event(10, "signup", "2025-01-06")]))
+    stored = frame(spark, "event_log", [event(10, "signup", "2025-01-06")])
+    loading.load_once(warehouse.live, stored)
     resent = (uuid(10).upper(), *event(10, "signup", "2025-01-08")[1:])
-    delivered = [(1, 1, *resent), (3, 1, *event(11, "signup", "2025-01-06")), (2, 1, *event(11, "signup", "2025-01-07"))]
+    delivered = [
+        (1, 1, *resent),
+        (3, 1, *event(11, "signup", "2025-01-06")),
+        (2, 1, *event(11, "signup", "2025-01-07")),
+    ]
     report = deliveries.merge_events(warehouse.live, frame(spark, "event_batches", delivered))
     assert sorted(rows(report)) == [(date(2025, 1, 6), 1, 0, 1, 0), (date(2025, 1, 7), 0, 1, 1, 0)]

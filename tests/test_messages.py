@@ -21,7 +21,8 @@ def payload(raw: str = "", **members) -> str:
 
 
 def messages(spark, payloads):
-    return frame(spark, "event_messages", [(n, at("2025-01-24"), p) for n, p in enumerate(payloads)])
+    received = [(number, at("2025-01-24"), text) for number, text in enumerate(payloads)]
+    return frame(spark, "event_messages", received)
 
 
 def test_only_whole_well_typed_objects_are_valid(spark):

@@ -48,7 +48,8 @@ CASES = {
         FROM event_log GROUP BY 1""",
     "traffic_forecast": """
         WITH hours AS (
-            SELECT time_bucket(INTERVAL 1 HOUR, max(event_time)) - to_hours(unnest(range(1, 169))) AS start
+            SELECT time_bucket(INTERVAL 1 HOUR, max(event_time)) - to_hours(unnest(range(1, 169)))
+                       AS start
             FROM event_log
         )
         SELECT start, count(event_time)
@@ -86,7 +87,9 @@ def test_every_case_is_scored_with_its_real_outcome(spark, request, folder, name
     assert all(0 <= row[-1] < np.inf for row in scored)
 
 
-@pytest.mark.parametrize(("name", "label"), [("enroll_propensity", "enrolled"), ("refund_risk", "refunded")])
+@pytest.mark.parametrize(
+    ("name", "label"), [("enroll_propensity", "enrolled"), ("refund_risk", "refunded")]
+)
 def test_conversion_scores_rank_and_are_calibrated(spark, large_sample_dir, name, label):
     scored = to_pandas(getattr(models, name)(spark, large_sample_dir))
     assert area_under_curve(scored[label], scored.score) > 0.63
@@ -112,10 +115,12 @@ def test_return_scores_beat_recency_and_are_calibrated(spark, large_sample_dir):
     scored = to_pandas(models.return_prediction(spark, large_sample_dir))
     last_seen = run_sql(
         large_sample_dir,
-        f"SELECT user_id, epoch_us(max(event_time)) FROM event_log WHERE event_time < {CUTOFF} GROUP BY 1",
+        "SELECT user_id, epoch_us(max(event_time)) FROM event_log "
+        f"WHERE event_time < {CUTOFF} GROUP BY 1",
     )
     recency = scored.user_id.map(dict(rows(last_seen)))
-    assert area_under_curve(scored.returned, scored.score) > area_under_curve(scored.returned, recency)
+    baseline = area_under_curve(scored.returned, recency)
+    assert area_under_curve(scored.returned, scored.score) > baseline
     assert scored.score.mean() == pytest.approx(scored.returned.mean(), rel=0.1)
 
 
@@ -208,5 +213,6 @@ def test_the_forecast_ignores_its_own_week_and_shrugs_off_a_burst(sample):
 
 
 def test_a_log_without_history_is_forecast_as_nothing(spark):
-    week = rows(forecast.traffic_forecast(frame(spark, "event_log", [event(1, "signup", "2025-01-06")])))
+    events = frame(spark, "event_log", [event(1, "signup", "2025-01-06")])
+    week = rows(forecast.traffic_forecast(events))
     assert [row[1:] for row in week] == [(0, 0.0)] * 168

@@ -8,7 +8,6 @@ from daybook.jobs.loading import load_once
 from daybook.operators import dashboard, periods
 from daybook.operators.ranges import single_range
 from daybook.plans import all_queries
-from daybook.session import settings
 from daybook.sources.inputs import read_events
 from daybook.sources.tables import live_events
 from tests.support import at, physical_plan
@@ -23,9 +22,8 @@ def details(plan: str, label: str) -> str:
 
 
 @pytest.mark.parametrize("name", ANALYTIC)
-def test_no_plan_pairs_everything_runs_python_or_forces_a_broadcast(spark, sample_dir, name):
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
-        plan = physical_plan(QUERIES[name](spark, sample_dir))
+def test_no_cross_join_python_or_forced_broadcast(spark, sample_dir, no_broadcasts, name):
+    plan = physical_plan(QUERIES[name](spark, sample_dir))
     assert not re.search("Cartesian|NestedLoop|Python|Pandas|BroadcastExchange", plan)
 
 

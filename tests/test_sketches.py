@@ -1,6 +1,7 @@
 """Estimates against the exact numbers."""
 
 from bisect import bisect_left, bisect_right
+from itertools import combinations
 
 import pytest
 
@@ -8,7 +9,7 @@ from daybook.jobs.summaries import update_visitor_sketches
 from daybook.operators import profiles, sketches
 from daybook.plans import estimates
 from daybook.sources.inputs import read_events, read_input
-from tests.support import at, course, frame, rows, run_sql
+from tests.support import course, frame, rows, run_sql, uuid
 
 
 @pytest.fixture(params=["awkward_dir", "large_sample_dir"])
@@ -31,8 +32,8 @@ def test_range_visitors(spark, data_dir):
 
 def test_stored_sketches_absorb_further_and_repeated_events(spark, warehouse, awkward_dir):
     events = read_events(spark, awkward_dir)
-    update_visitor_sketches(warehouse.reports, events.where("event_id < '00000000-0000-0000-0000-0000000001'"))
-    stored = update_visitor_sketches(warehouse.reports, events.where("event_id > '00000000-0000-0000-0000-00000000008'"))
+    update_visitor_sketches(warehouse.reports, events.where(events.event_id < uuid(250)))
+    stored = update_visitor_sketches(warehouse.reports, events.where(events.event_id > uuid(150)))
     answers = sketches.range_visitors(stored, read_input(spark, awkward_dir, "dashboard_ranges"))
     assert dict(rows(answers)) == dict(rows(estimates.approx_range_visitors(spark, awkward_dir)))
 
@@ -84,7 +85,7 @@ def test_audience_overlap(spark, data_dir):
     )
     audiences = {category: set(users) for category, users in rows(exact)}
     found = rows(estimates.approx_audience_overlap(spark, data_dir))
-    assert sorted(row[:2] for row in found) == sorted((a, b) for a in audiences for b in audiences if a < b)
+    assert sorted(row[:2] for row in found) == list(combinations(sorted(audiences), 2))
     for a, b, either, both in found:
         union = len(audiences[a] | audiences[b])
         expected = (union, len(audiences[a] & audiences[b]))

@@ -7,8 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from daybook.operators.ranking import lower_median
-from daybook.operators.skew import MIN_SLICE_ROWS_SETTING, salted_join, with_history
-from daybook.session import settings, small_table
+from daybook.operators.skew import MIN_SLICE_ROWS_SETTING, salted_join, tiled_join, with_history
+from daybook.session import setting, small_table
 from tests.support import bag, rows
 
 SCHEMA = "key string, time int, mark string"
@@ -43,15 +43,13 @@ def largest_task_share(result) -> float:
 
 
 @pytest.fixture
-def fixed_tasks(spark):
-    """Many tasks that are never merged, and no broadcasts, as a large input would have."""
-    values = {
-        MIN_SLICE_ROWS_SETTING: 100,
-        "spark.sql.shuffle.partitions": 32,
-        "spark.sql.adaptive.coalescePartitions.enabled": False,
-        "spark.sql.autoBroadcastJoinThreshold": -1,
-    }
-    with settings(spark, values):
+def fixed_tasks(spark, no_broadcasts):
+    """Many tasks that are never merged, as a large input would have."""
+    with (
+        setting(spark, MIN_SLICE_ROWS_SETTING, 100),
+        setting(spark, "spark.sql.shuffle.partitions", 32),
+        setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", False),
+    ):
         yield
 
 
@@ -59,7 +57,7 @@ def fixed_tasks(spark):
 @pytest.mark.parametrize("slice_rows", [1, 400, 10**6])
 def test_history_equals_a_plain_pass(spark, slice_rows, copies):
     table = made_rows(slice_rows, copies)
-    with settings(spark, {MIN_SLICE_ROWS_SETTING: slice_rows}):
+    with setting(spark, MIN_SLICE_ROWS_SETTING, slice_rows):
         history = with_history(
             small_table(spark, SCHEMA, table),
             ["key"],
@@ -76,16 +74,18 @@ def test_a_key_with_half_the_rows_is_spread_over_tasks(spark, fixed_tasks, time)
     assert largest_task_share(with_history(table, ["key"], ["time"])) < 0.12
 
 
-@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "right"])
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti", "right"])
 def test_salted_join_equals_a_plain_join(spark, fixed_tasks, how):
     table = small_table(spark, SCHEMA, made_rows(0, copies=500)).withColumn("is_row", F.lit(True))
-    lookup = small_table(spark, "key string, label int", [("hot", 1), ("a", 2), ("z", 3), (None, 4)])
+    labels = [("hot", 1), ("a", 2), ("z", 3), (None, 4)]
+    lookup = small_table(spark, "key string, label int", labels)
 
     def counted(joined):
         key = [name for name in ("key", "label") if name in joined.columns]
         return bag(joined.groupBy(*key).agg(F.count("is_row"), F.sum("time"), F.count("mark")))
 
-    assert counted(salted_join(table, lookup, ["key"], how)) == counted(table.join(lookup, "key", how))
+    salted = salted_join(table, lookup, ["key"], how)
+    assert counted(salted) == counted(table.join(lookup, "key", how))
 
 
 def test_salted_join_spreads_a_hot_key(spark, fixed_tasks):
@@ -95,6 +95,14 @@ def test_salted_join_spreads_a_hot_key(spark, fixed_tasks):
     assert largest_task_share(salted_join(table, lookup, ["key"])) < 0.12
 
 
+def test_tiled_join_spreads_the_matches_of_one_key(spark, fixed_tasks):
+    left = spark.range(200).selectExpr("id < 190 AS key", "if(id < 190, 12, 1) AS tiles", "id AS a")
+    right = left.withColumnRenamed("a", "b")
+    tiled = tiled_join(left, right, ["key"])
+    assert bag(tiled) == bag(left.join(right, ["key", "tiles"]).drop("tiles"))
+    assert largest_task_share(tiled) < 0.12
+
+
 def test_lower_median_across_bands(spark):
     rng = random.Random(0)
     histogram = [
@@ -106,5 +114,6 @@ def test_lower_median_across_bands(spark):
     for group, entries in groupby(histogram, key=lambda entry: entry[0]):
         values = sorted(value for _, value, weight in entries for _ in range(weight))
         expected[group] = values[(len(values) - 1) // 2]
-    table = small_table(spark, "g int, value bigint, n bigint", [*histogram, (0, None, 9), (9, None, 1)])
+    with_nulls = [*histogram, (0, None, 9), (9, None, 1)]
+    table = small_table(spark, "g int, value bigint, n bigint", with_nulls)
     assert dict(rows(lower_median(table, ["g"], "value", "n"))) == expected

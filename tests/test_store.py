@@ -1,12 +1,13 @@
 """Tables change together or not at all, and nothing that was written is ever touched again."""
 
 from datetime import date
+from functools import partial
 
 import pyarrow.parquet as pq
 import pytest
 
-from daybook.session import small_table
-from daybook.sources.store import Store, Table
+from daybook.session import run_together, setting, small_table
+from daybook.sources.store import Store, Table, WriteConflict
 from daybook.sources.tables import add_events
 from daybook.sources.workspace import materialize, shared_folder
 from tests.support import data_files, event, frame, opened_files, rows
@@ -51,12 +52,23 @@ def test_a_failed_block_publishes_nothing(store, daily):
 
 
 def test_the_slower_of_two_writers_is_refused(store, daily):
-    with pytest.raises(FileExistsError), store.change() as slow:
+    with pytest.raises(WriteConflict, match="daily"), store.change() as slow:
         slow.append(DAILY, daily((MONDAY, 1)))
         store.publish(DAILY, daily((TUESDAY, 2)))
     assert rows(store.read(DAILY)) == [(TUESDAY, 2)]
 
 
+def test_writers_of_different_tables_do_not_disturb_each_other(store):
+    def write(number: int) -> None:
+        for value in range(5):
+            with store.change() as change:
+                change.note(f"writer {number}", value)
+
+    run_together(store.spark, [partial(write, number) for number in range(6)])
+    assert store.snapshot().notes == {f"writer {number}": 4 for number in range(6)}
+    assert store.snapshot().version == 30
+
+
 def test_replacing_a_day_leaves_other_days_and_earlier_readers_alone(store, daily):
     earlier = store.publish(DAILY, daily((MONDAY, 1), (TUESDAY, 2)))
     files = data_files(store.root.path)
@@ -85,6 +97,16 @@ def test_stored_times_can_be_skipped_by_their_statistics(spark, store):
     assert spark.conf.get(setting) == before
 
 
+def test_overlapping_overrides_give_back_the_original_setting(spark):
+    key = "spark.sql.shuffle.partitions"
+    original, first, second = spark.conf.get(key), setting(spark, key, 3), setting(spark, key, 5)
+    first.__enter__()
+    with second:
+        first.__exit__(None, None, None)
+        assert spark.conf.get(key) == "5"
+    assert spark.conf.get(key) == original
+
+
 def test_working_tables_lie_in_the_shared_folder(spark):
     table = materialize(spark.range(3), "example")
     folder = shared_folder(spark).removeprefix("file:")

@@ -1,5 +1,7 @@
 """Streams end with the batch result however rows are ordered, batched, stopped and replayed."""
 
+from datetime import date
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -28,7 +30,10 @@ JOBS = {
     "stream_new_visitors": (visitors.new_visitors, lambda s: s.read(visitors.NEW_VISITORS)),
     "stream_top_courses": (leaderboard_job, lambda s: s.read(leaderboard.LEADERBOARD)),
     "stream_sessions": (visits.track_visits, lambda s: s.read(visits.VISITS).drop("end_day")),
-    "stream_refund_match": (refunds.match_refunds, lambda s: s.read(refunds.REFUND_PAIRS).drop("day")),
+    "stream_refund_match": (
+        refunds.match_refunds,
+        lambda s: s.read(refunds.REFUND_PAIRS).drop("day"),
+    ),
 }
 
 
@@ -37,13 +42,16 @@ class Feed:
 
     def __init__(self, name: str, store, folder):
         self.job, self.result = JOBS[name]
-        self.source = "event_messages" if name in ("stream_ingest", "stream_arrival_lag") else "event_log"
+        reads_messages = name in ("stream_ingest", "stream_arrival_lag")
+        self.source = "event_messages" if reads_messages else "event_log"
         self.store, self.folder, self.files = store, folder, 0
 
     def deliver(self, *delivered: tuple) -> list[tuple]:
         self.files += 1
-        write_rows(self.folder / f"{self.source}.parquet/{self.files}.parquet", self.source, delivered)
-        self.job(stream_input(self.store.spark, str(self.folder), self.source), self.store).awaitTermination()
+        path = self.folder / f"{self.source}.parquet" / f"{self.files}.parquet"
+        write_rows(path, self.source, delivered)
+        stream = stream_input(self.store.spark, str(self.folder), self.source)
+        self.job(stream, self.store).awaitTermination()
         return rows(self.result(self.store))
 
 
@@ -93,7 +101,16 @@ def test_an_alert_is_withdrawn_when_its_window_turns_green(feed):
 def test_a_late_view_moves_its_user_to_an_earlier_day(feed):
     stream = feed("stream_new_visitors")
     stream.deliver(event(1, "page_view", "2025-01-08 12:00"))
-    assert stream.deliver(event(2, "page_view", "2025-01-06 12:00")) == [(at("2025-01-06").date(), 1)]
+    assert stream.deliver(event(2, "page_view", "2025-01-06 12:00")) == [(date(2025, 1, 6), 1)]
+
+
+def test_first_visits_survive_being_rewritten(feed, monkeypatch):
+    monkeypatch.setattr(visitors, "MOST_FOLDERS", 2)
+    stream = feed("stream_new_visitors")
+    for day in (8, 7, 9, 6):
+        counts = stream.deliver(event(day, "page_view", f"2025-01-0{day} 12:00"))
+    assert counts == [(date(2025, 1, 6), 1)]
+    assert stream.store.read(visitors.FIRST_VISITS).count() == 1
 
 
 def test_a_late_event_joins_two_visits_across_midnight(feed):

@@ -18,7 +18,8 @@ def test_refreshing_a_day_equals_a_recount_and_spares_the_others(spark, warehous
     store, day = warehouse.reports, date(2024, 10, 20)
     summaries.refresh_daily_rollup(store, events)
     before = set(store.snapshot().folders_of(summaries.DAILY_ROLLUP))
-    grown = events.union(frame(spark, "event_log", [event(1, "signup", "2024-10-20 05:00", "late")]))
+    late = event(1, "signup", "2024-10-20 05:00", "latecomer")
+    grown = events.union(frame(spark, "event_log", [late]))
     for _ in range(2):
         refreshed = summaries.refresh_daily_rollup(store, grown, [day])
         assert bag(refreshed) == bag(summaries.refresh_daily_rollup(warehouse.live, grown))

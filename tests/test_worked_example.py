@@ -5,7 +5,16 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
-from daybook.operators import analyses, audience, audits, dashboard, funnels, periods, revenue, sessions
+from daybook.operators import (
+    analyses,
+    audience,
+    audits,
+    dashboard,
+    funnels,
+    periods,
+    revenue,
+    sessions,
+)
 from daybook.operators.ranges import single_range
 from tests.support import at, bag, event, frame, rows, uuid
 
@@ -155,7 +164,8 @@ def test_refund_finds_its_purchase(events):
 
 
 def test_audits(events, courses):
-    counts = dict(rows(audits.audit_event_rows(events, courses)) + rows(audits.audit_event_order(events)))
+    counts = dict(rows(audits.audit_event_rows(events, courses)))
+    counts.update(rows(audits.audit_event_order(events)))
     assert len(counts) == 13
     assert {rule: count for rule, count in counts.items() if count} == {
         "late_signup": 1,
