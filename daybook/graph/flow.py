@@ -5,12 +5,14 @@ and Spark carries what crosses between blocks, which is the block Jacobi method.
 """
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from daybook.functions.measures import total_of
 from daybook.graph.tasks import settle_block
+from daybook.operators.skew import repeated_join
 from daybook.sources.workspace import materialize, materialize_measured
 
 # A block holds about this many links and seeds at most.
@@ -49,21 +51,33 @@ def total_flow(seeds: DataFrame, links: DataFrame) -> DataFrame:
         return materialize(settled(seeds, links), "flow")
 
     inner = materialize(links.where(block("source") == block("target")), "inner_links")
-    crossing = links.where(block("source") != block("target"))
-    state = materialize(settled(seeds, inner).withColumn("total", F.col("value")), "flow")
-    decay, moved = 0.0, None
+    with repeated_join(links.where(block("source") != block("target")), ["source"]) as crossing:
+
+        def one_pass(gains: DataFrame) -> DataFrame:
+            arriving = (
+                crossing(gains.withColumnRenamed("node", "source"))
+                .groupBy(F.col("target").alias("node"))
+                .agg(F.sum(F.col("value") * F.col("weight")).alias("value"))
+            )
+            return settled(arriving, inner)
+
+        return _sum_of_passes(settled(seeds, inner), one_pass)
+
+
+def _sum_of_passes(first: DataFrame, one_pass: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Add up each node's gains until they end, or all shrink by the same factor in every pass.
+
+    From then on the rest is a geometric series, which saves waiting for it.
+    """
+    state = materialize(first.withColumn("total", F.col("value")), "flow")
+    decay, moved = 0.0, 0.0
     for _ in range(MAX_PASSES):
-        arriving = (
-            crossing.join(state.where(F.col("value") > 0), F.col("source") == F.col("node"))
-            .groupBy(F.col("target").alias("node"))
-            .agg(F.sum(F.col("value") * F.col("weight")).alias("value"))
-        )
-        state, measured = _advance(state, settled(arriving, inner), decay)
+        gains = one_pass(state.where(F.col("value") > 0).select("node", "value"))
+        state, measured = _advance(state, gains, decay)
         if not measured["moved"] or measured["surprise"] <= TOLERANCE * (1 - decay) ** 2:
-            # All flows now shrink by ``decay`` per pass, so the rest is a geometric series.
             rest = F.col("value") * decay / (1 - decay)
             return state.select("node", (F.col("total") + rest).alias("value"))
-        decay = measured["moved"] / moved if moved and measured["moved"] < moved else 0.0
+        decay = measured["moved"] / moved if measured["moved"] < moved else 0.0
         moved = measured["moved"]
     raise RuntimeError(f"the flow has not died out after {MAX_PASSES} passes")
 

@@ -2,6 +2,7 @@
 
 import sys
 from collections.abc import Iterator
+from itertools import islice
 
 import numpy as np
 import pandas as pd
@@ -12,6 +13,9 @@ from pyspark import cloudpickle
 # These functions travel with the task, so executors do not need this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+# Edges are joined up this many Arrow batches, of 10,000 rows by default, at a time.
+BATCHES_PER_RUN = 200
+
 # The flow in a block has died out when no node gains more than this share of its total.
 BLOCK_TOLERANCE = 1e-11
 
@@ -32,11 +36,12 @@ def _lowest_connected(left: np.ndarray, right: np.ndarray, size: int) -> np.ndar
 
 
 def propose_labels(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Offer each node the node of lowest priority that one partition's edges connect it to."""
-    batches = list(batches)
-    if not batches:
-        return
-    edges = pa.Table.from_batches(batches)
+    """Offer each node the node of lowest priority that a bounded run of edges connects it to."""
+    while run := list(islice(batches, BATCHES_PER_RUN)):
+        yield from _proposals(pa.Table.from_batches(run)).to_batches()
+
+
+def _proposals(edges: pa.Table) -> pa.Table:
     ends = [edges.select([end, f"{end}_priority"]) for end in ("a", "b")]
     nodes = (
         pa.concat_tables(end.rename_columns(["node", "priority"]) for end in ends)
@@ -46,11 +51,12 @@ def propose_labels(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
     )
     left, right = (pc.index_in(edges[end], nodes["node"]).to_numpy() for end in ("a", "b"))
     labels = nodes.take(_lowest_connected(left, right, nodes.num_rows))
-    proposals = {"node": nodes["node"], "label": labels["node"], "priority": labels["priority"]}
-    yield from pa.table(proposals).to_batches()
+    return labels.rename_columns(["label", "priority"]).add_column(0, "node", nodes["node"])
 
 
-def _settle(seed: np.ndarray, source: np.ndarray, target: np.ndarray, weight: np.ndarray):
+def _settle(
+    seed: np.ndarray, source: np.ndarray, target: np.ndarray, weight: np.ndarray
+) -> np.ndarray:
     """The total flow through each node of one block."""
 
     def step(values: np.ndarray) -> np.ndarray:

@@ -12,6 +12,9 @@ from daybook.sources.workspace import materialize_measured
 
 WEEK_HOURS = 168
 
+# Traffic from longer ago than this says little about the present trend.
+MEMORY_HOURS = 12 * WEEK_HOURS
+
 # An hour with more than this many times the usual traffic of its time of day is a burst.
 BURST_FACTOR = 3
 
@@ -34,9 +37,10 @@ def traffic_forecast(events: DataFrame, zone: str = BUSINESS_ZONE) -> DataFrame:
         return small_table(spark, "hour_start timestamp, actual bigint, forecast double")
 
     week_start = span["last"] - WEEK_HOURS
+    first = max(span["first"], week_start - MEMORY_HOURS)
     start = F.timestamp_micros(hour * HOUR_US)
     hours = (
-        spark.range(min(span["first"], week_start), span["last"], numPartitions=1)
+        spark.range(min(first, week_start), span["last"], numPartitions=1)
         .toDF("hour")
         .join(counts, "hour", "left")
         .select(
@@ -57,7 +61,7 @@ def traffic_forecast(events: DataFrame, zone: str = BUSINESS_ZONE) -> DataFrame:
         .where(F.col("actual") <= F.col("burst_from"))
     )
     features = [F.col("time_of_day") == value for value in range(1, 24)]
-    if week_start - span["first"] >= 2 * WEEK_HOURS:
+    if week_start - first >= 2 * WEEK_HOURS:
         # It takes two weeks to tell the weekly rhythm from the trend.
         features += [F.weekday("day") == value for value in range(1, 7)]
         features.append((hour - week_start) / WEEK_HOURS)

@@ -1,6 +1,8 @@
 """Turning the stream buffer's JSON messages into events."""
 
-from pyspark.sql import DataFrame
+from contextlib import AbstractContextManager
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daybook.functions.payloads import (
@@ -12,12 +14,17 @@ from daybook.functions.payloads import (
 )
 from daybook.operators.validation import event_rules, is_valid
 from daybook.schema import EVENT_COLUMNS
-from daybook.session import parallelism
+from daybook.session import parallelism, setting
 
 # Members that may be absent or null. One of the wrong JSON type still spoils the message.
 OPTIONAL_MEMBERS = ("course_id", "amount", "error_code")
 
 
+def last_member_wins(spark: SparkSession) -> AbstractContextManager:
+    """Inside a ``with`` block, accept JSON that repeats a member's name, as most parsers do."""
+    return setting(spark, "spark.sql.variant.allowDuplicateKeys", True)
+
+
 def _with_document(messages: DataFrame) -> DataFrame:
     """Add ``document``, the parsed payload.
 

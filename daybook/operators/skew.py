@@ -10,14 +10,15 @@ processed and the result is exact wherever the cuts fall. Without hot keys the p
 window or join.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from daybook.functions.measures import or_zero
-from daybook.session import fits_broadcast, parallelism
+from daybook.session import cached, fits_broadcast, parallelism
 
 # Keys with fewer rows are never cut: the extra tasks would cost more than they save.
 MIN_SLICE_ROWS_SETTING = "spark.daybook.minSliceRows"
@@ -82,6 +83,20 @@ def _attach(rows: DataFrame, per_slice: DataFrame, keys: Sequence[str]) -> DataF
     return rows.join(small, same_key, "left").drop(*renamed.values())
 
 
+def _salted(rows: DataFrame, keys: Sequence[str], hot: _HotKeys) -> DataFrame:
+    """Deal the rows of each hot key out to its slices."""
+    # The partition id spreads even identical rows, and is the same when a task is run again.
+    spread = F.xxhash64(*rows.columns, F.spark_partition_id())
+    salt = F.pmod(spread, or_zero(F.array_size("cuts")) + 1).cast("int")
+    return _attach(rows, hot.table, keys).withColumn("salt", salt).drop("cuts")
+
+
+def _copied(lookup: DataFrame, keys: Sequence[str], hot: _HotKeys) -> DataFrame:
+    """Repeat the row of each hot key for each of its slices."""
+    salts = F.sequence(F.lit(0), or_zero(F.array_size("cuts")))
+    return _attach(lookup, hot.table, keys).withColumn("salt", F.explode(salts)).drop("cuts")
+
+
 def salted_join(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
@@ -95,15 +110,27 @@ def salted_join(
     hot = None if is_broadcast else _find_hot_keys(rows, keys, F.lit(0))
     if hot is None:
         return rows.join(lookup, list(keys), how)
+    joined = _salted(rows, keys, hot).join(_copied(lookup, keys, hot), [*keys, "salt"], how)
+    return joined.drop("salt")
 
-    last_slice = or_zero(F.array_size("cuts")).cast("long")
-    # The partition id spreads even identical rows, and is the same when a task is run again.
-    spread = F.xxhash64(*rows.columns, F.spark_partition_id())
-    salted = _attach(rows, hot.table, keys).withColumn("salt", F.pmod(spread, last_slice + 1))
-    copied = _attach(lookup, hot.table, keys).withColumn(
-        "salt", F.explode(F.sequence(F.lit(0), last_slice))
-    )
-    return salted.drop("cuts").join(copied.drop("cuts"), [*keys, "salt"], how).drop("salt")
+
+@contextmanager
+def repeated_join(rows: DataFrame, keys: Sequence[str]) -> Iterator[Callable]:
+    """Give a function that joins ``rows`` to one lookup after another, as :func:`salted_join` does.
+
+    The rows are salted, shuffled and sorted once and kept for the ``with`` block, so that each join
+    shuffles only its lookup.
+    """
+    hot = _find_hot_keys(rows, keys, F.lit(0))
+    on = [*keys, "salt"] if hot else list(keys)
+    placed = _salted(rows, keys, hot) if hot else rows
+    placed = placed.repartition(parallelism(rows.sparkSession), *on).sortWithinPartitions(*on)
+
+    def join(lookup: DataFrame) -> DataFrame:
+        return placed.join(_copied(lookup, keys, hot) if hot else lookup, on).drop("salt")
+
+    with cached(placed):
+        yield join
 
 
 def tiled_join(

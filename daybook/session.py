@@ -78,6 +78,19 @@ def setting(spark: SparkSession, key: str, value: object) -> Iterator[None]:
                 spark.conf.set(key, restored)
 
 
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Hold ``rows`` for a ``with`` block. They are computed at once, so joins know their size.
+
+    Their lineage is kept, and what a lost executor held is computed again.
+    """
+    try:
+        rows.persist().count()
+        yield rows
+    finally:
+        rows.unpersist()
+
+
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], object]]) -> list:
     """Submit independent Spark actions at once, so that none leaves the cluster idle.
 

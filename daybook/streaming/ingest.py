@@ -5,13 +5,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from daybook.operators.copies import not_yet_stored
-from daybook.operators.messages import parse_messages
+from daybook.operators.messages import last_member_wins, parse_messages
 from daybook.operators.periods import distinct_days
 from daybook.operators.validation import as_stored
 from daybook.schema import EVENT_COLUMNS
+from daybook.session import cached
 from daybook.sources.store import Change, Store
 from daybook.sources.tables import LIVE_EVENTS, QUARANTINED_MESSAGES, add_events, live_events
-from daybook.streaming.runner import cached, start_stream
+from daybook.streaming.runner import start_stream
 
 
 def ingest_messages(messages: DataFrame, live: Store, every: str | None = None) -> StreamingQuery:
@@ -24,7 +25,8 @@ def ingest_messages(messages: DataFrame, live: Store, every: str | None = None)
             add_events(change, as_stored(judged.where(is_valid)))
             change.append(QUARANTINED_MESSAGES, judged.where(~is_valid))
 
-    return start_stream(messages, live, "ingest_messages", apply, every)
+    with last_member_wins(live.spark):
+        return start_stream(messages, live, "ingest_messages", apply, every)
 
 
 def message_outcomes(live: Store) -> DataFrame:

@@ -9,8 +9,9 @@ from daybook.functions.measures import is_type
 from daybook.operators.analyses import TOP_N, sales_measures
 from daybook.operators.periods import distinct_days
 from daybook.operators.ranking import top_per_group
+from daybook.session import cached
 from daybook.sources.store import Change, Store, Table
-from daybook.streaming.runner import cached, start_stream
+from daybook.streaming.runner import start_stream
 
 COURSE_SALES = Table(
     "course_sales",

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from daybook.functions.calendar import hour_start, local_day, micros_between
 from daybook.functions.measures import count_of, error_status, percent, revenue_measures
 from daybook.operators.copies import last_per_key
-from daybook.operators.messages import with_event_time
+from daybook.operators.messages import last_member_wins, with_event_time
 from daybook.session import setting
 from daybook.sources.store import Change, Store, Table
 from daybook.streaming.runner import start_stream
@@ -96,15 +96,13 @@ def arrival_lag(messages: DataFrame, store: Store, every: str | None = None) ->
     ``after_day_end`` counts those whose day was over, and so may have been archived without them.
     """
     lag = micros_between("event_time", "received_at")
-    figures = (
-        with_event_time(messages)
-        .groupBy(hour_start("received_at").alias("hour_start"))
-        .agg(
-            F.count("*").alias("messages"),
-            F.count_if(lag.isNull()).alias("untimed"),
-            F.count_if(lag < 0).alias("early"),
-            F.count_if(local_day("received_at") > local_day("event_time")).alias("after_day_end"),
-            F.max(lag).alias("max_lag_us"),
-        )
-    )
-    return _mirror(figures, store, ARRIVAL_LAG, ["hour_start"], every)
+    figures = [
+        F.count("*").alias("messages"),
+        F.count_if(lag.isNull()).alias("untimed"),
+        F.count_if(lag < 0).alias("early"),
+        F.count_if(local_day("received_at") > local_day("event_time")).alias("after_day_end"),
+        F.max(lag).alias("max_lag_us"),
+    ]
+    with last_member_wins(store.spark):
+        by_hour = with_event_time(messages).groupBy(hour_start("received_at").alias("hour_start"))
+        return _mirror(by_hour.agg(*figures), store, ARRIVAL_LAG, ["hour_start"], every)

@@ -1,11 +1,11 @@
 """Applying each micro-batch to a store exactly once."""
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from daybook.session import setting
 from daybook.sources.store import Change, Store
 
 
@@ -35,20 +35,12 @@ def start_stream(
                 change.note(last_batch, batch_id)
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    return (
+    writer = (
         stream.writeStream.foreachBatch(commit)
         .outputMode(output_mode)
         .option("checkpointLocation", store.root.child("_streams").child(name).path)
         .trigger(**trigger)
-        .start()
     )
-
-
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Hold ``rows`` for a ``with`` block. They are computed at once, so joins know their size."""
-    rows.persist().count()
-    try:
-        yield rows
-    finally:
-        rows.unpersist()
+    # The query copies the session as it starts. A small cached micro-batch then takes few tasks.
+    with setting(store.spark, "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning", True):
+        return writer.start()

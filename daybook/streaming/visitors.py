@@ -7,8 +7,9 @@ from pyspark.sql.streaming import StreamingQuery
 from daybook.functions.calendar import local_day
 from daybook.operators.analyses import first_visits
 from daybook.operators.copies import first_per_key
+from daybook.session import cached
 from daybook.sources.store import Change, Store, Table
-from daybook.streaming.runner import cached, start_stream
+from daybook.streaming.runner import start_stream
 
 # One row each time a user's first visit is found or moves earlier, with the time that it replaces.
 FIRST_VISITS = Table("first_visits", "user_id string, first_seen timestamp, replaces timestamp")

@@ -9,8 +9,9 @@ from daybook.functions.measures import amount_of
 from daybook.operators.periods import distinct_days
 from daybook.operators.sessions import session_events
 from daybook.schema import SESSION_KEY
+from daybook.session import cached
 from daybook.sources.store import Change, Store, Table
-from daybook.streaming.runner import cached, start_stream
+from daybook.streaming.runner import start_stream
 
 # A longer pause than this ends a visit.
 IDLE_US = 30 * MINUTE_US

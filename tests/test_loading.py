@@ -7,11 +7,22 @@ import pytest
 from daybook.jobs import catalogue, deliveries, loading, reports
 from daybook.jobs.archiving import SIZE_REPORT
 from daybook.operators.validation import InvalidRows
+from daybook.plans.loading import load_and_archive
 from daybook.sources.files import Folder
 from daybook.sources.inputs import read_courses, read_events, read_input
 from daybook.sources.tables import LIVE_EVENTS, QUARANTINED_EVENTS, live_courses, live_events
 from daybook.sources.workspace import fresh_name
-from tests.support import bag, course, data_files, event, frame, is_sorted_file, rows, uuid
+from tests.support import (
+    bag,
+    course,
+    data_files,
+    event,
+    frame,
+    is_sorted_file,
+    rows,
+    uuid,
+    write_inputs,
+)
 
 
 @pytest.fixture
@@ -50,6 +61,13 @@ def test_one_bad_course_stops_the_events_too(spark, warehouse, inputs):
     assert not data_files(warehouse.root)
 
 
+def test_a_refused_log_gives_an_empty_report(spark, tmp_path):
+    good = event(1, "signup", "2025-01-06")
+    # The second id is damaged on purpose.
+    log = [good, (uuid(2) + "\n", *good[1:])]
+    assert rows(load_and_archive(spark, write_inputs(tmp_path, event_log=log))) == []
+
+
 def test_an_empty_load_does_not_block_the_next(spark, warehouse, inputs):
     assert loading.load_once(warehouse.live, frame(spark, "event_log", []), inputs[1])
     assert loading.load_once(warehouse.live, *inputs)

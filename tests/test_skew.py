@@ -7,9 +7,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from daybook.operators.ranking import lower_median
-from daybook.operators.skew import MIN_SLICE_ROWS_SETTING, salted_join, tiled_join, with_history
+from daybook.operators.skew import (
+    MIN_SLICE_ROWS_SETTING,
+    repeated_join,
+    salted_join,
+    tiled_join,
+    with_history,
+)
 from daybook.session import setting, small_table
-from tests.support import bag, rows
+from tests.support import bag, physical_plan, rows
 
 SCHEMA = "key string, time int, mark string"
 
@@ -95,6 +101,16 @@ def test_salted_join_spreads_a_hot_key(spark, fixed_tasks):
     assert largest_task_share(salted_join(table, lookup, ["key"])) < 0.12
 
 
+def test_repeated_join_shuffles_only_the_lookup(spark, fixed_tasks):
+    table = spark.range(4000).selectExpr("if(id % 2 = 0, 0, id) AS key", "id")
+    with repeated_join(table, ["key"]) as join:
+        for keys in (10, 3000):
+            lookup = spark.range(keys).selectExpr("id AS key", "-id AS label")
+            assert bag(join(lookup)) == bag(table.join(lookup, "key"))
+        above_the_kept_rows = physical_plan(join(lookup)).partition("InMemoryTableScan")[0]
+        assert "SortMergeJoin" in above_the_kept_rows and "Exchange" not in above_the_kept_rows
+
+
 def test_tiled_join_spreads_the_matches_of_one_key(spark, fixed_tasks):
     left = spark.range(200).selectExpr("id < 190 AS key", "if(id < 190, 12, 1) AS tiles", "id AS a")
     right = left.withColumnRenamed("a", "b")

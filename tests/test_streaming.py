@@ -1,6 +1,6 @@
 """Streams end with the batch result however rows are ordered, batched, stopped and replayed."""
 
-from datetime import date
+from datetime import date, datetime
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -83,13 +83,28 @@ def test_batches_stops_and_replays_do_not_change_the_result(feed, awkward_dir, m
         stop_before_publishing: punctual[2 * third :],
     }
     for stop, delivered in stops.items():
-        with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
-            patch.setattr(Folder, "create_text", stop)
+        monkeypatch.setattr(Folder, "create_text", stop)
+        with pytest.raises(StreamingQueryException, match="InterruptedError"):
             stream.deliver(*delivered)
+    monkeypatch.undo()
     stream.deliver()
     assert bag(stream.deliver(*late)) == bag(run_sql(awkward_dir, equivalent_sql()[name]))
 
 
+def test_repeated_members_and_far_off_times_do_not_spoil_a_message(feed):
+    # Made-up payloads, each with a member that occurs twice.
+    template = (
+        '{{"event_id": "{}", "event_type": "signup", "event_time": "{}", '
+        '"user_id": "u1", "session_id": "s1", "tag": 1, "tag": 2}}'
+    )
+    times = ["0001-01-01T00:00:00Z", "1582-10-10T00:00:00Z", "9999-12-31T23:59:59Z"]
+    messages = [(n, at("2025-01-06"), template.format(uuid(n), t)) for n, t in enumerate(times)]
+    stored = sorted(feed("stream_ingest").deliver(*messages))
+    assert [row[4] for row in stored] == [datetime.fromisoformat(time) for time in times]
+    [(_, received, untimed, early, *_)] = feed("stream_arrival_lag").deliver(*messages)
+    assert (received, untimed, early) == (3, 0, 1)
+
+
 def test_an_alert_is_withdrawn_when_its_window_turns_green(feed):
     stream = feed("stream_error_alerts")
     assert [row[-1] for row in stream.deliver(event(0, "error", "2025-01-06 12:00"))] == ["red"] * 4
