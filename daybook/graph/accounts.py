@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from daybook.graph.contraction import connected_components
-from daybook.operators.skew import salted_join
+from daybook.operators.joins import salted_join
 from daybook.schema import SESSION_KEY
 from daybook.sources.workspace import materialize
 

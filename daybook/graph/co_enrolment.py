@@ -9,8 +9,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from daybook.functions.measures import is_type, or_zero
+from daybook.operators.joins import tiled_join
 from daybook.operators.ranking import top_per_group
-from daybook.operators.skew import tiled_join
 from daybook.schema import LEARNER_KEY
 from daybook.session import small_table
 from daybook.sources.workspace import materialize

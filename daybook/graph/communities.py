@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from daybook.functions.measures import or_zero
 from daybook.graph.co_enrolment import learners
 from daybook.graph.contraction import connected_components, relabelled
-from daybook.operators.skew import with_history
+from daybook.operators.history import with_history
 from daybook.sources.workspace import materialize, materialize_measured
 
 # Two groups merge only if they are linked more than this many times as often as by chance.

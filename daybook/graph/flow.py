@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from daybook.functions.measures import total_of
 from daybook.graph.tasks import settle_block
-from daybook.operators.skew import repeated_join
+from daybook.operators.joins import repeated_join
 from daybook.sources.workspace import materialize, materialize_measured
 
 # A block holds about this many links and seeds at most.

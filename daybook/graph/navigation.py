@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from daybook.functions.measures import is_type, of_type, or_zero, total_of
 from daybook.graph.flow import total_flow
 from daybook.operators.catalogue import course_views
-from daybook.operators.skew import salted_join, with_history
+from daybook.operators.history import with_history
+from daybook.operators.joins import salted_join
 from daybook.schema import SESSION_KEY
 from daybook.sources.workspace import materialize
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from daybook.operators.copies import first_per_key, last_per_key
-from daybook.operators.skew import salted_join
+from daybook.operators.joins import salted_join
 from daybook.operators.validation import course_rules, is_valid
 from daybook.schema import COURSE_COLUMNS
 from daybook.sources.store import Change, Store

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from daybook.functions.measures import or_zero, total_of
 from daybook.jobs.catalogue import add_new_courses
 from daybook.operators.copies import first_per_key, not_yet_stored
-from daybook.operators.skew import salted_join
+from daybook.operators.joins import salted_join
 from daybook.operators.validation import (
     as_stored,
     bad_columns,

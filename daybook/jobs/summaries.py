@@ -66,43 +66,43 @@ def refresh_daily_rollup(
     return store.publish(DAILY_ROLLUP, counts, days)
 
 
+def _merged_visitors(stored: DataFrame, recent: DataFrame) -> DataFrame:
+    both = stored.select("user_id", F.struct("first_seen", "last_seen").alias("known")).join(
+        recent, "user_id", "full"
+    )
+    first_seen = F.least("first_seen", "known.first_seen").alias("first_seen")
+    last_seen = F.greatest("last_seen", "known.last_seen").alias("last_seen")
+    action = (
+        F.when(F.col("known").isNull(), "inserted")
+        .when(F.col("known") == F.struct(first_seen, last_seen), "unchanged")
+        .otherwise("updated")
+    )
+    return both.select("user_id", first_seen, last_seen, action.alias("action"))
+
+
 def upsert_visitors(store: Store, events: DataFrame) -> DataFrame:
     """Widen each stored visitor's first and last page view by these events, and add new visitors.
 
     The table remembers first visits after their days have left the live table. Returns it as
     stored, with the ``action`` that this call took on each visitor.
     """
-    span = F.struct("first_seen", "last_seen")
-    stored = store.read(VISITORS).drop("action").withColumn("is_stored", F.lit(True))
-    merged = (
-        stored.unionByName(audience.visitor_spans(events).withColumn("is_stored", F.lit(False)))
-        .groupBy("user_id")
-        .agg(
-            F.min("first_seen").alias("first_seen"),
-            F.max("last_seen").alias("last_seen"),
-            F.struct(
-                F.min(F.when(F.col("is_stored"), F.col("first_seen"))).alias("first_seen"),
-                F.max(F.when(F.col("is_stored"), F.col("last_seen"))).alias("last_seen"),
-            ).alias("before"),
-        )
-    )
-    action = (
-        F.when(F.col("before.first_seen").isNull(), "inserted")
-        .when(F.col("before") == span, "unchanged")
-        .otherwise("updated")
-    )
-    return store.publish(VISITORS, merged.withColumn("action", action))
+    with store.change() as change:
+        stored = change.before.read(VISITORS)
+        change.replace(VISITORS, _merged_visitors(stored, audience.visitor_spans(events)))
+    return change.after.read(VISITORS)
 
 
 def update_visitor_sketches(store: Store, events: DataFrame) -> DataFrame:
     """Merge these events into the stored hourly sketches. Events seen before change nothing."""
-    merged = (
-        store.read(VISITOR_SKETCHES)
-        .unionByName(sketches.hourly_visitor_sketches(events))
-        .groupBy("hour")
-        .agg(F.hll_union_agg("sketch").alias("sketch"))
-    )
-    return store.publish(VISITOR_SKETCHES, merged)
+    with store.change() as change:
+        merged = (
+            change.before.read(VISITOR_SKETCHES)
+            .unionByName(sketches.hourly_visitor_sketches(events))
+            .groupBy("hour")
+            .agg(F.hll_union_agg("sketch").alias("sketch"))
+        )
+        change.replace(VISITOR_SKETCHES, merged)
+    return change.after.read(VISITOR_SKETCHES)
 
 
 def publish_distinct_events(store: Store, events: DataFrame) -> DataFrame:

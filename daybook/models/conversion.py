@@ -13,7 +13,8 @@ from daybook.functions.calendar import DAY_US, floor_div, instant, micros_betwee
 from daybook.functions.measures import effective_price, is_discounted, is_type
 from daybook.models.fitting import WEEK, fit_and_predict, log_end
 from daybook.operators.catalogue import course_views
-from daybook.operators.skew import salted_join, with_history
+from daybook.operators.history import with_history
+from daybook.operators.joins import salted_join
 from daybook.schema import LEARNER_KEY
 from daybook.sources.workspace import materialize, materialize_measured
 

@@ -19,9 +19,10 @@ from pyspark.sql import functions as F
 from daybook.functions.calendar import instant
 from daybook.functions.measures import is_type, of_type, or_zero
 from daybook.models.fitting import WEEK, log_end
+from daybook.operators.history import with_history
+from daybook.operators.joins import salted_join
 from daybook.operators.periods import before
 from daybook.operators.ranking import top_per_group
-from daybook.operators.skew import salted_join, with_history
 from daybook.schema import LEARNER_KEY
 from daybook.session import run_together
 from daybook.sources.workspace import materialize, materialize_measured

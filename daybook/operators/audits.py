@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from daybook.functions.calendar import HOUR_US
 from daybook.functions.measures import count_of, effective_price, is_type, of_type, total_of
+from daybook.operators.joins import salted_join
 from daybook.operators.revenue import refund_match
-from daybook.operators.skew import salted_join
 from daybook.schema import LEARNER_KEY, SESSION_KEY
 
 # A refund is in order from this many hours after its purchase up to this many, both included.

@@ -13,8 +13,8 @@ from daybook.functions.measures import (
     of_type,
     percent,
 )
+from daybook.operators.history import with_history
 from daybook.operators.ranking import with_share
-from daybook.operators.skew import with_history
 from daybook.schema import SESSION_KEY
 
 

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from daybook.functions.calendar import local_day, micros_between
 from daybook.functions.measures import effective_price, is_type, of_type, percent, total_of
+from daybook.operators.joins import salted_join
 from daybook.operators.ranking import lower_median
-from daybook.operators.skew import salted_join
 from daybook.schema import BUSINESS_ZONE, LEARNER_KEY
 from daybook.sources.workspace import materialize
 

@@ -12,7 +12,7 @@ from daybook.functions.measures import (
     revenue_measures,
     total_of,
 )
-from daybook.operators.skew import with_history
+from daybook.operators.history import with_history
 from daybook.schema import BUSINESS_ZONE, LEARNER_KEY
 
 # The levels of the category report, in the order of Spark's grouping id for (week, category).

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from daybook.functions.calendar import SECOND_US, floor_div, local_day, micros_between, midnight
 from daybook.functions.measures import amount_of, count_of, is_type
+from daybook.operators.history import with_history
 from daybook.operators.ranking import with_share
-from daybook.operators.skew import with_history
 from daybook.schema import BUSINESS_ZONE, SESSION_KEY
 
 # A path is put together from pieces of at most this many steps.

@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 from daybook.functions.calendar import hour_start, local_day, micros_between
 from daybook.functions.measures import is_type, or_zero
 from daybook.operators.catalogue import course_views
+from daybook.operators.joins import salted_join, tiled_join
 from daybook.operators.profiles import KEY_COLUMNS
 from daybook.operators.ranges import forward, join_ranges
 from daybook.operators.sessions import session_spans
-from daybook.operators.skew import salted_join, tiled_join
 from daybook.schema import BUSINESS_ZONE, LEARNER_KEY
 from daybook.session import parallelism
 from daybook.sources.workspace import materialize

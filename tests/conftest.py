@@ -6,7 +6,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from daybook.operators.skew import MIN_SLICE_ROWS_SETTING
+from daybook.operators.hot_keys import MIN_SLICE_ROWS_SETTING
 from daybook.session import setting
 from daybook.sources.warehouse import Warehouse
 from tests.awkward import awkward_tables

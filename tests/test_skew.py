@@ -6,14 +6,10 @@ from itertools import groupby
 import pytest
 from pyspark.sql import functions as F
 
+from daybook.operators.history import with_history
+from daybook.operators.hot_keys import MIN_SLICE_ROWS_SETTING
+from daybook.operators.joins import repeated_join, salted_join, tiled_join
 from daybook.operators.ranking import lower_median
-from daybook.operators.skew import (
-    MIN_SLICE_ROWS_SETTING,
-    repeated_join,
-    salted_join,
-    tiled_join,
-    with_history,
-)
 from daybook.session import setting, small_table
 from tests.support import bag, physical_plan, rows
 
