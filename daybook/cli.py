@@ -1,22 +1,28 @@
 """The command line: one subcommand for each job that runs against a warehouse."""
 
 import argparse
+import json
 import logging
 from collections.abc import Callable, Sequence
 from datetime import datetime, timedelta
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
 from daybook.jobs import archiving, catalogue, compaction, deliveries, loading, reports, summaries
+from daybook.operators.analyses import load_summary
 from daybook.operators.tiers import whole_history
 from daybook.operators.validation import InvalidRows
 from daybook.plans import all_queries
-from daybook.session import build_session
+from daybook.schema import BUSINESS_ZONE
+from daybook.session import build_session, setting
 from daybook.sources import tables
 from daybook.sources.catalog import refresh_statistics, stored_statistics
+from daybook.sources.database import EventDatabase
 from daybook.sources.inputs import read_courses, read_events, read_input, stream_input
 from daybook.sources.tables import live_courses, live_events
 from daybook.sources.warehouse import Warehouse
+from daybook.sources.workspace import materialize
 from daybook.streaming import ingest, leaderboard, metrics, refunds, visitors, visits
 
 log = logging.getLogger(__name__)
@@ -61,6 +67,32 @@ def _load(spark: SparkSession, options: Options) -> DataFrame:
     return warehouse.reports.read(archiving.SIZE_REPORT).orderBy("name")
 
 
+def _sql(spark: SparkSession, options: Options) -> DataFrame:
+    """Run a Spark SQL statement, in business time, over the views events and courses."""
+    warehouse = Warehouse(spark, options.warehouse)
+    _history(warehouse).createOrReplaceTempView("events")
+    live_courses(warehouse.live).createOrReplaceTempView("courses")
+    with setting(spark, "spark.sql.session.timeZone", BUSINESS_ZONE):
+        return spark.sql(options.statement)
+
+
+def _database(spark: SparkSession, options: Options) -> EventDatabase:
+    properties = json.loads(options.properties.read_text()) if options.properties else {}
+    return EventDatabase(spark, options.url, options.table, properties)
+
+
+def _pull(spark: SparkSession, options: Options) -> DataFrame:
+    """Fill an empty live table with the events of a database table."""
+    live, database = Warehouse(spark, options.warehouse).live, _database(spark, options)
+    loading.load_once(live, materialize(database.read(database.days()), "pulled_events"))
+    return load_summary(live_events(live))
+
+
+def _push(spark: SparkSession, options: Options) -> None:
+    """Copy the live events into a new database table."""
+    _database(spark, options).write(live_events(Warehouse(spark, options.warehouse).live))
+
+
 def _deliver(spark: SparkSession, options: Options) -> DataFrame:
     """Take delivered batches into the live tables."""
     live = Warehouse(spark, options.warehouse).live
@@ -166,6 +198,11 @@ def _parser() -> argparse.ArgumentParser:
 
     add(_query, "data").add_argument("name", choices=sorted(all_queries()))
     add(_load, "data", "warehouse").add_argument("--table", default="events")
+    add(_sql, "warehouse").add_argument("statement")
+    for transfer in (add(_pull, "warehouse"), add(_push, "warehouse")):
+        transfer.add_argument("--url", required=True, help="the JDBC address of the database")
+        transfer.add_argument("--table", default="events")
+        transfer.add_argument("--properties", type=Path, help="a JSON file with user and password")
     add(_deliver, "data", "warehouse").add_argument(
         "--mode", choices=("batches", "quarantine", "merge"), default="batches"
     )

@@ -140,7 +140,7 @@ def _chart_leaders(model: _Model, n: int) -> DataFrame:
     wanted = by_category.unionByName(
         model.users.select("user_id", F.lit(0.0).alias("taste"), overall.alias("chart"), places)
     )
-    return wanted.join(charts, ["chart", "seq"]).select(
+    return salted_join(wanted, charts, ["chart", "seq"]).select(
         *LEARNER_KEY, "by_crowd", (F.col("category_share") * F.col("taste")).alias("by_taste")
     )
 

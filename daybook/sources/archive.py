@@ -7,7 +7,7 @@ from daybook.functions.calendar import local_day
 from daybook.schema import DATED_EVENTS, EVENTS
 from daybook.session import small_table
 from daybook.sources.files import Folder
-from daybook.sources.parquet import clustered, microsecond_timestamps
+from daybook.sources.parquet import write_parquet
 
 
 class Archive:
@@ -27,13 +27,16 @@ class Archive:
             *[F.col(field.name).cast(field.dataType) for field in EVENTS],
             local_day().alias("event_date"),
         )
-        with microsecond_timestamps(self.spark):
-            (
-                clustered(dated, ["event_date"], ["event_time"], rebalance)
-                .write.mode("overwrite")
-                .option("partitionOverwriteMode", "dynamic")
-                .parquet(self.path, partitionBy="event_date", compression="zstd")
-            )
+        write_parquet(
+            dated,
+            self.path,
+            ["event_date"],
+            ["event_time"],
+            rebalance=rebalance,
+            mode="overwrite",
+            partitionOverwriteMode="dynamic",
+            compression="zstd",
+        )
 
     def read(self) -> DataFrame:
         """The archived events with their ``event_date``; none before the first export."""

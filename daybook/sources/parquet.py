@@ -1,7 +1,7 @@
-"""The Parquet layout that all day-partitioned tables share."""
+"""The way all Parquet tables are written."""
 
 from collections.abc import Sequence
-from contextlib import AbstractContextManager
+from contextlib import AbstractContextManager, ExitStack
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,15 +16,32 @@ def microsecond_timestamps(spark: SparkSession) -> AbstractContextManager:
     return setting(spark, "spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
 
 
-def clustered(
-    rows: DataFrame, partition_by: Sequence[str], order: Sequence[str], rebalance: bool = True
-) -> DataFrame:
-    """Arrange rows so that a partitioned write gives few, evenly sized and sorted files.
+def _all_cores(spark: SparkSession) -> AbstractContextManager:
+    """Keep small partitions from being merged into one task, since every file takes its time."""
+    return setting(spark, "spark.sql.adaptive.coalescePartitions.minPartitionSize", "1k")
 
-    Rebalancing merges small partitions into one task and splits a large one over many, so a day
-    that holds much of the table is written in parallel. Rows that are grouped by partition already
-    can do without that shuffle.
+
+def write_parquet(
+    rows: DataFrame,
+    path: str,
+    partition_by: Sequence[str] = (),
+    order: Sequence[str] = (),
+    *,
+    rebalance: bool = True,
+    mode: str = "errorifexists",
+    **options: str,
+) -> None:
+    """Write few, evenly sized files per partition, each sorted by ``order``.
+
+    Rebalancing brings a small partition together in one task and splits a large one over many, so
+    a day that holds much of the table is written in parallel. Rows that are grouped by partition
+    already can do without that shuffle.
     """
-    if partition_by and rebalance:
-        rows = rows.hint("rebalance", *partition_by)
-    return rows.sortWithinPartitions(*partition_by, *order) if order else rows
+    with ExitStack() as settings:
+        settings.enter_context(microsecond_timestamps(rows.sparkSession))
+        if partition_by and rebalance:
+            settings.enter_context(_all_cores(rows.sparkSession))
+            rows = rows.hint("rebalance", *partition_by)
+        if order:
+            rows = rows.sortWithinPartitions(*partition_by, *order)
+        rows.write.options(**options).parquet(path, mode, list(partition_by))

@@ -30,7 +30,7 @@ from pyspark.sql.types import StructType
 
 from daybook.session import small_table
 from daybook.sources.files import Folder
-from daybook.sources.parquet import clustered, microsecond_timestamps
+from daybook.sources.parquet import write_parquet
 
 
 @dataclass(frozen=True)
@@ -125,12 +125,9 @@ class Change:
         """
         rows = rows.select(*[F.col(column.name).cast(column.dataType) for column in table.schema])
         partition_by = [table.day_column] if table.day_column else []
-        rows = clustered(rows, partition_by, table.order, rebalance)
-
         write = f"write_id=v{self.after.version}-{uuid.uuid4().hex}"
         target = self.after.root.child(table.name).child(write)
-        with microsecond_timestamps(rows.sparkSession):
-            rows.write.parquet(target.path, partitionBy=partition_by)
+        write_parquet(rows, target.path, partition_by, table.order, rebalance=rebalance)
 
         added = [write]
         if partition_by:
@@ -184,8 +181,7 @@ class Store:
         same tables meanwhile. The job can then simply be run again.
         """
         change = Change(self.snapshot())
-        with microsecond_timestamps(self.spark):
-            yield change
+        yield change
         before, after = change.before, change.after
         if (after.folders, after.notes) != (before.folders, before.notes):
             self._commit(before, after)

@@ -11,7 +11,7 @@ from pyspark.sql.types import IntegerType
 
 from daybook.functions.calendar import local_day
 from daybook.schema import DATED_EVENTS, EVENT_COLUMNS, extended
-from daybook.sources.parquet import clustered, microsecond_timestamps
+from daybook.sources.parquet import write_parquet
 
 USER_BUCKETS = 16
 
@@ -31,11 +31,7 @@ class UserLayout:
             local_day().alias("event_date"),
             self._bucket_of(F.col("user_id")).alias("bucket"),
         )
-        folders = ["event_date", "bucket"]
-        with microsecond_timestamps(self.spark):
-            clustered(placed, folders, ["user_id", "event_time"]).write.parquet(
-                self.path, partitionBy=folders
-            )
+        write_parquet(placed, self.path, ["event_date", "bucket"], ["user_id", "event_time"])
 
     def read(self) -> DataFrame:
         """All events with their ``event_date`` and ``bucket``."""

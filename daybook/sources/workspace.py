@@ -6,7 +6,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from daybook.session import is_local
-from daybook.sources.parquet import microsecond_timestamps
+from daybook.sources.parquet import write_parquet
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -44,8 +44,7 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """
     spark = rows.sparkSession
     path = fresh_path(spark, purpose)
-    with microsecond_timestamps(spark):
-        rows.write.parquet(path)
+    write_parquet(rows, path)
     return spark.read.schema(rows.schema).parquet(path)
 
 

@@ -20,8 +20,9 @@ def ingest_messages(messages: DataFrame, live: Store, every: str | None = None)
 
     def apply(batch: DataFrame, change: Change) -> None:
         is_valid = F.col("is_valid")
-        judged = parse_messages(batch).withColumn("payload", F.when(~is_valid, F.col("payload")))
-        with cached(judged):
+        # Parsing costs far more than shuffling, and a micro-batch may be a single file.
+        parsed = parse_messages(batch.repartition("message_id"))
+        with cached(parsed.withColumn("payload", F.when(~is_valid, F.col("payload")))) as judged:
             add_events(change, as_stored(judged.where(is_valid)))
             change.append(QUARANTINED_MESSAGES, judged.where(~is_valid))
 

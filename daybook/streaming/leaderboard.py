@@ -49,4 +49,5 @@ def top_courses(
         untouched = change.before.read(LEADERBOARD).where(~F.col("day").isin(days))
         change.replace(LEADERBOARD, untouched.unionByName(leaders.select(*untouched.columns)))
 
-    return start_stream(events.where(is_type("purchase")), store, LEADERBOARD.name, apply, every)
+    purchases = events.where(is_type("purchase")).select("course_id", "event_time", "amount")
+    return start_stream(purchases, store, LEADERBOARD.name, apply, every)

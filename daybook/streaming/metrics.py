@@ -10,7 +10,7 @@ from daybook.functions.calendar import hour_start, local_day, micros_between
 from daybook.functions.measures import count_of, error_status, percent, revenue_measures
 from daybook.operators.copies import last_per_key
 from daybook.operators.messages import last_member_wins, with_event_time
-from daybook.session import setting
+from daybook.session import parallelism, setting
 from daybook.sources.store import Change, Store, Table
 from daybook.streaming.runner import start_stream
 
@@ -103,6 +103,8 @@ def arrival_lag(messages: DataFrame, store: Store, every: str | None = None) ->
         F.count_if(local_day("received_at") > local_day("event_time")).alias("after_day_end"),
         F.max(lag).alias("max_lag_us"),
     ]
+    # Parsing costs far more than shuffling, and a micro-batch may be a single file.
+    spread = messages.repartition(parallelism(store.spark), "message_id")
     with last_member_wins(store.spark):
-        by_hour = with_event_time(messages).groupBy(hour_start("received_at").alias("hour_start"))
+        by_hour = with_event_time(spread).groupBy(hour_start("received_at").alias("hour_start"))
         return _mirror(by_hour.agg(*figures), store, ARRIVAL_LAG, ["hour_start"], every)

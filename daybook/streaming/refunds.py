@@ -78,5 +78,5 @@ def match_refunds(events: DataFrame, store: Store, every: str | None = None) ->
     A refund without any has one row with a null purchase, which goes once a purchase turns up. A
     micro-batch pairs again only its own buyers, and only on the days that its payments can reach.
     """
-    payments = events.where(is_type("purchase", "refund"))
+    payments = events.where(is_type("purchase", "refund")).drop("session_id", "error_code")
     return start_stream(payments, store, REFUND_PAIRS.name, _apply, every)

@@ -22,6 +22,8 @@ def start_stream(
     The batch's number is published together with its writes. When Spark replays a batch after a
     stop, that number shows whether it is stored already. Spark's own progress is kept inside the
     store, under the stream's ``name``, so that the two stay together.
+
+    What ``apply`` does is not pushed down to the source, so filter and narrow ``stream`` first.
     """
     last_batch = f"last batch of {name}"
 

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from daybook.functions.calendar import local_day
+from daybook.functions.measures import is_type
 from daybook.operators.analyses import first_visits
 from daybook.operators.copies import first_per_key
 from daybook.session import cached
@@ -53,4 +54,5 @@ def new_visitors(events: DataFrame, store: Store, every: str | None = None) -> S
 
     A micro-batch writes only the users whose first visit it changes, and moves the counts by these.
     """
-    return start_stream(events, store, NEW_VISITORS.name, _apply, every)
+    views = events.where(is_type("page_view")).select("user_id", "event_type", "event_time")
+    return start_stream(views, store, NEW_VISITORS.name, _apply, every)

@@ -81,4 +81,5 @@ def track_visits(
             current = _merged(pieces, idle_us).drop("visit").unionByName(untouched)
             change.replace(VISITS, current, days)
 
-    return start_stream(session_events(events), store, VISITS.name, apply, every)
+    needed = session_events(events).select(*SESSION_KEY, "event_type", "event_time", "amount")
+    return start_stream(needed, store, VISITS.name, apply, every)

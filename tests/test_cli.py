@@ -4,8 +4,12 @@ import pytest
 
 from daybook.cli import STREAMS, main
 from daybook.jobs import reports, summaries
+from daybook.jobs.loading import load_once
 from daybook.plans import equivalent_sql
+from daybook.sources.database import embedded_database_url
+from daybook.sources.inputs import read_events
 from daybook.sources.tables import LIVE_EVENTS, live_events
+from daybook.sources.warehouse import Warehouse
 from daybook.sources.workspace import fresh_name
 from tests.support import bag, data_files, event, rows, run_sql, write_inputs
 
@@ -23,6 +27,23 @@ def test_a_refused_load_fails_the_command(warehouse, tmp_path):
     assert not data_files(warehouse.root)
 
 
+def test_sql_sees_the_warehouse_in_business_time(spark, warehouse, awkward_dir, tmp_path):
+    load_once(warehouse.live, read_events(spark, awkward_dir))
+    statement = "SELECT extract(hour FROM event_time) AS h, count(*) AS n FROM events GROUP BY 1"
+    output = str(tmp_path / "result")
+    assert main(["sql", statement, "--warehouse", warehouse.root, "--output", output]) == 0
+    expected = run_sql(awkward_dir, equivalent_sql()["hour_of_day_profile"])
+    assert bag(spark.read.parquet(output)) == bag(expected)
+
+
+def test_events_move_between_warehouses_through_a_database(spark, warehouse, awkward_dir, tmp_path):
+    load_once(warehouse.live, read_events(spark, awkward_dir))
+    url, other = embedded_database_url(spark), Warehouse(spark, str(tmp_path / "other"))
+    assert main(["push", "--warehouse", warehouse.root, "--url", url]) == 0
+    assert main(["pull", "--warehouse", other.root, "--url", url]) == 0
+    assert bag(live_events(other.live)) == bag(live_events(warehouse.live))
+
+
 def test_reports_still_count_every_event_after_days_are_retired(warehouse, awkward_dir, capsys):
     def run(*arguments: str) -> None:
         assert main([*arguments, "--warehouse", warehouse.root]) == 0
