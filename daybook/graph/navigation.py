@@ -51,23 +51,20 @@ def _transitions(events: DataFrame) -> DataFrame:
 
     Repeated rows count once, and a session ends with its first purchase.
     """
-    order = ["event_time", "event_type", "event_id", "course_id"]
     page = F.coalesce(F.concat(F.lit(COURSE_PREFIX), "course_id"), F.lit(HOME))
     state = F.when(is_type("purchase"), BOUGHT).otherwise(page)
     history = with_history(
         events.where(is_type("page_view", "purchase")),
         SESSION_KEY,
-        order,
-        previous=F.struct(*order),
+        ["event_time", "event_type", "event_id", "course_id"],
+        prev_time=F.col("event_time"),
+        prev_id=F.col("event_id"),
         page=state,
         has_bought=of_type("purchase", F.lit(True)),
     )
-    return (
-        history.where(F.col("has_bought").isNull())
-        .where(~F.struct(*order).eqNullSafe(F.col("previous")))
-        .groupBy("page", state.alias("state"))
-        .count()
-    )
+    differs = F.struct("prev_time", "prev_id", "page") != F.struct("event_time", "event_id", state)
+    counted = history.where(F.col("has_bought").isNull() & differs)
+    return counted.groupBy("page", state.alias("state")).count()
 
 
 def purchase_reach_probability(events: DataFrame) -> DataFrame:

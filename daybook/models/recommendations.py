@@ -146,17 +146,10 @@ def _chart_leaders(model: _Model, n: int) -> DataFrame:
 
 
 def _shortlist(history: DataFrame, model: _Model, n: int) -> DataFrame:
-    """The courses that can make each user's list, with each habit's chance."""
+    """The courses that can make each user's list, some more than once, with each habit's chance."""
     touched = model.chances(history, F.lit(True)).select(*LEARNER_KEY, *HABITS, "enrolled_at")
-    return (
-        touched.unionByName(_chart_leaders(model, n), allowMissingColumns=True)
-        .groupBy(*LEARNER_KEY)
-        .agg(
-            F.count("enrolled_at").alias("owned"),
-            *[or_zero(F.max(habit)).alias(habit) for habit in HABITS],
-        )
-        .where(F.col("owned") == 0)
-    )
+    leaders = _chart_leaders(model, n).withColumn("by_return", F.lit(0.0))
+    return touched.unionByName(leaders, allowMissingColumns=True)
 
 
 def course_recommendations(
@@ -186,6 +179,10 @@ def course_recommendations(
             lambda: _best_blend(history, courses, cutoff - WEEK),
         ],
     )
-    scored = shortlist.select(*LEARNER_KEY, _blended(blend).alias("score"))
+    scored = (
+        shortlist.groupBy(*LEARNER_KEY)
+        .agg(F.max(_blended(blend)).alias("score"), F.count("enrolled_at").alias("owned"))
+        .where(F.col("owned") == 0)
+    )
     best = top_per_group(scored, ["user_id"], [F.desc("score"), "course_id"], n)
     return best.select("user_id", "rank", "course_id", "score")

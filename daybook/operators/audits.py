@@ -63,17 +63,19 @@ def audit_event_rows(events: DataFrame, courses: DataFrame) -> DataFrame:
 
 def _audit_arrivals(events: DataFrame) -> DataFrame:
     """How sessions open and where signups stand: events to sessions to users, without a join."""
-    position = F.struct("event_time", "event_id", "event_type", "session_id", "course_id")
+    position = F.struct("event_time", "event_id", "event_type", "course_id")
     sessions = events.groupBy(*SESSION_KEY).agg(
         F.min(F.when(~is_type("refund"), position)).alias("entry"),
         F.min(of_type("refund", position)).alias("first_refund"),
         count_of("signup").alias("signups"),
     )
     bad_entry = (F.col("entry.event_type") != "page_view") | F.col("entry.course_id").isNotNull()
+    first = F.least("entry", "first_refund")
+    arrival = F.struct(first["event_time"], first["event_id"], first["event_type"], "session_id")
     users = sessions.groupBy("user_id").agg(
         F.count_if(bad_entry).alias("bad_entries"),
         F.sum("signups").alias("signups"),
-        F.min_by("signups", F.least("entry", "first_refund")).alias("in_first_session"),
+        F.min_by("signups", arrival).alias("in_first_session"),
     )
     return _tally(
         users,

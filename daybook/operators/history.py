@@ -5,7 +5,7 @@ and a small summary of every slice hands the row count and the last values on to
 Without hot keys the plan is the plain window.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -39,31 +39,31 @@ def with_history(
     sampled = rows if sample_from is None else sample_from.select(*columns)
     hot = find_hot_keys(sampled, keys, order)
     if hot is None:
-        result = _running(_valued(rows, F.lit(1), latest), keys, order, latest)
+        result = _running(rows, keys, order, F.lit(1), latest)
     elif hot.repeats_a_cut:
         # Copies of one row fill more than a slice, and no cut can separate them. Count them
         # instead, and write them out again afterwards.
-        counted = _valued(rows.groupBy(*columns).count(), F.col("count"), latest)
-        result = _expand_copies(_running_sliced(counted, keys, order, latest, hot), latest, hot)
+        counted = rows.groupBy(*columns).agg(F.count("*").alias("copies"))
+        result = _running_sliced(counted, keys, order, F.col("copies"), latest, hot)
+        result = _expand_copies(result, latest, min(hot.slice_rows, COPIES_PER_RUN))
     else:
-        result = _running_sliced(_valued(rows, F.lit(1), latest), keys, order, latest, hot)
+        result = _running_sliced(rows, keys, order, F.lit(1), latest, hot)
     return result.select(*columns, (F.col("rows_before") + 1).alias("seq"), *latest)
 
 
-def _valued(rows: DataFrame, copies: Column, latest: dict[str, Column]) -> DataFrame:
-    own = {f"own_{name}": value for name, value in latest.items()}
-    return rows.withColumns({"copies": copies, **own})
-
-
 def _running(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], names: Sequence[str]
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    weight: Column,
+    latest: Mapping[str, Column],
 ) -> DataFrame:
+    """The plain window. Each row stands for ``weight`` rows in ``rows_before``."""
     earlier = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    return rows.withColumns(
-        {
-            "rows_before": or_zero(F.sum("copies").over(earlier)),
-            **{name: F.last(f"own_{name}", ignorenulls=True).over(earlier) for name in names},
-        }
+    last = {name: F.last(value, ignorenulls=True).over(earlier) for name, value in latest.items()}
+    # Shuffling first keeps the values that are derived from a row out of the shuffle.
+    return rows.repartition(*keys).withColumns(
+        {"rows_before": or_zero(F.sum(weight).over(earlier)), **last}
     )
 
 
@@ -80,46 +80,50 @@ def _with_slice(
 
 
 def _running_sliced(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], names: Sequence[str], hot: HotKeys
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    weight: Column,
+    latest: Mapping[str, Column],
+    hot: HotKeys,
 ) -> DataFrame:
     """Run the window inside each slice, then add what the key's earlier slices hand on."""
-    sliced = _with_slice(rows, keys, order, hot)
-    slice_key = [*keys, "slice"]
 
-    def last_in_slice(column: str) -> Column:
-        return F.max_by(column, F.when(F.col(column).isNotNull(), F.struct(*order))).alias(column)
+    def last_in_slice(value: Column) -> Column:
+        return F.max_by(value, F.when(value.isNotNull(), F.struct(*order)))
 
+    sliced, slice_key = _with_slice(rows, keys, order, hot), [*keys, "slice"]
     summaries = (
         sliced.where(F.col("cuts").isNotNull())
         .groupBy(*slice_key)
-        .agg(F.sum("copies").alias("copies"), *[last_in_slice(f"own_{name}") for name in names])
+        .agg(
+            F.sum(weight).alias("rows"),
+            *[last_in_slice(value).alias(f"last_{name}") for name, value in latest.items()],
+        )
     )
-    handed_on = _running(summaries, keys, ["slice"], names).select(
-        *slice_key, *[F.col(name).alias(f"carried_{name}") for name in ["rows_before", *names]]
+    lasts = {name: F.col(f"last_{name}") for name in latest}
+    handed_on = _running(summaries, keys, ["slice"], F.col("rows"), lasts).select(
+        *slice_key, *[F.col(name).alias(f"carried_{name}") for name in ["rows_before", *latest]]
     )
-    local = _running(sliced.drop("cuts"), slice_key, order, names)
+    local = _running(sliced.drop("cuts"), slice_key, order, weight, latest)
     return attach(local, handed_on, slice_key).withColumns(
         {
             "rows_before": F.col("rows_before") + or_zero("carried_rows_before"),
-            **{name: F.coalesce(name, f"carried_{name}") for name in names},
+            **{name: F.coalesce(name, f"carried_{name}") for name in latest},
         }
     )
 
 
-def _expand_copies(rows: DataFrame, names: Sequence[str], hot: HotKeys) -> DataFrame:
-    """Turn each counted row back into its copies, a bounded run of them at a time."""
-    run = min(hot.slice_rows, COPIES_PER_RUN)
+def _expand_copies(rows: DataFrame, latest: Mapping[str, Column], run: int) -> DataFrame:
+    """Turn each counted row back into its ``copies``, in runs that are spread over the tasks."""
     last_copy = F.col("copies") - 1
     run_end = F.least(F.col("run_start") + run - 1, last_copy)
-    is_repeat = F.col("copy") > 0
+    follows_itself = {
+        name: F.coalesce(F.when(F.col("copy") > 0, value), name) for name, value in latest.items()
+    }
     return (
         rows.withColumn("run_start", F.explode(F.sequence(F.lit(0), last_copy, F.lit(run))))
         .repartition(parallelism(rows.sparkSession))
         .withColumn("copy", F.explode(F.sequence("run_start", run_end)))
-        .withColumns(
-            {
-                "rows_before": F.col("rows_before") + F.col("copy"),
-                **{n: F.coalesce(F.when(is_repeat, F.col(f"own_{n}")), n) for n in names},
-            }
-        )
+        .withColumns({"rows_before": F.col("rows_before") + F.col("copy"), **follows_itself})
     )
