@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from daybook.functions.measures import is_type, or_zero
-from daybook.operators.joins import tiled_join
+from daybook.operators.joins import grid, tiled_join
 from daybook.operators.ranking import top_per_group
 from daybook.schema import LEARNER_KEY
 from daybook.session import small_table
@@ -38,7 +38,7 @@ def _paired(enrolments: DataFrame) -> DataFrame:
     If there are more wide users than bits, the pairs of the rest are spread over tiles. Either way
     no join key yields more than about ``WIDE_FROM`` squared rows, which are counted map-side.
     """
-    one = enrolments.select("user_id", "tiles", "course_id")
+    one = enrolments.select("user_id", "grid", "course_id")
     pairs = tiled_join(one, one.withColumnRenamed("course_id", "other_course_id"), ["user_id"])
     return pairs.select("course_id", "other_course_id", F.lit(1).alias("paired"))
 
@@ -55,11 +55,12 @@ def _partners_through_wide_users(enrolments: DataFrame, n: int, tile: int) -> Da
         "bit", F.col("mask").bitwiseAND(F.col("bit") * 2 - 1).alias("kind"), "course_id"
     )
     delegates = materialize(top_per_group(courses, kind, ["course_id"], n + 1), "delegates")
-    tiles = delegates.groupBy("bit").agg(F.ceil(F.count("*") / tile).alias("tiles"))
-    delegates = delegates.join(F.broadcast(tiles), "bit")
+    bands = F.ceil(F.count("*") / tile)
+    grids = delegates.groupBy("bit").agg(grid(bands, bands).alias("grid"))
+    delegates = delegates.join(F.broadcast(grids), "bit")
     contenders = tiled_join(
-        delegates.where(F.col("rank") == 1).select(*kind, "tiles"),
-        delegates.selectExpr("bit", "kind AS other_kind", "course_id AS other_course_id", "tiles"),
+        delegates.where(F.col("rank") == 1).select(*kind, "grid"),
+        delegates.selectExpr("bit", "kind AS other_kind", "course_id AS other_course_id", "grid"),
         ["bit"],
     )
     by_overlap = [_shared_bits("kind", "other_kind").desc(), "other_course_id"]
@@ -97,8 +98,9 @@ def co_enrolled_courses(
     )
 
     has_bit = F.col("bit").isNotNull()
-    tiles = F.coalesce(F.ceil(F.col("width") / wide_from), F.lit(1))
-    pairs = _paired(marked.where(~has_bit).join(wide, "user_id", "left").withColumn("tiles", tiles))
+    bands = F.coalesce(F.ceil(F.col("width") / wide_from), F.lit(1))
+    ordinary = marked.where(~has_bit).join(wide, "user_id", "left")
+    pairs = _paired(ordinary.withColumn("grid", grid(bands, bands)))
     if widest:
         with_masks = marked.where(has_bit).join(profiles, "course_id")
         pairs = pairs.unionByName(_partners_through_wide_users(with_masks, n, wide_from))

@@ -4,13 +4,14 @@ Both score *cases*: a user, a course, a ``time``, and an ``outcome`` that is kno
 has passed. Both learn from the course's price and from the track records of user and course.
 """
 
+import math
 from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from daybook.functions.calendar import DAY_US, floor_div, instant, micros_between
-from daybook.functions.measures import effective_price, is_discounted, is_type
+from daybook.functions.measures import effective_price, is_discounted, is_type, or_zero
 from daybook.models.fitting import WEEK, fit_and_predict, log_end
 from daybook.operators.catalogue import course_views
 from daybook.operators.history import with_history
@@ -33,25 +34,17 @@ def _micros(span: timedelta) -> int:
 
 
 def _track_record(cases: DataFrame, key: str, horizon: timedelta) -> DataFrame:
-    """Per ``key`` and day with a case: its earlier cases that were settled when that day began.
+    """Per ``key`` and day with a case: its cases of the days that were wholly settled before then.
 
     The running sums go over daily totals, so a key has as many rows in the window as it has days.
     """
-    known_from = floor_div(F.unix_micros("time") + _micros(horizon), DAY_US) + 1
-    entries = F.array(
-        F.struct("day", F.lit(0).alias("cases"), F.lit(0).alias("hits")),
-        F.struct(
-            known_from.alias("day"),
-            F.lit(1).alias("cases"),
-            F.col("outcome").cast("int").alias("hits"),
-        ),
-    )
-    so_far = Window.partitionBy(key).orderBy("day")
+    lag = 1 + math.ceil(horizon / timedelta(days=1))
+    settled = Window.partitionBy(key).orderBy("day").rangeBetween(Window.unboundedPreceding, -lag)
+    sums = [or_zero(F.sum(name).over(settled)).alias(f"{key}_{name}") for name in ("cases", "hits")]
     return (
-        cases.select(key, F.inline(entries))
-        .groupBy(key, "day")
-        .agg(F.sum("cases").alias("cases"), F.sum("hits").alias("hits"))
-        .select(key, "day", *[F.sum(n).over(so_far).alias(f"{key}_{n}") for n in ("cases", "hits")])
+        cases.groupBy(key, "day")
+        .agg(F.count("*").alias("cases"), F.count_if("outcome").alias("hits"))
+        .select(key, "day", *sums)
     )
 
 

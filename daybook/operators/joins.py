@@ -3,7 +3,7 @@
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from daybook.functions.measures import or_zero
@@ -11,11 +11,17 @@ from daybook.operators.hot_keys import HotKeys, attach, find_hot_keys
 from daybook.session import cached, fits_broadcast, parallelism
 
 
+def _lot(rows: DataFrame, lots: Column) -> Column:
+    """A number below ``lots`` for each row.
+
+    The partition id spreads even identical rows, and is the same when a task is run again.
+    """
+    return F.pmod(F.xxhash64(*rows.columns, F.spark_partition_id()), lots)
+
+
 def _salted(rows: DataFrame, keys: Sequence[str], hot: HotKeys) -> DataFrame:
     """Deal the rows of each hot key out to its slices."""
-    # The partition id spreads even identical rows, and is the same when a task is run again.
-    spread = F.xxhash64(*rows.columns, F.spark_partition_id())
-    salt = F.pmod(spread, or_zero(F.array_size("cuts")) + 1).cast("int")
+    salt = _lot(rows, or_zero(F.array_size("cuts")) + 1).cast("int")
     return attach(rows, hot.table, keys).withColumn("salt", salt).drop("cuts")
 
 
@@ -61,21 +67,26 @@ def repeated_join(rows: DataFrame, keys: Sequence[str]) -> Iterator[Callable]:
         yield join
 
 
+def grid(height: Column, width: Column) -> Column:
+    """The ``grid`` of a key for :func:`tiled_join`: into how many bands each side is cut."""
+    return F.struct(height.cast("long").alias("height"), width.cast("long").alias("width"))
+
+
 def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """A many-to-many join in which each key's matches are spread over a square of tasks.
+    """A many-to-many join in which each key's matches are spread over a grid of tasks.
 
-    Both sides give the side of that square, per key, in the column ``tiles``. Left rows are hashed
-    to a row of the square and right rows to a column, so each match arises in exactly one tile.
+    Both sides carry the key's :func:`grid` in a column of that name. Left rows are hashed to a row
+    of the grid and right rows to a column, so each match arises in exactly one tile.
     """
 
     def placed(rows: DataFrame, own: str, other: str) -> DataFrame:
-        return rows.select(
-            "*",
-            F.pmod(F.xxhash64(*rows.columns), "tiles").alias(own),
-            F.explode(F.sequence(F.lit(0), F.col("tiles").cast("long") - 1)).alias(other),
-        ).drop("tiles")
+        return (
+            rows.withColumn(f"tile_{own}", _lot(rows, F.col("grid")[own]))
+            .withColumn(f"tile_{other}", F.explode(F.sequence(F.lit(0), F.col("grid")[other] - 1)))
+            .drop("grid")
+        )
 
-    place = ["tile_row", "tile_column"]
+    tile = ["tile_height", "tile_width"]
     # A broadcast would leave all matches of a key in the tasks that happen to hold its left rows.
-    shuffled = placed(right, *reversed(place)).hint("merge")
-    return placed(left, *place).join(shuffled, [*keys, *place]).drop(*place)
+    shuffled = placed(right, "width", "height").hint("merge")
+    return placed(left, "height", "width").join(shuffled, [*keys, *tile]).drop(*tile)

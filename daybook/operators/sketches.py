@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from daybook.functions.calendar import hour_start, local_day, micros_between
 from daybook.functions.measures import is_type, or_zero
 from daybook.operators.catalogue import course_views
-from daybook.operators.joins import salted_join, tiled_join
+from daybook.operators.joins import grid, salted_join, tiled_join
 from daybook.operators.profiles import KEY_COLUMNS
 from daybook.operators.ranges import forward, join_ranges
 from daybook.operators.sessions import session_spans
@@ -117,8 +117,9 @@ def audience_overlap(events: DataFrame, courses: DataFrame) -> DataFrame:
         .agg(F.theta_union_agg("sketch", SKETCH_BITS).alias("sketch")),
         "audiences",
     )
-    tiled = audiences.withColumn("tiles", F.lit(math.isqrt(parallelism(events.sparkSession))))
-    one, other = (tiled.toDF(f"category_{side}", f"sketch_{side}", "tiles") for side in "ab")
+    bands = F.lit(math.isqrt(parallelism(events.sparkSession)))
+    tiled = audiences.withColumn("grid", grid(bands, bands))
+    one, other = (tiled.toDF(f"category_{side}", f"sketch_{side}", "grid") for side in "ab")
     either = F.theta_sketch_estimate(F.theta_union("sketch_a", "sketch_b", SKETCH_BITS))
     both = F.theta_sketch_estimate(F.theta_intersection("sketch_a", "sketch_b"))
     return (

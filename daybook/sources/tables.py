@@ -52,4 +52,6 @@ def live_courses(source: Store | Snapshot) -> DataFrame:
 
 def read_day(source: Store | Snapshot, day: date) -> DataFrame:
     """One day's events in time order, opening that day's files only."""
-    return live_events(source, [day]).drop("event_date").orderBy("event_time", "event_id")
+    events = live_events(source, [day]).drop("event_date")
+    # The partition that a row was read in lets even the copies of one event be sorted in parallel.
+    return events.orderBy("event_time", "event_id", F.spark_partition_id())

@@ -10,13 +10,19 @@ from pyspark.sql.streaming import StreamingQuery
 from daybook.functions.calendar import DAY_US, local_day, micros_between
 from daybook.functions.measures import is_type
 from daybook.operators.copies import having_keys, lacking_keys
+from daybook.operators.joins import grid, salted_join, tiled_join
 from daybook.schema import LEARNER_KEY
+from daybook.session import cached
 from daybook.sources.store import Change, Store, Table
 from daybook.streaming.runner import start_stream
 
 # A refund pairs with the purchases of this many times 24 hours before it.
 REFUND_DAYS = 3
 
+# Refunds meet purchases by buyer and day, in tiles of about this many of each.
+PAIRING_KEY = [*LEARNER_KEY, "day"]
+TILE_SIDE = 1000
+
 PAYMENTS = Table(
     "payments",
     "event_id string, event_type string, event_time timestamp, user_id string, course_id string, "
@@ -35,41 +41,54 @@ def _shifted(days: Iterable[date], offsets: range) -> set[date]:
     return {day + timedelta(days=offset) for day in days for offset in offsets}
 
 
-def _pairs(refunds: DataFrame, purchases: DataFrame) -> DataFrame:
-    """Left join within the refund period. The day is in the key, so a busy buyer is spread out."""
-    offered = purchases.select(
-        F.struct(*LEARNER_KEY, "event_id", "event_time").alias("purchase"),
-        F.explode(F.sequence("day", F.date_add("day", REFUND_DAYS))).alias("refundable_on"),
+def _grids(refunds: DataFrame, offers: DataFrame) -> DataFrame:
+    """The tiles for each buyer and day that has both refunds and purchases within reach."""
+    refund_bands, offer_bands = (
+        rows.groupBy(*PAIRING_KEY).agg(F.ceil(F.count("*") / TILE_SIDE).alias(name))
+        for rows, name in ((refunds, "height"), (offers, "width"))
     )
-    delay = micros_between("purchase.event_time", "event_time")
-    matches = [
-        *[F.col(key) == F.col(f"purchase.{key}") for key in LEARNER_KEY],
-        F.col("day") == F.col("refundable_on"),
-        delay.between(1, REFUND_DAYS * DAY_US),
-    ]
-    return refunds.join(offered, matches, "left").withColumns(
-        {
-            "refund_id": F.col("event_id"),
-            "purchase_id": F.col("purchase.event_id"),
-            "delay_us": delay,
-        }
+    both = refund_bands.join(offer_bands, PAIRING_KEY)
+    return both.select(*PAIRING_KEY, grid(F.col("height"), F.col("width")).alias("grid"))
+
+
+def _offers(purchases: DataFrame) -> DataFrame:
+    """Each purchase once for every ``day`` on which a refund can pair with it."""
+    return purchases.select(
+        *LEARNER_KEY,
+        F.col("event_id").alias("purchase_id"),
+        F.col("event_time").alias("purchased_at"),
+        F.explode(F.sequence("day", F.date_add("day", REFUND_DAYS))).alias("day"),
     )
 
 
+def _pairs(refunds: DataFrame, offers: DataFrame, grids: DataFrame) -> DataFrame:
+    """Every pair within the refund period, and one row for each refund that is in none."""
+    sides = [salted_join(rows, grids, PAIRING_KEY) for rows in (refunds, offers)]
+    matched = (
+        tiled_join(*sides, PAIRING_KEY)
+        .withColumn("delay_us", micros_between("purchased_at", "event_time"))
+        .where(F.col("delay_us").between(1, REFUND_DAYS * DAY_US))
+    )
+    moment = [*LEARNER_KEY, "event_time"]
+    unmatched = lacking_keys(refunds, matched.select(*moment).distinct(), moment)
+    rows = matched.unionByName(unmatched, allowMissingColumns=True)
+    return rows.withColumnRenamed("event_id", "refund_id").select(*REFUND_PAIRS.schema.names)
+
+
 def _apply(batch: DataFrame, change: Change) -> None:
     arrived = change.append(PAYMENTS, batch.withColumn("day", local_day()))
     buyers = arrived.read(PAYMENTS).select(*LEARNER_KEY).distinct()
     refund_days = _shifted(arrived.days(PAYMENTS), range(REFUND_DAYS + 1))
     purchase_days = _shifted(refund_days, range(-REFUND_DAYS, 1))
 
-    def payments(event_type: str, days: set[date]) -> DataFrame:
-        stored = change.after.read(PAYMENTS, days).where(is_type(event_type))
-        return having_keys(stored, buyers, LEARNER_KEY)
-
-    pairs = _pairs(payments("refund", refund_days), payments("purchase", purchase_days))
+    payments = having_keys(change.after.read(PAYMENTS, purchase_days), buyers, LEARNER_KEY)
     untouched = lacking_keys(change.before.read(REFUND_PAIRS, refund_days), buyers, LEARNER_KEY)
-    current = untouched.unionByName(pairs.select(*untouched.columns))
-    change.replace(REFUND_PAIRS, current, refund_days)
+    with cached(payments):
+        refunds = payments.where(is_type("refund") & F.col("day").isin(sorted(refund_days)))
+        offers = _offers(payments.where(is_type("purchase")))
+        with cached(_grids(refunds, offers)) as grids:
+            current = untouched.unionByName(_pairs(refunds, offers, grids))
+            change.replace(REFUND_PAIRS, current, refund_days)
 
 
 def match_refunds(events: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:

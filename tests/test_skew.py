@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from daybook.operators.history import with_history
 from daybook.operators.hot_keys import MIN_SLICE_ROWS_SETTING
-from daybook.operators.joins import repeated_join, salted_join, tiled_join
+from daybook.operators.joins import grid, repeated_join, salted_join, tiled_join
 from daybook.operators.ranking import lower_median
 from daybook.session import setting, small_table
 from tests.support import bag, physical_plan, rows
@@ -108,10 +108,11 @@ def test_repeated_join_shuffles_only_the_lookup(spark, fixed_tasks):
 
 
 def test_tiled_join_spreads_the_matches_of_one_key(spark, fixed_tasks):
-    left = spark.range(200).selectExpr("id < 190 AS key", "if(id < 190, 12, 1) AS tiles", "id AS a")
+    left = spark.range(200).selectExpr("id < 190 AS key", "id AS a")
+    left = left.withColumn("grid", grid(F.expr("if(key, 9, 1)"), F.expr("if(key, 16, 1)")))
     right = left.withColumnRenamed("a", "b")
     tiled = tiled_join(left, right, ["key"])
-    assert bag(tiled) == bag(left.join(right, ["key", "tiles"]).drop("tiles"))
+    assert bag(tiled) == bag(left.join(right, ["key", "grid"]).drop("grid"))
     assert largest_task_share(tiled) < 0.12
 
 

@@ -136,6 +136,12 @@ def test_a_late_event_joins_two_visits_across_midnight(feed):
     assert joined == [("s1", "u1", first, last, 3, 5)]
 
 
+def test_refund_pairs_do_not_depend_on_the_tiles(feed, awkward_dir, tiny_slices, monkeypatch):
+    monkeypatch.setattr(refunds, "TILE_SIDE", 1)
+    pairs = feed("stream_refund_match").deliver(*awkward_tables(seed=1)["event_log"])
+    assert bag(pairs) == bag(run_sql(awkward_dir, equivalent_sql()["stream_refund_match"]))
+
+
 def test_a_late_purchase_settles_an_unmatched_refund(feed):
     stream = feed("stream_refund_match")
     [unmatched] = stream.deliver(event(1, "refund", "2025-01-09 00:00", course="c1"))
