@@ -146,6 +146,4 @@ def publish_size_report(warehouse: Warehouse) -> DataFrame:
             byte_size(archive_bytes).alias("archive_size"),
         )
     )
-    with warehouse.reports.change() as change:
-        change.replace(SIZE_REPORT, report)
-    return change.after.read(SIZE_REPORT)
+    return warehouse.reports.publish(SIZE_REPORT, report)

@@ -63,7 +63,7 @@ def repeated_join(rows: DataFrame, keys: Sequence[str]) -> Iterator[Callable]:
     def join(lookup: DataFrame) -> DataFrame:
         return placed.join(_copied(lookup, keys, hot) if hot else lookup, on).drop("salt")
 
-    with cached(placed):
+    with cached(placed, keep_partitioning=True):
         yield join
 
 

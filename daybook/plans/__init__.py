@@ -31,12 +31,7 @@ def all_queries() -> dict[str, Query]:
 
 def equivalent_sql() -> dict[str, str]:
     """By query name, the DuckDB statement that returns the same rows."""
-    statements = {
+    return {
         file.name.removesuffix(".sql"): file.read_text(encoding="utf-8")
         for file in resources.files(__name__).joinpath("sql").iterdir()
     }
-    return statements | {
-        "stream_daily_revenue": statements["daily_revenue"],
-        "stream_new_visitors": statements["daily_new_visitors"],
-        "audit_events": "({audit_event_rows}) UNION ALL ({audit_event_order})".format(**statements),
-    }

@@ -79,13 +79,16 @@ def setting(spark: SparkSession, key: str, value: object) -> Iterator[None]:
 
 
 @contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
+def cached(rows: DataFrame, *, keep_partitioning: bool = False) -> Iterator[DataFrame]:
     """Hold ``rows`` for a ``with`` block. They are computed at once, so joins know their size.
 
-    Their lineage is kept, and what a lost executor held is computed again.
+    Small partitions are merged, unless later steps are to reuse the partitioning. The lineage is
+    kept, and what a lost executor held is computed again.
     """
+    may_merge = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
     try:
-        rows.persist().count()
+        with setting(rows.sparkSession, may_merge, not keep_partitioning):
+            rows.persist().count()
         yield rows
     finally:
         rows.unpersist()

@@ -5,7 +5,6 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from daybook.session import setting
 from daybook.sources.store import Change, Store
 
 
@@ -37,12 +36,10 @@ def start_stream(
                 change.note(last_batch, batch_id)
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    writer = (
+    return (
         stream.writeStream.foreachBatch(commit)
         .outputMode(output_mode)
         .option("checkpointLocation", store.root.child("_streams").child(name).path)
         .trigger(**trigger)
+        .start()
     )
-    # The query copies the session as it starts. A small cached micro-batch then takes few tasks.
-    with setting(store.spark, "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning", True):
-        return writer.start()

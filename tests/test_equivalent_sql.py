@@ -77,7 +77,14 @@ def test_query_equals_its_sql_when_hot_keys_are_split(spark, awkward_dir, tiny_s
     check(name, awkward_dir, QUERIES[name](spark, awkward_dir).toArrow())
 
 
-@pytest.mark.parametrize("name", sorted(QUERIES.keys() - STATEMENTS.keys()))
+@pytest.mark.parametrize("folder", ["sample_dir", "awkward_dir", "empty_dir"])
+def test_the_full_audit_equals_the_sql_of_its_halves(spark, request, folder):
+    data_dir = request.getfixturevalue(folder)
+    halves = "({audit_event_rows}) UNION ALL ({audit_event_order})".format(**STATEMENTS)
+    assert bag(QUERIES["audit_events"](spark, data_dir)) == bag(run_sql(data_dir, halves))
+
+
+@pytest.mark.parametrize("name", sorted(QUERIES.keys() - STATEMENTS.keys() - {"audit_events"}))
 def test_other_queries_keep_their_columns_on_empty_tables(results, awkward_dir, empty_dir, name):
     awkward, empty = results(name, awkward_dir), results(name, empty_dir)
     assert rows(awkward) and not rows(empty)
