@@ -6,6 +6,7 @@ import logging
 from collections.abc import Callable, Sequence
 from datetime import datetime, timedelta
 from pathlib import Path
+from zoneinfo import ZoneInfo
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -20,6 +21,7 @@ from daybook.sources import tables
 from daybook.sources.catalog import refresh_statistics, stored_statistics
 from daybook.sources.database import EventDatabase
 from daybook.sources.inputs import read_courses, read_events, read_input, stream_input
+from daybook.sources.parquet import write_parquet
 from daybook.sources.tables import live_courses, live_events
 from daybook.sources.warehouse import Warehouse
 from daybook.sources.workspace import materialize
@@ -30,24 +32,26 @@ log = logging.getLogger(__name__)
 Options = argparse.Namespace
 Command = Callable[[SparkSession, Options], DataFrame | None]
 
-# For each streaming job: the input that it follows, and how it is started on a warehouse.
 STREAMS = {
-    "ingest": ("event_messages", lambda s, w, every: ingest.ingest_messages(s, w.live, every)),
-    "distinct": ("event_log", lambda s, w, every: ingest.ingest_distinct(s, w.live, every)),
-    "lag": ("event_messages", lambda s, w, every: metrics.arrival_lag(s, w.reports, every)),
-    "hourly": ("event_log", lambda s, w, every: metrics.hourly_by_type(s, w.reports, every)),
-    "alerts": ("event_log", lambda s, w, every: metrics.error_alerts(s, w.reports, every)),
-    "revenue": ("event_log", lambda s, w, every: metrics.daily_revenue(s, w.reports, every)),
-    "visitors": ("event_log", lambda s, w, every: visitors.new_visitors(s, w.reports, every)),
-    "visits": ("event_log", lambda s, w, every: visits.track_visits(s, w.reports, every)),
-    "refunds": ("event_log", lambda s, w, every: refunds.match_refunds(s, w.reports, every)),
-    "leaderboard": (
-        "event_log",
-        lambda s, w, every: leaderboard.top_courses(s, live_courses(w.live), w.reports, every),
-    ),
+    "ingest": ingest.ingest_messages,
+    "distinct": ingest.ingest_distinct,
+    "lag": metrics.arrival_lag,
+    "hourly": metrics.hourly_by_type,
+    "alerts": metrics.error_alerts,
+    "revenue": metrics.daily_revenue,
+    "visitors": visitors.new_visitors,
+    "visits": visits.track_visits,
+    "refunds": refunds.match_refunds,
+    "leaderboard": leaderboard.top_courses,
 }
 
 
+def _moment(text: str) -> datetime:
+    """An ISO 8601 time, which is business time unless it has an offset."""
+    moment = datetime.fromisoformat(text)
+    return moment if moment.tzinfo else moment.replace(tzinfo=ZoneInfo(BUSINESS_ZONE))
+
+
 def _history(warehouse: Warehouse) -> DataFrame:
     """All events, those of retired days included, so that old users are not taken for new."""
     live = archiving.restore_reopened_days(warehouse)
@@ -72,8 +76,7 @@ def _sql(spark: SparkSession, options: Options) -> DataFrame:
     warehouse = Warehouse(spark, options.warehouse)
     _history(warehouse).createOrReplaceTempView("events")
     live_courses(warehouse.live).createOrReplaceTempView("courses")
-    with setting(spark, "spark.sql.session.timeZone", BUSINESS_ZONE):
-        return spark.sql(options.statement)
+    return spark.sql(options.statement)
 
 
 def _database(spark: SparkSession, options: Options) -> EventDatabase:
@@ -115,9 +118,13 @@ def _courses(spark: SparkSession, options: Options) -> DataFrame:
 
 def _stream(spark: SparkSession, options: Options) -> None:
     """Run a streaming job until it has caught up, or for good with --every."""
-    source, start = STREAMS[options.name]
-    stream = stream_input(spark, options.data, source)
-    start(stream, Warehouse(spark, options.warehouse), options.every).awaitTermination()
+    warehouse, name = Warehouse(spark, options.warehouse), options.name
+    source = "event_messages" if name in ("ingest", "lag") else "event_log"
+    inputs = [stream_input(spark, options.data, source)]
+    if name == "leaderboard":
+        inputs.append(live_courses(warehouse.live))
+    store = warehouse.live if name in ("ingest", "distinct") else warehouse.reports
+    STREAMS[name](*inputs, store, options.every).awaitTermination()
 
 
 def _archive(spark: SparkSession, options: Options) -> DataFrame:
@@ -217,24 +224,30 @@ def _parser() -> argparse.ArgumentParser:
     add(_report, "warehouse")
     dashboard = add(_dashboard, "warehouse")
     dashboard.add_argument("--days", type=float, default=reports.DASHBOARD_SPAN.days)
-    dashboard.add_argument("--end", type=datetime.fromisoformat, help="a time with its offset")
+    dashboard.add_argument("--end", type=_moment, help="by default the time of the newest event")
     add(_summarise, "warehouse")
     add(_unused, "warehouse")
     return parser
 
 
+def _run(spark: SparkSession, options: Options) -> None:
+    """Run the command and save or print its result. SQL and printed times use business time."""
+    with setting(spark, "spark.sql.session.timeZone", BUSINESS_ZONE):
+        result = options.command(spark, options)
+        if result is not None and options.output:
+            write_parquet(result, options.output)
+        elif result is not None:
+            result.show(options.rows, truncate=40)
+
+
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command. Returns the exit status, which is 1 if a load was refused."""
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("daybook").setLevel(logging.INFO)
     try:
-        result = options.command(build_session(), options)
+        _run(build_session(), options)
     except InvalidRows as error:
         log.error("the load was refused: %s", error)
         return 1
-    if result is not None and options.output:
-        result.write.parquet(options.output)
-    elif result is not None:
-        result.show(options.rows, truncate=40)
     return 0

@@ -44,7 +44,7 @@ def total_flow(seeds: DataFrame, links: DataFrame) -> DataFrame:
             arriving.withColumn("block", block("node"))
             .groupBy("block")
             .cogroup(inner.withColumn("block", block("source")).groupBy("block"))
-            .applyInPandas(settle_block, "node string, value double")
+            .applyInArrow(settle_block, "node string, value double")
         )
 
     if blocks == 1:

@@ -5,7 +5,6 @@ from collections.abc import Iterator
 from itertools import islice
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import cloudpickle
@@ -86,10 +85,11 @@ def _settle(
         moving = np.where(place < 0, moving + step(laps), 0)
 
 
-def settle_block(seeds: pd.DataFrame, links: pd.DataFrame) -> pd.DataFrame:
+def settle_block(seeds: pa.Table, links: pa.Table) -> pa.Table:
     """Let the values that arrive in one block flow along its inner links until they die out."""
-    numbers, nodes = pd.factorize(pd.concat([seeds["node"], links["source"], links["target"]]))
-    seeded, source, target = np.split(numbers, [len(seeds), len(seeds) + len(links)])
-    seed = np.bincount(seeded, seeds["value"], len(nodes)).astype(float)
-    total = _settle(seed, source, target, links["weight"].to_numpy(float))
-    return pd.DataFrame({"node": nodes, "value": total})[total > 0]
+    named = (seeds["node"], links["source"], links["target"])
+    nodes = pc.unique(pa.concat_arrays([names.combine_chunks() for names in named]))
+    seeded, source, target = (pc.index_in(names, nodes).to_numpy().astype(int) for names in named)
+    seed = np.bincount(seeded, seeds["value"].to_numpy(), len(nodes)).astype(float)
+    total = _settle(seed, source, target, links["weight"].to_numpy())
+    return pa.table({"node": nodes, "value": total}).filter(total > 0)

@@ -74,7 +74,8 @@ def publish_load_report(store: Store, events: DataFrame) -> None:
         },
     )
     if log.isEnabledFor(logging.INFO):
-        log.info("loaded %d events from %s to %s", *published.read(LOAD_SUMMARY).first())
+        [summary] = published.read(LOAD_SUMMARY).toArrow().to_pylist()
+        log.info("loaded %(total)d events, %(first_event_time)s to %(last_event_time)s", summary)
         for share in published.read(LOAD_TYPE_SHARE).collect():
             log.info("%s: %d events, %.1f%%", *share)
 

@@ -17,9 +17,9 @@ from pyspark.sql import functions as F
 
 from daybook.session import parallelism
 
-# Keys with fewer rows are never cut: the extra tasks would cost more than they save.
+# Keys with fewer rows are never cut: that would cost more than it saves.
 MIN_SLICE_ROWS_SETTING = "spark.daybook.minSliceRows"
-MIN_SLICE_ROWS = 50_000
+MIN_SLICE_ROWS = 25_000
 
 SLICES_PER_TASK = 4
 SAMPLES_PER_SLICE = 32

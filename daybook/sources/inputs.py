@@ -42,5 +42,7 @@ def stream_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return (
         spark.readStream.schema(INPUT_SCHEMAS[name])
         .option("maxBytesPerTrigger", STREAM_BYTES_PER_CORE * spark.sparkContext.defaultParallelism)
+        # By default a file that turns up with a week-old modification time would be ignored.
+        .option("maxFileAge", "36500d")
         .parquet(path)
     )

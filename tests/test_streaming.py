@@ -1,5 +1,7 @@
 """Streams end with the batch result however rows are ordered, batched, stopped and replayed."""
 
+import os
+import time
 from datetime import date, datetime
 
 import pytest
@@ -50,6 +52,9 @@ class Feed:
         self.files += 1
         path = self.folder / f"{self.source}.parquet" / f"{self.files}.parquet"
         write_rows(path, self.source, delivered)
+        # Each file looks a month older than the one before, as a restored backup would.
+        modified = time.time() - self.files * 30 * 86_400
+        os.utime(path, (modified, modified))
         stream = stream_input(self.store.spark, str(self.folder), self.source)
         self.job(stream, self.store).awaitTermination()
         return rows(self.result(self.store))
@@ -100,7 +105,7 @@ def test_repeated_members_and_far_off_times_do_not_spoil_a_message(feed):
     times = ["0001-01-01T00:00:00Z", "1582-10-10T00:00:00Z", "9999-12-31T23:59:59Z"]
     messages = [(n, at("2025-01-06"), template.format(uuid(n), t)) for n, t in enumerate(times)]
     stored = sorted(feed("stream_ingest").deliver(*messages))
-    assert [row[4] for row in stored] == [datetime.fromisoformat(time) for time in times]
+    assert [row[4] for row in stored] == list(map(datetime.fromisoformat, times))
     [(_, received, untimed, early, *_)] = feed("stream_arrival_lag").deliver(*messages)
     assert (received, untimed, early) == (3, 0, 1)
 
