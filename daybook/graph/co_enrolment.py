@@ -22,14 +22,9 @@ WIDE_FROM = 128
 MASK_BITS = 62
 
 
-def learners(events: DataFrame, courses: DataFrame) -> DataFrame:
-    """One row per user and catalogued course that they enrolled in, with ``enrolled_at``."""
-    return (
-        events.where(is_type("enroll"))
-        .groupBy(*LEARNER_KEY)
-        .agg(F.min("event_time").alias("enrolled_at"))
-        .join(courses, "course_id", "left_semi")
-    )
+def _enrolments(events: DataFrame, courses: DataFrame) -> DataFrame:
+    pairs = events.where(is_type("enroll")).select(*LEARNER_KEY).distinct()
+    return pairs.join(courses.select("course_id"), "course_id")
 
 
 def _paired(enrolments: DataFrame) -> DataFrame:
@@ -80,7 +75,7 @@ def co_enrolled_courses(
 
     Every user counts, however wide. Ties go to the lowest course id.
     """
-    enrolments = materialize(learners(events, courses).select(*LEARNER_KEY), "learners")
+    enrolments = materialize(_enrolments(events, courses), "enrolments")
     widths = enrolments.groupBy("user_id").agg(F.count("*").alias("width"))
     wide = materialize(widths.where(F.col("width") > wide_from), "wide_users")
     widest = wide.orderBy(F.desc("width"), "user_id").take(MASK_BITS)

@@ -1,27 +1,35 @@
-"""Groups of courses that share their learners, as a basis for bundles and finer categories."""
+"""Groups of courses that share their learners, as a basis for bundles and finer categories.
+
+Most courses have too few learners to be placed by those alone, so shared visitors count too, for
+less. Groups found this way foretell much better which courses other users enrol in together.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from daybook.functions.measures import or_zero
-from daybook.graph.co_enrolment import learners
 from daybook.graph.contraction import connected_components, relabelled
+from daybook.operators.catalogue import course_touches
 from daybook.operators.history import with_history
 from daybook.sources.workspace import materialize, materialize_measured
 
 # Two groups merge only if they are linked more than this many times as often as by chance.
 RESOLUTION = 3.0
 
+# The weight of a link between two courses that a user enrolled in, and that they came by at all.
+LEARNER_WEIGHT = 2
+VISITOR_WEIGHT = 1
+
 
-def _links(enrolments: DataFrame) -> DataFrame:
-    """Weighted links, in both directions, that tie each learner's courses into a ring.
+def _ring(touches: DataFrame, time: str, weight: int) -> DataFrame:
+    """Links from ``a`` to ``b`` and back that tie each user's courses with a ``time`` into a ring.
 
-    A course is linked to the one taken before it, and the first to the last. Every enrolment thus
+    A course is linked to the one before it, and the first to the last. Every course of a user thus
     has the same say, where with all pairs a user's say would grow with the square of their courses.
     """
-    order = ["enrolled_at", "course_id"]
-    successions = with_history(enrolments, ["user_id"], order, previous=F.col("course_id"))
-    closings = enrolments.groupBy("user_id").agg(
+    dated, order = touches.where(F.col(time).isNotNull()), [time, "course_id"]
+    successions = with_history(dated, ["user_id"], order, previous=F.col("course_id"))
+    closings = dated.groupBy("user_id").agg(
         F.min(F.struct(*order))["course_id"].alias("course_id"),
         F.max(F.struct(*order))["course_id"].alias("previous"),
     )
@@ -30,7 +38,7 @@ def _links(enrolments: DataFrame) -> DataFrame:
         F.struct(one.alias("a"), other.alias("b")), F.struct(other.alias("a"), one.alias("b"))
     )
     ring = successions.select(*closings.columns).unionByName(closings).where(one != other)
-    return ring.select(F.inline(both_ways), F.lit(1).alias("weight"))
+    return ring.select(F.inline(both_ways), F.lit(weight).alias("weight"))
 
 
 def _closest_neighbours(links: DataFrame, total_weight: int, resolution: float) -> DataFrame:
@@ -53,51 +61,59 @@ def _closest_neighbours(links: DataFrame, total_weight: int, resolution: float)
     )
 
 
-def course_communities(
-    events: DataFrame, courses: DataFrame, resolution: float = RESOLUTION
-) -> DataFrame:
-    """Every catalogued course with its community.
-
-    Each course starts as a group. At every step all groups merge with their closest neighbour, if
-    they have one, which at least halves their number (affinity clustering).
+def _merge_closest(links: DataFrame, resolution: float) -> tuple[list[DataFrame], DataFrame]:
+    """The steps of affinity clustering, and the links within and between the final groups.
 
-    A community is named after its course with the most learners. ``cohesion`` is the share of its
-    courses' links that stay inside it. A course that shares no learner is a community of one. A
-    higher ``resolution`` gives smaller communities.
+    At every step each group that has a closest neighbour merges with it, which at least halves the
+    number of such groups.
     """
-    enrolments = materialize(learners(events, courses), "learners")
-    links, merges = _links(enrolments), []
+    merges = []
     while True:
-        links, graph = materialize_measured(
-            links.groupBy("a", "b").agg(F.sum("weight").alias("weight")),
-            "links",
-            weight=F.sum("weight"),
-        )
+        summed = links.groupBy("a", "b").agg(F.sum("weight").alias("weight"))
+        links, graph = materialize_measured(summed, "links", weight=F.sum("weight"))
         if not graph["weight"]:
-            break
+            return merges, links
         closest = _closest_neighbours(links, graph["weight"], resolution)
-        merge = connected_components(closest).toDF("node", "label")
+        merge = connected_components(closest).withColumnRenamed("component", "label")
         if merge.isEmpty():
-            break
+            return merges, links
         merges.append(merge)
         links = relabelled(links, ["a", "b"], [merge])
 
-    sizes = enrolments.groupBy("course_id").agg(F.count("*").alias("learners"))
-    members = courses.join(sizes, "course_id", "left").select(
+
+def course_communities(
+    events: DataFrame, courses: DataFrame, resolution: float = RESOLUTION
+) -> DataFrame:
+    """Every catalogued course with its community. A higher ``resolution`` gives smaller ones.
+
+    A community is named after its course with the most learners, and its ``cohesion`` is the share
+    of its links that stay inside it. A course that shares no user is a community of one.
+    """
+    touches = materialize(course_touches(events, courses), "touches")
+    links = _ring(touches, "enrolled_at", LEARNER_WEIGHT).unionByName(
+        _ring(touches, "touched_at", VISITOR_WEIGHT)
+    )
+    merges, group_links = _merge_closest(links, resolution)
+
+    learners = touches.groupBy("course_id").agg(F.count("enrolled_at").alias("learners"))
+    singletons = courses.join(learners, "course_id", "left").select(
         "course_id",
         "category",
         or_zero("learners").alias("learners"),
-        F.col("course_id").alias("a"),
+        F.col("course_id").alias("group"),
     )
-    members = materialize(relabelled(members, ["a"], merges), "members")
+    members = materialize(relabelled(singletons, ["group"], merges), "members")
+
     inside = F.sum(F.when(F.col("a") == F.col("b"), F.col("weight")))
-    cohesion = links.groupBy("a").agg((inside / F.sum("weight")).alias("cohesion"))
-    communities = members.groupBy("a").agg(
+    cohesion = group_links.groupBy(F.col("a").alias("group")).agg(
+        (inside / F.sum("weight")).alias("cohesion")
+    )
+    groups = members.groupBy("group").agg(
         F.min(F.struct(-F.col("learners"), "course_id"))["course_id"].alias("community_id"),
         F.count("*").alias("community_size"),
     )
-    described = materialize(communities.join(cohesion, "a", "left"), "communities")
-    return members.join(described, "a").select(
+    groups = materialize(groups.join(cohesion, "group", "left"), "communities")
+    return members.join(groups, "group").select(
         "course_id",
         "community_id",
         "community_size",

@@ -17,8 +17,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from daybook.functions.calendar import instant
-from daybook.functions.measures import is_type, of_type, or_zero
+from daybook.functions.measures import or_zero
 from daybook.models.fitting import WEEK, log_end
+from daybook.operators.catalogue import course_touches
 from daybook.operators.history import with_history
 from daybook.operators.joins import salted_join
 from daybook.operators.periods import before
@@ -161,17 +162,7 @@ def course_recommendations(
     week before the newest event so that the suggestions can be checked against that week.
     """
     cutoff = cutoff or log_end(events) - WEEK
-    history = materialize(
-        before(events, cutoff)
-        .where(is_type("page_view", "enroll"))
-        .groupBy(*LEARNER_KEY)
-        .agg(
-            F.min("event_time").alias("touched_at"),
-            F.min(of_type("enroll", "event_time")).alias("enrolled_at"),
-        )
-        .join(courses.select("course_id", "category"), "course_id"),
-        "history",
-    )
+    history = materialize(course_touches(before(events, cutoff), courses), "history")
     shortlist, blend = run_together(
         events.sparkSession,
         [

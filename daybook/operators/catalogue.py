@@ -10,6 +10,7 @@ from daybook.functions.measures import (
     exact_ratio,
     is_discounted,
     is_type,
+    of_type,
     revenue_measures,
 )
 from daybook.schema import BUSINESS_ZONE, LEARNER_KEY
@@ -20,6 +21,22 @@ def course_views(events: DataFrame) -> DataFrame:
     return events.where(is_type("page_view") & F.col("course_id").isNotNull())
 
 
+def course_touches(events: DataFrame, courses: DataFrame) -> DataFrame:
+    """One row per user and catalogued course that they viewed or enrolled in, with its category.
+
+    ``touched_at`` is the first time of either, and ``enrolled_at`` the first enrolment, if any.
+    """
+    return (
+        events.where(is_type("page_view", "enroll"))
+        .groupBy(*LEARNER_KEY)
+        .agg(
+            F.min("event_time").alias("touched_at"),
+            F.min(of_type("enroll", "event_time")).alias("enrolled_at"),
+        )
+        .join(courses.select("course_id", "category"), "course_id")
+    )
+
+
 def course_pricing(courses: DataFrame) -> DataFrame:
     """Per category, its free and discounted courses and the mean price that paid ones charge."""
     is_paid = ~F.col("is_free")

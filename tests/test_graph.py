@@ -3,10 +3,11 @@
 import random
 from collections import Counter, defaultdict
 from datetime import timedelta
-from itertools import groupby, pairwise
+from itertools import groupby, pairwise, permutations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from daybook.graph import co_enrolment, communities, flow, navigation
 from daybook.graph.contraction import connected_components
@@ -168,3 +169,26 @@ def test_planted_communities_are_found_despite_a_crawler(spark):
         assert row.cohesion > 0.8 if row.learners else row.cohesion == 0
     assert sorted(members.values()) == [*topics, ["unsold"]]
     assert all(name in keys for name, keys in members.items())
+
+
+def test_communities_foretell_other_users_better_than_categories(spark, large_sample_dir):
+    events, courses = read_events(spark, large_sample_dir), read_courses(spark, large_sample_dir)
+    is_held_out = F.pmod(F.xxhash64("user_id"), F.lit(5)) == 0
+    found = communities.course_communities(events.where(~is_held_out), courses)
+    community = dict(rows(found.select("course_id", "community_id")))
+    category = dict(rows(found.select("course_id", "category")))
+    baskets = (
+        events.where(is_held_out & (events.event_type == "enroll"))
+        .join(courses, "course_id")
+        .groupBy("user_id")
+        .agg(F.collect_set("course_id"))
+    )
+    pairs = [pair for _, basket in rows(baskets) for pair in permutations(basket, 2)]
+
+    def modularity(group: dict) -> float:
+        together = sum(group[one] == group[other] for one, other in pairs) / len(pairs)
+        sizes = Counter(group[one] for one, _ in pairs)
+        return together - sum((size / len(pairs)) ** 2 for size in sizes.values())
+
+    assert len(set(community.values())) > 3 * len(set(category.values()))
+    assert modularity(community) > 1.3 * modularity(category)
