@@ -43,14 +43,15 @@ def restore_reopened_days(warehouse: Warehouse) -> Snapshot:
     """Bring back from the archive the retired days on which late events have arrived since.
 
     Exports and reports take a day from the live table as soon as that has any row of it. Call this
-    before them, or the few late rows would stand in for the whole day. Returns the live tables.
+    before them, or the few late rows would stand in for the whole day. Returns a snapshot of the
+    live tables in which every day is whole.
     """
     with warehouse.live.change() as change:
         retired = _retired_days(change.before)
         if reopened := retired.intersection(change.before.days(LIVE_EVENTS)):
             add_events(change, on_days(warehouse.archive.read(), reopened))
             _note_retired(change, retired - reopened)
-    return warehouse.live.snapshot()
+    return change.after
 
 
 def export_live_days(warehouse: Warehouse) -> None:
@@ -98,7 +99,7 @@ def retire_old_days(live: Store, archived: DataFrame, hot_days: int = HOT_DAYS)
     A dropped day leaves the table at once; ``Store.unused_folders`` then lists its files. Returns
     one row per day: its ``outcome`` (hot, dropped or blocked) and its rows before and after.
     """
-    with live.change() as change:
+    with live.change(allow_appends=True) as change:
         events = live_events(change.before)
         live_rows, archive_rows = count_tiers(events, archived)
         last_old_day = max(live_rows, default=date.max) - timedelta(days=hot_days)

@@ -29,7 +29,7 @@ def compact_days(
     A small day becomes one file. Large days are cut into stretches of time of about
     ``rows_per_file`` rows. Readers switch to the new files only when all of them are complete.
     """
-    with live.change() as change:
+    with live.change(allow_appends=True) as change:
         before = change.before
         days = fragmented_days(before) if days is None else days
         sizes = rows_per_day(before.read(LIVE_EVENTS, days))
@@ -49,7 +49,7 @@ def compact_days(
 
 def compact_table(store: Store, table: Table) -> None:
     """Rewrite a table without day partitions, if several appends have built it up."""
-    with store.change() as change:
+    with store.change(allow_appends=True) as change:
         if len(change.before.folders_of(table)) > 1:
             change.replace(table, change.before.read(table).hint("rebalance"))
 

@@ -159,7 +159,8 @@ def course_recommendations(
     """The ``n`` likeliest next courses of each user with history, none of which they have already.
 
     History is the views and enrolments of catalogued courses before ``cutoff``, which defaults to a
-    week before the newest event so that the suggestions can be checked against that week.
+    week before the newest event so that the suggestions can be checked against that week. Any finer
+    grouping, such as course communities, can be passed as the ``category`` for sharper tastes.
     """
     cutoff = cutoff or log_end(events) - WEEK
     history = materialize(course_touches(before(events, cutoff), courses), "history")

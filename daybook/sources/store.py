@@ -10,7 +10,6 @@ then lists the folders that make up each table::
 
 Readers follow the newest record. What a stopped job leaves behind is in no record and is never
 seen, and a reader that has started keeps its files, because nothing is overwritten or deleted.
-A table takes one writer at a time.
 """
 
 from __future__ import annotations
@@ -18,7 +17,7 @@ from __future__ import annotations
 import json
 import uuid
 from bisect import bisect_left
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 from datetime import date
@@ -52,14 +51,25 @@ class WriteConflict(RuntimeError):
     """Another writer changed the same table first."""
 
 
-def _rebased(before: dict, after: dict, latest: dict) -> dict:
-    """``latest`` with the entries that changed from ``before`` to ``after``."""
+def _rebased(before: dict, after: dict, latest: dict, merge: Callable | None = None) -> dict:
+    """``latest`` with the entries that changed from ``before`` to ``after``.
+
+    An entry that has changed in ``latest`` too is a conflict, unless there is a way to ``merge``.
+    """
     changed = {name: value for name, value in after.items() if value != before.get(name)}
-    if clashes := [name for name in changed if latest.get(name) != before.get(name)]:
-        raise WriteConflict(f"another writer has changed {', '.join(clashes)}")
+    for name in [name for name in changed if latest.get(name) != before.get(name)]:
+        if not merge:
+            raise WriteConflict(f"another writer has changed {name}")
+        changed[name] = merge(before.get(name, []), after[name], latest[name])
     return latest | changed
 
 
+def _keep_appends(before: list[str], after: list[str], latest: list[str]) -> list[str]:
+    if not set(before) <= set(latest):
+        raise WriteConflict("another writer has replaced or dropped rows")
+    return after + sorted(set(latest) - set(before))
+
+
 def _day_of(folder: str) -> str:
     return folder.rpartition("=")[2]
 
@@ -174,23 +184,24 @@ class Store:
         return self.snapshot().read(table, days)
 
     @contextmanager
-    def change(self) -> Iterator[Change]:
+    def change(self, *, allow_appends: bool = False) -> Iterator[Change]:
         """Collect writes in a ``with`` block, and publish them if it ends without an error.
 
         Raises :class:`WriteConflict`, publishing nothing, if another writer has changed one of the
-        same tables meanwhile. The job can then simply be run again.
+        same tables meanwhile. The job can then simply be run again. Upkeep that is not affected by
+        new rows can run beside a loader with ``allow_appends``.
         """
         change = Change(self.snapshot())
         yield change
         before, after = change.before, change.after
         if (after.folders, after.notes) != (before.folders, before.notes):
-            self._commit(before, after)
+            self._commit(before, after, _keep_appends if allow_appends else None)
 
-    def _commit(self, before: Snapshot, after: Snapshot) -> None:
+    def _commit(self, before: Snapshot, after: Snapshot, merge: Callable | None) -> None:
         latest = before
         while True:
             record = {
-                "folders": _rebased(before.folders, after.folders, latest.folders),
+                "folders": _rebased(before.folders, after.folders, latest.folders, merge),
                 "notes": _rebased(before.notes, after.notes, latest.notes),
             }
             try:

@@ -44,7 +44,7 @@ def ingest_distinct(events: DataFrame, live: Store, every: str | None = None) ->
     """Store each event unless one that equals it in every column is stored already.
 
     Equal events fall on the same day, so the days that a micro-batch touches are all the memory it
-    needs, however long ago the first copy came.
+    needs, however long ago the first copy came. Retiring a day ends that memory.
     """
 
     def apply(batch: DataFrame, change: Change) -> None:

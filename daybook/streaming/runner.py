@@ -1,11 +1,15 @@
 """Applying each micro-batch to a store exactly once."""
 
 from collections.abc import Callable
+from contextlib import suppress
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from daybook.sources.store import Change, Store
+from daybook.sources.store import Change, Store, WriteConflict
+
+# A micro-batch that another writer overtakes, such as a compaction, is tried again this often.
+CONFLICT_RETRIES = 3
 
 
 def start_stream(
@@ -26,7 +30,7 @@ def start_stream(
     """
     last_batch = f"last batch of {name}"
 
-    def commit(batch: DataFrame, batch_id: int) -> None:
+    def store_once(batch: DataFrame, batch_id: int) -> None:
         with store.change() as change:
             if batch_id <= change.before.notes.get(last_batch, -1):
                 # The batch must still be computed, or Spark's state would fall behind the tables.
@@ -35,6 +39,12 @@ def start_stream(
                 apply(batch, change)
                 change.note(last_batch, batch_id)
 
+    def commit(batch: DataFrame, batch_id: int) -> None:
+        for _ in range(CONFLICT_RETRIES):
+            with suppress(WriteConflict):
+                return store_once(batch, batch_id)
+        return store_once(batch, batch_id)
+
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return (
         stream.writeStream.foreachBatch(commit)

@@ -58,6 +58,23 @@ def test_the_slower_of_two_writers_is_refused(store, daily):
     assert rows(store.read(DAILY)) == [(TUESDAY, 2)]
 
 
+def test_upkeep_keeps_rows_that_were_appended_meanwhile(store, daily):
+    store.publish(DAILY, daily((MONDAY, 1)))
+    with store.change(allow_appends=True) as upkeep:
+        upkeep.replace(DAILY, daily((MONDAY, 10)))
+        with store.change() as loader:
+            loader.append(DAILY, daily((MONDAY, 2)))
+    assert sorted(rows(store.read(DAILY))) == [(MONDAY, 2), (MONDAY, 10)]
+
+
+def test_two_rewrites_of_the_same_rows_do_not_double_them(store, daily):
+    store.publish(DAILY, daily((MONDAY, 1)))
+    with pytest.raises(WriteConflict), store.change(allow_appends=True) as upkeep:
+        upkeep.replace(DAILY, upkeep.before.read(DAILY))
+        store.publish(DAILY, store.read(DAILY))
+    assert rows(store.read(DAILY)) == [(MONDAY, 1)]
+
+
 def test_writers_of_different_tables_do_not_disturb_each_other(store):
     def write(number: int) -> None:
         for value in range(5):

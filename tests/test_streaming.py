@@ -7,6 +7,7 @@ from datetime import date, datetime
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from daybook.jobs.compaction import compact_days
 from daybook.plans import equivalent_sql
 from daybook.schema import EVENT_COLUMNS
 from daybook.sources.files import Folder
@@ -110,6 +111,22 @@ def test_repeated_members_and_far_off_times_do_not_spoil_a_message(feed):
     assert (received, untimed, early) == (3, 0, 1)
 
 
+def test_a_stream_that_a_compaction_overtakes_carries_on(feed, monkeypatch):
+    log = [event(number, "signup", "2025-01-06") for number in range(3)]
+    stream = feed("stream_dedup_events")
+    stream.deliver(log[0])
+    stream.deliver(log[1])
+
+    def compact_first(change, events):
+        monkeypatch.undo()
+        compact_days(stream.store)
+        return ingest.add_events(change, events)
+
+    monkeypatch.setattr(ingest, "add_events", compact_first)
+    assert sorted(stream.deliver(*log)) == log
+    assert stream.store.snapshot().version == 4
+
+
 def test_an_alert_is_withdrawn_when_its_window_turns_green(feed):
     stream = feed("stream_error_alerts")
     assert [row[-1] for row in stream.deliver(event(0, "error", "2025-01-06 12:00"))] == ["red"] * 4
