@@ -14,6 +14,7 @@ from daybook.functions.measures import (
     percent,
 )
 from daybook.operators.history import with_history
+from daybook.operators.joins import thinned
 from daybook.operators.ranking import with_share
 from daybook.schema import SESSION_KEY
 
@@ -27,9 +28,10 @@ def error_breakdown(events: DataFrame) -> DataFrame:
         {"is_trigger": ~is_type("error"), "error_code": of_type("error", "error_code")}
     )
     history = with_history(
-        rows,
+        thinned(rows, events.where(is_type("error")), SESSION_KEY),
         SESSION_KEY,
         ["event_time", "is_trigger", "event_id", "event_type", "error_code"],
+        sample_from=rows,
         trigger_type=F.when(F.col("is_trigger"), F.col("event_type")),
     )
     counts = (

@@ -9,6 +9,19 @@ from pyspark.sql import functions as F
 from daybook.functions.measures import or_zero
 from daybook.operators.hot_keys import HotKeys, attach, find_hot_keys
 from daybook.session import cached, fits_broadcast, parallelism
+from daybook.sources.workspace import materialize
+
+
+def thinned(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Spare a later shuffle the rows whose ``keys`` do not occur in ``wanted``, if that is cheap.
+
+    It is when the hashes of the wanted keys are few enough to be broadcast. Other rows may always
+    remain, so the caller's result must not depend on their absence.
+    """
+    hashes = materialize(wanted.select(F.hash(*keys).alias("wanted_hash")).distinct(), "hashes")
+    if not fits_broadcast(hashes):
+        return rows
+    return rows.join(hashes, F.hash(*keys) == F.col("wanted_hash"), "left_semi")
 
 
 def _lot(rows: DataFrame, lots: Column) -> Column:
