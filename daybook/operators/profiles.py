@@ -1,6 +1,7 @@
 """The shape of the data itself: how sparse, how varied and how concentrated its columns are."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -11,33 +12,32 @@ from daybook.session import small_table
 KEY_COLUMNS = ("user_id", "course_id")
 
 
-def _value_counts(rows: DataFrame, label: str) -> DataFrame:
-    """The ``rows`` per ``value``, as text, of every column, whose name is in ``label``."""
-    texts = [
-        (F.unix_micros(name) if kind == "timestamp" else F.col(name)).cast("string").alias(name)
-        for name, kind in rows.dtypes
-    ]
-    cells = rows.select(*texts).unpivot([], rows.columns, label, "value")
-    return cells.groupBy(label, "value").agg(F.count("*").alias("rows"))
+def _per_column(
+    rows: DataFrame, label: str, summarise: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Stack a summary of each column's ``rows`` per ``value``, with the column's name in ``label``.
+
+    Each column is scanned by itself. That reads no more of a columnar file, and keeps a column of
+    unique ids from crowding the others out of the map-side aggregation.
+    """
 
+    def summary(name: str) -> DataFrame:
+        counts = rows.groupBy(F.col(name).alias("value")).agg(F.count("*").alias("rows"))
+        return summarise(counts).select(F.lit(name).alias(label), "*")
 
-def _padded(rows: DataFrame, label: str, names: Sequence[str]) -> DataFrame:
-    """Add a row of nulls for each name, so that it is reported even if it has no rows."""
-    padding = small_table(rows.sparkSession, f"{label} string", [(name,) for name in names])
-    return rows.unionByName(padding, allowMissingColumns=True)
+    return reduce(DataFrame.unionByName, map(summary, rows.columns))
 
 
 def column_profile(rows: DataFrame) -> DataFrame:
-    """Each column's percentage of nulls and exact number of distinct values, in one scan."""
-    nulls = total_of(F.when(F.col("value").isNull(), F.col("rows")))
-    return (
-        _padded(_value_counts(rows, "column_name"), "column_name", rows.columns)
-        .groupBy("column_name")
-        .agg(
-            percent(nulls, F.sum("rows")).alias("null_pct"),
-            F.count("value").alias("distinct_count"),
-        )
-    )
+    """Each column's percentage of nulls and exact number of distinct values."""
+    totals = [
+        total_of(F.when(F.col("value").isNull(), F.col("rows"))).alias("nulls"),
+        F.sum("rows").alias("rows"),
+        F.count("value").alias("distinct_count"),
+    ]
+    null_pct = percent(F.col("nulls"), F.col("rows")).alias("null_pct")
+    profiles = _per_column(rows, "column_name", lambda counts: counts.agg(*totals))
+    return profiles.select("column_name", null_pct, "distinct_count")
 
 
 def estimated_column_profile(rows: DataFrame, error: float = 0.02) -> DataFrame:
@@ -64,12 +64,11 @@ def skew_profile(
     Ranks are read off the histogram of counts, which for N rows has fewer than sqrt(2N) entries,
     so the values themselves are never sorted.
     """
-    histogram = (
-        _value_counts(events.select(*keys), "key_column")
-        .where(F.col("value").isNotNull())
-        .groupBy("key_column", "rows")
-        .agg(F.count("*").alias("values"))
-    )
+
+    def histogram_of(counts: DataFrame) -> DataFrame:
+        return counts.dropna().groupBy("rows").agg(F.count("*").alias("values"))
+
+    histogram = _per_column(events.select(*keys), "key_column", histogram_of)
     column = Window.partitionBy("key_column")
     last_rank = F.sum("values").over(column.orderBy(F.desc("rows")))
     ranks = (
@@ -84,12 +83,13 @@ def skew_profile(
         .where(F.col("first_rank") <= F.col("last_rank"))
         .withColumn("rank", F.explode(F.sequence("first_rank", "last_rank")))
     )
+    every_key = small_table(events.sparkSession, "key_column string", [(key,) for key in keys])
 
     x, y = F.log("rank"), F.when(F.col("rank") <= fitted_ranks, F.log("rows"))
     can_fit, is_flat = F.count(y) >= 2, F.min(y) == F.max(y)
     top_ten = F.sum(F.when(F.col("rank") <= 10, F.col("rows")))
     return (
-        _padded(ranks, "key_column", keys)
+        ranks.unionByName(every_key, allowMissingColumns=True)
         .groupBy("key_column")
         .agg(
             or_zero(F.max("n_keys")).alias("n_keys"),
