@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from daybook.operators.history import with_history
 from daybook.operators.hot_keys import MIN_SLICE_ROWS_SETTING
-from daybook.operators.joins import grid, repeated_join, salted_join, tiled_join
+from daybook.operators.joins import grid, repeated_join, salted_join, thinned, tiled_join
 from daybook.operators.ranking import lower_median
 from daybook.session import setting, small_table
 from tests.support import bag, physical_plan, rows
@@ -97,6 +97,13 @@ def test_salted_join_spreads_a_hot_key(spark, fixed_tasks):
     assert largest_task_share(salted_join(table, lookup, ["key"])) < 0.12
 
 
+def test_rows_are_thinned_only_when_that_takes_no_shuffle(spark):
+    table, wanted = spark.range(1000), spark.range(3)
+    assert sorted(rows(thinned(table, wanted, ["id"]))) == [(0,), (1,), (2,)]
+    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", -1):
+        assert thinned(table, wanted, ["id"]) is table
+
+
 def test_repeated_join_shuffles_only_the_lookup(spark, fixed_tasks):
     table = spark.range(4000).selectExpr("if(id % 2 = 0, 0, id) AS key", "id")
     with repeated_join(table, ["key"]) as join:

@@ -2,10 +2,12 @@
 
 from datetime import date
 from functools import partial
+from types import SimpleNamespace
 
 import pyarrow.parquet as pq
 import pytest
 
+from daybook.jobs.compaction import compact_table
 from daybook.session import run_together, setting, small_table
 from daybook.sources.store import Store, Table, WriteConflict
 from daybook.sources.tables import add_events
@@ -124,6 +126,21 @@ def test_overlapping_overrides_give_back_the_original_setting(spark):
     assert spark.conf.get(key) == original
 
 
+def test_a_cluster_must_name_its_shared_folder():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
+def test_appends_to_a_plain_table_can_be_compacted(spark, store):
+    for text in ("one", "two", "two"):
+        with store.change() as change:
+            change.append(NOTES, small_table(spark, NOTES.columns, [(text,)]))
+    compact_table(store, NOTES)
+    assert sorted(rows(store.read(NOTES))) == [("one",), ("two",), ("two",)]
+    assert len(opened_files(store.read(NOTES))) == 1
+
+
 def test_working_tables_lie_in_the_shared_folder(spark):
     table = materialize(spark.range(3), "example")
     folder = shared_folder(spark).removeprefix("file:")
