@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from daybook.graph.tasks import propose_labels
-from daybook.sources.workspace import materialize, materialize_measured
+from daybook.sources.workspace import materialize, materialize_measured, release
 
 
 def relabelled(rows: DataFrame, columns: Sequence[str], merges: Sequence[DataFrame]) -> DataFrame:
@@ -27,16 +27,19 @@ def connected_components(edges: DataFrame) -> DataFrame:
     that it is offered, and the edges inside a label disappear. Priorities are hashed anew at each
     step, which shrinks even a long chain by a constant factor, and a hub needs no task of its own.
     """
-    merges = []
+    node_type = edges.schema["a"].dataType.simpleString()
+    merges, superseded = [], []
     for step in count():
         between = edges.where(F.col("a") != F.col("b")).select(
             F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")
         )
         edges = materialize(between.distinct(), "edges")
+        release(*superseded)
+        superseded = [edges]
         priorities = {f"{end}_priority": F.xxhash64(F.lit(step), end) for end in ("a", "b")}
         offers = (
             edges.withColumns(priorities)
-            .mapInArrow(propose_labels, "node string, label string, priority bigint")
+            .mapInArrow(propose_labels, f"node {node_type}, label {node_type}, priority bigint")
             .groupBy("node")
             .agg(
                 F.min(F.struct("priority", "label"))["label"].alias("label"),
@@ -46,5 +49,6 @@ def connected_components(edges: DataFrame) -> DataFrame:
         merge, measured = materialize_measured(offers, "merges", disputes=F.count_if("is_disputed"))
         merges.append(merge.select("node", "label"))
         if not measured["disputes"]:
+            release(edges)
             return relabelled(merges[0].toDF("node", "component"), ["component"], merges[1:])
         edges = relabelled(edges, ["a", "b"], [merge])

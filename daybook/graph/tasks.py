@@ -23,7 +23,7 @@ SWEEPS_PER_SOLVE = 250
 SLOW_NODES = 1000
 
 
-def _lowest_connected(left: np.ndarray, right: np.ndarray, size: int) -> np.ndarray:
+def lowest_connected(left: np.ndarray, right: np.ndarray, size: int) -> np.ndarray:
     """For nodes numbered from 0, the lowest node that the edges connect each one to."""
     root = np.arange(size)
     while (apart := root[left] != root[right]).any():
@@ -49,7 +49,7 @@ def _proposals(edges: pa.Table) -> pa.Table:
         .sort_by([("priority", "ascending"), ("node", "ascending")])
     )
     left, right = (pc.index_in(edges[end], nodes["node"]).to_numpy() for end in ("a", "b"))
-    labels = nodes.take(_lowest_connected(left, right, nodes.num_rows))
+    labels = nodes.take(lowest_connected(left, right, nodes.num_rows))
     return labels.rename_columns(["label", "priority"]).add_column(0, "node", nodes["node"])
 
 

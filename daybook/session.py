@@ -17,9 +17,13 @@ _overrides_lock = threading.Lock()
 
 
 def build_session(app_name: str = "daybook") -> SparkSession:
-    """A session for the command line. Master and sizing are left to ``spark-submit``."""
+    """A session for the command line. Master and sizing are left to ``spark-submit``.
+
+    It serves no web page; use the event log and a history server to follow its jobs.
+    """
     return (
         SparkSession.builder.appName(app_name)
+        .config("spark.ui.enabled", "false")
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .getOrCreate()

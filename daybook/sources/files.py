@@ -55,12 +55,16 @@ class Folder:
             stream.close()
 
     def create_text(self, name: str, text: str) -> None:
+        """:meth:`create_file` with UTF-8 text."""
+        self.create_file(name, text.encode())
+
+    def create_file(self, name: str, content: bytes) -> None:
         """Create a small file that appears whole or not at all. An existing one is an error."""
         system, target = self.child(name)._resolve()
         _, draft = self.child(f".draft-{uuid.uuid4().hex}")._resolve()
         stream = system.create(draft, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         with _CREATING:

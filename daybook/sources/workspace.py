@@ -2,12 +2,16 @@
 
 import tempfile
 import uuid
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
-from daybook.session import is_local
+from daybook.session import is_local, setting
 from daybook.sources.parquet import write_parquet
 
+# The folder of each working table that this process wrote. Nothing else can be released.
+_own_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``.
@@ -36,16 +40,28 @@ def fresh_path(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/daybook/{fresh_name(purpose)}"
 
 
-def materialize(rows: DataFrame, purpose: str) -> DataFrame:
-    """Write ``rows`` to a working table and return that table.
+def materialize(rows: DataFrame, purpose: str, **options: str) -> DataFrame:
+    """Write ``rows`` to a working table, with these Parquet options, and return that table.
 
     This computes them once, cuts their lineage, and gives the optimizer their true size, from
-    which it decides whether they may be broadcast.
+    which it decides whether they may be broadcast. The shuffles that led to them are freed.
     """
     spark = rows.sparkSession
     path = fresh_path(spark, purpose)
-    write_parquet(rows, path)
-    return spark.read.schema(rows.schema).parquet(path)
+    with setting(spark, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", True):
+        write_parquet(rows, path, **options)
+    table = spark.read.schema(rows.schema).parquet(path)
+    _own_folders[table] = path
+    return table
+
+
+def release(*tables: DataFrame) -> None:
+    """Delete working tables that nothing will read again. Any other DataFrame is left alone."""
+    for table in tables:
+        if folder := _own_folders.pop(table, None):
+            spark = table.sparkSession
+            path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+            path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
 
 
 def materialize_measured(
