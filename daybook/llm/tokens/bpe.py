@@ -38,13 +38,15 @@ class Codec:
         """Runs each match of the split pattern through the transducer."""
         encode = Transducer(self.ranks).encode
 
-        def encode_chunk(chunk: str) -> list[int]:
-            ids = []
-            for piece in _PIECES.findall(chunk):
-                ids += encode(piece.encode())
-            return ids
-
-        return ChunkEncoder(lambda chunks: list(map(encode_chunk, chunks)))
+        def encode_chunks(chunks: pa.Array) -> pa.ListArray:
+            ids, offsets = [], [0]
+            for chunk in arrays.objects(chunks):
+                for piece in _PIECES.findall(chunk):
+                    ids += encode(piece.encode())
+                offsets.append(len(ids))
+            return arrays.lists(pa.array(ids, pa.int32()), offsets)
+
+        return ChunkEncoder(encode_chunks)
 
     @cached_property
     def decoder(self) -> Decoder:

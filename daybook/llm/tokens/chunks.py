@@ -5,7 +5,7 @@ Some of those splits can be seen from two bytes alone, and the *chunks* between
 and a word, encode the same wherever they stand.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
@@ -15,6 +15,8 @@ from daybook.llm import arrays
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+ID_LISTS = pa.list_(pa.int32())
+
 # Texts are encoded this many bytes at a time. The more, the more often a chunk recurs.
 ENCODE_BYTES = 4 * 1024**2
 
@@ -26,10 +28,16 @@ _MAY_START_SPACE = np.isin(np.arange(256), list(b" \t\n\v\f\r\xc2\xe1\xe2\xe3"))
 
 
 def chunk_offsets(data: np.ndarray, text_offsets: np.ndarray) -> np.ndarray:
-    """Where chunks start: with a text, a space before a word, or a line break after ASCII."""
+    """Where chunks start: with a text, a space before a word, or a stop after an ASCII letter.
+
+    A line break starts one too, if it follows any visible ASCII character.
+    """
+    before, after = data[:-1], data[1:]
     is_start = np.zeros(len(data) + 1, bool)
-    is_start[:-2] = (data[:-1] == ord(" ")) & ~_MAY_START_SPACE.take(data[1:])
-    is_start[1:-1] |= (data[1:] == ord("\n")) & (data[:-1] > ord(" ")) & (data[:-1] < 0x80)
+    is_start[:-2] = (before == ord(" ")) & ~_MAY_START_SPACE.take(after)
+    is_start[1:-1] |= (after == ord("\n")) & (before > ord(" ")) & (before < 0x80)
+    is_letter = (before | 0x20) - ord("a") < 26
+    is_start[1:-1] |= is_letter & ((after == ord(".")) | (after == ord(",")))
     is_start[text_offsets] = True
     return np.flatnonzero(is_start)
 
@@ -37,13 +45,13 @@ def chunk_offsets(data: np.ndarray, text_offsets: np.ndarray) -> np.ndarray:
 class ChunkEncoder:
     """Encodes texts through ``encode_chunks``, which it asks only about chunks it has not seen."""
 
-    def __init__(self, encode_chunks: Callable[[list[str]], Sequence[Sequence[int]]]):
+    def __init__(self, encode_chunks: Callable[[pa.Array], pa.ListArray]):
         self._encode_chunks = encode_chunks
         self._forget()
 
     def _forget(self) -> None:
         self._chunks = pa.array([], pa.binary())
-        self._ids = pa.array([], pa.list_(pa.int32()))
+        self._ids = pa.array([], ID_LISTS)
 
     def _places(self, chunks: pa.Array) -> np.ndarray:
         """Where distinct ``chunks`` stand in the memo, after the new ones have been added."""
@@ -53,8 +61,7 @@ class ChunkEncoder:
         missing = np.flatnonzero(places < 0)
         places[missing] = len(self._chunks) + np.arange(len(missing))
         new = chunks.take(missing)
-        new_ids = self._encode_chunks(arrays.objects(new.cast(pa.string())))
-        self._ids = pa.concat_arrays([self._ids, pa.array(new_ids, self._ids.type)])
+        self._ids = pa.concat_arrays([self._ids, self._encode_chunks(new.cast(pa.string()))])
         self._chunks = pa.concat_arrays([self._chunks, new])
         return places
 

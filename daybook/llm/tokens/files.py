@@ -12,9 +12,9 @@ can neither damage nor double anything.
 """
 
 import uuid
-from collections.abc import Callable, Iterator, Sequence
-from functools import lru_cache, partial
-from itertools import chain, count
+from collections.abc import Iterator, Sequence
+from functools import partial
+from itertools import chain
 from pathlib import Path
 from urllib.parse import urlsplit
 
@@ -25,11 +25,12 @@ from pyarrow.fs import FileSystem, LocalFileSystem
 from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer, pre_tokenizers
+from tokenizers import Tokenizer
 
 from daybook.llm import arrays
 from daybook.llm.runtime import batch_slices, map_batches, text_of
-from daybook.llm.tokens.chunks import ENCODE_BYTES, ChunkEncoder
+from daybook.llm.tokens.chunks import ENCODE_BYTES
+from daybook.llm.tokens.library import library_encoder
 from daybook.llm.tokens.seekable import READ_BYTES, SeekableReader, SeekableWriter
 from daybook.session import parallelism
 from daybook.sources.files import Folder
@@ -52,40 +53,11 @@ def _locate(url: str) -> tuple[FileSystem, str]:
     return FileSystem.from_uri(url.replace("s3a://", "s3://", 1))
 
 
-def _splits_into_chunks(tokenizer: Tokenizer) -> bool:
-    """Whether a tokenizer does nothing to a text before the standard byte-level split."""
-    splitter = tokenizer.pre_tokenizer
-    return (
-        tokenizer.normalizer is None
-        and isinstance(splitter, pre_tokenizers.ByteLevel)
-        and splitter.use_regex
-        and not splitter.add_prefix_space
-        and all(token.special for token in tokenizer.get_added_tokens_decoder().values())
-    )
-
-
-@lru_cache(maxsize=1)
-def _encoder(tokenizer_json: str) -> Callable[[pa.Array], pa.ListArray]:
-    tokenizer = Tokenizer.from_str(tokenizer_json)
-    tokenizer.encode_special_tokens = True
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-
-    def encode_each(texts: list[str]) -> list[list[int]]:
-        # A batch of one stays on this task's core, and skips the offsets that ``encode`` works out.
-        encode = partial(tokenizer.encode_batch_fast, add_special_tokens=False)
-        return [encode([text])[0].ids for text in texts]
-
-    if _splits_into_chunks(tokenizer):
-        return ChunkEncoder(encode_each).encode
-    return lambda texts: pa.array(encode_each(arrays.objects(texts)), pa.list_(pa.int32()))
-
-
 def _frames(
     batches: Iterator[pa.RecordBatch], tokenizer_json: str, end_id: int, id_bytes: int
 ) -> Iterator[tuple[int | None, bytes]]:
     """The id of each document, and the content of its frame."""
-    encode = _encoder(tokenizer_json)
+    encode = library_encoder(tokenizer_json)
     for batch in batch_slices(batches, limit=ENCODE_BYTES):
         ids, offsets = arrays.flat_lists(encode(batch["text"]))
         ended = np.insert(ids.astype(f"<u{id_bytes}"), offsets[1:], end_id)
@@ -125,7 +97,7 @@ def _write_partition(
     """Write one range of documents, and describe each file. Files sort by their ``number``."""
     frames = _frames(batches, tokenizer.value, end_id, id_bytes)
     partition = TaskContext.get().partitionId()
-    for part, first in zip(count(), frames):
+    for part, first in enumerate(frames):
         name = f"tokens-{partition:07d}-{part:05d}-{uuid.uuid4().hex}.zst"
         doc_ids, size = _write_file(f"{folder}/{name}", chain([first], frames), file_bytes)
         described = {
