@@ -131,7 +131,7 @@ class _Splitter:
             self.end_block()
             while self.current.tag == "p" or self.current.tag in SIBLINGS.get(tag, ()):
                 self._pop()
-        elif not is_hidden and tag not in UNSEEN_TAGS:
+        elif not (is_hidden or self.current.is_hidden or tag in UNSEEN_TAGS):
             return
         parent = self.current
         is_hidden = is_hidden or parent.is_hidden or tag in UNSEEN_TAGS

@@ -22,6 +22,9 @@ PATH_NAMES = 4
 PATH_SLOTS = 4 + PATH_NAMES
 MEASURES = len(Region._fields) + 13
 
+# Markup that names furniture is the strongest evidence there is, so it enters at a larger scale.
+FURNITURE_SCALE = 5
+
 
 class Features(NamedTuple):
     """One row per block of several pages. ``words`` is flat, with ``n_words`` for each block."""
@@ -57,7 +60,7 @@ def _moves(before: Element, after: Element) -> tuple[int, int]:
 
 
 def _describe_blocks(page: Page) -> Iterator[tuple[tuple, tuple]]:
-    """The path buckets and the measures of each block, which lie roughly between 0 and 1."""
+    """The path buckets and the measures of each block."""
     root = before = page.elements[0]
     regions = block_regions(page)
     has_article = any(region.lead_article and not region.furniture for region in regions)
@@ -69,7 +72,8 @@ def _describe_blocks(page: Page) -> Iterator[tuple[tuple, tuple]]:
         closed, opened = _moves(before, element)
         before = element
         measures = (
-            *region,
+            FURNITURE_SCALE * region.furniture,
+            *region[1:],
             has_article,
             names_content,
             root.has_title,

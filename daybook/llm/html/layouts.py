@@ -182,6 +182,8 @@ class _Composer:
         else:
             body = self.main(self.paragraph_tag) + self.several(self.passage, 0, most)
         body = self.box(body) if self.chance(0.3) else body
+        if self.chance(0.2):
+            body += self.furniture(self.random.choice(list(PHRASES)[1:]), is_marked=True)
         body += self.some_furniture(extras=0.2, comments=0.1)
         if not self.chance(self.telling):
             return self.box(title + body) if self.chance(0.9) else title + body
