@@ -4,7 +4,6 @@ Documents without a mention are passed through and never shuffled.
 """
 
 from hashlib import blake2b
-from itertools import islice
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -13,7 +12,7 @@ from pyspark.sql import functions as F
 from daybook.llm import arrays
 from daybook.llm.frames import row_key, unused_name
 from daybook.llm.pii.detection import MENTIONS, find_mentions
-from daybook.llm.pii.surrogates import spell_like, surrogates
+from daybook.llm.pii.surrogates import spell_like, surrogate_for
 from daybook.llm.runtime import ship_library, text_function, text_of
 from daybook.operators.joins import salted_join
 from daybook.sources.workspace import materialize, release
@@ -39,10 +38,13 @@ def _key(entities: DataFrame, secret: str | None) -> bytes:
 
 
 def _proposals(key: bytes, count: int) -> Column:
+    """An entity's surrogates under the first ``count`` keys that derive from ``key``."""
+    keys = [blake2b(bytes([attempt]), key=key).digest() for attempt in range(count)]
+
     @F.arrow_udf("array<string>")
     def propose(kinds: pa.Array, values: pa.Array) -> pa.Array:
         entities = zip(arrays.objects(kinds), arrays.objects(values))
-        proposed = [list(islice(surrogates(key, *entity), count)) for entity in entities]
+        proposed = [[surrogate_for(each, *entity) for each in keys] for entity in entities]
         return pa.array(proposed, pa.list_(pa.string()))
 
     return propose.asNondeterministic()(*_ENTITY)

@@ -1,12 +1,12 @@
 """Keyed replacements that look like what they replace.
 
 The values of one kind and shape, such as all card numbers of one network and length, are numbered.
-The key arranges those numbers in one secret cycle, and a value's surrogates are the values that
-follow it. No value is its own first surrogate, and no two values share one.
+The key arranges those numbers in one secret cycle, and a value's surrogate is the value that
+follows it. No value is its own surrogate, and no two values share one.
 """
 
 import unicodedata
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Sequence
 from functools import cache
 from hashlib import blake2b, shake_256
 from math import prod
@@ -143,8 +143,8 @@ class _Shuffle:
         return self._walk(place, range(FEISTEL_ROUNDS)[::-1])
 
 
-def surrogates(key: bytes, kind: str, value: str) -> Iterator[str]:
-    """All values of the shape of ``value``, in the key's order. The very last is ``value``."""
+def surrogate_for(key: bytes, kind: str, value: str) -> str:
+    """The next value of the same shape in the key's cycle."""
     shape = _shape(kind, value)
     size, number = prod(map(len, shape.choices)), 0
     for symbol, choices in zip(shape.symbols, shape.choices):
@@ -153,13 +153,14 @@ def surrogates(key: bytes, kind: str, value: str) -> Iterator[str]:
     shuffle = _Shuffle(blake2b(f"{kind}:{outline}".encode(), key=key).digest(), size)
 
     place = shuffle.place_of(number)
-    for ahead in range(1, size + 1):
-        number, symbols = shuffle.at((place + ahead) % size), []
+    while True:
+        place = (place + 1) % size
+        number, symbols = shuffle.at(place), []
         for choices in reversed(shape.choices):
             number, choice = divmod(number, len(choices))
             symbols.append(choices[choice])
         if surrogate := shape.spell(symbols[::-1]):
-            yield surrogate
+            return surrogate
 
 
 def spell_like(spelling: str, kind: str, surrogate: str) -> str:
