@@ -57,7 +57,7 @@ def test_the_filter_loses_no_alignment_and_adds_none(matching, monkeypatch):
     texts = []
     for item in random.choices(items, k=80):
         leak = edited(random, item, random.choice([0, 1, len(item) // 8, len(item) // 5]))
-        texts.append(prose(random, random.randint(0, 8)) + leak + prose(random, random.randint(0, 8)))
+        texts.append(leak.join(prose(random, random.randint(0, 8)) for _ in range(2)))
 
     found = PassageIndex(passages, matching).search(pa.array(texts)).to_pylist()
     expected = [align_everything(text, passages, matching) for text in texts]
@@ -93,14 +93,15 @@ def test_odd_rows_on_both_sides_in_one_block_or_several(spark, block_passages):
     found = find_leaks(corpus, benchmark(spark, items), block_passages=block_passages)
 
     assert found.columns == ["doc_id", "text", "row_key", "matches"]
-    listed = [(doc_id, tuple(ids)) for doc_id, ids in rows(found.select("doc_id", "matches.item_id"))]
+    listed = [(n, tuple(ids)) for n, ids in rows(found.select("doc_id", "matches.item_id"))]
     expected = [(None, (1, 3)), (8, (None,)), (8, (None,)), (9, (3,))]
     assert bag(listed) == bag(expected + [(doc_id, ()) for doc_id, _ in odd_rows()])
 
 
 def test_clashing_columns_and_empty_tables(spark):
     item = prose(Random(4), 30)
-    given = small_table(spark, "doc_id bigint, text string, matches int", [(1, item, 5), (2, "", 6)])
+    schema = "doc_id bigint, text string, matches int"
+    given = small_table(spark, schema, [(1, item, 5), (2, "", 6)])
     items = benchmark(spark, [(1, item)])
     assert rows(drop_contaminated(given, items)) == [(2, "", 6)]
     assert bag(drop_contaminated(given, items.limit(0))) == bag(given)

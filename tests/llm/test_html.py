@@ -28,7 +28,7 @@ PARAGRAPHS = [
 ]
 PARTS = {
     "story": f"<h1>{TITLE}</h1>" + "".join(f"<p>{text}</p>" for text in PARAGRAPHS),
-    "links": '<ul><li><a href="/">Start</a><li><a href="/s">Science</a><li><a href="/t">Sea</a></ul>',
+    "links": '<ul><li><a href="/">Start</a><li><a href="s">Science</a><li><a href="t">Sea</a></ul>',
     "opinion": "I never knew that, thank you for explaining it so well to all of us.",
 }
 LAYOUTS = [

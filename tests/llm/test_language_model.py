@@ -56,8 +56,8 @@ def assert_scored_by_definition(result, corpus, is_training, order):
 
     model = KneserNey([text for doc_id, text in corpus if is_training(doc_id)], order)
     expected = [(doc_id, not is_training(doc_id), *model.report(text)) for doc_id, text in corpus]
-    pairs = zip(sorted(rows(result), key=by_document), sorted(expected, key=by_document), strict=True)
-    for found, wanted in pairs:
+    expected.sort(key=by_document)
+    for found, wanted in zip(sorted(rows(result), key=by_document), expected, strict=True):
         assert found[:5] == wanted[:5] and found[5:] == pytest.approx(wanted[5:], rel=1e-9)
 
 

@@ -27,7 +27,7 @@ PLANTED = {
 
 def write_corpus(spark, folder, texts):
     tables = {
-        "documents": [(doc_id, text, None, "web", text and len(text) or 0) for doc_id, text in texts],
+        "documents": [(doc_id, text, None, "web", len(text or "")) for doc_id, text in texts],
         "labels": [(doc_id, 1, 0) for doc_id in range(1, 31)] + [(None, 1, 0), (101, None, None)],
         "benchmark": [(1, ITEM), (None, None)],
     }
@@ -53,7 +53,8 @@ def test_each_stage_takes_its_own_case_and_keeps_the_columns(spark, tmp_path):
     assert all(n_chars == len(text) for text, n_chars in rows(docs.select("text", "n_chars")))
 
     encoded = corpus_pipeline.run(spark, folder).select("doc_id", "decoded_sha256")
-    assert dict(rows(encoded)) == {n: sha256(row[1].encode()).hexdigest() for n, row in after.items()}
+    digests = {doc_id: sha256(row[1].encode()).hexdigest() for doc_id, row in after.items()}
+    assert dict(rows(encoded)) == digests
 
 
 @pytest.mark.parametrize(

@@ -28,7 +28,8 @@ def test_suffixes_are_sorted_and_their_common_prefixes_exact(content):
     data = np.frombuffer(content, np.uint8)
     expected = sorted(range(len(content)), key=lambda start: content[start:])
     shared = [len(commonprefix([content[a:], content[b:]])) for a, b in pairwise(expected)]
-    assert small_suffixes(data).tolist() == [content[n:] < content[n + 1 :] for n in range(len(data))]
+    is_small = [content[start:] < content[start + 1 :] for start in range(len(data))]
+    assert small_suffixes(data).tolist() == is_small
     assert suffix_array(data).tolist() == expected
     assert common_prefixes(data, np.array(expected)).tolist() == [0, *shared]
 
@@ -77,7 +78,8 @@ def test_removal_equals_a_count_of_all_windows(spark, tiny_slices, width, pieces
 def test_boundaries_overlaps_and_clashing_columns(spark):
     texts = ["<abcd>", "[abcd]", "efg1", "efg2", "xxxxx", "hi", "jk", "hijk", "abcdmnop", "mnop"]
     texts += ["rsté", "rstè"]
-    corpus = documents(spark, enumerate(texts), 1).withColumns({"owner": F.lit(1), "kept": F.lit(2)})
+    corpus = documents(spark, enumerate(texts), partitions=1)
+    corpus = corpus.withColumns({"owner": F.lit(1), "kept": F.lit(2)})
     assert [row[2:] for row in sorted(removed(corpus, 4))] == [
         (((1, 5),), b"<>"),
         (((1, 5),), b"[]"),

@@ -36,7 +36,9 @@ def seekable(contents):
     return sink.getvalue().to_pybytes()
 
 
-@pytest.mark.parametrize(("name", "end_id"), [("byte_bpe_50k.json", 2), ("word_bpe_49k.json", 70_000)])
+@pytest.mark.parametrize(
+    ("name", "end_id"), [("byte_bpe_50k.json", 2), ("word_bpe_49k.json", 70_000)]
+)
 def test_odd_rows_come_back_in_order_with_their_starts(spark, tmp_path, name, end_id):
     corpus = documents(spark, odd_rows()).withColumns({"tie": F.lit("a"), "start": F.lit("b")})
     path = tmp_path / "with space"

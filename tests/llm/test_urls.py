@@ -25,7 +25,8 @@ def labelled(spark, seed, count):
         name, topic = prose(random, 2).split()
         bait = "-".join(random.sample(["win", "free", "casino", "cheap", "pills", "bets"], 2))
         examples.append((f"https://{name}.example/articles/{topic}", True))
-        examples.append((f"https://{bait}.{name}.example/{topic}?id={random.randrange(999)}", False))
+        number = random.randrange(999)
+        examples.append((f"https://{bait}.{name}.example/{topic}?id={number}", False))
     return small_table(spark, "url string, is_accepted boolean", examples)
 
 
@@ -107,7 +108,8 @@ def test_unseen_urls_are_told_apart_and_rules_come_first(spark):
 @pytest.mark.parametrize("addresses", [[], ["s://a.net/x", "s://b.net/y", "s://c.test/"]])
 def test_without_both_kinds_of_example_only_rules_block(spark, addresses):
     judged = urls.judge_urls(pages(spark, addresses), queries.URL_RULES).orderBy("page_id")
-    assert [row.verdict for row in judged.collect()] == ["block", "block", "allow"][: len(addresses)]
+    verdicts = [row.verdict for row in judged.collect()]
+    assert verdicts == ["block", "block", "allow"][: len(addresses)]
 
 
 def test_every_sample_page_is_judged_without_python(spark, sample_dir):
