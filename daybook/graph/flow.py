@@ -1,95 +1,128 @@
 """Letting values flow along weighted links until they die out: the solution of x = b + Ax.
 
-Nodes are hashed into blocks of bounded size. In each pass a task settles the flow inside its block
-and Spark carries what crosses between blocks, which is the block Jacobi method.
+Each pass is a join of the links, which stay partitioned, with the current values. The next values
+are the mix of the last passes that has the least residual (Anderson acceleration, a form of GMRES),
+so the submitting process sees only a small matrix of inner products. What mixing cannot hurry, flow
+that has to travel down long chains, is taken out of the graph by :mod:`elimination`.
 """
 
-import math
-from collections.abc import Callable
+from collections.abc import Sequence
+from itertools import combinations_with_replacement, count
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from daybook.functions.measures import total_of
-from daybook.graph.tasks import settle_block
+from daybook.graph.elimination import eliminate_thin_nodes, substitute_back
 from daybook.operators.joins import repeated_join
-from daybook.sources.workspace import materialize, materialize_measured
+from daybook.sources.workspace import materialize, materialize_measured, release
 
-# A block holds about this many links and seeds at most.
-BLOCK_ROWS_SETTING = "spark.daybook.flowBlockRows"
-BLOCK_ROWS = 2_000_000
+TOLERANCE = 1e-9
 
-# The relative error at which the passes stop.
-TOLERANCE = 1e-5
+MIXED_PASSES = 10
 
-MAX_PASSES = 1000
+# How many passes may go by without the error falling tenfold: before thin nodes are eliminated, and
+# after that before the solver gives up.
+PATIENCE = 15
+FINAL_PATIENCE = 2000
 
+# Mixing waits until no value changes by this share of itself, so until the flow has spread.
+SPREADING = 0.5
 
-def total_flow(seeds: DataFrame, links: DataFrame) -> DataFrame:
+_TINY = "1e-290D"
+
+
+def total_flow(seeds: DataFrame, links: DataFrame, tolerance: float = TOLERANCE) -> DataFrame:
     """The ``value`` that passes through each ``node`` in all; nodes that none reaches are left out.
 
     ``seeds`` gives nodes a starting ``value``. Each link hands the share ``weight`` of whatever
     reaches its ``source`` on to its ``target``. Values and weights must be positive, and every
     cycle must leak, or the flow would never end.
-    """
-    links, measured = materialize_measured(links, "links", rows=F.count("*"))
-    block_rows = int(links.sparkSession.conf.get(BLOCK_ROWS_SETTING, str(BLOCK_ROWS)))
-    blocks = max(1, math.ceil((measured["rows"] + seeds.count()) / block_rows))
-
-    def block(node: str) -> Column:
-        return F.pmod(F.xxhash64(node), F.lit(blocks))
-
-    def settled(arriving: DataFrame, inner: DataFrame) -> DataFrame:
-        return (
-            arriving.withColumn("block", block("node"))
-            .groupBy("block")
-            .cogroup(inner.withColumn("block", block("source")).groupBy("block"))
-            .applyInArrow(settle_block, "node string, value double")
-        )
 
-    if blocks == 1:
-        return materialize(settled(seeds, links), "flow")
-
-    inner = materialize(links.where(block("source") == block("target")), "inner_links")
-    with repeated_join(links.where(block("source") != block("target")), ["source"]) as crossing:
-
-        def one_pass(gains: DataFrame) -> DataFrame:
+    The passes stop when each node's residual is within ``tolerance`` of its value. A value's
+    relative error is then at most that times the mean length of the paths that bring it.
+    """
+    sown = seeds.select(F.col("node").alias("target"), F.col("value").alias("weight"))
+    system = materialize(links.unionByName(sown, allowMissingColumns=True), "links")
+    values = _iterate(system, tolerance, PATIENCE)
+    if values is None:
+        system, eliminated = eliminate_thin_nodes(system)
+        values = _iterate(system, tolerance, FINAL_PATIENCE)
+        if values is None:
+            raise RuntimeError(f"the flow has come no closer in {FINAL_PATIENCE} passes")
+        values = substitute_back(values, eliminated)
+    release(system)
+    return values
+
+
+def _iterate(system: DataFrame, tolerance: float, patience: int) -> DataFrame | None:
+    """The solution, unless the passes stall. Links without a source are the seeds.
+
+    For each remembered pass ``n``, the state has a node's ``value_n`` and the ``residual_n`` by
+    which that differs from the guess that the pass started from.
+    """
+    seed = F.sum(F.when(F.isnull("source"), F.col("weight")).otherwise(0.0))
+    state = system.groupBy(F.col("target").alias("node")).agg(seed.alias("seed"))
+    guess, remembered, progressed_at, milestone = "seed", [], 0, 0.1
+    with repeated_join(system.where(F.isnotnull("source")), ["source"]) as along_links:
+        for number in count():
+            if number >= progressed_at + patience:
+                return None
             arriving = (
-                crossing(gains.withColumnRenamed("node", "source"))
+                along_links(state.selectExpr("node AS source", f"{guess} AS value"))
                 .groupBy(F.col("target").alias("node"))
-                .agg(F.sum(F.col("value") * F.col("weight")).alias("value"))
+                .agg(F.sum(F.col("value") * F.col("weight")).alias("arriving"))
+            )
+            advanced = state.join(arriving, "node", "left").selectExpr(
+                "node",
+                "seed",
+                *(f"{name}_{n}" for n in remembered for name in ("value", "residual")),
+                f"seed + coalesce(arriving, 0) AS value_{number}",
+                f"seed + coalesce(arriving, 0) - ({guess}) AS residual_{number}",
             )
-            return settled(arriving, inner)
+            remembered.append(number)
+            superseded = state
+            state, measured = materialize_measured(advanced, "flow", **_measures(remembered))
+            release(superseded)
 
-        return _sum_of_passes(settled(seeds, inner), one_pass)
+            if (measured["error"] or 0) <= tolerance:
+                return state.selectExpr("node", f"value_{number} AS value").where("value > 0")
+            if measured["error"] <= milestone:
+                progressed_at, milestone = number, measured["error"] / 10
+            if measured["change"] >= SPREADING:
+                remembered = [number]
+            guess = _best_mix(remembered, measured)
+            remembered = remembered[1 - MIXED_PASSES :]
 
 
-def _sum_of_passes(first: DataFrame, one_pass: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """Add up each node's gains until they end, or all shrink by the same factor in every pass.
+def _measures(remembered: Sequence[int]) -> dict:
+    """The newest residual's size, and the inner products that :func:`_best_mix` needs.
 
-    From then on the rest is a geometric series, which saves waiting for it.
+    Residuals are taken relative to their node's value, so that small values count like large ones.
     """
-    state = materialize(first.withColumn("total", F.col("value")), "flow")
-    decay, moved = 0.0, 0.0
-    for _ in range(MAX_PASSES):
-        gains = one_pass(state.where(F.col("value") > 0).select("node", "value"))
-        state, measured = _advance(state, gains, decay)
-        if not measured["moved"] or measured["surprise"] <= TOLERANCE * (1 - decay) ** 2:
-            rest = F.col("value") * decay / (1 - decay)
-            return state.select("node", (F.col("total") + rest).alias("value"))
-        decay = measured["moved"] / moved if measured["moved"] < moved else 0.0
-        moved = measured["moved"]
-    raise RuntimeError(f"the flow has not died out after {MAX_PASSES} passes")
-
-
-def _advance(state: DataFrame, gains: DataFrame, decay: float) -> tuple[DataFrame, dict]:
-    """Add one pass's flow to the totals, and measure how far it is from the expected decay."""
-    advanced = (
-        state.select("node", "total", F.col("value").alias("previous"))
-        .unionByName(gains, allowMissingColumns=True)
-        .groupBy("node")
-        .agg(*[total_of(name).alias(name) for name in ("total", "previous", "value")])
-        .withColumn("total", F.col("total") + F.col("value"))
+    *earlier, newest = remembered
+    scale = f"greatest({_TINY}, {', '.join(f'abs(value_{n})' for n in remembered)})"
+    vectors = {n: f"(residual_{n} - residual_{newest}) / {scale}" for n in earlier}
+    vectors[newest] = f"residual_{newest} / {scale}"
+    products = {
+        f"product_{a}_{b}": F.expr(f"sum(({vectors[a]}) * ({vectors[b]}))")
+        for a, b in combinations_with_replacement(remembered, 2)
+    }
+    return {
+        "error": F.expr(f"max(abs(residual_{newest}) / greatest({_TINY}, abs(value_{newest})))"),
+        "change": F.expr(f"max(abs({vectors[newest]}))"),
+        **products,
+    }
+
+
+def _best_mix(remembered: Sequence[int], measured: dict) -> str:
+    """The mix of the remembered values whose mix of residuals is least, as SQL."""
+    *earlier, newest = remembered
+    products = np.array(
+        [[measured[f"product_{min(a, b)}_{max(a, b)}"] for a in remembered] for b in remembered]
     )
-    surprise = F.abs(F.col("value") - decay * F.col("previous")) / F.col("total")
-    return materialize_measured(advanced, "flow", moved=F.sum("value"), surprise=F.max(surprise))
+    norms = np.sqrt(products.diagonal()[:-1]).clip(min=1e-150)
+    normal = products[:-1, :-1] / np.outer(norms, norms)
+    shares = np.linalg.lstsq(normal, -products[:-1, -1] / norms, rcond=1e-13)[0] / norms
+    steps = (f"{share:.17e}D * (value_{n} - value_{newest})" for n, share in zip(earlier, shares))
+    return " + ".join([f"value_{newest}", *steps])

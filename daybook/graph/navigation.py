@@ -14,6 +14,9 @@ from daybook.sources.workspace import materialize
 # The chance that the walker follows a move and does not jump to a random course.
 DAMPING = 0.85
 
+# The relative error that a rank may have.
+RANK_ERROR = 5e-7
+
 # States of the walk towards a purchase. The prefix keeps any course id apart from the other two.
 HOME, BOUGHT, COURSE_PREFIX = "home", "bought", "course:"
 
@@ -41,7 +44,7 @@ def course_navigation_rank(
         "source", "target", (damping * F.col("count") / F.col("exits")).alias("weight")
     )
     seeds = courses.select(F.col("course_id").alias("node"), F.lit(1.0).alias("value"))
-    flow = total_flow(seeds, links)
+    flow = total_flow(seeds, links, RANK_ERROR * (1 - damping))
     score = F.col("value") / flow.agg(F.sum("value")).scalar()
     return flow.select(F.col("node").alias("course_id"), score.alias("score"))
 
@@ -85,14 +88,10 @@ def purchase_reach_probability(events: DataFrame) -> DataFrame:
         .withColumnRenamed("state", "page"),
         "pages",
     )
-    links = (
-        transitions.where(~is_reload)
-        .join(pages, "page")
-        .select(
-            F.col("state").alias("source"),
-            F.col("page").alias("target"),
-            (F.col("count") / F.col("exits")).alias("weight"),
-        )
+    links = salted_join(transitions.where(~is_reload), pages, ["page"]).select(
+        F.col("state").alias("source"),
+        F.col("page").alias("target"),
+        (F.col("count") / F.col("exits")).alias("weight"),
     )
     certainty = events.sparkSession.range(1, numPartitions=1).select(
         F.lit(BOUGHT).alias("node"), F.lit(1.0).alias("value")

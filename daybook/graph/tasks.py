@@ -15,13 +15,6 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 # Edges are joined up this many Arrow batches, of 10,000 rows by default, at a time.
 BATCHES_PER_RUN = 200
 
-# The flow in a block has died out when no node gains more than this share of its total.
-BLOCK_TOLERANCE = 1e-11
-
-# After this many sweeps of a block, this many of its slowest nodes are solved for directly.
-SWEEPS_PER_SOLVE = 250
-SLOW_NODES = 1000
-
 
 def lowest_connected(left: np.ndarray, right: np.ndarray, size: int) -> np.ndarray:
     """For nodes numbered from 0, the lowest node that the edges connect each one to."""
@@ -51,45 +44,3 @@ def _proposals(edges: pa.Table) -> pa.Table:
     left, right = (pc.index_in(edges[end], nodes["node"]).to_numpy() for end in ("a", "b"))
     labels = nodes.take(lowest_connected(left, right, nodes.num_rows))
     return labels.rename_columns(["label", "priority"]).add_column(0, "node", nodes["node"])
-
-
-def _settle(
-    seed: np.ndarray, source: np.ndarray, target: np.ndarray, weight: np.ndarray
-) -> np.ndarray:
-    """The total flow through each node of one block."""
-
-    def step(values: np.ndarray) -> np.ndarray:
-        return np.bincount(target, weight * values[source], len(values)).astype(float)
-
-    total, moving = np.zeros(len(seed)), seed
-    while True:
-        earlier = total.copy()
-        for _ in range(SWEEPS_PER_SOLVE):
-            total += moving
-            moving = step(moving)
-            if (moving <= BLOCK_TOLERANCE * total).all():
-                return total
-
-        # What is still moving circles among a few nodes. Work out all of its laps at once.
-        growth = (total - earlier) / np.where(total > 0, total, 1)
-        slow = np.argsort(growth)[-SLOW_NODES:]
-        slow = slow[growth[slow] > 0]
-        place = np.full(len(seed), -1)
-        place[slow] = np.arange(len(slow))
-        among = (place[source] >= 0) & (place[target] >= 0)
-        system = np.identity(len(slow))
-        np.subtract.at(system, (place[target[among]], place[source[among]]), weight[among])
-        laps = np.zeros(len(seed))
-        laps[slow] = np.linalg.solve(system, moving[slow]).clip(min=0)
-        total += laps
-        moving = np.where(place < 0, moving + step(laps), 0)
-
-
-def settle_block(seeds: pa.Table, links: pa.Table) -> pa.Table:
-    """Let the values that arrive in one block flow along its inner links until they die out."""
-    named = (seeds["node"], links["source"], links["target"])
-    nodes = pc.unique(pa.concat_arrays([names.combine_chunks() for names in named]))
-    seeded, source, target = (pc.index_in(names, nodes).to_numpy().astype(int) for names in named)
-    seed = np.bincount(seeded, seeds["value"].to_numpy(), len(nodes)).astype(float)
-    total = _settle(seed, source, target, links["weight"].to_numpy())
-    return pa.table({"node": nodes, "value": total}).filter(total > 0)
