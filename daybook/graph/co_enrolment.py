@@ -28,14 +28,17 @@ def _enrolments(events: DataFrame, courses: DataFrame) -> DataFrame:
 
 
 def _paired(enrolments: DataFrame) -> DataFrame:
-    """One row for each pair of courses that a user without a bit has in common.
+    """For each pair of courses, in both orders, how many users without a bit have them both.
 
     If there are more wide users than bits, the pairs of the rest are spread over tiles. Either way
     no join key yields more than about ``WIDE_FROM`` squared rows, which are counted map-side.
     """
     one = enrolments.select("user_id", "grid", "course_id")
     pairs = tiled_join(one, one.withColumnRenamed("course_id", "other_course_id"), ["user_id"])
-    return pairs.select("course_id", "other_course_id", F.lit(1).alias("paired"))
+    counts = pairs.where("course_id < other_course_id").groupBy("course_id", "other_course_id")
+    mirrored = "stack(2, course_id, other_course_id, other_course_id, course_id)"
+    both_orders = f"{mirrored} AS (course_id, other_course_id)"
+    return counts.count().selectExpr(both_orders, "count AS paired")
 
 
 def _partners_through_wide_users(enrolments: DataFrame, n: int, tile: int) -> DataFrame:

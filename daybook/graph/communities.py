@@ -1,84 +1,152 @@
 """Groups of courses that share their learners, as a basis for bundles and finer categories.
 
-Most courses have too few learners to be placed by those alone, so shared visitors count too, for
-less. Groups found this way foretell much better which courses other users enrol in together.
+Labels spread over the graph of users and all the courses they enrolled in. In each pass a learner
+recommends the labels that stand out among their courses, so the work is linear in the enrolments
+and no user's courses are ever paired. Passes take turns at moving whole groups and single courses
+to where they add most modularity. Only who enrolled in what matters, not when.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from daybook.functions.measures import or_zero
-from daybook.graph.contraction import connected_components, relabelled
 from daybook.operators.catalogue import course_touches
-from daybook.operators.history import with_history
-from daybook.sources.workspace import materialize, materialize_measured
+from daybook.operators.joins import salted_join
+from daybook.operators.ranking import top_per_group
+from daybook.sources.workspace import materialize, materialize_measured, release
 
-# Two groups merge only if they are linked more than this many times as often as by chance.
+# Courses belong together if they share users more than this many times as often as by chance.
 RESOLUTION = 3.0
 
-# The weight of a link between two courses that a user enrolled in, and that they came by at all.
-LEARNER_WEIGHT = 2
-VISITOR_WEIGHT = 1
+# How many labels a user recommends in one pass. The others are considered in later ones.
+RECOMMENDED_LABELS = 4
 
+# The passes end when no more than this share of the courses want to move, or after this many.
+SETTLED_SHARE = 0.01
+MAX_PASSES = 20
 
-def _ring(touches: DataFrame, time: str, weight: int) -> DataFrame:
-    """Links from ``a`` to ``b`` and back that tie each user's courses with a ``time`` into a ring.
 
-    A course is linked to the one before it, and the first to the last. Every course of a user thus
-    has the same say, where with all pairs a user's say would grow with the square of their courses.
-    """
-    dated, order = touches.where(F.col(time).isNotNull()), [time, "course_id"]
-    successions = with_history(dated, ["user_id"], order, previous=F.col("course_id"))
-    closings = dated.groupBy("user_id").agg(
-        F.min(F.struct(*order))["course_id"].alias("course_id"),
-        F.max(F.struct(*order))["course_id"].alias("previous"),
-    )
-    one, other = F.col("course_id"), F.col("previous")
-    both_ways = F.array(
-        F.struct(one.alias("a"), other.alias("b")), F.struct(other.alias("a"), one.alias("b"))
-    )
-    ring = successions.select(*closings.columns).unionByName(closings).where(one != other)
-    return ring.select(F.inline(both_ways), F.lit(weight).alias("weight"))
+def _memberships(touches: DataFrame) -> DataFrame:
+    """The courses of each user who has several, with the user's ``breadth``, their number."""
+    breadths = touches.groupBy("user_id").agg(F.count("*").alias("breadth")).where("breadth > 1")
+    pairs = touches.select("user_id", "course_id")
+    return materialize(salted_join(pairs, breadths, ["user_id"]), "memberships")
 
 
-def _closest_neighbours(links: DataFrame, total_weight: int, resolution: float) -> DataFrame:
-    """An edge from each group to the one it is tied to most, if merging the two adds modularity.
+def _support(labelled: DataFrame, volumes: DataFrame, chance: float, step: int) -> DataFrame:
+    """For each ``mover``, the weight of its ties to its own label and to those recommended to it.
 
-    A tie is that gain scaled by the groups' sizes, so that big groups do not swallow the rest.
+    ``labelled`` has a row per user and mover, with the number of its courses that the user ``has``
+    and the mover's ``label``. Each course of a user has one vote, shared among their other courses.
     """
-    volumes = materialize(
-        links.groupBy("a").agg(F.sum("weight").cast("double").alias("volume")), "volumes"
+    holdings = labelled.groupBy("user_id", "breadth", "label").agg(F.sum("has").alias("held"))
+    holdings = salted_join(holdings, volumes, ["label"])
+    surplus = F.col("held") - chance * F.col("breadth") * F.col("volume")
+    order = [surplus.desc(), F.xxhash64(F.lit(step), "user_id", "label")]
+    favourites = top_per_group(holdings, ["user_id"], order, RECOMMENDED_LABELS)
+    offer = F.struct(F.col("label").alias("candidate"), "held", "volume")
+    offers = favourites.groupBy("user_id").agg(F.collect_list(offer).alias("offers"))
+
+    offered = salted_join(labelled, offers, ["user_id"])
+    others = offered.select(*labelled.columns, F.inline("offers"))
+    own = salted_join(labelled, holdings, ["user_id", "breadth", "label"]).withColumns(
+        {"candidate": F.col("label"), "held": F.col("held") - F.col("has")}
     )
-    by_chance = F.col("a_volume") * F.col("b_volume") / total_weight
-    tie = (F.col("weight") - resolution * by_chance) / F.sqrt(by_chance)
+    votes = F.col("has") * F.col("held") / (F.col("breadth") - 1)
     return (
-        links.where(F.col("a") != F.col("b"))
-        .join(volumes.toDF("a", "a_volume"), "a")
-        .join(volumes.toDF("b", "b_volume"), "b")
-        .where(tie > 0)
-        .groupBy("a")
-        .agg(F.max(F.struct(tie, "b"))["b"].alias("b"))
+        own.unionByName(others.where(~F.col("candidate").eqNullSafe(F.col("label"))))
+        .groupBy("mover", "label", "candidate", "volume")
+        .agg(F.sum(votes.cast("decimal(30,9)")).cast("double").alias("support"))
     )
 
 
-def _merge_closest(links: DataFrame, resolution: float) -> tuple[list[DataFrame], DataFrame]:
-    """The steps of affinity clustering, and the links within and between the final groups.
+def _volumes(labels: DataFrame) -> DataFrame:
+    return labels.groupBy("label").agg(F.sum("degree").alias("volume"))
+
+
+def _move(
+    memberships: DataFrame, labels: DataFrame, mover: str, chance: float, step: int
+) -> tuple[DataFrame, float]:
+    """One pass, in which each course, or each whole group if ``mover`` is its label, may move.
 
-    At every step each group that has a closest neighbour merges with it, which at least halves the
-    number of such groups.
+    Two movers could swap labels for ever, so labels draw lots and moves go to lower lots only.
+    Returns the new labels, and the share of the courses that wanted to move.
     """
-    merges = []
-    while True:
-        summed = links.groupBy("a", "b").agg(F.sum("weight").alias("weight"))
-        links, graph = materialize_measured(summed, "links", weight=F.sum("weight"))
-        if not graph["weight"]:
-            return merges, links
-        closest = _closest_neighbours(links, graph["weight"], resolution)
-        merge = connected_components(closest).withColumnRenamed("component", "label")
-        if merge.isEmpty():
-            return merges, links
-        merges.append(merge)
-        links = relabelled(links, ["a", "b"], [merge])
+    labels = labels.withColumn("mover", F.col(mover))
+    labelled = (
+        salted_join(memberships, labels, ["course_id"])
+        .groupBy("user_id", "breadth", "mover", "label")
+        .agg(F.count("*").alias("has"))
+    )
+    labelled = materialize(labelled, "labelled")
+    sizes = labels.groupBy("mover").agg(F.sum("degree").alias("size"))
+
+    stays = F.col("candidate") == F.col("label")
+    by_chance = chance * F.col("size") * (F.col("volume") - stays.cast("int") * F.col("size"))
+    gain = F.col("support") - by_chance
+    if mover == "label":
+        # Scaling by size keeps big groups from swallowing the rest.
+        gain = or_zero(F.try_divide(gain, F.sqrt(by_chance)))
+    choices = (
+        _support(labelled, _volumes(labels), chance, step)
+        .join(sizes, "mover")
+        .groupBy("mover")
+        .agg(F.max_by("candidate", F.struct(gain, stays, "candidate")).alias("choice"))
+    )
+
+    def lot(label: str) -> Column:
+        return F.xxhash64(F.lit(step), label)
+
+    label = F.when(lot("choice") < lot("label"), F.col("choice")).otherwise(F.col("label"))
+    moved = salted_join(labels, choices, ["mover"]).select(
+        "course_id", "degree", label.alias("label"), F.expr("int(choice != label) AS unsettled")
+    )
+    moved, measured = materialize_measured(moved, "labels", unsettled=F.mean("unsettled"))
+    release(labelled)
+    return moved, measured["unsettled"] or 0
+
+
+def _learner_labels(memberships: DataFrame, resolution: float) -> DataFrame:
+    """A ``label`` for each course of ``memberships``."""
+    chance = resolution / max(memberships.count(), 1)
+    degrees = memberships.groupBy("course_id").agg(F.count("*").alias("degree"))
+    labels, calm_passes = degrees.withColumn("label", F.col("course_id")), 0
+    for step in range(MAX_PASSES):
+        superseded, mover = labels, "course_id" if step % 2 else "label"
+        labels, unsettled = _move(memberships, labels, mover, chance, step)
+        release(superseded)
+        calm_passes = calm_passes + 1 if unsettled <= SETTLED_SHARE else 0
+        if calm_passes == 2:
+            break
+    return labels.select("course_id", "label")
+
+
+def _tied_by_learners(memberships: DataFrame, labels: DataFrame) -> DataFrame:
+    """The courses that share a learner with their group, and how many of their votes stay in it."""
+    labelled = materialize(salted_join(memberships, labels, ["course_id"]), "labelled")
+    holdings = labelled.groupBy("user_id", "label").agg(F.count("*").alias("held"))
+    inside = F.sum((F.col("held") - 1) / (F.col("breadth") - 1))
+    votes = salted_join(labelled, holdings, ["user_id", "label"]).groupBy("course_id", "label")
+    tied = votes.agg(inside.alias("inside"), F.count("*").alias("votes")).where("inside > 0")
+    return materialize(tied, "tied_courses")
+
+
+def _placed_by_visitors(visits: DataFrame, tied: DataFrame, resolution: float) -> DataFrame:
+    """For the other courses, the group that their visitors favour beyond chance, if any."""
+    labelled = salted_join(visits, tied.select("course_id", "label"), ["course_id"], "left")
+    labelled = labelled.withColumnRenamed("course_id", "mover").withColumn("has", F.lit(1))
+    labelled, seen = materialize_measured(labelled, "labelled", volume=F.count("label"))
+    chance = resolution / max(seen["volume"], 1)
+    degrees = labelled.groupBy("mover", "label").agg(F.count("*").alias("degree"))
+    gain = F.col("support") - chance * F.col("degree") * F.col("volume")
+    return (
+        _support(labelled, _volumes(degrees), chance, 0)
+        .where(F.isnull("label"))
+        .join(degrees.drop("label"), "mover")
+        .where(gain > 0)
+        .groupBy(F.col("mover").alias("course_id"))
+        .agg(F.max_by("candidate", F.struct(gain, "candidate")).alias("label"))
+    )
 
 
 def course_communities(
@@ -86,38 +154,34 @@ def course_communities(
 ) -> DataFrame:
     """Every catalogued course with its community. A higher ``resolution`` gives smaller ones.
 
-    A community is named after its course with the most learners, and its ``cohesion`` is the share
-    of its links that stay inside it. A course that shares no user is a community of one.
+    A community is made by learners and named after its course with the most of them. Its
+    ``cohesion`` is the share of its learners' votes that stay inside it. ``placed_by`` is
+    ``learners`` for a course that shares a learner with another member, ``visitors`` for one that
+    only its page views attach, and null for a community of one.
     """
     touches = materialize(course_touches(events, courses), "touches")
-    links = _ring(touches, "enrolled_at", LEARNER_WEIGHT).unionByName(
-        _ring(touches, "touched_at", VISITOR_WEIGHT)
+    enrolments = _memberships(touches.where(F.isnotnull("enrolled_at")))
+    tied = _tied_by_learners(enrolments, _learner_labels(enrolments, resolution))
+    attached = _placed_by_visitors(_memberships(touches), tied, resolution)
+    placed = tied.withColumn("placed_by", F.lit("learners")).unionByName(
+        attached.withColumn("placed_by", F.lit("visitors")), allowMissingColumns=True
     )
-    merges, group_links = _merge_closest(links, resolution)
 
     learners = touches.groupBy("course_id").agg(F.count("enrolled_at").alias("learners"))
-    singletons = courses.join(learners, "course_id", "left").select(
-        "course_id",
-        "category",
-        or_zero("learners").alias("learners"),
-        F.col("course_id").alias("group"),
-    )
-    members = materialize(relabelled(singletons, ["group"], merges), "members")
-
-    inside = F.sum(F.when(F.col("a") == F.col("b"), F.col("weight")))
-    cohesion = group_links.groupBy(F.col("a").alias("group")).agg(
-        (inside / F.sum("weight")).alias("cohesion")
-    )
-    groups = members.groupBy("group").agg(
-        F.min(F.struct(-F.col("learners"), "course_id"))["course_id"].alias("community_id"),
-        F.count("*").alias("community_size"),
+    members = courses.join(learners, "course_id", "left").join(placed, "course_id", "left")
+    members = materialize(members.fillna(0, "learners"), "members")
+    precedence = F.struct("placed_by", -F.col("learners"), "course_id")
+    groups = members.groupBy("label").agg(
+        F.min_by("course_id", precedence).alias("name"),
+        F.count("*").alias("size"),
+        F.round(F.sum("inside") / F.sum("votes"), 6).alias("cohesion"),
     )
-    groups = materialize(groups.join(cohesion, "group", "left"), "communities")
-    return members.join(groups, "group").select(
+    return salted_join(members, groups, ["label"], "left").select(
         "course_id",
-        "community_id",
-        "community_size",
+        F.coalesce("name", "course_id").alias("community_id"),
+        F.coalesce("size", F.lit(1)).alias("community_size"),
         or_zero("cohesion").alias("cohesion"),
+        "placed_by",
         "category",
         "learners",
     )

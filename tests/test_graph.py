@@ -100,17 +100,26 @@ def test_walks_when_hot_sessions_are_split(spark, awkward_dir, tiny_slices):
     check_reach(spark, awkward_dir)
 
 
-def test_walks_over_a_graph_of_many_blocks(spark, sample_dir):
-    with setting(spark, flow.BLOCK_ROWS_SETTING, 300):
-        scores = dict(rows(graphs.course_navigation_rank(spark, sample_dir)))
-        assert scores == pytest.approx(page_rank(sample_dir), rel=1e-4)
-        check_reach(spark, sample_dir)
+@pytest.fixture
+def many_partitions(spark, no_broadcasts):
+    """Keep even a small graph spread over several tasks."""
+    with setting(spark, "spark.sql.adaptive.enabled", False):
+        with setting(spark, "spark.sql.shuffle.partitions", 3):
+            yield
 
 
-def test_reach_through_long_chains_tight_loops_and_dead_ends(spark):
+def test_walks_over_a_graph_in_many_partitions(spark, sample_dir, many_partitions):
+    scores = dict(rows(graphs.course_navigation_rank(spark, sample_dir)))
+    assert scores == pytest.approx(page_rank(sample_dir), rel=1e-6)
+    check_reach(spark, sample_dir)
+
+
+def test_reach_through_long_chains_tight_loops_and_dead_ends(spark, many_partitions):
+    maze = random.Random(0).choices([f"room{n}" for n in range(20)], k=10_000)
     log = [
         *walk("chain", [f"link{n}" for n in range(1500)], buys=True),
         *walk("loop", ["ping", "pong"] * 20_000, buys=True),
+        *walk("maze", maze, buys=True),
         *walk("reloads", ["again"] * 500, buys=True),
         *walk("lost", ["here", "there"] * 50, buys=False),
     ]
@@ -120,6 +129,11 @@ def test_reach_through_long_chains_tight_loops_and_dead_ends(spark):
     assert chances == pytest.approx(dict.fromkeys(chances, 1), rel=1e-5)
 
 
+def test_elimination_changes_no_chance(spark, awkward_dir, monkeypatch):
+    monkeypatch.setattr(flow, "PATIENCE", 0)
+    check_reach(spark, awkward_dir)
+
+
 def test_components_of_chains_and_hubs_that_span_many_tasks(spark):
     edges = [(f"chain{n:04}", f"chain{n + 1:04}") for n in range(300)]
     edges += [("hub", f"hub{n}") for n in range(300)] + [("pair1", "pair2"), ("pair2", "pair1")]
@@ -171,6 +185,25 @@ def test_planted_communities_are_found_despite_a_crawler(spark):
     assert all(name in keys for name, keys in members.items())
 
 
+def test_communities_ignore_enrolment_order_and_mark_mere_visits(spark):
+    topics = [[f"t{topic}-{n}" for n in range(5)] for topic in range(8)]
+    catalogue = frame(spark, "courses", map(course, [*sum(topics, []), "browsed", "unseen"]))
+
+    def found_with(seed: int) -> list[tuple]:
+        log = [
+            event(0, "enroll", at("2025-01-06") + timedelta(minutes=n), f"u{user}", course=key)
+            for user in range(24)
+            for n, key in enumerate(random.Random(seed + user).sample(topics[user % 8], 5))
+        ]
+        log += [event(0, "page_view", "2025-01-07", "u0", course="browsed")]
+        result = communities.course_communities(frame(spark, "event_log", log), catalogue)
+        return sorted(rows(result.select("course_id", "community_id", "placed_by")))
+
+    by_learners = [(key, topic[0], "learners") for topic in topics for key in topic]
+    expected = [("browsed", "t0-0", "visitors"), *by_learners, ("unseen", "unseen", None)]
+    assert found_with(1) == found_with(100) == expected
+
+
 def test_communities_foretell_other_users_better_than_categories(spark, large_sample_dir):
     events, courses = read_events(spark, large_sample_dir), read_courses(spark, large_sample_dir)
     is_held_out = F.pmod(F.xxhash64("user_id"), F.lit(5)) == 0
