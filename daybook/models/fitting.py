@@ -1,5 +1,6 @@
 """What the models share: the split by time, and regression that copes with very little data."""
 
+import math
 from collections.abc import Sequence
 from datetime import datetime, timedelta
 
@@ -28,16 +29,29 @@ def _vector(features: Sequence[Column]) -> Column:
 
 
 def fit_and_predict(
-    training: DataFrame, scored: DataFrame, features: Sequence[Column], label: str, family: str
+    training: DataFrame,
+    scored: DataFrame,
+    features: Sequence[Column],
+    label: str,
+    family: str,
+    *,
+    weight: Column | float = 1.0,
+    exposure: float | None = None,
 ) -> DataFrame:
     """Fit a ``binomial`` or ``poisson`` regression and add its ``prediction`` to ``scored``.
 
+    ``weight`` is how much each training row counts. ``exposure`` is how long its outcome was
+    watched, as a share of the time that is to be predicted. The model is then one of rates.
+
     Reweighted least squares needs only a handful of passes over the rows. If the training labels
     are all alike, or there are none, every row gets the same best guess.
     """
     examples, seen = materialize_measured(
         training.select(
-            _vector(features).alias("features"), F.col(label).cast("double").alias("label")
+            _vector(features).alias("features"),
+            F.col(label).cast("double").alias("label"),
+            F.lit(weight).alias("weight"),
+            F.lit(math.log(exposure or 1)).alias("offset"),
         ),
         "examples",
         rows=F.count("*"),
@@ -49,5 +63,10 @@ def fit_and_predict(
         guess = (total + 1) / (rows + 2) if family == "binomial" else total / max(rows, 1)
         return scored.withColumn("prediction", F.lit(guess))
 
-    model = GeneralizedLinearRegression(family=family, regParam=RIDGE, tol=1e-4).fit(examples)
-    return model.transform(scored.withColumn("features", _vector(features))).drop("features")
+    regression = GeneralizedLinearRegression(
+        family=family, regParam=RIDGE, tol=1e-4, weightCol="weight", offsetCol="offset"
+    )
+    if exposure is not None and family == "binomial":
+        regression.setLink("cloglog")
+    inputs = {"features": _vector(features), "offset": F.lit(0.0)}
+    return regression.fit(examples).transform(scored.withColumns(inputs)).drop(*inputs)

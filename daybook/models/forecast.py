@@ -12,18 +12,24 @@ from daybook.sources.workspace import materialize_measured
 
 WEEK_HOURS = 168
 
-# Traffic from longer ago than this says little about the present trend.
-MEMORY_HOURS = 12 * WEEK_HOURS
+# An hour of this age counts a quarter as much as the latest. None ever counts for nothing.
+FADING_HOURS = 12 * WEEK_HOURS
+
+# The trend is measured over this long, which lets the ridge penalty flatten it on a short history.
+TREND_HOURS = 8 * WEEK_HOURS
 
 # An hour with more than this many times the usual traffic of its time of day is a burst.
 BURST_FACTOR = 3
 
+# The weight of the hours of an outage, a day without any event.
+OUTAGE_WEIGHT = 0.01
+
 
 def traffic_forecast(events: DataFrame, zone: str = BUSINESS_ZONE) -> DataFrame:
     """The ``actual`` and the ``forecast`` events of each of the log's last 168 whole hours.
 
-    A Poisson regression is fitted to the hours before that week. It passes over outages, which are
-    days without any event, and over bursts, since neither says anything about the week to come.
+    One ridge Poisson regression is fitted to all hours before that week. Old hours, outages and
+    bursts weigh less, since they say less about the week to come.
     """
     spark = events.sparkSession
     hour = F.col("hour")
@@ -37,10 +43,9 @@ def traffic_forecast(events: DataFrame, zone: str = BUSINESS_ZONE) -> DataFrame:
         return small_table(spark, "hour_start timestamp, actual bigint, forecast double")
 
     week_start = span["last"] - WEEK_HOURS
-    first = max(span["first"], week_start - MEMORY_HOURS)
     start = F.timestamp_micros(hour * HOUR_US)
     hours = (
-        spark.range(min(first, week_start), span["last"], numPartitions=1)
+        spark.range(min(span["first"], week_start), span["last"])
         .toDF("hour")
         .join(counts, "hour", "left")
         .select(
@@ -52,18 +57,24 @@ def traffic_forecast(events: DataFrame, zone: str = BUSINESS_ZONE) -> DataFrame:
         )
     )
 
-    usual = F.median("actual").over(Window.partitionBy("time_of_day")) + 1
+    is_running = F.sum("actual").over(Window.partitionBy("day")) > 0
+    when_running = F.when(F.col("is_running"), F.col("actual"))
+    usual = or_zero(F.median(when_running).over(Window.partitionBy("time_of_day"))) + 1
     training = (
         hours.where(hour < week_start)
-        .withColumn("day_total", F.sum("actual").over(Window.partitionBy("day")))
-        .where(F.col("day_total") > 0)
+        .withColumn("is_running", is_running)
         .withColumn("burst_from", BURST_FACTOR * (usual + F.sqrt(usual)))
-        .where(F.col("actual") <= F.col("burst_from"))
     )
-    features = [F.col("time_of_day") == value for value in range(1, 24)]
-    if week_start - first >= 2 * WEEK_HOURS:
-        # It takes two weeks to tell the weekly rhythm from the trend.
-        features += [F.weekday("day") == value for value in range(1, 7)]
-        features.append((hour - week_start) / WEEK_HOURS)
-    week = fit_and_predict(training, hours.where(hour >= week_start), features, "actual", "poisson")
+    weight = (
+        F.when(F.col("is_running"), 1.0).otherwise(OUTAGE_WEIGHT)
+        * (F.col("burst_from") / F.greatest("burst_from", "actual")) ** 2
+        * (FADING_HOURS / (FADING_HOURS + week_start - hour)) ** 2
+    )
+    features = [
+        *(F.col("time_of_day") == value for value in range(24)),
+        *(F.weekday("day") == value for value in range(7)),
+        (hour - week_start) / TREND_HOURS,
+    ]
+    week = hours.where(hour >= week_start)
+    week = fit_and_predict(training, week, features, "actual", "poisson", weight=weight)
     return week.select("hour_start", "actual", F.col("prediction").alias("forecast"))

@@ -40,8 +40,10 @@ def _as_of(days: DataFrame, now: int, first_day: int) -> DataFrame:
 def return_prediction(events: DataFrame, cutoff: datetime | None = None) -> DataFrame:
     """Score each user known before ``cutoff`` for a page view from then on.
 
-    The model learns from the same question asked one week earlier, which the rows before the
-    cutoff can answer. The cutoff defaults to a week before the newest event.
+    The model learns each user's rate of visits from the same question asked earlier, which the rows
+    before the cutoff can answer: a week earlier, or halfway through a shorter history. The time for
+    which the answer was awaited is its exposure, so scores are for a full week either way. The
+    cutoff defaults to a week before the newest event.
     """
     since_cutoff = F.unix_micros("event_time") - to_micros(cutoff or log_end(events) - WEEK)
     days, span = materialize_measured(
@@ -53,7 +55,6 @@ def return_prediction(events: DataFrame, cutoff: datetime | None = None) -> Data
         first_day=F.min("day"),
     )
     first_day = span["first_day"] or 0
-    # A history of less than two weeks is split in the middle.
     rehearsal = max(-WEEK.days, first_day // 2)
     features = [
         F.log1p("days_away"),
@@ -66,5 +67,6 @@ def return_prediction(events: DataFrame, cutoff: datetime | None = None) -> Data
         features,
         "returned",
         "binomial",
+        exposure=max(-rehearsal, 1) / WEEK.days,
     )
     return scored.select("user_id", "returned", F.col("prediction").alias("score"))

@@ -1,5 +1,6 @@
 """Models are judged on the weeks that they did not see, and must not have peeked at them."""
 
+import random
 from collections import Counter, defaultdict
 from datetime import timedelta
 
@@ -212,6 +213,33 @@ def test_the_forecast_ignores_its_own_week_and_shrugs_off_a_burst(sample):
     assert with_burst("2025-01-08 20:00") == pytest.approx(calm, rel=0.05)
 
 
+def test_hours_of_any_age_reach_the_forecast(spark):
+    def forecast_total(early_rate: int) -> float:
+        per_hour = F.when(F.col("id") < 6 * 168, early_rate).otherwise(10)
+        events = spark.range(20 * 168).select(
+            F.explode(F.array_repeat(F.timestamp_seconds(F.col("id") * 3600), per_hour))
+        )
+        week = forecast.traffic_forecast(events.toDF("event_time"))
+        return week.agg(F.sum("forecast")).first()[0]
+
+    assert forecast_total(10) == pytest.approx(1680, rel=0.01)
+    assert forecast_total(30) < 0.9 * 1680
+
+
+def test_return_scores_are_for_a_whole_week_after_a_short_history(spark):
+    # Made-up users who each visit on a day with the same chance, for six days and then a week.
+    rng = random.Random(0)
+    log = [
+        event(0, "page_view", at("2025-01-01 12:00") + timedelta(days=day), f"u{user}")
+        for user in range(20_000)
+        for day in range(13)
+        if rng.random() < 0.12
+    ]
+    scored = returning.return_prediction(frame(spark, "event_log", log), at("2025-01-07"))
+    scored = to_pandas(scored)
+    assert scored.score.mean() == pytest.approx(scored.returned.mean(), rel=0.15)
+
+
 def test_a_log_without_history_is_forecast_as_nothing(spark):
     events = frame(spark, "event_log", [event(1, "signup", "2025-01-06")])
     week = rows(forecast.traffic_forecast(events))
