@@ -4,7 +4,7 @@ Spark's ``to_date``, ``hour`` and ``date_trunc`` follow the session's time zone.
 work on epoch microseconds instead, so a job gives the same answer in any session.
 """
 
-from datetime import UTC, datetime, timedelta
+from datetime import UTC, date, datetime, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -54,6 +54,25 @@ def local_day(time: Column | str = "event_time", zone: str = BUSINESS_ZONE) -> C
     return F.date_from_unix_date(floor_div(_wall_clock_micros(time, zone), DAY_US).cast("int"))
 
 
+def storage_day(time: Column | str = "event_time") -> Column:
+    """The business day under which an event is stored. ``time`` must not be null.
+
+    Stored days lie in the years 1 to 9999, which every reader can name. The first and the last also
+    hold the few valid instants that an offset carries beyond them.
+    """
+    return F.greatest(F.least(local_day(time), F.expr("DATE '9999-12-31'")), F.expr("DATE '0001'"))
+
+
+def day_literal(day: date) -> Column:
+    """A date literal that is right for any year."""
+    return F.date_from_unix_date(F.lit((day - _EPOCH.date()).days))
+
+
+def add_days(day: date, days: int) -> date:
+    """The day so many days later, or the end of the calendar if that comes first."""
+    return date.fromordinal(min(max(day.toordinal() + days, 1), date.max.toordinal()))
+
+
 def local_hour(time: Column | str = "event_time", zone: str = BUSINESS_ZONE) -> Column:
     """The hour of the day in ``zone``, 0 to 23."""
     return F.pmod(floor_div(_wall_clock_micros(time, zone), HOUR_US), F.lit(24)).cast("int")

@@ -1,19 +1,33 @@
 """Selecting events by time in ways that reach the scan, and the days that a log spans."""
 
 from collections.abc import Collection
-from datetime import date, datetime, timedelta
+from datetime import date, datetime
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from daybook.functions.calendar import from_micros, instant, local_day, midnight
+from daybook.functions.calendar import (
+    HOUR_US,
+    day_literal,
+    floor_div,
+    from_micros,
+    instant,
+    local_day,
+    midnight,
+    storage_day,
+)
 from daybook.functions.labels import partition_name
 from daybook.schema import BUSINESS_ZONE
 
+# A scan is told about this many stretches of time at most. The shortest gaps are read through.
+MAX_STRETCHES = 32
+
 
 def business_day(events: DataFrame) -> Column:
     """The business day of each event: the partition column of a stored table, else computed."""
-    return F.col("event_date") if "event_date" in events.columns else local_day()
+    return F.col("event_date") if "event_date" in events.columns else storage_day()
 
 
 def within(events: DataFrame, start: datetime | Column, end: datetime | Column) -> DataFrame:
@@ -23,10 +37,48 @@ def within(events: DataFrame, start: datetime | Column, end: datetime | Column)
     """
     start, end = (instant(edge) if isinstance(edge, datetime) else edge for edge in (start, end))
     if "event_date" in events.columns:
-        events = events.where(F.col("event_date").between(local_day(start), local_day(end)))
+        events = events.where(F.col("event_date").between(storage_day(start), storage_day(end)))
     return events.where(F.col("event_time").between(start, end))
 
 
+def _stretches(spans: DataFrame, start: str, end: str) -> list[tuple[int, int]]:
+    """A few disjoint stretches, in epoch microseconds, that cover all ``spans``.
+
+    However many spans there are, only one row per hour in which some start leaves the cluster.
+    """
+    first, last = F.unix_micros(start), F.unix_micros(end)
+    hourly = spans.groupBy(floor_div(first, HOUR_US)).agg(F.min(first), F.max(last)).collect()
+    if not hourly:
+        return []
+    (_, earliest, reach), *later = sorted(hourly)
+    gaps = []
+    for _, opens, closes in later:
+        if opens > reach:
+            gaps.append((reach, opens))
+        reach = max(reach, closes)
+    widest = sorted(gaps, key=lambda gap: gap[0] - gap[1])[: MAX_STRETCHES - 1]
+    edges = sorted([earliest, *(edge for gap in widest for edge in gap), reach])
+    return list(zip(edges[::2], edges[1::2]))
+
+
+def near_spans(events: DataFrame, spans: DataFrame, start: str, end: str) -> DataFrame:
+    """At least the events that lie in one of ``spans``, from its ``start`` to its ``end``.
+
+    This runs a small job over the spans and turns them into literal bounds, since only those let
+    Parquet skip row groups and pages, and a stored table skip days, between the spans as well.
+    """
+    stretches = [
+        [F.timestamp_micros(F.lit(edge)) for edge in edges]
+        for edges in _stretches(spans, start, end)
+    ]
+    never = F.lit(False)
+    if "event_date" in events.columns:
+        days = (F.col("event_date").between(*map(storage_day, edges)) for edges in stretches)
+        events = events.where(reduce(or_, days, never))
+    times = (F.col("event_time").between(*edges) for edges in stretches)
+    return events.where(reduce(or_, times, never))
+
+
 def before(events: DataFrame, cutoff: datetime) -> DataFrame:
     """The events strictly before ``cutoff``."""
     return events.where(F.col("event_time") < instant(cutoff))
@@ -36,10 +88,11 @@ def on_days(events: DataFrame, days: Collection[date]) -> DataFrame:
     """The events of these business days."""
     if not days:
         return events.limit(0)
-    first, after_last = F.lit(min(days)), F.lit(max(days) + timedelta(days=1))
-    time = F.col("event_time")
-    in_span = (time >= midnight(first)) & (time < midnight(after_last))
-    return events.where(in_span & business_day(events).isin(*days))
+    if min(days) > date.min:
+        events = events.where(F.col("event_time") >= midnight(day_literal(min(days))))
+    if max(days) < date.max:
+        events = events.where(F.col("event_time") < midnight(F.date_add(day_literal(max(days)), 1)))
+    return events.where(business_day(events).isin(*map(day_literal, days)))
 
 
 def distinct_days(rows: DataFrame, day: Column | None = None) -> list[date]:

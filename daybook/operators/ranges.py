@@ -4,6 +4,7 @@ A join of events to ranges would repeat each event once per range. Instead the t
 into slots, at a regular grain and at the ends of every range, so that a slot lies wholly inside
 or wholly outside each range. Events are aggregated per slot, and only those sums meet the ranges.
 
+The scan gets the ranges as literal bounds, and skips what lies outside and between them.
 Both joins are on equal time buckets. Nothing is assumed about the number of ranges: Spark
 broadcasts them if their size allows it and shuffles otherwise.
 """
@@ -15,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from daybook.functions.calendar import WEEK_US, floor_div, floor_to, instant
-from daybook.operators.periods import within
+from daybook.operators.periods import near_spans
 
 
 def single_range(spark: SparkSession, start: datetime, end: datetime) -> DataFrame:
@@ -71,13 +72,11 @@ def slot_totals(
     A slot appears as the ``event_time`` at which it starts. It never crosses a multiple of
     ``grain_us``, so the result can be summed further by any period that is made of such buckets.
     """
-    earliest = forward(ranges).agg(F.min("range_start")).scalar()
-    latest = forward(ranges).agg(F.max("range_end")).scalar()
     time = F.unix_micros("event_time")
     bucket = floor_to(time, grain_us)
     in_slot = (bucket == F.col("bucket")) & (time >= F.col("slot_from")) & (time < F.col("slot_to"))
     totals = (
-        within(events, earliest, latest)
+        near_spans(events, forward(ranges), "range_start", "range_end")
         .join(_cut_slots(ranges, grain_us), in_slot, "left")
         .groupBy(F.timestamp_micros(F.coalesce("slot_from", bucket)).alias("event_time"), *keys)
         .agg(*measures)

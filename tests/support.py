@@ -1,7 +1,9 @@
 """Building small inputs and comparing results."""
 
 from collections import Counter
+from collections.abc import Callable, Iterator
 from datetime import datetime, timedelta, timezone
+from itertools import takewhile
 from pathlib import Path
 
 import duckdb
@@ -93,3 +95,19 @@ def is_sorted_file(path: str, *columns: str) -> bool:
 def physical_plan(result: DataFrame) -> str:
     jvm = result.sparkSession._jvm
     return jvm.PythonSQLUtils.explainString(result._jdf.queryExecution(), "formatted")
+
+
+def rows_read(spark, action: Callable[[], object]) -> int:
+    """How many rows Spark's tasks read from files while ``action`` runs."""
+    context, gateway = spark.sparkContext._jsc.sc(), spark.sparkContext._gateway
+    no_quantiles = gateway.new_array(gateway.jvm.double, 0)
+
+    def newest_stages() -> Iterator:
+        context.listenerBus().waitUntilEmpty()
+        stages = context.statusStore().stageList(None, False, False, no_quantiles, None)
+        return (stages.apply(n) for n in range(stages.size()))
+
+    before = next((stage.stageId() for stage in newest_stages()), -1)
+    action()
+    since = takewhile(lambda stage: stage.stageId() > before, newest_stages())
+    return sum(stage.inputRecords() for stage in since)

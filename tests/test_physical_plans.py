@@ -2,6 +2,7 @@
 
 import re
 
+import pyarrow.parquet as pq
 import pytest
 
 from daybook.jobs.loading import load_once
@@ -10,7 +11,7 @@ from daybook.operators.ranges import single_range
 from daybook.plans import all_queries
 from daybook.sources.inputs import read_events
 from daybook.sources.tables import live_events
-from tests.support import at, physical_plan
+from tests.support import at, physical_plan, rows_read, write_inputs
 
 QUERIES = all_queries()
 ANALYTIC_MODULES = ("analyses", "dashboard", "behaviour", "quality", "estimates")
@@ -59,3 +60,32 @@ def test_time_ranges_prune_stored_days(spark, warehouse, awkward_dir):
     assert "GreaterThanOrEqual(event_time" in details(plan, "PushedFilters")
     saved = physical_plan(dashboard.range_activity(stored, single_range(spark, start, end)))
     assert "event_date" in details(saved, "PartitionFilters")
+
+
+@pytest.fixture(scope="module")
+def two_distant_ranges(tmp_path_factory, large_sample_dir):
+    """An input folder whose log has many row groups in time order, and the size of that log."""
+    hours = [("2024-12-10 20:00", "2024-12-10 21:00"), ("2025-01-17 20:00", "2025-01-17 21:00")]
+    ranges = [(number, at(start), at(end)) for number, (start, end) in enumerate(hours)]
+    folder = write_inputs(tmp_path_factory.mktemp("ranges"), dashboard_ranges=ranges)
+    log = pq.read_table(f"{large_sample_dir}/event_log.parquet").sort_by("event_time")
+    pq.write_table(log, f"{folder}/event_log.parquet", row_group_size=1000)
+    return folder, log.num_rows
+
+
+@pytest.mark.parametrize(
+    "name", [name for name in QUERIES if name.startswith("range_") and name != "range_new_visitors"]
+)
+def test_saved_ranges_skip_what_lies_outside_and_between_them(spark, two_distant_ranges, name):
+    folder, size = two_distant_ranges
+    result = QUERIES[name](spark, folder)
+    assert "GreaterThanOrEqual(event_time,2024" in details(physical_plan(result), "PushedFilters")
+    assert 0 < rows_read(spark, result.collect) < size / 30
+
+
+def test_more_ranges_than_stretches_lose_no_event(spark, sample_dir, monkeypatch):
+    monkeypatch.setattr(periods, "MAX_STRETCHES", 3)
+    events = read_events(spark, sample_dir)
+    purchases = events.where("event_type = 'purchase'")
+    nearby = periods.near_spans(events, purchases, "event_time", "event_time")
+    assert purchases.exceptAll(nearby).isEmpty() and nearby.count() < events.count()
