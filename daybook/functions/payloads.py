@@ -3,6 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from daybook.functions.calendar import DAY_US, MINUTE_US, SECOND_US, local_day
+
 # An RFC 3339 date-time: date, time, optional fraction, then Z or an offset.
 RFC_3339 = r"\A\d{4}-\d\d-\d\d[Tt]\d\d:\d\d:\d\d(\.\d+)?([Zz]|[+-]([01]\d|2[0-3]):[0-5]\d)\z"
 
@@ -49,16 +51,23 @@ def typed_member(document: Column, name: str, kind: str) -> Column:
 def rfc3339_instant(text: Column) -> Column:
     """The instant that RFC 3339 text names, or null for other text and impossible dates.
 
-    The offset is applied by hand, since Spark's cast accepts only those up to 18 hours.
+    The offset is applied by hand, since Spark's cast accepts only those up to 18 hours. A leap
+    second, which can only end a month in UTC, is read as the first second of the next month.
     """
-    upper = F.upper(text)
+    is_leap = text.substr(18, 2) == "60"
+    upper = F.upper(F.when(is_leap, F.overlay(text, F.lit("59"), 18)).otherwise(text))
     offset = F.right(upper, F.lit(6))
     minutes = offset.substr(2, 2).cast("long") * 60 + offset.substr(5, 2).cast("long")
-    shift_us = F.when(offset.startswith("-"), -minutes).otherwise(minutes) * 60_000_000
+    shift_us = F.when(offset.startswith("-"), -minutes).otherwise(minutes) * MINUTE_US
     wall_clock = F.concat(F.left(upper, F.length(upper) - 6), F.lit("Z")).try_cast("timestamp")
-    return F.when(
-        text.rlike(RFC_3339),
-        F.when(upper.endswith("Z"), upper.try_cast("timestamp")).otherwise(
-            F.timestamp_micros(F.unix_micros(wall_clock) - shift_us)
-        ),
+    micros = F.when(upper.endswith("Z"), F.unix_micros(upper.try_cast("timestamp"))).otherwise(
+        F.unix_micros(wall_clock) - shift_us
     )
+
+    def after_leap(time: Column) -> Column:
+        is_midnight = F.pmod(F.unix_micros(time), DAY_US) < SECOND_US
+        return F.when(is_midnight & (F.dayofmonth(local_day(time, "UTC")) == 1), time)
+
+    # Passing through an array lets the time be parsed once and used three times.
+    leap = F.transform(F.array(F.timestamp_micros(micros + SECOND_US)), after_leap)[0]
+    return F.when(text.rlike(RFC_3339), F.when(is_leap, leap).otherwise(F.timestamp_micros(micros)))

@@ -5,6 +5,7 @@ from contextlib import AbstractContextManager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from daybook.functions.outsized import SMALLEST_LIMIT, trimmed_object
 from daybook.functions.payloads import (
     has_member,
     parse_sealed,
@@ -29,11 +30,17 @@ def _with_document(messages: DataFrame) -> DataFrame:
     """Add ``document``, the parsed payload.
 
     It passes through a one-element ``explode``. Otherwise the optimizer would copy the parser into
-    every later filter, once for each member that the filter looks at.
+    every later filter, once for each member that the filter looks at. Only payloads that fail and
+    are long enough to have met one of the parser's limits are sent on for a second reading.
     """
-    payload = F.col("payload")
-    parsed = messages.withColumn("parsed", F.explode(F.array(parse_sealed(payload))))
-    return parsed.withColumn("document", sealed_object(F.col("parsed"), payload))
+    payload, document = F.col("payload"), F.col("document")
+    is_doubtful = document.isNull() & (F.octet_length(payload) > SMALLEST_LIMIT)
+    reread = F.try_parse_json(trimmed_object(F.when(is_doubtful, payload), EVENT_COLUMNS))
+    return (
+        messages.withColumn("document", F.explode(F.array(parse_sealed(payload))))
+        .withColumn("document", sealed_object(document, payload))
+        .withColumn("document", F.explode(F.array(F.coalesce(document, reread))))
+    )
 
 
 def with_event_time(messages: DataFrame) -> DataFrame:

@@ -72,6 +72,11 @@ def test_only_real_rfc_3339_instants_are_times(spark):
         "2025-01-23T23:00:00+23:00": midnight,
         "2025-01-23T00:00:00.5Z": midnight.replace(microsecond=500_000),
         "2025-01-23T09:00:00.1234569999+09:00": midnight.replace(microsecond=123_456),
+        "2016-12-31T23:59:60Z": datetime(2017, 1, 1, tzinfo=UTC),
+        "2017-01-01T08:59:60.5+09:00": datetime(2017, 1, 1, 0, 0, 0, 500_000, UTC),
+        "2025-01-23T23:59:60Z": None,
+        "2016-12-31T23:58:60Z": None,
+        "2016-12-31T23:59:61Z": None,
         "2025-02-29T00:00:00Z": None,
         "2025-01-23T24:00:00Z": None,
         "2025-01-23T00:60:00+09:00": None,
@@ -85,3 +90,19 @@ def test_only_real_rfc_3339_instants_are_times(spark):
     timed = with_event_time(messages(spark, [json.dumps({"event_time": t}) for t in expected]))
     times = [time for (time,) in rows(timed.orderBy("message_id").select("event_time"))]
     assert dict(zip(expected, times)) == expected
+
+
+def test_outsized_members_and_leap_seconds_are_accepted_by_both_readers(spark):
+    deep = "[" * 30_000 + '{"a":"]}\\""}' + "]" * 30_000
+    extras = [f',"deep":{deep}', ',"digits":' + "7" * 5000, f',"{"n" * 60_000}":1']
+    valid = [*map(payload, extras), payload(event_time="2016-12-31T23:59:60Z")]
+    broken = [payload(f',"deep":{deep[:-1]}'), payload(f',"deep":{deep.replace(":", ",")}')]
+    broken += [valid[0] + "{}", valid[1] + "]", valid[2][:-1], f"[{valid[0]}]"]
+    broken += [payload(extras[1] + ',"x":NaN')]
+    mistyped = [payload(',"amount":' + "7" * 5000), payload(f',"course_id":{deep}')]
+
+    received = messages(spark, valid + broken + mistyped)
+    stored = parse_messages(received).where("is_valid").select("payload", "user_id")
+    assert sorted(rows(stored)) == sorted((text, MEMBERS["user_id"]) for text in valid)
+    timed = with_event_time(received).where("event_time IS NOT NULL").select("payload")
+    assert sorted(text for (text,) in rows(timed)) == sorted(valid + mistyped)
