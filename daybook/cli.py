@@ -11,8 +11,8 @@ from zoneinfo import ZoneInfo
 from pyspark.sql import DataFrame, SparkSession
 
 from daybook.jobs import archiving, catalogue, compaction, deliveries, loading, reports, summaries
+from daybook.jobs.database_loading import load_database
 from daybook.operators.analyses import load_summary
-from daybook.operators.tiers import whole_history
 from daybook.operators.validation import InvalidRows
 from daybook.plans import all_queries
 from daybook.schema import BUSINESS_ZONE
@@ -23,6 +23,7 @@ from daybook.sources.database import EventDatabase
 from daybook.sources.inputs import read_courses, read_events, read_input, stream_input
 from daybook.sources.parquet import write_parquet
 from daybook.sources.tables import live_courses, live_events
+from daybook.sources.user_layout import UserLayout
 from daybook.sources.warehouse import Warehouse
 from daybook.sources.workspace import materialize
 from daybook.streaming import ingest, leaderboard, metrics, refunds, visitors, visits
@@ -52,12 +53,6 @@ def _moment(text: str) -> datetime:
     return moment if moment.tzinfo else moment.replace(tzinfo=ZoneInfo(BUSINESS_ZONE))
 
 
-def _history(warehouse: Warehouse) -> DataFrame:
-    """All events, those of retired days included, so that old users are not taken for new."""
-    live = archiving.restore_reopened_days(warehouse)
-    return whole_history(live_events(live), warehouse.archive.read())
-
-
 def _query(spark: SparkSession, options: Options) -> DataFrame:
     """Run one ready-made query over an input folder."""
     return all_queries()[options.name](spark, options.data)
@@ -74,7 +69,7 @@ def _load(spark: SparkSession, options: Options) -> DataFrame:
 def _sql(spark: SparkSession, options: Options) -> DataFrame:
     """Run a Spark SQL statement, in business time, over the views events and courses."""
     warehouse = Warehouse(spark, options.warehouse)
-    _history(warehouse).createOrReplaceTempView("events")
+    archiving.stored_history(warehouse).createOrReplaceTempView("events")
     live_courses(warehouse.live).createOrReplaceTempView("courses")
     return spark.sql(options.statement)
 
@@ -96,6 +91,24 @@ def _push(spark: SparkSession, options: Options) -> None:
     _database(spark, options).write(live_events(Warehouse(spark, options.warehouse).live))
 
 
+def _insert(spark: SparkSession, options: Options) -> DataFrame:
+    """Take delivered batches into existing database tables of events and courses."""
+    events = read_input(spark, options.data, "event_batches")
+    courses = read_input(spark, options.data, "course_batches")
+    return load_database(_database(spark, options), options.courses_table, events, courses)
+
+
+def _layout(spark: SparkSession, options: Options) -> None:
+    """Copy all events into a new folder that is laid out for reading one user's history."""
+    history = archiving.stored_history(Warehouse(spark, options.warehouse))
+    UserLayout(spark, options.layout).write(history)
+
+
+def _user(spark: SparkSession, options: Options) -> DataFrame:
+    """Read one user's events, in time order, from the folder that the layout command wrote."""
+    return UserLayout(spark, options.layout).read_user(options.user_id)
+
+
 def _deliver(spark: SparkSession, options: Options) -> DataFrame:
     """Take delivered batches into the live tables."""
     live = Warehouse(spark, options.warehouse).live
@@ -129,15 +142,12 @@ def _stream(spark: SparkSession, options: Options) -> None:
 
 def _archive(spark: SparkSession, options: Options) -> DataFrame:
     """Export the finished days that the archive lacks or holds wrongly."""
-    warehouse = Warehouse(spark, options.warehouse)
-    live = archiving.restore_reopened_days(warehouse)
-    return archiving.catch_up(warehouse.archive, live_events(live))
+    return archiving.catch_up(Warehouse(spark, options.warehouse))
 
 
 def _retire(spark: SparkSession, options: Options) -> DataFrame:
     """Drop the old live days that are safely archived."""
-    warehouse = Warehouse(spark, options.warehouse)
-    return archiving.retire_old_days(warehouse.live, warehouse.archive.read(), options.hot_days)
+    return archiving.retire_old_days(Warehouse(spark, options.warehouse), options.hot_days)
 
 
 def _compact(spark: SparkSession, options: Options) -> DataFrame:
@@ -157,22 +167,28 @@ def _analyze(spark: SparkSession, options: Options) -> DataFrame:
 def _report(spark: SparkSession, options: Options) -> DataFrame:
     """Publish the seven standard analyses."""
     warehouse = Warehouse(spark, options.warehouse)
-    events, courses = _history(warehouse), live_courses(warehouse.live)
+    events, courses = archiving.stored_history(warehouse), live_courses(warehouse.live)
     return reports.analysis_figures(reports.publish_analyses(warehouse.reports, events, courses))
 
 
 def _dashboard(spark: SparkSession, options: Options) -> DataFrame:
     """Publish the eight dashboard panels."""
     warehouse = Warehouse(spark, options.warehouse)
-    events, span = _history(warehouse), timedelta(days=options.days)
+    events, span = archiving.stored_history(warehouse), timedelta(days=options.days)
     published = reports.refresh_dashboard(warehouse.reports, events, options.end, span)
     return reports.dashboard_figures(published)
 
 
+def _ranges(spark: SparkSession, options: Options) -> DataFrame:
+    """Answer the eight panels for every saved range, over live and archived days."""
+    history = archiving.stored_history(Warehouse(spark, options.warehouse))
+    return reports.range_figures(history, read_input(spark, options.data, "dashboard_ranges"))
+
+
 def _summarise(spark: SparkSession, options: Options) -> None:
     """Refresh the tables of days, visitors, users and courses that are derived from the log."""
     warehouse = Warehouse(spark, options.warehouse)
-    history, store = _history(warehouse), warehouse.reports
+    history, store = archiving.stored_history(warehouse), warehouse.reports
     live = warehouse.live.snapshot()
     recent, courses = live_events(live), live_courses(live)
     summaries.refresh_daily_rollup(store, recent, live.days(tables.LIVE_EVENTS))
@@ -206,7 +222,9 @@ def _parser() -> argparse.ArgumentParser:
     add(_query, "data").add_argument("name", choices=sorted(all_queries()))
     add(_load, "data", "warehouse").add_argument("--table", default="events")
     add(_sql, "warehouse").add_argument("statement")
-    for transfer in (add(_pull, "warehouse"), add(_push, "warehouse")):
+    insert = add(_insert, "data")
+    insert.add_argument("--courses-table", default="courses")
+    for transfer in (add(_pull, "warehouse"), add(_push, "warehouse"), insert):
         transfer.add_argument("--url", required=True, help="the JDBC address of the database")
         transfer.add_argument("--table", default="events")
         transfer.add_argument("--properties", type=Path, help="a JSON file with user and password")
@@ -225,6 +243,9 @@ def _parser() -> argparse.ArgumentParser:
     dashboard = add(_dashboard, "warehouse")
     dashboard.add_argument("--days", type=float, default=reports.DASHBOARD_SPAN.days)
     dashboard.add_argument("--end", type=_moment, help="by default the time of the newest event")
+    add(_ranges, "data", "warehouse")
+    add(_layout, "warehouse", "layout")
+    add(_user, "layout").add_argument("user_id")
     add(_summarise, "warehouse")
     add(_unused, "warehouse")
     return parser

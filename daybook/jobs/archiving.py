@@ -3,27 +3,24 @@
 These jobs decide day by day, on one row count per day; the rows themselves stay in the cluster.
 """
 
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from daybook.functions.calendar import add_days
 from daybook.functions.labels import byte_size, partition_name
 from daybook.functions.measures import exact_ratio, or_zero, total_of
 from daybook.jobs.compaction import fragmented_days
 from daybook.operators.periods import on_days
-from daybook.operators.tiers import count_tiers, proven_days
+from daybook.operators.tiers import count_tiers, proven_days, whole_history
 from daybook.session import small_table
-from daybook.sources.archive import Archive
-from daybook.sources.store import Change, Snapshot, Store, Table
-from daybook.sources.tables import LIVE_EVENTS, add_events, live_events
+from daybook.sources.store import Snapshot, Table
+from daybook.sources.tables import LIVE_EVENTS, live_events, note_retired, reopen_days, retired_days
 from daybook.sources.warehouse import Warehouse
 
 HOT_DAYS = 7
 
-# The note in which the live store lists the days whose rows are now in the archive alone.
-RETIRED_DAYS = "retired days"
-
 SIZE_REPORT = Table(
     "size_report",
     "name string, row_count bigint, table_bytes bigint, archive_bytes bigint, ratio double, "
@@ -31,41 +28,36 @@ SIZE_REPORT = Table(
 )
 
 
-def _retired_days(snapshot: Snapshot) -> set[date]:
-    return set(map(date.fromisoformat, snapshot.notes.get(RETIRED_DAYS, [])))
-
-
-def _note_retired(change: Change, days: set[date]) -> None:
-    change.note(RETIRED_DAYS, sorted(day.isoformat() for day in days))
-
-
 def restore_reopened_days(warehouse: Warehouse) -> Snapshot:
-    """Bring back from the archive the retired days on which late events have arrived since.
+    """A snapshot of the live tables in which every day is whole.
 
-    Exports and reports take a day from the live table as soon as that has any row of it. Call this
-    before them, or the few late rows would stand in for the whole day. Returns a snapshot of the
-    live tables in which every day is whole.
+    Loaders restore the retired days that they add to. This also catches the rows that one added
+    while their day was being retired.
     """
     with warehouse.live.change() as change:
-        retired = _retired_days(change.before)
-        if reopened := retired.intersection(change.before.days(LIVE_EVENTS)):
-            add_events(change, on_days(warehouse.archive.read(), reopened))
-            _note_retired(change, retired - reopened)
+        reopen_days(change)
     return change.after
 
 
+def stored_history(warehouse: Warehouse) -> DataFrame:
+    """The events of both tiers, each day from one of them. Archived days are read in place."""
+    live = restore_reopened_days(warehouse)
+    return whole_history(live_events(live), warehouse.archive.read(), live.days(LIVE_EVENTS))
+
+
 def export_live_days(warehouse: Warehouse) -> None:
     """Archive every live day. Unless some are fragmented, this takes no shuffle."""
     live = restore_reopened_days(warehouse)
     warehouse.archive.export(live_events(live), rebalance=bool(fragmented_days(live)))
 
 
-def catch_up(archive: Archive, live: DataFrame) -> DataFrame:
+def catch_up(warehouse: Warehouse) -> DataFrame:
     """Export the finished days that the archive lacks or holds wrongly, and no others.
 
     The day of the newest event is still open and is left for a later run. Returns one row per day
     of either tier: the ``action`` taken, and the rows and amount that the archive now holds.
     """
+    archive, live = warehouse.archive, live_events(restore_reopened_days(warehouse))
     archived = archive.read()
     live_rows, archive_rows = count_tiers(live, archived)
     open_day = max(live_rows, default=None)
@@ -93,20 +85,21 @@ def catch_up(archive: Archive, live: DataFrame) -> DataFrame:
     return report.join(held, "day", "left").fillna(0)
 
 
-def retire_old_days(live: Store, archived: DataFrame, hot_days: int = HOT_DAYS) -> DataFrame:
+def retire_old_days(warehouse: Warehouse, hot_days: int = HOT_DAYS) -> DataFrame:
     """Drop the days before the last ``hot_days`` whose archived copy is proven complete.
 
     A dropped day leaves the table at once; ``Store.unused_folders`` then lists its files. Returns
     one row per day: its ``outcome`` (hot, dropped or blocked) and its rows before and after.
     """
+    live, archived = warehouse.live, warehouse.archive.read()
     with live.change(allow_appends=True) as change:
         events = live_events(change.before)
         live_rows, archive_rows = count_tiers(events, archived)
-        last_old_day = max(live_rows, default=date.max) - timedelta(days=hot_days)
+        last_old_day = add_days(max(live_rows, default=date.max), -hot_days)
         old = {day: rows for day, rows in live_rows.items() if day <= last_old_day}
         dropped = proven_days(events, archived, old, archive_rows)
         change.drop(LIVE_EVENTS, dropped)
-        _note_retired(change, _retired_days(change.before) | dropped)
+        note_retired(change, retired_days(change.before) | dropped)
 
     outcomes = [
         (day, "dropped" if day in dropped else "blocked" if day in old else "hot", rows)

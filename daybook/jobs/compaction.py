@@ -1,6 +1,8 @@
 """Rewriting the many small files that micro-batches leave into few large ones."""
 
-from collections.abc import Iterable
+import math
+from collections import Counter
+from collections.abc import Callable, Iterable
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -8,12 +10,17 @@ from pyspark.sql import functions as F
 
 from daybook.functions.measures import total_of
 from daybook.operators.periods import rows_per_day
+from daybook.sources.files import Folder
 from daybook.sources.store import Change, Snapshot, Store, Table
 from daybook.sources.tables import LIVE_EVENTS, live_events
 
 # A day of up to this many events becomes one file, of roughly 100 MB.
 ROWS_PER_FILE = 2_000_000
 
+# Streams merge this many folders at once. Their size classes grow by that factor from this size.
+FAN_IN = 8
+SMALL_BYTES = 16 * 1024
+
 
 def fragmented_days(snapshot: Snapshot) -> list[date]:
     """The days whose events were stored by more than one write."""
@@ -54,6 +61,35 @@ def compact_table(store: Store, table: Table) -> None:
             change.replace(table, change.before.read(table).hint("rebalance"))
 
 
+def _size_class(folder: Folder) -> int:
+    return int(math.log(max(folder.size() / SMALL_BYTES, 1), FAN_IN))
+
+
+def merge_small_writes(
+    change: Change, table: Table, combine: Callable[[DataFrame], DataFrame] | None = None
+) -> None:
+    """Where this change has written to ``table``, merge each ``FAN_IN`` folders of similar size.
+
+    A stream that calls this keeps a few dozen folders a day, however many micro-batches it runs.
+    A row is rewritten only when its folder grows several times over, never for a small neighbour.
+    ``combine`` may condense the rows of the merged folders.
+    """
+    base = change.after.root.child(table.name)
+    written = set(change.after.folders_of(table)) - set(change.before.folders_of(table))
+    touched = Snapshot(change.after.root, folders={table.name: list(written)})
+    merged = set()
+    for days in [[day] for day in touched.days(table)] if table.day_column else [None]:
+        if len(folders := change.after.folders_of(table, days)) >= FAN_IN:
+            classes = {folder: _size_class(base.child(folder)) for folder in folders}
+            counts = Counter(classes.values())
+            merged |= {folder for folder in folders if counts[classes[folder]] >= FAN_IN}
+    if merged:
+        rows = Snapshot(change.after.root, folders={table.name: sorted(merged)}).read(table)
+        rows = combine(rows) if combine else rows
+        change.drop_folders(table, merged)
+        change.append(table, rows if table.day_column else rows.hint("rebalance"))
+
+
 def compaction_report(change: Change) -> DataFrame:
     """Per day, control totals of the table after a compaction, and its files before and after."""
 

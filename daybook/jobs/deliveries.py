@@ -20,36 +20,46 @@ from daybook.operators.validation import (
     valid_events,
 )
 from daybook.session import run_together
-from daybook.sources.store import Store, Table
+from daybook.sources.store import Snapshot, Store, Table
 from daybook.sources.tables import (
     LIVE_COURSES,
     LIVE_EVENTS,
     QUARANTINED_EVENTS,
-    STORED_BATCHES,
+    TAKEN_ROWS,
     add_events,
+    kept_events,
     live_events,
 )
 from daybook.sources.workspace import materialize
 
 
+def _not_yet_taken(snapshot: Snapshot, event_batches: DataFrame) -> DataFrame:
+    """The delivered rows that no job has taken in. Only their own range of ids is looked up."""
+    if not snapshot.folders_of(TAKEN_ROWS):
+        return event_batches
+    first, last = event_batches.agg(F.min("row_id"), F.max("row_id")).first()
+    taken = snapshot.read(TAKEN_ROWS).where(F.col("row_id").between(first, last))
+    return event_batches.join(taken, taken.columns, "left_anti")
+
+
 def append_batches(live: Store, event_batches: DataFrame, course_batches: DataFrame) -> DataFrame:
     """Append each delivery of events and courses, or nothing of it if any of its rows is bad.
 
-    The ids of stored batches are published with their rows, so a rerun stores none twice. Returns
+    The ids of the rows taken are published with them, so a rerun stores none twice. Returns
     one row per delivered batch: its verdict, and the rows that the live tables hold from it.
     """
     verdicts = materialize(judge_batches(event_batches, course_batches), "batch_verdicts")
     with live.change() as change:
         accepted = verdicts.where("accepted").select("batch_id")
-        due = accepted.join(change.before.read(STORED_BATCHES), "batch_id", "left_anti")
-        events = as_stored(salted_join(event_batches, due, ["batch_id"], "left_semi"))
-        courses = salted_join(course_batches, due, ["batch_id"], "left_semi")
+        due = _not_yet_taken(change.before, event_batches)
+        events = as_stored(salted_join(due, accepted, ["batch_id"], "left_semi"))
+        courses = salted_join(course_batches, accepted, ["batch_id"], "left_semi")
         run_together(
             live.spark,
             [
                 lambda: add_events(change, events),
                 lambda: add_new_courses(change, courses),
-                lambda: change.append(STORED_BATCHES, due),
+                lambda: change.append(TAKEN_ROWS, events),
             ],
         )
 
@@ -65,18 +75,18 @@ def append_batches(live: Store, event_batches: DataFrame, course_batches: DataFr
 def quarantine_bad_events(live: Store, event_batches: DataFrame) -> None:
     """Append the valid rows and keep each bad one, unchanged, with the columns at fault.
 
-    Batches that were taken in before are passed over, so a rerun stores no row twice.
+    Rows that were taken in before are passed over, so each row lands in exactly one place.
     """
     rules = event_rules()
     with live.change() as change:
-        due = event_batches.join(change.before.read(STORED_BATCHES), "batch_id", "left_anti")
+        due = _not_yet_taken(change.before, event_batches)
         bad = due.where(~is_valid(rules)).withColumn("bad_columns", bad_columns(rules))
         run_together(
             live.spark,
             [
                 lambda: add_events(change, valid_events(due)),
                 lambda: change.append(QUARANTINED_EVENTS, bad),
-                lambda: change.append(STORED_BATCHES, due.select("batch_id").distinct()),
+                lambda: change.append(TAKEN_ROWS, due),
             ],
         )
 
@@ -84,16 +94,19 @@ def quarantine_bad_events(live: Store, event_batches: DataFrame) -> None:
 def merge_events(live: Store, event_batches: DataFrame) -> DataFrame:
     """Insert each valid delivered event whose id is not stored on any day, once.
 
-    New files are added to the days that gain rows, and no stored file changes. Returns one row per
-    stored day: its rows before, inserted and after, and the sum of its amounts.
+    Ids are looked up in retired days too, and such a day is restored if it gains a row. No stored
+    file changes. Returns one row per day, live or retired: its rows before, inserted and after, and
+    the sum of its amounts.
     """
     arrivals = materialize(
         first_per_key(valid_events(event_batches), ["event_id"], ["row_id"]), "arrivals"
     )
     with live.change() as change:
-        stored = live_events(change.before)
+        stored = kept_events(change.before)
         stored_ids = stored.select(F.lower("event_id").alias("event_id"))
         added = add_events(change, not_yet_stored(arrivals, stored_ids, ["event_id"]))
+        if added.has_rows(LIVE_EVENTS):
+            change.append(TAKEN_ROWS, added.read(LIVE_EVENTS))
     return (
         stored.withColumn("is_new", F.lit(False))
         .unionByName(live_events(added).withColumn("is_new", F.lit(True)))

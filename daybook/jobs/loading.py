@@ -11,7 +11,7 @@ from daybook.jobs.catalogue import add_new_courses
 from daybook.jobs.reports import LOAD_SUMMARY, publish_load_report
 from daybook.operators.validation import as_stored, course_rules, event_rules, require_valid
 from daybook.session import run_together
-from daybook.sources.catalog import refresh_statistics
+from daybook.sources.catalog import has_statistics, refresh_statistics
 from daybook.sources.store import Snapshot, Store
 from daybook.sources.tables import LIVE_EVENTS, add_events, live_events
 from daybook.sources.warehouse import Warehouse
@@ -61,7 +61,7 @@ def load_and_archive(
     loaded = load_once(warehouse.live, events, courses)
     snapshot = warehouse.live.snapshot()
     steps = [lambda: export_live_days(warehouse)]
-    if loaded or not warehouse.spark.catalog.tableExists(table_name):
+    if not has_statistics(snapshot, table_name):
         steps.append(lambda: refresh_statistics(snapshot, table_name))
     if loaded or not warehouse.reports.snapshot().folders_of(LOAD_SUMMARY):
         steps.append(lambda: publish_load_report(warehouse.reports, live_events(snapshot)))

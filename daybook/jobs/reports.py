@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from daybook.functions.calendar import local_day, local_hour
+from daybook.functions.measures import total_of
 from daybook.operators import analyses, dashboard
 from daybook.operators.periods import latest_event_time, within
 from daybook.operators.ranges import single_range
@@ -66,13 +67,18 @@ def _publish(store: Store, results: Mapping[Table, DataFrame]) -> Snapshot:
 
 def publish_load_report(store: Store, events: DataFrame) -> None:
     """Save and log what a load brought: its row count, time span and mix of types."""
-    published = _publish(
-        store,
-        {
-            LOAD_SUMMARY: analyses.load_summary(events),
-            LOAD_TYPE_SHARE: analyses.event_type_share(events),
-        },
+    first, last = "first_event_time", "last_event_time"
+    by_type = events.groupBy("event_type").agg(
+        F.count("*").alias("events"),
+        F.min("event_time").alias(first),
+        F.max("event_time").alias(last),
     )
+    by_type = materialize(by_type, "load_report")
+    summary = by_type.agg(
+        total_of("events").alias("total"), F.min(first).alias(first), F.max(last).alias(last)
+    )
+    results = {LOAD_SUMMARY: summary, LOAD_TYPE_SHARE: analyses.event_type_share(by_type)}
+    published = _publish(store, results)
     if log.isEnabledFor(logging.INFO):
         [summary] = published.read(LOAD_SUMMARY).toArrow().to_pylist()
         log.info("loaded %(total)d events, %(first_event_time)s to %(last_event_time)s", summary)
@@ -127,13 +133,14 @@ def refresh_dashboard(
     return _publish(store, {PANELS[name]: rows for name, rows in results.items()})
 
 
-def _figures(rows: DataFrame, row_key: Column) -> DataFrame:
+def _figures(rows: DataFrame, row_key: Column, *kept: str) -> DataFrame:
     """One row for every count, sum and rate in ``rows``: ``row_key``, ``measure`` and ``value``."""
-    measures = [name for name, kind in rows.dtypes if kind in ("bigint", "double")]
+    measures = [name for name, kind in rows.drop(*kept).dtypes if kind in ("bigint", "double")]
     return rows.select(
+        *kept,
         row_key.cast("string").alias("row_key"),
         *[F.col(name).cast("decimal(38,2)") for name in measures],
-    ).unpivot("row_key", measures, "measure", "value")
+    ).unpivot([*kept, "row_key"], measures, "measure", "value")
 
 
 def _stacked(label: str, parts: Mapping[str, DataFrame]) -> DataFrame:
@@ -147,18 +154,44 @@ def analysis_figures(snapshot: Snapshot) -> DataFrame:
     return _stacked("analysis", {name: _figures(rows, rows[0]) for name, rows in tables.items()})
 
 
-def dashboard_figures(snapshot: Snapshot) -> DataFrame:
-    """All saved panels as one long table of ``panel``, ``row_key``, ``measure``, ``value``."""
-    tables = {name: snapshot.read(table) for name, table in PANELS.items()}
+def _panel_figures(panels: Mapping[str, DataFrame], day_key: str, *kept: str) -> DataFrame:
     hour_label = F.format_string("%s %02d", local_day("time").cast("string"), local_hour("time"))
-    hourly = tables.pop("hourly").select(
+    hourly = panels["hourly"].select(
+        *kept,
         hour_label.alias("row_key"),
         F.col("metric").alias("measure"),
         F.col("value").cast("decimal(38,2)"),
     )
-    keys = {"daily_revenue": "day_label", "type_counts": "event_type", "top_users": "user_id"}
+    keys = {"daily_revenue": day_key, "type_counts": "event_type", "top_users": "user_id"}
     parts = {
-        name: _figures(rows, F.col(keys[name]) if name in keys else F.lit("all"))
-        for name, rows in tables.items()
+        name: _figures(rows, F.col(keys[name]) if name in keys else F.lit("all"), *kept)
+        for name, rows in panels.items()
+        if name != "hourly"
     }
     return _stacked("panel", {**parts, "hourly": hourly})
+
+
+def dashboard_figures(snapshot: Snapshot) -> DataFrame:
+    """All saved panels as one long table of ``panel``, ``row_key``, ``measure``, ``value``."""
+    panels = {name: snapshot.read(table) for name, table in PANELS.items()}
+    return _panel_figures(panels, "day_label")
+
+
+def range_figures(events: DataFrame, ranges: DataFrame) -> DataFrame:
+    """The eight panels of every range as one long table, as in :func:`dashboard_figures`.
+
+    Six panels share one scan. Only the new visitors read days that no range touches.
+    """
+    activity = materialize(dashboard.range_activity(events, ranges), "activity")
+    panels = {
+        "total": dashboard.total_events(activity, ranges),
+        "error_rate": dashboard.error_rate(activity, ranges),
+        "new_visitors": dashboard.new_visitors(events, ranges),
+        "net_revenue": dashboard.net_revenue(activity, ranges),
+        "hourly": dashboard.series_by_type(activity),
+        "daily_revenue": dashboard.revenue_bars(activity),
+        "type_counts": dashboard.type_counts(activity),
+        "top_users": dashboard.top_users(events, ranges),
+    }
+    figures = _panel_figures(panels, "day", "range_id")
+    return figures.select("range_id", "panel", "row_key", "measure", "value")

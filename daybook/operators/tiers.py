@@ -6,7 +6,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from daybook.functions.calendar import local_day
+from daybook.functions.calendar import day_literal, storage_day
 from daybook.functions.measures import count_of, net_amount, or_zero, total_of
 from daybook.operators.analyses import first_visits, new_visitors_per_day
 from daybook.operators.periods import business_day, distinct_days, on_days, rows_per_day
@@ -30,7 +30,7 @@ def _surplus(live: DataFrame, archive: DataFrame, days: Collection[date]) -> Dat
         .groupBy(*EVENT_COLUMNS)
         .agg(F.sum("sign").alias("balance"))
         .where(balance != 0)
-        .groupBy(local_day().alias("day"))
+        .groupBy(storage_day().alias("day"))
         .agg(
             total_of(F.when(balance > 0, balance)).alias("missing_rows"),
             total_of(F.when(balance < 0, -balance)).alias("extra_rows"),
@@ -86,14 +86,20 @@ def proven_days(
     return candidates - set(distinct_days(_surplus(live, archive, candidates), F.col("day")))
 
 
-def whole_history(live: DataFrame, archive: DataFrame) -> DataFrame:
-    """The events of both tiers with their ``tier``. A day with any live row is taken from there."""
+def whole_history(
+    live: DataFrame, archive: DataFrame, live_days: Collection[date] | None = None
+) -> DataFrame:
+    """The events of both tiers with their ``tier``. A day with any live row is taken from there.
+
+    Finding those days takes a scan, unless the caller knows them.
+    """
 
     def labelled(events: DataFrame, tier: str) -> DataFrame:
         day = business_day(events).alias("event_date")
         return events.select(*EVENT_COLUMNS, day, F.lit(tier).alias("tier"))
 
-    archived_only = archive.where(~business_day(archive).isin(distinct_days(live)))
+    live_days = distinct_days(live) if live_days is None else live_days
+    archived_only = archive.where(~business_day(archive).isin(*map(day_literal, live_days)))
     return labelled(live, "live").unionByName(labelled(archived_only, "archive"))
 
 

@@ -2,7 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from daybook.functions.measures import is_type
 from daybook.jobs import reports
+from daybook.jobs.archiving import stored_history
+from daybook.jobs.loading import load_once
 from daybook.operators import dashboard
 from daybook.sources.inputs import read_events, read_input
 from daybook.sources.warehouse import fresh_warehouse
@@ -33,7 +36,9 @@ def range_new_visitors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def range_net_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Purchases minus refunds in each saved range."""
-    return dashboard.net_revenue(_activity(spark, data_dir), _ranges(spark, data_dir))
+    payments = read_events(spark, data_dir).where(is_type("purchase", "refund"))
+    ranges = _ranges(spark, data_dir)
+    return dashboard.net_revenue(dashboard.range_activity(payments, ranges), ranges)
 
 
 def range_hourly_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,3 +75,11 @@ def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save all eight panels for the last seven days as tables, and list every figure in them."""
     store = fresh_warehouse(spark).reports
     return reports.dashboard_figures(reports.refresh_dashboard(store, read_events(spark, data_dir)))
+
+
+def tiered_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All eight panels of every saved range, over the live table and the archive together."""
+    warehouse = fresh_warehouse(spark)
+    load_once(warehouse.live, read_events(spark, data_dir), validate=False)
+    warehouse.archive.export(read_input(spark, data_dir, "event_archive"))
+    return reports.range_figures(stored_history(warehouse), _ranges(spark, data_dir))

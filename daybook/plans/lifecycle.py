@@ -1,23 +1,25 @@
 """The upkeep of stored days: layout, statistics, compaction, archiving and retirement."""
 
 from datetime import date, timedelta
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from daybook.functions.calendar import add_days, day_literal, local_day
 from daybook.functions.labels import partition_name
 from daybook.jobs import archiving, compaction
+from daybook.jobs.deliveries import merge_events
 from daybook.jobs.loading import load_once
 from daybook.operators import periods, tiers
 from daybook.operators.analyses import load_summary
 from daybook.schema import EVENT_COLUMNS
 from daybook.sources import catalog
-from daybook.sources.archive import Archive
 from daybook.sources.inputs import read_events, read_input
-from daybook.sources.tables import LIVE_EVENTS, add_events, live_events, read_day
+from daybook.sources.tables import LIVE_EVENTS, add_events, live_events, read_day, retired_days
 from daybook.sources.user_layout import UserLayout
 from daybook.sources.warehouse import Warehouse, fresh_warehouse
-from daybook.sources.workspace import fresh_name, fresh_path
+from daybook.sources.workspace import fresh_name, fresh_path, materialize
 
 
 def _archived(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,10 +32,16 @@ def _warehouse_with_log(spark: SparkSession, data_dir: str) -> Warehouse:
     return warehouse
 
 
-def _archive_with_earlier_exports(spark: SparkSession, data_dir: str) -> Archive:
-    archive = fresh_warehouse(spark).archive
-    archive.export(_archived(spark, data_dir))
-    return archive
+def _warehouse_with_both_tiers(spark: SparkSession, data_dir: str) -> Warehouse:
+    warehouse = _warehouse_with_log(spark, data_dir)
+    warehouse.archive.export(_archived(spark, data_dir))
+    return warehouse
+
+
+def _user_layout(spark: SparkSession, data_dir: str) -> UserLayout:
+    layout = UserLayout(spark, fresh_path(spark, "user_layout"))
+    layout.write(read_events(spark, data_dir))
+    return layout
 
 
 def day_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,7 +53,7 @@ def scan_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the log and read its last finished day in time order, opening no other."""
     snapshot = _warehouse_with_log(spark, data_dir).live.snapshot()
     open_day = max(snapshot.days(LIVE_EVENTS), default=date.max)
-    return read_day(snapshot, open_day - timedelta(days=1))
+    return read_day(snapshot, add_days(open_day, -1))
 
 
 def recent_events(spark: SparkSession, data_dir: str, hours: int = 48) -> DataFrame:
@@ -67,10 +75,9 @@ def analyze_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def time_user_layout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the log by day and user bucket, and list where each user's events of each day lie."""
-    layout = UserLayout(spark, fresh_path(spark, "user_layout"))
-    layout.write(read_events(spark, data_dir))
     return (
-        layout.read()
+        _user_layout(spark, data_dir)
+        .read()
         .groupBy(F.col("event_date").alias("day"), "user_id", "bucket")
         .agg(
             F.count("*").alias("events"),
@@ -80,6 +87,26 @@ def time_user_layout(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def user_history(spark: SparkSession, data_dir: str, user_id: str | None = None) -> DataFrame:
+    """Store the log by day and user bucket, and read one user's history from that user's bucket.
+
+    Without a ``user_id``, the users with the most and with the fewest events are looked up.
+    """
+    layout, lookups = _user_layout(spark, data_dir), {"given": user_id}
+    if user_id is None:
+        counts = read_events(spark, data_dir).groupBy("user_id").count()
+        extremes = (
+            F.min_by("user_id", F.struct(sign * F.col("count"), "user_id")).alias(name)
+            for name, sign in (("most", -1), ("fewest", 1))
+        )
+        lookups = counts.agg(*extremes).first().asDict()
+    histories = (
+        layout.read_user(user).select(F.lit(name).alias("lookup"), "*")
+        for name, user in lookups.items()
+    )
+    return reduce(DataFrame.union, histories).withColumn("event_date", local_day())
+
+
 def compact_days(spark: SparkSession, data_dir: str, appends: int = 4) -> DataFrame:
     """Store the whole log in several appends, compact it, and count files before and after."""
     live, events = fresh_warehouse(spark).live, read_events(spark, data_dir)
@@ -92,7 +119,8 @@ def compact_days(spark: SparkSession, data_dir: str, appends: int = 4) -> DataFr
 
 def archive_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export every day of the log over its earlier export, and return the whole archive."""
-    archive = _archive_with_earlier_exports(spark, data_dir)
+    archive = fresh_warehouse(spark).archive
+    archive.export(_archived(spark, data_dir))
     archive.export(read_events(spark, data_dir))
     return archive.read().select(partition_name(F.col("event_date")).alias("name"), *EVENT_COLUMNS)
 
@@ -111,14 +139,35 @@ def verify_archive(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def archive_catch_up(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the finished days that are missing or stale, and say what was done with each day."""
-    archive = _archive_with_earlier_exports(spark, data_dir)
-    return archiving.catch_up(archive, read_events(spark, data_dir))
+    return archiving.catch_up(_warehouse_with_both_tiers(spark, data_dir))
 
 
 def retire_old_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the log and drop the old days whose archived copy is proven complete."""
-    live = _warehouse_with_log(spark, data_dir).live
-    return archiving.retire_old_days(live, _archived(spark, data_dir))
+    return archiving.retire_old_days(_warehouse_with_both_tiers(spark, data_dir))
+
+
+def reopen_retired_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Retire all finished days, merge the delivered events, export again, and report each day."""
+    warehouse = _warehouse_with_log(spark, data_dir)
+    archiving.catch_up(warehouse)
+    archiving.retire_old_days(warehouse, hot_days=1)
+    retired = retired_days(warehouse.live.snapshot())
+
+    merged = merge_events(warehouse.live, read_input(spark, data_dir, "event_batches"))
+    # The report reads archived files that the next export replaces.
+    merged = materialize(merged, "merge_report")
+    exported = archiving.catch_up(warehouse)
+
+    live = warehouse.live.snapshot()
+    reopened = F.col("day").isin(*map(day_literal, retired - retired_days(live)))
+    live_rows = live_events(live).groupBy(F.col("event_date").alias("day")).count()
+    return (
+        merged.select("day", reopened.alias("reopened"), "rows_before", "inserted")
+        .join(live_rows.withColumnRenamed("count", "live_rows"), "day", "left")
+        .join(exported.drop("action"), "day")
+        .fillna(0)
+    )
 
 
 def tiered_daily_metrics(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from daybook.functions.calendar import local_day
+from daybook.functions.calendar import storage_day
 from daybook.schema import DATED_EVENTS, EVENTS
 from daybook.session import small_table
 from daybook.sources.files import Folder
@@ -17,6 +17,11 @@ class Archive:
         self.spark = spark
         self.path = path
 
+    @classmethod
+    def beside(cls, live: Folder) -> "Archive":
+        """The archive that belongs to the live tables in this folder."""
+        return cls(live.spark, f"{live.path.rstrip('/').rpartition('/')[0]}/archive")
+
     def export(self, events: DataFrame, *, rebalance: bool = True) -> None:
         """Write each day of ``events`` in the place of its earlier export. Other days survive.
 
@@ -25,7 +30,7 @@ class Archive:
         """
         dated = events.select(
             *[F.col(field.name).cast(field.dataType) for field in EVENTS],
-            local_day().alias("event_date"),
+            storage_day().alias("event_date"),
         )
         write_parquet(
             dated,

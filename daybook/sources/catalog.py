@@ -12,6 +12,9 @@ from daybook.sources.files import Folder
 from daybook.sources.store import Snapshot
 from daybook.sources.tables import LIVE_EVENTS
 
+# The table property that names the commit which the statistics describe.
+ANALYSED_VERSION = "daybook.analysedVersion"
+
 STATISTICS_COLUMNS = (
     "column_name string, row_count bigint, num_nulls bigint, min_value bigint, max_value bigint"
 )
@@ -60,10 +63,19 @@ def register_events(snapshot: Snapshot, name: str) -> None:
 
 def refresh_statistics(snapshot: Snapshot, name: str) -> None:
     """Register the events as ``name`` and keep fresh table and column statistics with it."""
+    spark = snapshot.root.spark
     register_events(snapshot, name)
-    snapshot.root.spark.sql(
-        f"ANALYZE TABLE {name} COMPUTE STATISTICS FOR COLUMNS {', '.join(EVENT_COLUMNS)}"
-    )
+    spark.sql(f"ANALYZE TABLE {name} COMPUTE STATISTICS FOR COLUMNS {', '.join(EVENT_COLUMNS)}")
+    spark.sql(f"ALTER TABLE {name} SET TBLPROPERTIES ('{ANALYSED_VERSION}' = {snapshot.version})")
+
+
+def has_statistics(snapshot: Snapshot, name: str) -> bool:
+    """Whether :func:`refresh_statistics` has run to its end for this very snapshot."""
+    spark = snapshot.root.spark
+    if not spark.catalog.tableExists(name):
+        return False
+    properties = dict(spark.sql(f"SHOW TBLPROPERTIES {name}").collect())
+    return properties.get(ANALYSED_VERSION) == str(snapshot.version)
 
 
 def _bound(described: dict[str, str], which: str) -> int | None:

@@ -40,6 +40,11 @@ class Folder:
             return []
         return sorted(status.getPath().getName() for status in system.listStatus(path))
 
+    def size(self) -> int:
+        """The bytes of all files under the folder."""
+        system, path = self._resolve()
+        return system.getContentSummary(path).getLength()
+
     def has(self, name: str) -> bool:
         """Whether the folder holds an entry of this name."""
         system, path = self.child(name)._resolve()

@@ -153,7 +153,10 @@ class Change:
 
     def drop(self, table: Table, days: Iterable[date] | None = None) -> None:
         """Take all rows, or those of these days, out of the table. No file is touched."""
-        dropped = set(self.after.folders_of(table, days))
+        self.drop_folders(table, set(self.after.folders_of(table, days)))
+
+    def drop_folders(self, table: Table, dropped: set[str]) -> None:
+        """Take the rows of these folders out of the table."""
         self.after.folders[table.name] = [
             folder for folder in self.after.folders_of(table) if folder not in dropped
         ]

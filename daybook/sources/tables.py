@@ -1,6 +1,6 @@
 """The live tables that the loaders fill."""
 
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType
 
 from daybook import schema
-from daybook.functions.calendar import local_day
+from daybook.functions.calendar import storage_day
+from daybook.operators.periods import on_days
+from daybook.sources.archive import Archive
 from daybook.sources.store import Change, Snapshot, Store, Table
 
 # Stored rows remember the delivery or message that brought them; bulk loads leave these null.
@@ -21,12 +23,16 @@ LIVE_EVENTS = Table(
     order=("event_time",),
 )
 LIVE_COURSES = Table("courses", schema.extended(schema.COURSES, batch_id=LongType()))
-STORED_BATCHES = Table("stored_batches", "batch_id bigint")
+# The delivered event rows that have been stored or quarantined. Retiring a day keeps its entries.
+TAKEN_ROWS = Table("taken_rows", "batch_id bigint, row_id bigint", order=("row_id",))
 QUARANTINED_EVENTS = Table(
     "quarantined_events", schema.extended(schema.EVENT_BATCHES, bad_columns=StringType())
 )
 QUARANTINED_MESSAGES = Table("quarantined_messages", schema.EVENT_MESSAGES)
-UNPARTITIONED = (LIVE_COURSES, STORED_BATCHES, QUARANTINED_EVENTS, QUARANTINED_MESSAGES)
+UNPARTITIONED = (LIVE_COURSES, TAKEN_ROWS, QUARANTINED_EVENTS, QUARANTINED_MESSAGES)
+
+# The note in which the live store lists the days whose rows are now in the archive alone.
+RETIRED_DAYS = "retired days"
 
 
 def with_origin(rows: DataFrame) -> DataFrame:
@@ -35,9 +41,45 @@ def with_origin(rows: DataFrame) -> DataFrame:
     return rows.withColumns({name: F.lit(None).cast("bigint") for name in missing})
 
 
+def retired_days(snapshot: Snapshot) -> set[date]:
+    """The days that have been dropped from the live table and not brought back."""
+    return set(map(date.fromisoformat, snapshot.notes.get(RETIRED_DAYS, [])))
+
+
+def note_retired(change: Change, days: Iterable[date]) -> None:
+    """Record these days, and no others, as retired."""
+    change.note(RETIRED_DAYS, sorted(day.isoformat() for day in days))
+
+
+def _append_events(change: Change, events: DataFrame) -> Snapshot:
+    return change.append(LIVE_EVENTS, with_origin(events).withColumn("event_date", storage_day()))
+
+
+def reopen_days(change: Change) -> None:
+    """Bring back from the archive each retired day that has live rows again."""
+    retired = retired_days(change.after)
+    if reopened := retired.intersection(change.after.days(LIVE_EVENTS)):
+        _append_events(change, on_days(Archive.beside(change.after.root).read(), reopened))
+        note_retired(change, retired - reopened)
+
+
 def add_events(change: Change, events: DataFrame) -> Snapshot:
-    """Append events to their business days, in time order within each file."""
-    return change.append(LIVE_EVENTS, with_origin(events).withColumn("event_date", local_day()))
+    """Append events to their business days, in time order within each file.
+
+    A retired day that gains rows is restored by the same change, so late rows never stand for a
+    whole day. Returns a snapshot of the given events alone.
+    """
+    added = _append_events(change, events)
+    reopen_days(change)
+    return added
+
+
+def kept_events(snapshot: Snapshot, days: Collection[date] | None = None) -> DataFrame:
+    """All events that were ever stored, or those of some days, whether live or retired."""
+    events, retired = live_events(snapshot, days), retired_days(snapshot)
+    if retired := retired if days is None else retired.intersection(days):
+        return events.unionByName(on_days(Archive.beside(snapshot.root).read(), retired))
+    return events
 
 
 def live_events(source: Store | Snapshot, days: Iterable[date] | None = None) -> DataFrame:

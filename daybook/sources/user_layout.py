@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType
 
-from daybook.functions.calendar import local_day
+from daybook.functions.calendar import storage_day
 from daybook.schema import DATED_EVENTS, EVENT_COLUMNS, extended
 from daybook.sources.parquet import write_parquet
 
@@ -28,7 +28,7 @@ class UserLayout:
         """Write the copy. The path must not exist yet."""
         placed = events.select(
             *EVENT_COLUMNS,
-            local_day().alias("event_date"),
+            storage_day().alias("event_date"),
             self._bucket_of(F.col("user_id")).alias("bucket"),
         )
         write_parquet(placed, self.path, ["event_date", "bucket"], ["user_id", "event_time"])
@@ -39,9 +39,10 @@ class UserLayout:
         return self.spark.read.schema(schema).parquet(self.path)
 
     def read_user(self, user_id: str) -> DataFrame:
-        """One user's events, opening only that user's bucket."""
+        """One user's events in time order, opening only that user's bucket."""
         in_bucket = F.col("bucket") == self._bucket_of(F.lit(user_id))
-        return self.read().where(in_bucket & (F.col("user_id") == user_id)).select(*EVENT_COLUMNS)
+        history = self.read().where(in_bucket & (F.col("user_id") == user_id))
+        return history.select(*EVENT_COLUMNS).orderBy("event_time", "event_id")
 
     def _bucket_of(self, user_id: Column) -> Column:
         return F.pmod(F.xxhash64(user_id), F.lit(self.buckets)).cast("int")

@@ -14,7 +14,7 @@ class Warehouse:
         self.spark = spark
         self.root = root.rstrip("/")
         self.live = Store(spark, f"{self.root}/live")
-        self.archive = Archive(spark, f"{self.root}/archive")
+        self.archive = Archive.beside(self.live.root)
         self.reports = Store(spark, f"{self.root}/reports")
 
 

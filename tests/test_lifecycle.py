@@ -2,18 +2,21 @@
 
 import os
 from collections import Counter
-from datetime import date
+from datetime import date, datetime
+from unittest.mock import Mock
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
 from daybook.jobs import archiving, compaction
+from daybook.jobs.deliveries import merge_events
 from daybook.jobs.loading import load_once
 from daybook.operators.tiers import whole_history
 from daybook.plans import lifecycle
 from daybook.schema import EVENT_COLUMNS
 from daybook.sources import catalog
+from daybook.sources.files import Folder
 from daybook.sources.inputs import read_events, read_input
 from daybook.sources.tables import LIVE_EVENTS, add_events, live_events, read_day
 from daybook.sources.user_layout import UserLayout
@@ -27,7 +30,9 @@ from tests.support import (
     opened_files,
     physical_plan,
     rows,
+    rows_read,
     run_sql,
+    uuid,
 )
 
 DAY = "(event_time AT TIME ZONE 'Asia/Seoul')::DATE"
@@ -61,24 +66,24 @@ def test_the_archive_is_sorted_zstd_with_the_fixed_schema(warehouse, events):
         assert is_sorted_file(path, "event_time")
 
 
-def test_catching_up_rewrites_only_what_is_due(spark, warehouse, events, awkward_dir):
+def test_catching_up_rewrites_only_what_is_due(spark, warehouse, loaded, awkward_dir):
     warehouse.archive.export(read_input(spark, awkward_dir, "event_archive"))
     before = data_files(warehouse.archive.path)
-    actions = dict(rows(archiving.catch_up(warehouse.archive, events).select("day", "action")))
+    actions = dict(rows(archiving.catch_up(warehouse).select("day", "action")))
     after = data_files(warehouse.archive.path)
     assert set(actions.values()) == {"archive_only", "open", "added", "kept", "replaced"}
     rewritten = {day_of(path) for path, _ in before.items() ^ after.items()}
     assert rewritten == {day for day, action in actions.items() if action in ("added", "replaced")}
 
-    again = rows(archiving.catch_up(warehouse.archive, events))
+    again = rows(archiving.catch_up(warehouse))
     assert {action for _, action, *_ in again} == {"archive_only", "open", "kept"}
     assert data_files(warehouse.archive.path) == after
 
 
 def test_retiring_loses_no_event_and_touches_no_file(loaded, events):
-    archiving.catch_up(loaded.archive, live_events(loaded.live))
+    archiving.catch_up(loaded)
     files = data_files(loaded.root)
-    outcomes = rows(archiving.retire_old_days(loaded.live, loaded.archive.read()))
+    outcomes = rows(archiving.retire_old_days(loaded))
     dropped = {day for day, outcome, *_ in outcomes if outcome == "dropped"}
     assert dropped and dropped == set(map(day_of, loaded.live.unused_folders()))
     assert data_files(loaded.root) == files
@@ -87,13 +92,13 @@ def test_retiring_loses_no_event_and_touches_no_file(loaded, events):
 
 
 def test_a_late_event_does_not_wipe_out_its_retired_day(spark, loaded, events):
-    archiving.catch_up(loaded.archive, live_events(loaded.live))
-    archiving.retire_old_days(loaded.live, loaded.archive.read())
+    archiving.catch_up(loaded)
+    archiving.retire_old_days(loaded)
     late = frame(spark, "event_log", [event(999, "signup", "2024-10-20 05:00")])
     with loaded.live.change() as change:
         add_events(change, late)
     for _ in range(2):
-        archiving.catch_up(loaded.archive, live_events(archiving.restore_reopened_days(loaded)))
+        archiving.catch_up(loaded)
     history = whole_history(live_events(loaded.live), loaded.archive.read())
     assert bag(history.select(*EVENT_COLUMNS)) == bag(events.union(late))
     assert bag(loaded.archive.read().where("event_date = '2024-10-20'")) == bag(
@@ -101,6 +106,67 @@ def test_a_late_event_does_not_wipe_out_its_retired_day(spark, loaded, events):
     )
 
 
+def test_a_retired_day_comes_back_whole_and_once_with_its_late_rows(spark, warehouse, monkeypatch):
+    old = [event(number, "signup", "2025-01-06 10:00") for number in (10, 11, 12)]
+    others = [event(13, "signup", "2025-01-07"), event(14, "signup", "2025-01-08")]
+    load_once(warehouse.live, frame(spark, "event_log", old + others))
+    archiving.catch_up(warehouse)
+    archiving.retire_old_days(warehouse, hot_days=1)
+
+    def deliver(*delivered: tuple) -> None:
+        numbered = [(row_id, 1, *row) for row_id, row in enumerate(delivered)]
+        merge_events(warehouse.live, frame(spark, "event_batches", numbered))
+
+    deliver(old[0], (uuid(13).upper(), *others[1][1:]))
+    assert warehouse.live.snapshot().days(LIVE_EVENTS) == [date(2025, 1, 8)]
+
+    late = event(15, "signup", "2025-01-06 09:00")
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(Folder, "create_text", Mock(side_effect=InterruptedError))
+        deliver(late)
+    assert warehouse.live.snapshot().days(LIVE_EVENTS) == [date(2025, 1, 8)]
+
+    untouched = data_files(f"{warehouse.archive.path}/event_date=2025-01-07")
+    for _ in range(2):
+        deliver(old[1], late)
+        assert bag(live_events(warehouse.live).drop("event_date")) == bag([*old, late, others[1]])
+        archiving.catch_up(warehouse)
+    assert bag(warehouse.archive.read().drop("event_date")) == bag([*old, late, others[0]])
+    assert untouched.items() <= data_files(warehouse.archive.path).items()
+
+
+def test_rows_added_while_their_day_is_retired_do_not_replace_it(spark, warehouse, monkeypatch):
+    log = [event(1, "signup", "2025-01-06"), event(2, "signup", "2025-01-08")]
+    late = event(3, "signup", "2025-01-06")
+    load_once(warehouse.live, frame(spark, "event_log", log))
+    archiving.catch_up(warehouse)
+
+    def overtaken(*arguments):
+        monkeypatch.undo()
+        with warehouse.live.change() as change:
+            add_events(change, frame(spark, "event_log", [late]))
+        return archiving.proven_days(*arguments)
+
+    monkeypatch.setattr(archiving, "proven_days", overtaken)
+    archiving.retire_old_days(warehouse, hot_days=1)
+    archiving.catch_up(warehouse)
+    assert bag(warehouse.archive.read().drop("event_date")) == bag([log[0], late])
+
+
+def test_events_at_the_ends_of_the_calendar_block_no_upkeep(spark, warehouse):
+    times = ["0001-01-01T00:00:00Z", "2025-01-06T00:00:00Z", "9999-12-31T23:59:59Z"]
+    log = [event(n, "signup", datetime.fromisoformat(time)) for n, time in enumerate(times)]
+    for _ in range(2):
+        with warehouse.live.change() as change:
+            add_events(change, frame(spark, "event_log", log))
+    compaction.compact_days(warehouse.live)
+    archiving.export_live_days(warehouse)
+    actions = dict(rows(archiving.catch_up(warehouse).select("day", "action")))
+    assert actions == {date.min: "kept", date(2025, 1, 6): "kept", date.max: "open"}
+    archiving.retire_old_days(warehouse)
+    assert bag(archiving.stored_history(warehouse).select(*EVENT_COLUMNS)) == bag(log * 2)
+
+
 def test_the_size_report_matches_the_files_on_disk(loaded, events):
     def sizes(folder: str) -> Counter:
         found = Counter()
@@ -184,6 +250,16 @@ def test_one_user_is_read_from_one_bucket(spark, tmp_path, events):
     assert "bucket" in filters
 
 
+def test_a_history_is_in_time_order_and_reads_no_other_bucket(spark, awkward_dir, events):
+    both = rows(lifecycle.user_history(spark, awkward_dir))
+    for lookup in ("most", "fewest"):
+        times = [row[3] for row in both if row[0] == lookup]
+        assert times and times == sorted(times)
+    nobody = lifecycle.user_history(spark, awkward_dir, "nobody")
+    assert rows_read(spark, nobody.collect) < events.count() / 4
+    assert rows(nobody) == []
+
+
 def test_the_layout_gives_each_user_one_bucket(spark, awkward_dir):
     report = lifecycle.time_user_layout(spark, awkward_dir)
     expected = run_sql(

@@ -8,6 +8,7 @@ from daybook.jobs import catalogue, deliveries, loading, reports
 from daybook.jobs.archiving import SIZE_REPORT
 from daybook.operators.validation import InvalidRows
 from daybook.plans.loading import load_and_archive
+from daybook.sources import catalog
 from daybook.sources.files import Folder
 from daybook.sources.inputs import read_courses, read_events, read_input
 from daybook.sources.tables import LIVE_EVENTS, QUARANTINED_EVENTS, live_courses, live_events
@@ -98,6 +99,14 @@ def test_a_rerun_makes_up_for_steps_after_the_commit(spark, warehouse, live, inp
     assert spark.table(name).count() == rows(warehouse.reports.read(reports.LOAD_SUMMARY))[0][0]
 
 
+def test_a_rerun_makes_up_for_a_stop_before_the_statistics(spark, warehouse, live, inputs):
+    name = fresh_name("events")
+    catalog.register_events(live.snapshot(), name)
+    loading.load_and_archive(warehouse, *inputs, name)
+    assert rows(catalog.stored_statistics(spark, name))[0][1] == inputs[0].count()
+    assert catalog.has_statistics(live.snapshot(), name)
+
+
 DELIVERIES = {
     "append": deliveries.append_batches,
     "quarantine": lambda live, events, _: deliveries.quarantine_bad_events(live, events),
@@ -133,6 +142,24 @@ def test_quarantine_keeps_bad_rows_as_delivered(spark, warehouse):
     assert rows(warehouse.live.read(QUARANTINED_EVENTS)) == [(*bad, "event_id,event_time,amount")]
 
 
+def test_later_rows_of_a_known_batch_land_in_exactly_one_place(spark, warehouse):
+    first, second = ((n, 7, *event(n, "signup", "2025-01-06")) for n in (1, 2))
+    bad = (3, 7, *event(3, "like", "2025-01-06"))
+    for delivered in ([first], [first, second, bad], [bad], []):
+        deliveries.quarantine_bad_events(warehouse.live, frame(spark, "event_batches", delivered))
+    assert sorted(rows(warehouse.live.read(LIVE_EVENTS).select("row_id"))) == [(1,), (2,)]
+    assert rows(warehouse.live.read(QUARANTINED_EVENTS).select("row_id")) == [(3,)]
+
+
+@pytest.mark.parametrize("earlier", ["quarantine", "merge"])
+def test_a_batch_whose_events_are_in_still_brings_its_courses(spark, warehouse, earlier):
+    events = frame(spark, "event_batches", [(1, 7, *event(1, "signup", "2025-01-06"))])
+    courses = frame(spark, "course_batches", [(1, 7, *course("c1"))])
+    DELIVERIES[earlier](warehouse.live, events, courses)
+    report = deliveries.append_batches(warehouse.live, events, courses)
+    assert rows(report.select("accepted", "events_added", "courses_added")) == [(True, 1, 1)]
+
+
 def test_merge_finds_an_id_on_another_day_in_another_case(spark, warehouse):
     stored = frame(spark, "event_log", [event(10, "signup", "2025-01-06")])
     loading.load_once(warehouse.live, stored)
