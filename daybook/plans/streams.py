@@ -73,9 +73,9 @@ def stream_top_courses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The visits that sessions fall into at pauses of more than thirty minutes."""
-    return _caught_up(spark, data_dir, visits.track_visits).read(visits.VISITS).drop("end_day")
+    return visits.read_visits(_caught_up(spark, data_dir, visits.track_visits))
 
 
 def stream_refund_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refunds paired with the purchases of the 72 hours before, and those that have none."""
-    return _caught_up(spark, data_dir, refunds.match_refunds).read(refunds.REFUND_PAIRS).drop("day")
+    return refunds.read_pairs(_caught_up(spark, data_dir, refunds.match_refunds))

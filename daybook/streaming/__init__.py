@@ -1,9 +1,8 @@
 """Streaming jobs that keep stored tables current as events arrive.
 
 None has a watermark: an event that is days late still corrects its own hour or day. What a job
-remembers is therefore never dropped, and where it is kept depends on how it grows. Figures per
-hour or day live in Spark's state store. Anything per user, session, course or event lives in a
-stored table, of which a micro-batch reads only the part that it touches.
+remembers is therefore never dropped. It lives in Spark's state store, or in a stored table of which
+a micro-batch reads only the part that it touches.
 
 Each job takes a streaming DataFrame and a store and returns the started query. By default it
 works off what has arrived and ends; with ``every="1 minute"`` it keeps running.

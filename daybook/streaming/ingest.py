@@ -4,14 +4,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from daybook.jobs.compaction import merge_small_writes
 from daybook.operators.copies import not_yet_stored
 from daybook.operators.messages import last_member_wins, parse_messages
-from daybook.operators.periods import distinct_days
+from daybook.operators.periods import distinct_days, near_spans
 from daybook.operators.validation import as_stored
 from daybook.schema import EVENT_COLUMNS
 from daybook.session import cached
 from daybook.sources.store import Change, Store
-from daybook.sources.tables import LIVE_EVENTS, QUARANTINED_MESSAGES, add_events, live_events
+from daybook.sources.tables import LIVE_EVENTS, QUARANTINED_MESSAGES, add_events, kept_events
 from daybook.streaming.runner import start_stream
 
 
@@ -25,6 +26,8 @@ def ingest_messages(messages: DataFrame, live: Store, every: str | None = None)
         with cached(parsed.withColumn("payload", F.when(~is_valid, F.col("payload")))) as judged:
             add_events(change, as_stored(judged.where(is_valid)))
             change.append(QUARANTINED_MESSAGES, judged.where(~is_valid))
+        merge_small_writes(change, LIVE_EVENTS)
+        merge_small_writes(change, QUARANTINED_MESSAGES)
 
     with last_member_wins(live.spark):
         return start_stream(messages, live, "ingest_messages", apply, every)
@@ -43,15 +46,17 @@ def message_outcomes(live: Store) -> DataFrame:
 def ingest_distinct(events: DataFrame, live: Store, every: str | None = None) -> StreamingQuery:
     """Store each event unless one that equals it in every column is stored already.
 
-    Equal events fall on the same day, so the days that a micro-batch touches are all the memory it
-    needs, however long ago the first copy came. Retiring a day ends that memory.
+    Equal events have the same time, and stored files are sorted by time. So a micro-batch reads
+    only the stretches in which its own events lie, from the archive if their day is retired.
     """
 
     def apply(batch: DataFrame, change: Change) -> None:
         arrivals = batch.distinct()
-        if change.before.has_rows(LIVE_EVENTS):
-            stored = live_events(change.before, distinct_days(batch))
-            arrivals = not_yet_stored(arrivals, stored, EVENT_COLUMNS)
+        if change.before.version:
+            stored = kept_events(change.before, distinct_days(batch))
+            nearby = near_spans(stored, batch, "event_time", "event_time")
+            arrivals = not_yet_stored(arrivals, nearby, EVENT_COLUMNS)
         add_events(change, arrivals)
+        merge_small_writes(change, LIVE_EVENTS)
 
     return start_stream(events.select(*EVENT_COLUMNS), live, "ingest_distinct", apply, every)

@@ -1,101 +1,75 @@
 """Pairing refunds with the purchases shortly before them, whichever arrives first."""
 
-from collections.abc import Iterable
-from datetime import date, timedelta
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from daybook.functions.calendar import DAY_US, local_day, micros_between
+from daybook.functions.calendar import DAY_US, floor_div, micros_between, storage_day
 from daybook.functions.measures import is_type
-from daybook.operators.copies import having_keys, lacking_keys
-from daybook.operators.joins import grid, salted_join, tiled_join
+from daybook.jobs.compaction import merge_small_writes
+from daybook.operators.copies import lacking_keys
 from daybook.schema import LEARNER_KEY
-from daybook.session import cached
 from daybook.sources.store import Change, Store, Table
-from daybook.streaming.runner import start_stream
+from daybook.streaming.runner import large_state, start_stream
 
-# A refund pairs with the purchases of this many times 24 hours before it.
-REFUND_DAYS = 3
+# A refund pairs with the purchases of this long before it.
+REFUND_US = 3 * DAY_US
 
-# Refunds meet purchases by buyer and day, in tiles of about this many of each.
-PAIRING_KEY = [*LEARNER_KEY, "day"]
-TILE_SIDE = 1000
+# A buyer's purchases of one period are dealt over this many keys, and a refund visits them all.
+LANES = 8
 
-PAYMENTS = Table(
-    "payments",
-    "event_id string, event_type string, event_time timestamp, user_id string, course_id string, "
-    "amount int, day date",
-    day_column="day",
-)
-REFUND_PAIRS = Table(
-    "refund_pairs",
+_JOIN_KEY = [*LEARNER_KEY, "period", "lane"]
+
+# Every refund once with a null purchase, and once more for each purchase that it has met.
+REFUND_ROWS = Table(
+    "refund_rows",
     "refund_id string, purchase_id string, user_id string, course_id string, amount int, "
-    "delay_us bigint, day date",
+    "delay_us bigint, event_time timestamp, day date",
     day_column="day",
 )
 
 
-def _shifted(days: Iterable[date], offsets: range) -> set[date]:
-    return {day + timedelta(days=offset) for day in days for offset in offsets}
-
-
-def _grids(refunds: DataFrame, offers: DataFrame) -> DataFrame:
-    """The tiles for each buyer and day that has both refunds and purchases within reach."""
-    refund_bands, offer_bands = (
-        rows.groupBy(*PAIRING_KEY).agg(F.ceil(F.count("*") / TILE_SIDE).alias(name))
-        for rows, name in ((refunds, "height"), (offers, "width"))
-    )
-    both = refund_bands.join(offer_bands, PAIRING_KEY)
-    return both.select(*PAIRING_KEY, grid(F.col("height"), F.col("width")).alias("grid"))
-
-
-def _offers(purchases: DataFrame) -> DataFrame:
-    """Each purchase once for every ``day`` on which a refund can pair with it."""
-    return purchases.select(
+def _pairs(refunds: DataFrame, purchases: DataFrame) -> DataFrame:
+    """A join of two streams, which gives each pair once: when the later of the two rows arrives."""
+    period = floor_div(F.unix_micros("event_time"), REFUND_US)
+    offers = purchases.select(
         *LEARNER_KEY,
+        period.alias("period"),
+        F.pmod(F.hash("event_id"), LANES).alias("lane"),
         F.col("event_id").alias("purchase_id"),
         F.col("event_time").alias("purchased_at"),
-        F.explode(F.sequence("day", F.date_add("day", REFUND_DAYS))).alias("day"),
     )
-
-
-def _pairs(refunds: DataFrame, offers: DataFrame, grids: DataFrame) -> DataFrame:
-    """Every pair within the refund period, and one row for each refund that is in none."""
-    sides = [salted_join(rows, grids, PAIRING_KEY) for rows in (refunds, offers)]
-    matched = (
-        tiled_join(*sides, PAIRING_KEY)
+    return (
+        refunds.withColumn("period", F.explode(F.array(period - 1, period)))
+        .withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(LANES - 1))))
+        .join(offers, _JOIN_KEY)
         .withColumn("delay_us", micros_between("purchased_at", "event_time"))
-        .where(F.col("delay_us").between(1, REFUND_DAYS * DAY_US))
+        .where(F.col("delay_us").between(1, REFUND_US))
     )
-    moment = [*LEARNER_KEY, "event_time"]
-    unmatched = lacking_keys(refunds, matched.select(*moment).distinct(), moment)
-    rows = matched.unionByName(unmatched, allowMissingColumns=True)
-    return rows.withColumnRenamed("event_id", "refund_id").select(*REFUND_PAIRS.schema.names)
-
 
-def _apply(batch: DataFrame, change: Change) -> None:
-    arrived = change.append(PAYMENTS, batch.withColumn("day", local_day()))
-    buyers = arrived.read(PAYMENTS).select(*LEARNER_KEY).distinct()
-    refund_days = _shifted(arrived.days(PAYMENTS), range(REFUND_DAYS + 1))
-    purchase_days = _shifted(refund_days, range(-REFUND_DAYS, 1))
 
-    payments = having_keys(change.after.read(PAYMENTS, purchase_days), buyers, LEARNER_KEY)
-    untouched = lacking_keys(change.before.read(REFUND_PAIRS, refund_days), buyers, LEARNER_KEY)
-    with cached(payments):
-        refunds = payments.where(is_type("refund") & F.col("day").isin(sorted(refund_days)))
-        offers = _offers(payments.where(is_type("purchase")))
-        with cached(_grids(refunds, offers)) as grids:
-            current = untouched.unionByName(_pairs(refunds, offers, grids))
-            change.replace(REFUND_PAIRS, current, refund_days)
+def _apply(rows: DataFrame, change: Change) -> None:
+    change.append(REFUND_ROWS, rows.withColumn("day", storage_day()))
+    merge_small_writes(change, REFUND_ROWS)
 
 
 def match_refunds(events: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
-    """Keep each refund's purchases of the last 72 hours in ``REFUND_PAIRS``.
+    """Keep each refund's purchases of the last 72 hours, for :func:`read_pairs`.
 
-    A refund without any has one row with a null purchase, which goes once a purchase turns up. A
-    micro-batch pairs again only its own buyers, and only on the days that its payments can reach.
+    Payments are keyed state. A micro-batch looks up its own buyers and appends only new rows.
     """
-    payments = events.where(is_type("purchase", "refund")).drop("session_id", "error_code")
-    return start_stream(payments, store, REFUND_PAIRS.name, _apply, every)
+    refunds = events.where(is_type("refund")).select(
+        F.col("event_id").alias("refund_id"), *LEARNER_KEY, "amount", "event_time"
+    )
+    pairs = _pairs(refunds, events.where(is_type("purchase")))
+    rows = pairs.unionByName(refunds, allowMissingColumns=True)
+    with large_state(store.spark):
+        return start_stream(rows, store, REFUND_ROWS.name, _apply, every)
+
+
+def read_pairs(store: Store) -> DataFrame:
+    """All pairs so far, and one row with a null purchase for each refund that is in none."""
+    rows, moment = store.read(REFUND_ROWS), [*LEARNER_KEY, "event_time"]
+    pairs = rows.where(F.isnotnull("delay_us"))
+    alone = lacking_keys(rows.where(F.isnull("delay_us")), pairs.select(*moment).distinct(), moment)
+    return pairs.unionByName(alone).drop("event_time", "day")

@@ -1,17 +1,27 @@
 """Applying each micro-batch to a store exactly once."""
 
 from collections.abc import Callable
-from contextlib import suppress
+from contextlib import AbstractContextManager, suppress
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from daybook.session import setting
 from daybook.sources.store import Change, Store, WriteConflict
 
 # A micro-batch that another writer overtakes, such as a compaction, is tried again this often.
 CONFLICT_RETRIES = 3
 
 
+def large_state(spark: SparkSession) -> AbstractContextManager:
+    """Let streams that start inside a ``with`` block keep their state in RocksDB.
+
+    The default store holds all state on the heap and copies it for every micro-batch.
+    """
+    provider = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    return setting(spark, "spark.sql.streaming.stateStore.providerClass", provider)
+
+
 def start_stream(
     stream: DataFrame,
     store: Store,

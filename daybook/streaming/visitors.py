@@ -1,58 +1,74 @@
 """Daily new-visitor counts that correct themselves when an earlier page view arrives late."""
 
-from pyspark.sql import Column, DataFrame
+import sys
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
+import pyarrow as pa
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from daybook.functions.calendar import local_day
 from daybook.functions.measures import is_type
-from daybook.operators.analyses import first_visits
-from daybook.operators.copies import first_per_key
-from daybook.session import cached
 from daybook.sources.store import Change, Store, Table
-from daybook.streaming.runner import start_stream
+from daybook.streaming.runner import large_state, start_stream
+
+# The functions below travel with their tasks, so executors do not need this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# One row each time a user's first visit is found or moves earlier, with the time that it replaces.
-FIRST_VISITS = Table("first_visits", "user_id string, first_seen timestamp, replaces timestamp")
 NEW_VISITORS = Table("new_visitors", "day date, new_visitors bigint")
 
-# Once the first visits lie in this many folders, they are rewritten as one row per user.
-MOST_FOLDERS = 100
+_CORRECTION_COLUMNS = pd.Index(["day", "new_visitors"])
 
 
-def _apply(batch: DataFrame, change: Change) -> None:
-    with cached(first_visits(batch)) as arrivals:
-        known = (
-            change.before.read(FIRST_VISITS)
-            .join(arrivals, "user_id", "left_semi")
-            .groupBy("user_id")
-            .agg(F.min("first_seen").alias("replaces"))
-        )
-        is_news = F.col("replaces").isNull() | (F.col("first_seen") < F.col("replaces"))
-        news = change.append(FIRST_VISITS, arrivals.join(known, "user_id", "left").where(is_news))
+def _earliest_per_user(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Reduce the views before they are shuffled, so that a heavy user floods no task."""
+    for batch in batches:
+        by_user = pa.table(batch).group_by("user_id", use_threads=False)
+        earliest = by_user.aggregate([("day", "min")])
+        yield from earliest.rename_columns(["user_id", "day"]).to_batches()
+
 
-    def correction(time: str, step: int) -> Column:
-        return F.struct(local_day(time).alias("day"), F.lit(step).alias("new_visitors"))
+def _corrections(_: tuple, views: Iterator[pd.DataFrame], state: GroupState) -> Iterator:
+    """Count a user on their first day, and take them off the day that had passed for it."""
+    day = min(int(part["day"].to_numpy().min()) for part in views)
+    if not state.exists or day < state.get[0]:
+        moves = [(day, 1), (state.get[0], -1)] if state.exists else [(day, 1)]
+        state.update((day,))
+        yield pd.DataFrame(np.array(moves), columns=_CORRECTION_COLUMNS)
 
+
+def _apply(corrections: DataFrame, change: Change) -> None:
     counts = (
-        news.read(FIRST_VISITS)
-        .select(F.inline(F.array(correction("first_seen", 1), correction("replaces", -1))))
-        .where(F.col("day").isNotNull())
+        corrections.withColumn("day", F.date_from_unix_date("day"))
         .unionByName(change.before.read(NEW_VISITORS))
         .groupBy("day")
         .agg(F.sum("new_visitors").alias("new_visitors"))
     )
     change.replace(NEW_VISITORS, counts.where(F.col("new_visitors") > 0))
 
-    if len(change.after.folders_of(FIRST_VISITS)) >= MOST_FOLDERS:
-        current = first_per_key(change.after.read(FIRST_VISITS), ["user_id"], ["first_seen"])
-        change.replace(FIRST_VISITS, current)
-
 
 def new_visitors(events: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
     """Keep the users per day of their earliest page view in ``NEW_VISITORS``.
 
-    A micro-batch writes only the users whose first visit it changes, and moves the counts by these.
+    Each user's first day is keyed state, so a micro-batch looks up its own users and no others.
     """
-    views = events.where(is_type("page_view")).select("user_id", "event_type", "event_time")
-    return start_stream(views, store, NEW_VISITORS.name, _apply, every)
+    views = events.where(is_type("page_view"))
+    days = views.select("user_id", F.unix_date(local_day()).alias("day"))
+    corrections = (
+        days.mapInArrow(_earliest_per_user, "user_id string, day int")
+        .groupBy("user_id")
+        .applyInPandasWithState(
+            _corrections,
+            outputStructType="day int, new_visitors bigint",
+            stateStructType="first_day int",
+            outputMode="append",
+            timeoutConf=GroupStateTimeout.NoTimeout,
+        )
+    )
+    with large_state(store.spark):
+        return start_stream(corrections, store, NEW_VISITORS.name, _apply, every)

@@ -4,21 +4,20 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from daybook.functions.calendar import MINUTE_US, bucket_start, local_day, micros_between
+from daybook.functions.calendar import MINUTE_US, bucket_start, storage_day, micros_between
 from daybook.functions.measures import amount_of
-from daybook.operators.periods import distinct_days
+from daybook.jobs.compaction import merge_small_writes
 from daybook.operators.sessions import session_events
 from daybook.schema import SESSION_KEY
-from daybook.session import cached
 from daybook.sources.store import Change, Store, Table
 from daybook.streaming.runner import start_stream
 
 # A longer pause than this ends a visit.
 IDLE_US = 30 * MINUTE_US
 
-# Stored by the day they end on, so that a micro-batch can pass over all that ended before it began.
-VISITS = Table(
-    "visits",
+# Stretches of sessions without a pause, by the day they end on. Visits are made of these.
+VISIT_PIECES = Table(
+    "visit_pieces",
     "session_id string, user_id string, started_at timestamp, ended_at timestamp, events bigint, "
     "purchase_amount bigint, end_day date",
     day_column="end_day",
@@ -34,7 +33,7 @@ def _fragments(events: DataFrame, idle_us: int) -> DataFrame:
             F.max("event_time").alias("ended_at"),
             F.count("*").alias("events"),
             amount_of("purchase").alias("purchase_amount"),
-            local_day(F.max("event_time")).alias("end_day"),
+            storage_day(F.max("event_time")).alias("end_day"),
         )
         .drop("bucket")
     )
@@ -61,25 +60,22 @@ def _merged(pieces: DataFrame, idle_us: int) -> DataFrame:
 def track_visits(
     events: DataFrame, store: Store, every: str | None = None, idle_us: int = IDLE_US
 ) -> StreamingQuery:
-    """Keep one row per visit, open ones included, in ``VISITS``.
+    """Keep all visits, open ones included, for :func:`read_visits`.
 
     A late event can lengthen a stored visit or join two into one. Spark's own session windows
-    cannot be used for that, since they emit only what a watermark has closed for good.
+    cannot be used for that, since they emit only what a watermark has closed for good. Instead a
+    micro-batch appends its own pieces of visits and reads nothing. Pieces are joined up whenever
+    their folders are merged, and by readers.
     """
 
     def apply(batch: DataFrame, change: Change) -> None:
-        before = change.before
-        with cached(_fragments(batch, idle_us)) as fragments:
-            reach = F.timestamp_micros(F.unix_micros(F.min("started_at")) - idle_us)
-            first_day = fragments.agg(local_day(reach)).first()[0]
-            if first_day is None:
-                return
-            in_reach = before.read(VISITS, [day for day in before.days(VISITS) if day >= first_day])
-            pieces = fragments.unionByName(in_reach.join(fragments, SESSION_KEY, "left_semi"))
-            days = distinct_days(pieces, F.col("end_day"))
-            untouched = before.read(VISITS, days).join(fragments, SESSION_KEY, "left_anti")
-            current = _merged(pieces, idle_us).drop("visit").unionByName(untouched)
-            change.replace(VISITS, current, days)
+        change.append(VISIT_PIECES, _merged(_fragments(batch, idle_us), idle_us))
+        merge_small_writes(change, VISIT_PIECES, lambda pieces: _merged(pieces, idle_us))
 
     needed = session_events(events).select(*SESSION_KEY, "event_type", "event_time", "amount")
-    return start_stream(needed, store, VISITS.name, apply, every)
+    return start_stream(needed, store, VISIT_PIECES.name, apply, every)
+
+
+def read_visits(store: Store, idle_us: int = IDLE_US) -> DataFrame:
+    """One row per visit that :func:`track_visits` has seen, with the same ``idle_us``."""
+    return _merged(store.read(VISIT_PIECES), idle_us).drop("visit", "end_day")

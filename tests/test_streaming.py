@@ -2,20 +2,33 @@
 
 import os
 import time
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from daybook.jobs.compaction import compact_days
+from daybook.jobs import archiving, compaction
 from daybook.plans import equivalent_sql
 from daybook.schema import EVENT_COLUMNS
+from daybook.session import setting
 from daybook.sources.files import Folder
 from daybook.sources.inputs import stream_input
 from daybook.sources.tables import live_events
 from daybook.streaming import ingest, leaderboard, metrics, refunds, visitors, visits
 from tests.awkward import COURSES, awkward_tables
-from tests.support import at, bag, event, frame, rows, run_sql, uuid, write_rows
+from tests.support import (
+    at,
+    bag,
+    data_files,
+    event,
+    frame,
+    rows,
+    rows_read,
+    run_sql,
+    uuid,
+    write_rows,
+)
 
 
 def leaderboard_job(events, store):
@@ -32,11 +45,8 @@ JOBS = {
     "stream_arrival_lag": (metrics.arrival_lag, lambda s: s.read(metrics.ARRIVAL_LAG)),
     "stream_new_visitors": (visitors.new_visitors, lambda s: s.read(visitors.NEW_VISITORS)),
     "stream_top_courses": (leaderboard_job, lambda s: s.read(leaderboard.LEADERBOARD)),
-    "stream_sessions": (visits.track_visits, lambda s: s.read(visits.VISITS).drop("end_day")),
-    "stream_refund_match": (
-        refunds.match_refunds,
-        lambda s: s.read(refunds.REFUND_PAIRS).drop("day"),
-    ),
+    "stream_sessions": (visits.track_visits, visits.read_visits),
+    "stream_refund_match": (refunds.match_refunds, refunds.read_pairs),
 }
 
 
@@ -50,6 +60,10 @@ class Feed:
         self.store, self.folder, self.files = store, folder, 0
 
     def deliver(self, *delivered: tuple) -> list[tuple]:
+        self.take_in(delivered)
+        return rows(self.result(self.store))
+
+    def take_in(self, delivered) -> None:
         self.files += 1
         path = self.folder / f"{self.source}.parquet" / f"{self.files}.parquet"
         write_rows(path, self.source, delivered)
@@ -58,7 +72,6 @@ class Feed:
         os.utime(path, (modified, modified))
         stream = stream_input(self.store.spark, str(self.folder), self.source)
         self.job(stream, self.store).awaitTermination()
-        return rows(self.result(self.store))
 
 
 @pytest.fixture
@@ -119,7 +132,7 @@ def test_a_stream_that_a_compaction_overtakes_carries_on(feed, monkeypatch):
 
     def compact_first(change, events):
         monkeypatch.undo()
-        compact_days(stream.store)
+        compaction.compact_days(stream.store)
         return ingest.add_events(change, events)
 
     monkeypatch.setattr(ingest, "add_events", compact_first)
@@ -141,13 +154,54 @@ def test_a_late_view_moves_its_user_to_an_earlier_day(feed):
     assert stream.deliver(event(2, "page_view", "2025-01-06 12:00")) == [(date(2025, 1, 6), 1)]
 
 
-def test_first_visits_survive_being_rewritten(feed, monkeypatch):
-    monkeypatch.setattr(visitors, "MOST_FOLDERS", 2)
+def test_a_first_visit_only_ever_moves_earlier(feed):
     stream = feed("stream_new_visitors")
-    for day in (8, 7, 9, 6):
+    for day, first in ((8, 8), (7, 7), (9, 7), (6, 6)):
         counts = stream.deliver(event(day, "page_view", f"2025-01-0{day} 12:00"))
-    assert counts == [(date(2025, 1, 6), 1)]
-    assert stream.store.read(visitors.FIRST_VISITS).count() == 1
+        assert counts == [(date(2025, 1, first), 1)]
+
+
+@pytest.mark.parametrize(
+    "name", ["stream_dedup_events", "stream_new_visitors", "stream_sessions", "stream_refund_match"]
+)
+def test_a_few_rows_for_a_large_day_cost_little(spark, feed, name):
+    def spread_over_the_day(numbers):
+        kinds, start = ("page_view", "purchase", "refund"), at("2025-01-06")
+        return [
+            event(n, kinds[n % 3], start + timedelta(seconds=n), f"u{n // 3}", f"s{n // 3}", "c1")
+            for n in numbers
+        ]
+
+    stream = feed(name)
+    with setting(spark, "parquet.page.row.count.limit", 100):
+        stream.take_in(spread_over_the_day(range(15_000)))
+    files = data_files(stream.store.root.path)
+    read = rows_read(spark, lambda: stream.take_in(spread_over_the_day([30, 31, 32, 20_000])))
+    written = data_files(stream.store.root.path).keys() - files.keys()
+    assert read < 500
+    assert sum(pq.read_metadata(path).num_rows for path in written) < 10
+
+
+@pytest.mark.parametrize("name", ["stream_dedup_events", "stream_sessions"])
+def test_the_commit_record_stays_short_over_many_batches(feed, monkeypatch, name):
+    monkeypatch.setattr(compaction, "FAN_IN", 3)
+    log = [event(n, "page_view", at("2025-01-06") + timedelta(minutes=n)) for n in range(8)]
+    stream = feed(name)
+    for row in log:
+        stream.take_in([row])
+        assert sum(map(len, stream.store.snapshot().folders.values())) < 3
+    one_visit = [("s1", "u1", log[0][2], log[-1][2], 8, 0)]
+    assert sorted(stream.deliver()) == (one_visit if name == "stream_sessions" else log)
+
+
+def test_a_copy_is_recognised_after_its_day_has_been_retired(feed, warehouse):
+    log = [event(n, "signup", f"2025-01-0{day}") for n, day in enumerate((6, 6, 8))]
+    stream = feed("stream_dedup_events")
+    stream.deliver(*log[1:])
+    archiving.catch_up(warehouse)
+    archiving.retire_old_days(warehouse, hot_days=1)
+    assert stream.deliver(log[1]) == [log[2]]
+    assert sorted(stream.deliver(*log)) == log
 
 
 def test_a_late_event_joins_two_visits_across_midnight(feed):
@@ -158,8 +212,9 @@ def test_a_late_event_joins_two_visits_across_midnight(feed):
     assert joined == [("s1", "u1", first, last, 3, 5)]
 
 
-def test_refund_pairs_do_not_depend_on_the_tiles(feed, awkward_dir, tiny_slices, monkeypatch):
-    monkeypatch.setattr(refunds, "TILE_SIDE", 1)
+@pytest.mark.parametrize("lanes", [1, 30])
+def test_refund_pairs_do_not_depend_on_the_lanes(feed, awkward_dir, monkeypatch, lanes):
+    monkeypatch.setattr(refunds, "LANES", lanes)
     pairs = feed("stream_refund_match").deliver(*awkward_tables(seed=1)["event_log"])
     assert bag(pairs) == bag(run_sql(awkward_dir, equivalent_sql()["stream_refund_match"]))
 
