@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from daybook.operators import audits, profiles, validation
+from daybook.operators import audits, profiles, validation, volume
 from daybook.sources.inputs import read_courses, read_events, read_input
 
 
@@ -36,3 +36,8 @@ def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def skew_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """How strongly traffic concentrates on a few users and courses."""
     return profiles.skew_profile(read_events(spark, data_dir))
+
+
+def volume_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The days on which an event type vanishes or strays far from its volume of the week before."""
+    return volume.volume_anomalies(read_events(spark, data_dir))
