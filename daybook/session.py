@@ -11,23 +11,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+# What a session made here runs with. It serves no web page; follow its jobs in the event log.
+SESSION_SETTINGS = {
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "1000",
+    "spark.ui.enabled": "false",
+}
+
 # Per session and setting: the caller's own value, then that of each open ``setting`` block.
 _overrides: dict[tuple[SparkSession, str], dict[object, str | None]] = {}
 _overrides_lock = threading.Lock()
 
 
 def build_session(app_name: str = "daybook") -> SparkSession:
-    """A session for the command line. Master and sizing are left to ``spark-submit``.
-
-    It serves no web page; use the event log and a history server to follow its jobs.
-    """
-    return (
-        SparkSession.builder.appName(app_name)
-        .config("spark.ui.enabled", "false")
-        .config("spark.sql.adaptive.enabled", "true")
-        .config("spark.sql.adaptive.skewJoin.enabled", "true")
-        .getOrCreate()
-    )
+    """A session for the command line. Master and sizing are left to ``spark-submit``."""
+    return SparkSession.builder.appName(app_name).config(map=SESSION_SETTINGS).getOrCreate()
 
 
 def is_local(spark: SparkSession) -> bool:
