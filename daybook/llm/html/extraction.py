@@ -15,7 +15,7 @@ from daybook.llm.html.blocks import split_page
 from daybook.llm.html.features import page_features
 from daybook.llm.html.labeller import BlockLabeller, train_labeller
 from daybook.llm.html.layouts import composed_page
-from daybook.llm.html.regions import markup_labels
+from daybook.llm.html.regions import block_regions, markup_labels
 from daybook.llm.runtime import text_function, text_of
 
 # Beginnings of this text fill layouts too, in case the sample has little text of its own.
@@ -44,7 +44,12 @@ def fit_labeller(
     fitting = htmls.where(F.octet_length("html") <= sample_page_bytes)
     sample = [split_page(row.html) for row in bounded_sample(fitting, sample_pages).collect()]
 
-    paragraphs = [block.text for page in sample for block in page.blocks if not block.link_chars]
+    paragraphs = [
+        block.text
+        for page in sample
+        for block, region in zip(page.blocks, block_regions(page))
+        if not (block.link_chars or region.furniture)
+    ]
     paragraphs += [" ".join(_FILLER[:count]) + "." for count in range(1, len(_FILLER))]
     random = Random(seed)
     labelled = [(page, markup_labels(page)) for page in sample]

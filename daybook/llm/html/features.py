@@ -20,7 +20,7 @@ WORD_BITS = 13
 # A path is described by its three innermost tags, their sequence, and the nearest names.
 PATH_NAMES = 4
 PATH_SLOTS = 4 + PATH_NAMES
-MEASURES = len(Region._fields) + 13
+MEASURES = len(Region._fields) + 15
 
 # Markup that names furniture is the strongest evidence there is, so it enters at a larger scale.
 FURNITURE_SCALE = 5
@@ -70,7 +70,7 @@ def _describe_blocks(page: Page) -> Iterator[tuple[tuple, tuple]]:
         outer = parent.parent or root
         names = (element.names + parent.names + outer.names)[:PATH_NAMES]
         closed, opened = _moves(before, element)
-        before = element
+        continues, before = element.tag == before.tag and element.names == before.names, element
         measures = (
             FURNITURE_SCALE * region.furniture,
             *region[1:],
@@ -80,6 +80,8 @@ def _describe_blocks(page: Page) -> Iterator[tuple[tuple, tuple]]:
             parent.has_title,
             log1p(len(text)) / 5,
             text[-1] in ".!?。",
+            "©" in text,
+            continues,
             link_chars / len(text),
             parent.link_chars / parent.chars,
             len(text) / parent.chars,

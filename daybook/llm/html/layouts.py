@@ -25,7 +25,7 @@ PHRASES = {
     "form": ["Subscribe to our newsletter", "Your email", "Search", "Leave a reply"],
     "comments": ["Comments", "says:", "wrote:", "Reply", "days ago"],
     "extras": ["Share", "Tags:", "Posted by", "Print"],
-    "footer": ["©", "All rights reserved.", "Privacy policy", "Terms of use"],
+    "footer": ["All rights reserved.", "Privacy policy", "Terms of use"],
 }
 
 # A private-use character marks main text until the page has been split.
@@ -120,26 +120,30 @@ class _Composer:
         listed = self.several(comment, 1, 6)
         return self.heading("comments") + (f"<ol>{listed}</ol>" if tag == "li" else listed)
 
-    def furniture(self, role: str, *, is_marked: bool = False) -> str:
-        """One piece of furniture with typical content."""
+    def furnishing(self, role: str) -> str:
+        """The typical content of a piece of furniture."""
         match role:
             case "header":
                 name = self.box(self.text(3), self.random.choice(["div", "div", "a", "h1", "h2"]))
-                inside = name + (self.furniture("menu") if self.chance(0.5) else "")
+                return name + (self.furniture("menu") if self.chance(0.5) else "")
             case "menu" | "extras":
-                inside = self.links(role, 2)
+                return self.links(role, 2)
             case "sidebar":
                 blurbs = self.several(lambda: self.blurb(role), 0, 2)
-                inside = self.heading(role) + self.links(role, 8) + blurbs
+                return self.heading(role) + self.links(role, 8) + blurbs
             case "form":
-                inside = f"<form>{self.blurb(role)}<label>{self.text(2)}</label><input></form>"
+                return f"<form>{self.blurb(role)}<label>{self.text(2)}</label><input></form>"
             case "comments":
-                inside = self.comments()
+                return self.comments()
             case "footer":
-                inside = (self.links(role, 2) if self.chance(0.5) else "") + self.blurb(role)
+                notice = f"© {self.text(15)}" if self.chance(0.5) else self.blurb(role)
+                return (self.links(role, 2) if self.chance(0.4) else "") + notice
             case _:
-                inside = self.blurb(role)
-        return self.part(role, inside, is_marked=is_marked)
+                return self.blurb(role)
+
+    def furniture(self, role: str, *, is_marked: bool = False) -> str:
+        """One piece of furniture in an element of its own."""
+        return self.part(role, self.furnishing(role), is_marked=is_marked)
 
     def some_furniture(self, **shares: float) -> str:
         """Each named piece, with its own chance."""
@@ -170,8 +174,8 @@ class _Composer:
         ]
         return self.random.choice(others)() if self.chance(0.25) else self.main(self.paragraph_tag)
 
-    def article(self) -> str:
-        """The article, with or without a title."""
+    def article(self, bare_share: float = 0.2) -> str:
+        """The article, with or without a title. Some have no element around them."""
         title = self.main(self.random.choice(["h1"] * 5 + ["h2"]), 10) if self.chance(0.85) else ""
         most = self.random.choice([1, 5, 16])
         if self.chance(0.1):
@@ -186,7 +190,7 @@ class _Composer:
             body += self.furniture(self.random.choice(list(PHRASES)[1:]), is_marked=True)
         body += self.some_furniture(extras=0.2, comments=0.1)
         if not self.chance(self.telling):
-            return self.box(title + body) if self.chance(0.9) else title + body
+            return title + body if self.chance(bare_share) else self.box(title + body)
         if self.is_semantic:
             title = self.box(title, "header") if "h1" in title[:3] and self.chance(0.3) else title
             return self.box(title + body, self.random.choice(["article", "article", "main"]))
@@ -196,6 +200,8 @@ class _Composer:
         """A whole page. A few have no furniture, and a few no article."""
         if self.chance(0.06):
             return self.article() if self.chance(0.5) else self.bare_text()
+        if self.chance(0.12):
+            return self.table_page()
         column = self.some_furniture(menu=0.2, advert=0.3)
         column += self.article() if self.chance(0.96) else ""
         column += self.some_furniture(extras=0.2, advert=0.2, sidebar=0.2, comments=0.5, form=0.2)
@@ -204,13 +210,23 @@ class _Composer:
             columns[0] = self.box(column, "main" if self.chance(self.telling / 2) else "div")
         self.random.shuffle(columns)
         middle = "".join(columns)
-        if self.chance(0.1):
-            middle = f"<table><tr><td>{'<td>'.join(columns)}</table>"
         page = self.some_furniture(notice=0.2, header=0.7, menu=0.6)
         page += self.box(middle) if self.chance(0.5) else middle
         page += self.some_furniture(form=0.1, footer=0.9, notice=0.2)
         return self.box(page) if self.chance(0.3) else page
 
+    def table_page(self) -> str:
+        """A page that is laid out by a table, with each part in a cell."""
+
+        def cells(*roles: str) -> list[str]:
+            return [self.furnishing(role) for role in roles if self.chance(0.6)]
+
+        middle = [self.article(bare_share=0.8), *cells("menu", "sidebar", "advert")]
+        self.random.shuffle(middle)
+        rows = [cells("header", "menu", "advert"), middle, cells("comments"), cells("footer")]
+        table = "".join(f"<tr><td>{'<td>'.join(row)}" for row in rows if row)
+        return f"<table>{table}</table>{self.some_furniture(footer=0.3)}"
+
     def bare_text(self) -> str:
         """A fragment with nothing but main text."""
         if self.chance(0.3):
