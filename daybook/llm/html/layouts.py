@@ -202,6 +202,8 @@ class _Composer:
             return self.article() if self.chance(0.5) else self.bare_text()
         if self.chance(0.12):
             return self.table_page()
+        if self.chance(0.1):
+            return self.flat_page()
         column = self.some_furniture(menu=0.2, advert=0.3)
         column += self.article() if self.chance(0.96) else ""
         column += self.some_furniture(extras=0.2, advert=0.2, sidebar=0.2, comments=0.5, form=0.2)
@@ -227,6 +229,13 @@ class _Composer:
         table = "".join(f"<tr><td>{'<td>'.join(row)}" for row in rows if row)
         return f"<table>{table}</table>{self.some_furniture(footer=0.3)}"
 
+    def flat_page(self) -> str:
+        """A page on which furniture and paragraphs stand side by side in one element."""
+        article = self.main("h1", 10) + self.several(lambda: self.main("p"), 1, 12)
+        above = self.some_furniture(notice=0.3, menu=0.8, advert=0.3)
+        page = above + article + self.some_furniture(advert=0.3, comments=0.3, footer=0.9)
+        return self.box(page) if self.chance(0.3) else page
+
     def bare_text(self) -> str:
         """A fragment with nothing but main text."""
         if self.chance(0.3):
