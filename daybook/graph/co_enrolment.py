@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from daybook.functions.measures import is_type, or_zero
-from daybook.operators.joins import grid, tiled_join
+from daybook.operators.joins import grid, salted_join, tiled_join
 from daybook.operators.ranking import top_per_group
 from daybook.schema import LEARNER_KEY
 from daybook.session import small_table
@@ -24,7 +24,7 @@ MASK_BITS = 62
 
 def _enrolments(events: DataFrame, courses: DataFrame) -> DataFrame:
     pairs = events.where(is_type("enroll")).select(*LEARNER_KEY).distinct()
-    return pairs.join(courses.select("course_id"), "course_id")
+    return salted_join(pairs, courses.select("course_id"), ["course_id"])
 
 
 def _paired(enrolments: DataFrame) -> DataFrame:
@@ -103,12 +103,13 @@ def co_enrolled_courses(
         with_masks = marked.where(has_bit).join(profiles, "course_id")
         pairs = pairs.unionByName(_partners_through_wide_users(with_masks, n, wide_from))
 
+    other_profiles = profiles.toDF("other_course_id", "other_size", "other_mask")
     scored = (
         pairs.where(F.col("course_id") != F.col("other_course_id"))
         .groupBy("course_id", "other_course_id")
         .agg(F.sum("paired").alias("paired"))
-        .join(profiles, "course_id")
-        .join(profiles.toDF("other_course_id", "other_size", "other_mask"), "other_course_id")
+        .transform(salted_join, profiles, ["course_id"])
+        .transform(salted_join, other_profiles, ["other_course_id"])
         .withColumn("shared_users", F.col("paired") + _shared_bits("mask", "other_mask"))
     )
     shared = F.col("shared_users")

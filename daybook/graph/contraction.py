@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from daybook.graph.tasks import propose_labels
+from daybook.operators.joins import salted_join
 from daybook.sources.workspace import materialize, materialize_measured, release
 
 
@@ -15,7 +16,7 @@ def relabelled(rows: DataFrame, columns: Sequence[str], merges: Sequence[DataFra
     for merge in merges:
         for column in columns:
             lookup = merge.select(F.col("node").alias(column), "label")
-            joined = rows.join(lookup, column, "left")
+            joined = salted_join(rows, lookup, [column], "left")
             rows = joined.withColumn(column, F.coalesce("label", column)).select(*rows.columns)
     return rows
 

@@ -61,17 +61,17 @@ def _features(base_rate: float) -> list[Column]:
 def _score(cases: DataFrame, courses: DataFrame, cutoff: datetime, horizon: timedelta) -> DataFrame:
     """Learn from the cases that were settled before ``cutoff``, and score those from then on."""
     is_settled = F.col("time") < instant(cutoff - horizon)
+    dated = cases.withColumn("day", floor_div(F.unix_micros("time"), DAY_US))
+    prices = courses.select("course_id", "price", "discount_price", "is_free")
     cases, settled = materialize_measured(
-        cases.withColumn("day", floor_div(F.unix_micros("time"), DAY_US)).join(
-            courses.select("course_id", "price", "discount_price", "is_free"), "course_id"
-        ),
+        salted_join(dated, prices, ["course_id"]),
         "cases",
         cases=F.count_if(is_settled),
         hits=F.count_if(is_settled & F.col("outcome")),
     )
     described = cases
     for key in LEARNER_KEY:
-        described = described.join(_track_record(cases, key, horizon), [key, "day"])
+        described = salted_join(described, _track_record(cases, key, horizon), [key, "day"])
     described = materialize(described, "described_cases")
     scored = fit_and_predict(
         described.where(is_settled),

@@ -38,6 +38,8 @@ HABITS = ("by_crowd", "by_taste", "by_return")
 BLENDS = [(a / 10, b / 10, (10 - a - b) / 10) for a in range(1, 9) for b in range(1, 10 - a)]
 EVEN_BLEND = (1 / 3, 1 / 3, 1 / 3)
 
+PAGE_PLACES = 4096
+
 
 @dataclass(frozen=True)
 class _Model:
@@ -50,9 +52,9 @@ class _Model:
     def chances(self, pairs: DataFrame, was_viewed: Column) -> DataFrame:
         """Pairs of a known user and a course in its ``category``, with each habit's chance."""
         return (
-            pairs.join(self.courses.drop("category"), "course_id")
-            .join(self.users.select("user_id", "touched"), "user_id")
-            .join(self.tastes.drop("enrolled"), ["user_id", "category"], "left")
+            salted_join(pairs, self.courses.drop("category"), ["course_id"])
+            .transform(salted_join, self.users.select("user_id", "touched"), ["user_id"])
+            .transform(salted_join, self.tastes.drop("enrolled"), ["user_id", "category"], "left")
             .withColumn("by_taste", F.col("category_share") * or_zero("taste"))
             .withColumn("by_return", was_viewed.cast("int") / F.col("touched"))
         )
@@ -136,11 +138,14 @@ def _chart_leaders(model: _Model, n: int) -> DataFrame:
     in_a_head = F.col("seq") <= model.users.agg(F.max("enrolled") + n).scalar()
     charts = materialize(with_history(entries, ["chart"], order).where(in_a_head), "charts")
 
-    places = F.explode(F.sequence(F.lit(1), F.col("enrolled") + n)).alias("seq")
-    by_category = model.tastes.select("user_id", "taste", of_category.alias("chart"), places)
-    wanted = by_category.unionByName(
-        model.users.select("user_id", F.lit(0.0).alias("taste"), overall.alias("chart"), places)
+    heads = model.tastes.select("user_id", "taste", of_category.alias("chart"), "enrolled").union(
+        model.users.select("user_id", F.lit(0.0), overall, "enrolled")
     )
+    # Places are listed a page at a time, so that not even a crawler's head makes a long array.
+    length, page = F.col("enrolled") + n, F.col("page")
+    wanted = heads.withColumn(
+        "page", F.explode(F.sequence(F.lit(1), length, F.lit(PAGE_PLACES).cast("long")))
+    ).withColumn("seq", F.explode(F.sequence(page, F.least(page + PAGE_PLACES - 1, length))))
     return salted_join(wanted, charts, ["chart", "seq"]).select(
         *LEARNER_KEY, "by_crowd", (F.col("category_share") * F.col("taste")).alias("by_taste")
     )

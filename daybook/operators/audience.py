@@ -19,6 +19,7 @@ from daybook.functions.measures import (
     percent,
     total_of,
 )
+from daybook.operators.joins import salted_join
 from daybook.schema import BUSINESS_ZONE, LEARNER_KEY
 from daybook.sources.workspace import materialize_measured
 
@@ -122,7 +123,7 @@ def user_summary(events: DataFrame, courses: DataFrame, zone: str = BUSINESS_ZON
         events.where(is_type("page_view", "enroll") & F.col("course_id").isNotNull())
         .groupBy(*LEARNER_KEY)
         .agg(count_of("page_view").alias("views"), F.bool_or(is_type("enroll")).alias("enrolled"))
-        .join(courses.select("course_id", "category"), "course_id", "left")
+        .transform(salted_join, courses.select("course_id", "category"), ["course_id"], "left")
         .groupBy("user_id", "category")
         .agg(F.sum("views").alias("views"), F.count_if("enrolled").alias("enrolled"))
         .groupBy("user_id")

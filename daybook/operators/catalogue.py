@@ -13,6 +13,7 @@ from daybook.functions.measures import (
     of_type,
     revenue_measures,
 )
+from daybook.operators.joins import salted_join
 from daybook.schema import BUSINESS_ZONE, LEARNER_KEY
 
 
@@ -33,7 +34,7 @@ def course_touches(events: DataFrame, courses: DataFrame) -> DataFrame:
             F.min("event_time").alias("touched_at"),
             F.min(of_type("enroll", "event_time")).alias("enrolled_at"),
         )
-        .join(courses.select("course_id", "category"), "course_id")
+        .transform(salted_join, courses.select("course_id", "category"), ["course_id"])
     )
 
 

@@ -71,13 +71,13 @@ def unpaid_enrollments(events: DataFrame, courses: DataFrame) -> DataFrame:
         .where(enrolled_at.isNotNull() & (last_purchase.isNull() | (last_purchase < enrolled_at)))
     )
     errors = events.where(is_type("error") & F.col("course_id").isNotNull())
-    return (
+    with_errors = (
         salted_join(errors.select(*LEARNER_KEY, "event_time"), unpaid, LEARNER_KEY, "right")
         .groupBy(*LEARNER_KEY, "enrolled_at")
         .agg(F.count_if(F.col("event_time") >= enrolled_at).alias("errors_after"))
-        .join(prices, "course_id")
-        .select(*LEARNER_KEY, "enrolled_at", "amount_due", "errors_after")
     )
+    priced = salted_join(with_errors, prices, ["course_id"])
+    return priced.select(*LEARNER_KEY, "enrolled_at", "amount_due", "errors_after")
 
 
 def signup_conversion(events: DataFrame, zone: str = BUSINESS_ZONE) -> DataFrame:

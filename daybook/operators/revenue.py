@@ -13,6 +13,7 @@ from daybook.functions.measures import (
     total_of,
 )
 from daybook.operators.history import with_history
+from daybook.operators.joins import salted_join
 from daybook.schema import BUSINESS_ZONE, LEARNER_KEY
 
 # The levels of the category report, in the order of Spark's grouping id for (week, category).
@@ -90,7 +91,7 @@ def category_revenue_rollup(
         events.where(is_type("purchase", "refund"))
         .groupBy(local_week(zone=zone).alias("week"), *LEARNER_KEY, "event_type")
         .agg(F.sum("amount").alias("amount"))
-        .join(courses.select("course_id", "category"), "course_id")
+        .transform(salted_join, courses.select("course_id", "category"), ["course_id"])
     )
     cube = per_user.cube("week", "category").agg(
         F.get(F.lit(list(ROLLUP_LEVELS)), F.grouping_id().cast("int")).alias("level"),
