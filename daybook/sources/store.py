@@ -65,9 +65,10 @@ def _rebased(before: dict, after: dict, latest: dict, merge: Callable | None = N
 
 
 def _keep_appends(before: list[str], after: list[str], latest: list[str]) -> list[str]:
-    if not set(before) <= set(latest):
+    dropped, added = set(before) - set(after), set(after) - set(before)
+    if not dropped <= set(latest):
         raise WriteConflict("another writer has replaced or dropped rows")
-    return after + sorted(set(latest) - set(before))
+    return [folder for folder in latest if folder not in dropped] + sorted(added)
 
 
 def _day_of(folder: str) -> str:

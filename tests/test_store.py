@@ -1,5 +1,6 @@
 """Tables change together or not at all, and nothing that was written is ever touched again."""
 
+import os
 from datetime import date
 from functools import partial
 from types import SimpleNamespace
@@ -11,7 +12,7 @@ from daybook.jobs.compaction import compact_table
 from daybook.session import run_together, setting, small_table
 from daybook.sources.store import Store, Table, WriteConflict
 from daybook.sources.tables import add_events
-from daybook.sources.workspace import materialize, shared_folder
+from daybook.sources.workspace import materialize, release, shared_folder
 from tests.support import data_files, event, frame, opened_files, rows
 
 NOTES = Table("notes", "text string")
@@ -69,6 +70,14 @@ def test_upkeep_keeps_rows_that_were_appended_meanwhile(store, daily):
     assert sorted(rows(store.read(DAILY))) == [(MONDAY, 2), (MONDAY, 10)]
 
 
+def test_upkeep_is_not_disturbed_by_a_stream_that_merges_another_day(store, daily):
+    store.publish(DAILY, daily((MONDAY, 1), (TUESDAY, 2)))
+    with store.change(allow_appends=True) as upkeep:
+        upkeep.replace(DAILY, daily((MONDAY, 10)), [MONDAY])
+        store.publish(DAILY, daily((TUESDAY, 20)), [TUESDAY])
+    assert sorted(rows(store.read(DAILY))) == [(MONDAY, 10), (TUESDAY, 20)]
+
+
 def test_two_rewrites_of_the_same_rows_do_not_double_them(store, daily):
     store.publish(DAILY, daily((MONDAY, 1)))
     with pytest.raises(WriteConflict), store.change(allow_appends=True) as upkeep:
@@ -145,3 +154,11 @@ def test_working_tables_lie_in_the_shared_folder(spark):
     table = materialize(spark.range(3), "example")
     folder = shared_folder(spark).removeprefix("file:")
     assert all(path.startswith(folder) for path in opened_files(table))
+
+
+def test_only_working_tables_of_this_run_can_be_released(spark, tmp_path):
+    spark.range(3).write.parquet(str(tmp_path / "theirs"))
+    theirs, ours = spark.read.parquet(str(tmp_path / "theirs")), materialize(spark.range(3), "ours")
+    our_files = opened_files(ours)
+    release(theirs, ours, ours)
+    assert data_files(tmp_path) and our_files and not any(map(os.path.exists, our_files))
