@@ -15,9 +15,11 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from daybook.functions.calendar import WEEK_US, floor_div, floor_to, instant
+from daybook.functions.calendar import MINUTE_US, WEEK_US, floor_div, floor_to, instant
 from daybook.operators.periods import near_spans
 
+QUARTER_US = 15 * MINUTE_US
+
 
 def single_range(spark: SparkSession, start: datetime, end: datetime) -> DataFrame:
     """A table of ranges that holds just this one, as ``range_id`` 0."""
@@ -48,15 +50,21 @@ def join_ranges(rows: DataFrame, ranges: DataFrame, time: str) -> DataFrame:
 
 
 def _cut_slots(ranges: DataFrame, grain_us: int) -> DataFrame:
-    """The slots that start at an end of a range and last until the next end or the next bucket."""
+    """The slots that start at an end of a range and last until the next end or the next bucket.
+
+    Each is listed under every ``quarter`` hour that it touches, so no join key holds a whole day.
+    """
     ends = F.array(F.unix_micros("range_start"), F.unix_micros("range_end") + 1)
     next_end = F.lead("slot_from").over(Window.partitionBy("bucket").orderBy("slot_from"))
+    edges = F.col("slot_from"), F.col("slot_to") - 1
+    quarters = F.sequence(*(floor_div(edge, QUARTER_US) for edge in edges))
     return (
         forward(ranges)
         .select(F.explode(ends).alias("slot_from"))
         .withColumn("bucket", floor_to(F.col("slot_from"), grain_us))
         .withColumn("slot_to", F.coalesce(next_end, F.col("bucket") + grain_us))
         .where(F.col("slot_from") < F.col("slot_to"))
+        .select("slot_from", "slot_to", F.explode(quarters).alias("quarter"))
     )
 
 
@@ -74,7 +82,8 @@ def slot_totals(
     """
     time = F.unix_micros("event_time")
     bucket = floor_to(time, grain_us)
-    in_slot = (bucket == F.col("bucket")) & (time >= F.col("slot_from")) & (time < F.col("slot_to"))
+    in_quarter = floor_div(time, QUARTER_US) == F.col("quarter")
+    in_slot = in_quarter & (time >= F.col("slot_from")) & (time < F.col("slot_to"))
     totals = (
         near_spans(events, forward(ranges), "range_start", "range_end")
         .join(_cut_slots(ranges, grain_us), in_slot, "left")
