@@ -5,9 +5,10 @@ import pytest
 from daybook.cli import STREAMS, main
 from daybook.jobs import reports, summaries
 from daybook.jobs.loading import load_once
+from daybook.operators.tiers import whole_history
 from daybook.plans import equivalent_sql
 from daybook.sources.database import embedded_database_url
-from daybook.sources.inputs import read_events
+from daybook.sources.inputs import read_events, read_input
 from daybook.sources.tables import LIVE_EVENTS, live_events
 from daybook.sources.warehouse import Warehouse
 from daybook.sources.workspace import fresh_name
@@ -44,6 +45,25 @@ def test_events_move_between_warehouses_through_a_database(spark, warehouse, awk
     assert bag(live_events(other.live)) == bag(live_events(warehouse.live))
 
 
+def test_saved_ranges_and_one_user_are_read_from_a_warehouse(
+    spark, warehouse, awkward_dir, tmp_path
+):
+    events = read_events(spark, awkward_dir)
+    archived = read_input(spark, awkward_dir, "event_archive")
+    load_once(warehouse.live, events)
+    warehouse.archive.export(archived)
+    layout, history, panels = (str(tmp_path / name) for name in ("layout", "history", "panels"))
+    assert main(["layout", "--warehouse", warehouse.root, "--layout", layout]) == 0
+    assert main(["user", "u1", "--layout", layout, "--output", history]) == 0
+    in_both_tiers = whole_history(events, archived).where("user_id = 'u1'").select(*events.columns)
+    assert bag(spark.read.parquet(history)) == bag(in_both_tiers)
+
+    folders = ["--data", awkward_dir, "--warehouse", warehouse.root]
+    assert main(["ranges", *folders, "--output", panels]) == 0
+    expected = run_sql(awkward_dir, equivalent_sql()["tiered_dashboard"])
+    assert bag(spark.read.parquet(panels)) == bag(expected)
+
+
 def test_reports_still_count_every_event_after_days_are_retired(warehouse, awkward_dir, capsys):
     def run(*arguments: str) -> None:
         assert main([*arguments, "--warehouse", warehouse.root]) == 0
