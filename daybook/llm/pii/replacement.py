@@ -13,7 +13,7 @@ from daybook.llm import arrays
 from daybook.llm.frames import row_key, unused_name
 from daybook.llm.pii.detection import MENTIONS, find_mentions
 from daybook.llm.pii.surrogates import spell_like, surrogate_for
-from daybook.llm.runtime import ship_library, text_function, text_of
+from daybook.llm.runtime import prepare_session, text_function, text_of
 from daybook.operators.joins import salted_join
 from daybook.sources.workspace import materialize, release
 
@@ -23,7 +23,7 @@ KEY_SETTING = "spark.daybook.surrogateSecret"
 SPARE_SURROGATES = 8
 
 # Detection compiles its hints for each slice of texts, so its slices are large.
-DETECT_BYTES = 8 * 1024**2
+DETECT_BYTES = 4 * 1024**2
 
 _ENTITY = ["kind", "value"]
 _REPLACED = "array<struct<start: bigint, end: bigint, kind: string>>"
@@ -58,7 +58,7 @@ def assign_surrogates(entities: DataFrame, secret: str | None = None) -> DataFra
     claimed by a lower value. Where a small pool leaves none, as with given names, the first choice
     stands: it is still distinct, and not the entity's own value.
     """
-    ship_library(entities.sparkSession)
+    prepare_session(entities.sparkSession)
     key = _key(entities, secret)
     first = materialize(entities.withColumn("surrogate", _proposals(key, 1)[0]), "first_choices")
     real = first.select("kind", F.col("value").alias("surrogate"))

@@ -21,6 +21,9 @@ from daybook.sources.workspace import fresh_name, fresh_path
 # Kernels see this many bytes of whole texts at once, which keeps their arrays in the CPU's cache.
 SLICE_BYTES = 512 * 1024
 
+# Spark's default lets one Arrow batch take 64 MB, which both the JVM and Python then hold.
+BATCH_BYTES_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4_000_000
+
 _shipped: WeakSet[SparkContext] = WeakSet()
 _shipping = threading.Lock()
 
@@ -33,7 +36,14 @@ def _sources(folder: Traversable, prefix: str) -> Iterator[tuple[str, bytes]]:
             yield f"{prefix}/{entry.name}", entry.read_bytes()
 
 
-def ship_library(spark: SparkSession) -> None:
+def prepare_session(spark: SparkSession) -> None:
+    """Get a session ready for the kernels. Arrow batches stay small unless it says otherwise."""
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, BATCH_BYTES)
+    _ship_library(spark)
+
+
+def _ship_library(spark: SparkSession) -> None:
     """Let all executors of the application, present and future, import this library."""
     with _shipping:
         if spark.sparkContext in _shipped:
@@ -81,14 +91,14 @@ def text_function(
             for rows in text_slices(texts, limit):
                 yield kernel(texts[rows])
 
-    ship_library(spark)
+    prepare_session(spark)
     # The mark only keeps the optimizer from running the kernel again for a filter on its result.
     return F.arrow_udf(apply, result_type).asNondeterministic()
 
 
 def map_batches(rows: DataFrame, kernel: Callable, schema: str) -> DataFrame:
     """``mapInArrow`` with a function of this library."""
-    ship_library(rows.sparkSession)
+    prepare_session(rows.sparkSession)
     return rows.mapInArrow(kernel, schema)
 
 

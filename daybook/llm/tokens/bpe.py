@@ -6,7 +6,6 @@ Nothing is shuffled.
 """
 
 from base64 import b64decode
-from collections.abc import Iterator
 from functools import cached_property, lru_cache
 from pathlib import Path
 
@@ -18,7 +17,7 @@ from pyspark.sql import functions as F
 
 from daybook.llm import arrays
 from daybook.llm.frames import unused_name
-from daybook.llm.runtime import SLICE_BYTES, ship_library, text_function, text_of
+from daybook.llm.runtime import prepare_session, text_function, text_of
 from daybook.llm.tokens.chunks import ENCODE_BYTES, SPLIT_PATTERN, ChunkEncoder
 from daybook.llm.tokens.decoding import Decoder
 from daybook.llm.tokens.transducer import Transducer
@@ -65,7 +64,7 @@ def _codec(rank_file: bytes) -> Codec:
 
 
 def _shared(rows: DataFrame, ranks_path: str) -> Broadcast:
-    ship_library(rows.sparkSession)
+    prepare_session(rows.sparkSession)
     return rows.sparkSession.sparkContext.broadcast(Path(ranks_path).read_bytes())
 
 
@@ -93,10 +92,8 @@ def decode(encoded: DataFrame, ranks_path: str) -> DataFrame:
     ranks = _shared(encoded, ranks_path)
 
     @F.arrow_udf("string")
-    def decoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for lists in batches:
-            for rows in arrays.bounded_slices(lists.value_lengths().to_numpy(), SLICE_BYTES):
-                yield _codec(ranks.value).decoder.decode(lists[rows])
+    def decoded(lists: pa.Array) -> pa.Array:
+        return _codec(ranks.value).decoder.decode(lists)
 
     ids = F.col("token_ids").try_cast("array<int>")
     ids = F.coalesce(F.transform(ids, lambda rank: F.coalesce(rank, F.lit(-1))), F.array())

@@ -21,7 +21,7 @@ ID_LISTS = pa.list_(pa.int32())
 ENCODE_BYTES = 4 * 1024**2
 
 # The remembered chunks and their ids are forgotten when they take more memory than this.
-MEMO_BYTES = 48 * 1024**2
+MEMO_BYTES = 32 * 1024**2
 
 # The bytes with which white space begins in UTF-8.
 _MAY_START_SPACE = np.isin(np.arange(256), list(b" \t\n\v\f\r\xc2\xe1\xe2\xe3"))

@@ -9,6 +9,9 @@ from daybook.llm import arrays
 
 REPLACEMENT = "\ufffd".encode()
 
+# Whole lists are decoded together up to this many ids.
+DECODE_IDS = 200_000
+
 # The states of UTF-8. Inside a character, a state is the number of bytes missing and the range of
 # the next one. The narrow ranges rule out overlong forms, surrogates and values above U+10FFFF.
 _AT_REST = (0, 0, 0)
@@ -85,6 +88,10 @@ class Decoder:
         Tokens of whole characters leave the machine at rest and are copied in bulk. Only the runs
         of fragments between them step through it.
         """
+        parts = arrays.bounded_slices(rows.value_lengths().to_numpy(), DECODE_IDS)
+        return pa.concat_arrays([self._decode(rows[part]) for part in parts])
+
+    def _decode(self, rows: pa.ListArray) -> pa.Array:
         ids, offsets = arrays.flat_lists(rows)
         ids = np.minimum(ids.astype(np.uint32), self._unknown)
         fragments = np.flatnonzero(self._is_fragment.take(ids))
