@@ -142,7 +142,8 @@ def near_duplicate_groups(documents: DataFrame, simhash: SimHash = SimHash()) ->
 
     The component id is the lowest id that a chain of links reaches, or null if all those documents
     lack one. Texts without a word, null ones included, have the fingerprint 0 and link like any
-    other. A tied vote leaves a bit unset. Repeated rows are repeated in the result.
+    other. A tied vote leaves a bit unset. Repeated rows are repeated in the result. All shingles
+    of a long text vote, other columns are ignored, and an empty table has no groups.
     """
     fingerprints = _fingerprints(documents, simhash)
     components = _leaders(fingerprints, simhash).select(

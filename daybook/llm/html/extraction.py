@@ -74,7 +74,8 @@ def extract_main_text(pages: DataFrame, labeller: BlockLabeller) -> DataFrame:
     line breaks. A block at exactly even odds is left out.
 
     Every block of a page is judged, however long the page is. A null or empty page, or one without
-    an article, gives an empty text. Rows are independent of each other, so nothing is shuffled.
+    an article, gives an empty text. Rows are independent of each other, so nothing is shuffled,
+    repeated rows get equal texts and an empty table stays empty.
     """
     extract = text_function(pages.sparkSession, partial(main_texts, labeller), "string")
     return pages.withColumn("text", extract(text_of("html")))

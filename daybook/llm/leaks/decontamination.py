@@ -53,7 +53,8 @@ def find_leaks(
 
     Null and empty texts, on either side, match nothing. A repeated item counts once, and one
     without an id is reported without it. Every document row gets its own result from its whole
-    text, whatever its id is. A column named ``output`` is replaced.
+    text, whatever its id is. A column named ``output`` is replaced. An empty benchmark matches
+    nothing, and an empty table stays empty.
     """
     spark = documents.sparkSession
     first, *others = (

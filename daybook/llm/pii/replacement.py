@@ -109,7 +109,8 @@ def replace_personal_data(
     tables under ``spark.checkpoint.dir`` hold real values, so guard that folder like the input.
 
     Texts without a mention stay exactly as they are, null ones included. Every row is returned,
-    whatever its id, and repeated rows fare alike. A column named ``output`` is replaced.
+    whatever its id, and repeated rows fare alike. Long texts are searched whole, and of overlapping
+    mentions the first wins. A column named ``output`` is replaced, and an empty table stays empty.
     """
     spark = documents.sparkSession
     key, found = unused_name(documents, "row_key"), unused_name(documents, "mentions")

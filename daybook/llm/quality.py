@@ -193,7 +193,8 @@ def assess_quality(
     - ``kept``, whether it passes those rules and its ``score`` under the model is high enough.
 
     A null or empty text has zeros throughout and is not kept. Each row is judged by its whole text
-    alone, so repeated rows fare alike. Columns of these names are replaced.
+    alone, so repeated rows fare alike. Columns of these names are replaced, and an empty table
+    stays empty.
     """
     name = unused_name(documents, "assessment")
     results = {field: F.col(name)[field] for field in (*COUNTS, "base_failed", "kept", "score")}

@@ -72,6 +72,8 @@ def encode(documents: DataFrame, ranks_path: str) -> DataFrame:
     """Add the ``token_ids`` of each row's whole text, replacing a column of that name.
 
     Null and empty texts have no ids. There are no special tokens; their names are ordinary text.
+    Of equal merges the leftmost comes first. Rows are independent of each other, so repeated ones
+    get equal ids and an empty table stays empty.
     """
     ranks = _shared(documents, ranks_path)
     token_ids = text_function(

@@ -209,8 +209,10 @@ def judge_urls(
     and ``block`` otherwise. Without a ``model``, one is fitted on the pages that the rules decide.
 
     A null URL is judged as an empty one, and a long one by all its bytes. Repeated rows fare alike.
-    Columns with the names of results are replaced. The pages are shuffled unless their scores are
-    few enough to be broadcast, so leave out wide columns that are not needed.
+    Columns with the names of results are replaced, and an empty table stays empty.
+
+    Each distinct URL is scored once. The pages then meet their scores in a plain join, whose hot
+    URLs adaptive execution splits, so leave out wide columns that are not needed.
     """
     ruled = apply_rules(pages, rules)
     if model is None:
