@@ -133,10 +133,24 @@ def _shared_pieces(texts: DataFrame, width: int, anchor_width: int) -> DataFrame
     return pieces
 
 
-def _repeated_windows(
-    texts: DataFrame, width: int, anchor_widths: Sequence[int], pieces_per_anchor: int
+def _runs_by_owner(windows: DataFrame, reach: int) -> DataFrame:
+    """Each owner's disjoint runs of windows in order, joined up where ``reach`` apart at most."""
+
+    def are_apart(before: Column, after: Column) -> Column:
+        return F.coalesce(after["first"] > before["last"] + reach, F.lit(True))
+
+    runs = F.col("runs")
+    openings = F.filter(runs, lambda run, i: are_apart(F.get(runs, i - 1), run))
+    closings = F.filter(runs, lambda run, i: are_apart(run, F.get(runs, i + 1)))
+    joined = F.zip_with(openings, closings, lambda one, other: one.withField("last", other["last"]))
+    in_order = F.sort_array(F.collect_set(F.struct("first", "last")))
+    return windows.groupBy("owner").agg(in_order.alias("runs")).withColumn("runs", joined)
+
+
+def _repeated_runs(
+    texts: DataFrame, width: int, anchor_widths: Sequence[int], pieces_per_anchor: int, reach: int
 ) -> DataFrame:
-    """For each ``owner`` of a ``content``, the ``first`` and ``last`` start of repeated windows."""
+    """For each ``owner`` of a ``content``, the ``runs`` of starts of its repeated windows."""
     anchor_width, *longer = anchor_widths
     places = _shared_pieces(texts, width, anchor_width)
     pieces = places.groupBy("anchor", "content").agg(F.count("*").alias("copies"))
@@ -157,32 +171,18 @@ def _repeated_windows(
         # Two copies of a piece are as good as any number.
         twice = F.array_repeat("content", F.least("copies", F.lit(2)).cast("int"))
         rest = routed.where(F.isnotnull("count")).select("owner", F.explode(twice).alias("content"))
-        found = found.union(_repeated_windows(rest, width, longer, pieces_per_anchor))
+        deeper = _repeated_runs(rest, width, longer, pieces_per_anchor, reach=1)
+        found = found.union(deeper.select("owner", F.inline("runs")))
 
-    runs = F.collect_list(F.struct("first", "last")).alias("runs")
-    found = materialize(found.groupBy(F.col("owner").alias("piece")).agg(runs), "piece_repeats")
+    found = materialize(_runs_by_owner(found, 1).toDF("piece", "runs"), "piece_repeats")
     windows = (
         salted_join(places.select("piece", "owner", "offset"), found, ["piece"])
         .select("owner", "offset", F.inline("runs"))
         .selectExpr("owner", "offset + first AS first", "offset + last AS last")
     )
-    windows = materialize(windows.distinct(), "repeats")
+    repeats = materialize(_runs_by_owner(windows, reach), "repeats")
     release(places, pieces, crowded, found)
-    return windows
-
-
-def _covered_spans(runs: Column, width: int) -> Column:
-    """The maximal byte ranges that sorted, disjoint runs of windows cover."""
-
-    def are_apart(before: Column, after: Column) -> Column:
-        return F.coalesce(after["first"] > before["last"] + width, F.lit(True))
-
-    def span(opening: Column, closing: Column) -> Column:
-        return F.struct(opening["first"].alias("start"), (closing["last"] + width).alias("end"))
-
-    openings = F.filter(runs, lambda run, i: are_apart(F.get(runs, i - 1), run))
-    closings = F.filter(runs, lambda run, i: are_apart(run, F.get(runs, i + 1)))
-    return F.zip_with(openings, closings, span)
+    return repeats
 
 
 def _without(content: Column, spans: Column) -> Column:
@@ -214,15 +214,16 @@ def remove_repeated_passages(
     content = F.coalesce("text", F.lit("")).cast("binary")
     texts = documents.select("doc_id", row_key().alias("owner"), content.alias("content"))
     anchor_widths = sorted({max(min_bytes // 4, 1), min_bytes - min_bytes // 12, min_bytes})
-    repeats = (
-        _repeated_windows(texts.drop("doc_id"), min_bytes, anchor_widths, pieces_per_anchor)
-        .groupBy("owner")
-        .agg(F.sort_array(F.collect_list(F.struct("first", "last"))).alias("runs"))
-        .select("owner", _covered_spans(F.col("runs"), min_bytes).alias("spans"))
+    repeats = _repeated_runs(
+        texts.drop("doc_id"), min_bytes, anchor_widths, pieces_per_anchor, reach=min_bytes
     )
+
+    def covered(run: Column) -> Column:
+        return F.struct(run["first"].alias("start"), (run["last"] + min_bytes).alias("end"))
+
     return (
-        texts.join(materialize(repeats, "spans"), "owner", "left")
-        .withColumn("spans", F.coalesce("spans", F.array()))
+        texts.join(repeats, "owner", "left")
+        .withColumn("spans", F.coalesce(F.transform("runs", covered), F.array()))
         .select(
             "doc_id",
             F.length("content").cast("bigint").alias("n_bytes"),
