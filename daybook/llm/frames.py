@@ -3,6 +3,9 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from daybook.session import parallelism
+from daybook.sources.workspace import fresh_name, fresh_path
+
 _SAMPLE_LOTS = 2**40
 
 
@@ -30,3 +33,14 @@ def bounded_sample(rows: DataFrame, size: int) -> DataFrame:
     # Thinning first keeps every partition from offering ``size`` rows of its own.
     share = min(1, 4 * size / max(rows.count(), 1))
     return rows.where(lot < share * _SAMPLE_LOTS).distinct().orderBy(lot, *rows.columns).limit(size)
+
+
+def bucketed(rows: DataFrame, key: str, purpose: str, **options: str) -> DataFrame:
+    """A working table in the shared folder that later joins on ``key`` need not shuffle."""
+    spark, name = rows.sparkSession, fresh_name(purpose)
+    writer = rows.write.options(path=fresh_path(spark, purpose), **options)
+    writer.bucketBy(parallelism(spark), key).saveAsTable(name, "parquet")
+    table = spark.table(name)
+    # Only the name goes. The DataFrame keeps the files and knows their buckets.
+    spark.sql(f"DROP TABLE {name}")
+    return table

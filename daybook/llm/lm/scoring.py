@@ -4,7 +4,7 @@ The model is never pruned, broadcast or held in one place. N-grams are hashed in
 number grows with the corpus. From the highest order down, each block of documents reports its
 distinct n-grams with their counts, and the shards answer with the sums over all blocks. A frequent
 n-gram thus costs one entry per block, however often it occurs. With all answers in hand, a block
-builds its part of the :mod:`automaton` and walks it.
+builds its part of the :mod:`automaton` and walks it. Blocks are stored in buckets and never move.
 
 N-grams are told apart by 64-bit hashes.
 """
@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from daybook.llm import arrays
+from daybook.llm.frames import bucketed
 from daybook.llm.lm import blocks
 from daybook.llm.lm.automaton import BEGIN, BackoffAutomaton, Histories, block_grams
 from daybook.llm.lm.blocks import Block
@@ -163,7 +164,7 @@ def score_documents(
         text_of().alias("text"),
     )
     tokenized = map_batches(texts, partial(blocks.tokenize, order, block_bytes), blocks.BLOCKS)
-    tokenized = materialize(tokenized, "token_blocks", **_LARGE_ROWS)
+    tokenized = bucketed(tokenized, "block", "token_blocks", **_LARGE_ROWS)
     shards = max(_total(tokenized, "size") // SHARD_GRAMS + 1, parallelism(texts.sparkSession))
     counting = _Counting(shards)
 
