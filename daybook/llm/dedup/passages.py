@@ -206,8 +206,8 @@ def remove_repeated_passages(
     character, use ``make_valid_utf8`` to turn those into text.
 
     A null text is empty and loses nothing. Repeated rows are copies of each other, whether their
-    ids are equal, different or null. Other columns are ignored. ``pieces_per_anchor`` only divides
-    the work.
+    ids are equal, different or null. Long texts are searched whole, other columns are ignored,
+    and an empty table stays empty. ``pieces_per_anchor`` only divides the work.
     """
     if min_bytes < 2:
         raise ValueError("passages must have at least two bytes")

@@ -154,7 +154,8 @@ def score_documents(
 
     To score one corpus by another, pass their union. A null or empty text is the end token alone.
     Repeated rows each count and each get a result, whatever their ids. Without training text all
-    scores are 0. Other columns are read only by ``is_training``.
+    scores are 0. A text longer than a block is a block of its own. Other columns are read only by
+    ``is_training``, and an empty table has no scores.
     """
     if order < 2 or not 0 < discount < 1:
         raise ValueError("expected an order of at least 2 and a discount between 0 and 1")
