@@ -1,12 +1,12 @@
 """Letting values flow along weighted links until they die out: the solution of x = b + Ax.
 
-Each pass is a join of the links, which stay partitioned, with the current values. The next values
-are the mix of the last passes that has the least residual (Anderson acceleration, a form of GMRES),
-so the submitting process sees only a small matrix of inner products. What mixing cannot hurry, flow
-that has to travel down long chains, is taken out of the graph by :mod:`elimination`.
+A pass takes a few steps, each a join of the values with the links, which stay partitioned. The next
+pass starts from the mix of the last ones that has the least residual (Anderson acceleration, a form
+of GMRES), so the submitting process sees only a small matrix of inner products. What mixing cannot
+hurry, flow that has to travel down long chains, is taken out of the graph by :mod:`elimination`.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from itertools import combinations_with_replacement, count
 
 import numpy as np
@@ -19,11 +19,13 @@ from daybook.sources.workspace import materialize, materialize_measured, release
 
 TOLERANCE = 1e-9
 
+# The steps along the links between two writes of the state, and the passes that are mixed.
+STEPS_PER_PASS = 3
 MIXED_PASSES = 10
 
 # How many passes may go by without the error falling tenfold: before thin nodes are eliminated, and
 # after that before the solver gives up.
-PATIENCE = 15
+PATIENCE = 7
 FINAL_PATIENCE = 2000
 
 # Mixing waits until no value changes by this share of itself, so until the flow has spread.
@@ -55,6 +57,12 @@ def total_flow(seeds: DataFrame, links: DataFrame, tolerance: float = TOLERANCE)
     return values
 
 
+def _step(along_links: Callable, values: DataFrame, seeds: DataFrame) -> DataFrame:
+    """The seeds plus what the links hand on from ``values``."""
+    handed_on = along_links(values.toDF("source", "value")).selectExpr("target", "value * weight")
+    return seeds.union(handed_on).groupBy("node").agg(F.sum("value").alias("value"))
+
+
 def _iterate(system: DataFrame, tolerance: float, patience: int) -> DataFrame | None:
     """The solution, unless the passes stall. Links without a source are the seeds.
 
@@ -68,17 +76,16 @@ def _iterate(system: DataFrame, tolerance: float, patience: int) -> DataFrame |
         for number in count():
             if number >= progressed_at + patience:
                 return None
-            arriving = (
-                along_links(state.selectExpr("node AS source", f"{guess} AS value"))
-                .groupBy(F.col("target").alias("node"))
-                .agg(F.sum(F.col("value") * F.col("weight")).alias("arriving"))
-            )
-            advanced = state.join(arriving, "node", "left").selectExpr(
+            seeds = state.selectExpr("node", "seed AS value").where("value > 0")
+            values = state.selectExpr("node", f"{guess} AS value")
+            for _ in range(STEPS_PER_PASS):
+                values = _step(along_links, values, seeds)
+            advanced = state.join(values, "node", "left").selectExpr(
                 "node",
                 "seed",
                 *(f"{name}_{n}" for n in remembered for name in ("value", "residual")),
-                f"seed + coalesce(arriving, 0) AS value_{number}",
-                f"seed + coalesce(arriving, 0) - ({guess}) AS residual_{number}",
+                f"coalesce(value, 0) AS value_{number}",
+                f"coalesce(value, 0) - ({guess}) AS residual_{number}",
             )
             remembered.append(number)
             superseded = state
