@@ -10,7 +10,6 @@ from functools import cached_property, lru_cache
 from pathlib import Path
 
 import pyarrow as pa
-import regex
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,12 +17,11 @@ from pyspark.sql import functions as F
 from daybook.llm import arrays
 from daybook.llm.frames import unused_name
 from daybook.llm.runtime import prepare_session, text_function, text_of
-from daybook.llm.tokens.chunks import ENCODE_BYTES, SPLIT_PATTERN, ChunkEncoder
+from daybook.llm.tokens.chunks import ENCODE_BYTES, ChunkEncoder
 from daybook.llm.tokens.decoding import Decoder
+from daybook.llm.tokens.pieces import split_pieces
 from daybook.llm.tokens.transducer import Transducer
 
-_PIECES = regex.compile(SPLIT_PATTERN)
-
 
 class Codec:
     """The encoder and decoder for the content of a rank file."""
@@ -40,7 +38,7 @@ class Codec:
         def encode_chunks(chunks: pa.Array) -> pa.ListArray:
             ids, offsets = [], [0]
             for chunk in arrays.objects(chunks):
-                for piece in _PIECES.findall(chunk):
+                for piece in split_pieces(chunk):
                     ids += encode(piece.encode())
                 offsets.append(len(ids))
             return arrays.lists(pa.array(ids, pa.int32()), offsets)

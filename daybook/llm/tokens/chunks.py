@@ -1,6 +1,6 @@
 """Encoding many texts while tokenizing each distinct word only once.
 
-Byte-level tokenizers first split a text by ``SPLIT_PATTERN`` and never merge across the splits.
+Byte-level tokenizers first split a text into :mod:`pieces` and never merge across the splits.
 Some of those splits can be seen from two bytes alone, and the *chunks* between them, mostly a space
 and a word, encode the same wherever they stand.
 """
@@ -13,8 +13,6 @@ import pyarrow.compute as pc
 
 from daybook.llm import arrays
 
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-
 ID_LISTS = pa.list_(pa.int32())
 
 # Texts are encoded this many bytes at a time. The more, the more often a chunk recurs.

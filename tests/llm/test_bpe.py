@@ -1,5 +1,6 @@
 """The transducer against tiktoken, and the streaming decoder against Python's own."""
 
+import sys
 from hashlib import sha256
 from pathlib import Path
 from random import Random
@@ -15,6 +16,7 @@ from daybook.llm import queries
 from daybook.llm.inputs import read_corpus, tokenizer_file
 from daybook.llm.tokens import bpe, chunks
 from daybook.llm.tokens.decoding import Utf8Machine
+from daybook.llm.tokens.pieces import SPLIT_PATTERN, split_pieces
 from daybook.llm.tokens.transducer import Transducer
 from daybook.session import small_table
 from tests.llm.support import documents, odd_rows, prose
@@ -34,7 +36,7 @@ def codec(ranks_path):
     return bpe.Codec(Path(ranks_path).read_bytes())
 
 
-def library(ranks, pattern=chunks.SPLIT_PATTERN):
+def library(ranks, pattern=SPLIT_PATTERN):
     return tiktoken.Encoding("test", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
 
 
@@ -50,6 +52,18 @@ def test_ids_equal_tiktoken_around_every_kind_of_split(codec, expected, texts):
     assert result == [{"token_ids": expected.encode_ordinary(t), "decoded": t} for t in texts]
 
 
+@pytest.mark.parametrize(("neighbour", "kind"), [("é", r"\p{L}"), ("½", r"\p{N}")])
+def test_every_character_is_of_the_kind_that_tiktoken_takes_it_for(neighbour, kind):
+    characters = "".join(map(chr, range(sys.maxunicode + 1))).encode(errors="ignore").decode()
+    joining = {each for each in characters if len(split_pieces(neighbour + each)) == 1}
+    assert joining == set(bytes(library(BYTES, kind).encode_ordinary(characters)).decode())
+
+
+def test_a_recent_letter_does_not_set_off_a_contraction(codec, expected):
+    text = "\u088f's \U000323b0'll \U00011de0't"
+    assert codec.encoder.encode(pa.array([text]))[0].as_py() == expected.encode_ordinary(text)
+
+
 @pytest.mark.parametrize("seed", range(12))
 def test_any_ranks_are_merged_as_tiktoken_merges_them(seed):
     random = Random(seed)
