@@ -4,7 +4,7 @@ A parcel holds all that one block has to tell one shard of the model, or that sh
 shuffle moves packed arrays and not a row per n-gram.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -132,31 +132,69 @@ def reports(block: int, hashes: np.ndarray, counts: np.ndarray, shards: int) ->
     )
 
 
+class _Reported:
+    """The parcels for one shard, with their ``distinct`` n-grams in the order of their hashes."""
+
+    def __init__(self, parcels: pa.Table):
+        hashes, offsets = arrays.flat_bytes(parcels["hashes"])
+        self.distinct, self._gram = np.unique(hashes.view(np.uint64), return_inverse=True)
+        self._parcels, self._offsets = parcels, offsets // 8
+
+    def sums(self) -> list[np.ndarray]:
+        """Each column of counts, summed by n-gram."""
+        counts = unpack_counts(self._parcels, len(self._gram))
+        return [np.bincount(self._gram, column).astype(np.int64) for column in counts.T]
+
+    def answers(self, sums: Sequence[np.ndarray], is_owned: np.ndarray) -> pa.Table:
+        """Tell each parcel the ``sums`` of its n-grams, and one of them each n-gram to be owned."""
+        answers = np.zeros((len(self._gram), len(sums) + 1), np.int64)
+        for column, values in enumerate(sums):
+            answers[:, column] = values[self._gram]
+        owner = np.empty(len(self.distinct), np.int64)
+        owner[self._gram] = np.arange(len(self._gram))
+        answers[owner, -1] = is_owned
+        return pa.table(
+            {
+                "block": self._parcels["block"],
+                "shard": self._parcels["shard"],
+                "n_owned": arrays.row_sums(answers[:, -1], self._offsets),
+                **pack_counts(answers, self._offsets),
+            }
+        )
+
+
 def answer_reports(parcels: pa.Table) -> pa.Table:
     """One shard's ``ANSWERS``: for each reported n-gram, its counts summed over all blocks.
 
     A last column tells exactly one block that it *owns* an n-gram whose first count is positive.
     Blocks count what they own, and so distinct n-grams are counted once across the corpus.
     """
-    hashes, offsets = arrays.flat_bytes(parcels["hashes"])
-    distinct, gram = np.unique(hashes.view(np.uint64), return_inverse=True)
-    counts = unpack_counts(parcels, len(gram))
-    answers = np.zeros((len(gram), counts.shape[1] + 1), np.int64)
-    for column, values in enumerate(counts.T):
-        answers[:, column] = np.bincount(gram, values)[gram]
-    owner = np.empty(len(distinct), np.int64)
-    owner[gram] = np.arange(len(gram))
-    answers[owner, -1] = answers[owner, 0] > 0
+    reported = _Reported(parcels)
+    sums = reported.sums()
+    return reported.answers(sums, sums[0] > 0)
+
+
+def merge_reports(parcels: pa.Table) -> pa.Table:
+    """The parcels of one ``relay`` for one shard as a single one, in which it poses as a block."""
+    reported = _Reported(parcels)
+    whole = np.array([0, len(reported.distinct)])
     return pa.table(
         {
-            "block": parcels["block"],
-            "shard": parcels["shard"],
-            "n_owned": arrays.row_sums(answers[:, -1], offsets // 8),
-            **pack_counts(answers, offsets // 8),
+            "block": parcels["relay"][:1],
+            "shard": parcels["shard"][:1],
+            "hashes": arrays.binaries(reported.distinct, whole),
+            **pack_counts(np.stack(reported.sums(), axis=1), whole),
         }
     )
 
 
+def pass_on_answer(parcels: pa.Table, answer: pa.Table) -> pa.Table:
+    """The ``ANSWERS`` to ``parcels``, from the ``answer`` to their :func:`merge_reports`."""
+    reported = _Reported(parcels)
+    *sums, is_owned = unpack_counts(answer, len(reported.distinct)).T
+    return reported.answers(sums, is_owned)
+
+
 def read_answers(parcels: pa.Table, hashes: np.ndarray, shards: int) -> np.ndarray:
     """The columns of a block's answers, with the n-grams in the order of ``hashes``."""
     place = np.empty(len(hashes), np.int64)

@@ -3,8 +3,9 @@
 The model is never pruned, broadcast or held in one place. N-grams are hashed into shards, whose
 number grows with the corpus. From the highest order down, each block of documents reports its
 distinct n-grams with their counts, and the shards answer with the sums over all blocks. A frequent
-n-gram thus costs one entry per block, however often it occurs. With all answers in hand, a block
-builds its part of the :mod:`automaton` and walks it. Blocks are stored in buckets and never move.
+n-gram thus costs one entry per block, however often it occurs, and where even those are too many
+for one task they are summed in a tree of relays. With all answers in hand, a block builds its part
+of the :mod:`automaton` and walks it. Blocks are stored in buckets and never move.
 
 N-grams are told apart by 64-bit hashes.
 """
@@ -26,12 +27,15 @@ from daybook.llm.lm.automaton import BEGIN, BackoffAutomaton, Histories, block_g
 from daybook.llm.lm.blocks import Block
 from daybook.llm.runtime import map_batches, text_of
 from daybook.session import parallelism
-from daybook.sources.workspace import materialize
+from daybook.sources.workspace import materialize, release
 
 # The text in one block, and the reported n-grams in one shard. Both bound a task's memory.
 BLOCK_BYTES = 4 * 1024**2
 SHARD_GRAMS = 750_000
 
+# About the most blocks whose reports of one n-gram meet in one task.
+FAN_IN = 100_000
+
 SCORES = """doc_id bigint, held_out boolean, n_tokens bigint, n_known bigint, train_tokens bigint,
     base_score double, score double"""
 
@@ -134,6 +138,27 @@ def _per_block(rows: DataFrame, answers: DataFrame, kernel: Callable, schema: st
     return together.applyInArrow(lambda block, parcels: kernel(block, parcels), schema)
 
 
+def _answers(reports: DataFrame, order: int, senders: int, fan_in: int) -> DataFrame:
+    """A working table of the answers to the ``reports`` that came from ``senders`` blocks."""
+
+    def store(answers: DataFrame) -> DataFrame:
+        return materialize(answers.withColumn("order", F.lit(order)), "ngrams", **_LARGE_ROWS)
+
+    if senders <= fan_in:
+        return store(reports.groupBy("shard").applyInArrow(blocks.answer_reports, blocks.ANSWERS))
+
+    relays = -(-senders // fan_in)
+    routed = reports.withColumn("relay", F.pmod(F.xxhash64("block"), relays))
+    routed = materialize(routed, "ngram_reports", **_LARGE_ROWS)
+    by_relay = routed.groupBy("shard", "relay")
+    merged = by_relay.applyInArrow(blocks.merge_reports, blocks.REPORTS)
+    above = _answers(merged, order, relays, fan_in)
+    together = by_relay.cogroup(above.groupBy("shard", "block"))
+    answers = store(together.applyInArrow(blocks.pass_on_answer, blocks.ANSWERS))
+    release(routed, above)
+    return answers
+
+
 def score_documents(
     documents: DataFrame,
     is_training: Column,
@@ -141,6 +166,7 @@ def score_documents(
     discount: float = 0.75,
     *,
     block_bytes: int = BLOCK_BYTES,
+    fan_in: int = FAN_IN,
 ) -> DataFrame:
     """Score every document by a Kneser-Ney model of those for which ``is_training`` is true.
 
@@ -155,10 +181,11 @@ def score_documents(
     To score one corpus by another, pass their union. A null or empty text is the end token alone.
     Repeated rows each count and each get a result, whatever their ids. Without training text all
     scores are 0. A text longer than a block is a block of its own. Other columns are read only by
-    ``is_training``, and an empty table has no scores.
+    ``is_training``, and an empty table has no scores. ``block_bytes`` and ``fan_in`` only divide
+    the work.
     """
-    if order < 2 or not 0 < discount < 1:
-        raise ValueError("expected an order of at least 2 and a discount between 0 and 1")
+    if min(order, fan_in) < 2 or not 0 < discount < 1:
+        raise ValueError("expected order and fan_in of at least 2 and a discount between 0 and 1")
     texts = documents.select(
         F.col("doc_id").cast("bigint"),
         F.coalesce(is_training, F.lit(False)).alias("is_training"),
@@ -166,7 +193,9 @@ def score_documents(
     )
     tokenized = map_batches(texts, partial(blocks.tokenize, order, block_bytes), blocks.BLOCKS)
     tokenized = bucketed(tokenized, "block", "token_blocks", **_LARGE_ROWS)
-    shards = max(_total(tokenized, "size") // SHARD_GRAMS + 1, parallelism(texts.sparkSession))
+    sizes = (F.zeroifnull(F.sum(column)) for column in ("size", "train_tokens"))
+    n_blocks, n_tokens, train_tokens = tokenized.agg(F.count("*"), *sizes).first()
+    shards = max(n_tokens // SHARD_GRAMS + 1, parallelism(texts.sparkSession))
     counting = _Counting(shards)
 
     answers: dict[int, DataFrame] = {}
@@ -176,14 +205,13 @@ def score_documents(
         else:
             report = partial(counting.report_lower, n)
             reports = _per_block(tokenized, answers[n + 1], report, blocks.REPORTS)
-        summed = reports.groupBy("shard").applyInArrow(blocks.answer_reports, blocks.ANSWERS)
-        answers[n] = materialize(summed.withColumn("order", F.lit(n)), "ngrams", **_LARGE_ROWS)
+        answers[n] = _answers(reports, n, n_blocks, fan_in)
 
     scoring = _Scoring(
         order,
         discount,
         shards,
-        train_tokens=_total(tokenized, "train_tokens"),
+        train_tokens,
         distinct_words=_total(answers[1], "n_owned"),
         distinct_pairs=_total(answers[2], "n_owned"),
     )

@@ -71,6 +71,14 @@ def test_scores_follow_the_definition_across_many_blocks(spark, order):
     assert_scored_by_definition(result, corpus, lambda n: n is not None and n % 3 != 1, order)
 
 
+def test_an_ngram_of_every_block_is_summed_through_two_levels_of_relays(spark):
+    random = Random(3)
+    corpus = [*odd_rows(200), *((n, f"all say this {prose(random, 30)}") for n in range(40))]
+    table, is_training = documents(spark, corpus), F.pmod("doc_id", 3) != 1
+    result = score_documents(table, is_training, block_bytes=100, fan_in=5)
+    assert_scored_by_definition(result, corpus, lambda n: n is not None and n % 3 != 1, 3)
+
+
 def test_the_sample_corpus_follows_the_definition(spark, sample_root):
     folder = str(sample_root / "sf0.001")
     corpus = rows(read_corpus(spark, folder).select("doc_id", "text"))
