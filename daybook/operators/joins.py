@@ -27,9 +27,14 @@ def thinned(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFram
 def _lot(rows: DataFrame, lots: Column) -> Column:
     """A number below ``lots`` for each row.
 
-    The partition id spreads even identical rows, and is the same when a task is run again.
+    The partition id spreads even identical rows, and is the same when a task is run again. Columns
+    that hold a map or a variant can only be hashed as text.
     """
-    return F.pmod(F.xxhash64(*rows.columns, F.spark_partition_id()), lots)
+    hashable = [
+        F.col(name).cast("string") if "map<" in kind or "variant" in kind else name
+        for name, kind in rows.dtypes
+    ]
+    return F.pmod(F.xxhash64(*hashable, F.spark_partition_id()), lots)
 
 
 def _salted(rows: DataFrame, keys: Sequence[str], hot: HotKeys) -> DataFrame:

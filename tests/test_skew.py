@@ -97,6 +97,12 @@ def test_salted_join_spreads_a_hot_key(spark, fixed_tasks):
     assert largest_task_share(salted_join(table, lookup, ["key"])) < 0.12
 
 
+def test_salted_join_spreads_rows_that_differ_only_in_a_map(spark, fixed_tasks):
+    ids = spark.range(40_000, numPartitions=2)
+    table = ids.selectExpr("if(id % 2 = 0, 0, id) AS key", "struct(map('id', id)) AS tags")
+    assert largest_task_share(salted_join(table, table.groupBy("key").count(), ["key"])) < 0.12
+
+
 def test_rows_are_thinned_only_when_that_takes_no_shuffle(spark):
     table, wanted = spark.range(1000), spark.range(3)
     assert sorted(rows(thinned(table, wanted, ["id"]))) == [(0,), (1,), (2,)]
