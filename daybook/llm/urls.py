@@ -211,18 +211,21 @@ def judge_urls(
     A null URL is judged as an empty one, and a long one by all its bytes. Repeated rows fare alike.
     Columns with the names of results are replaced, and an empty table stays empty.
 
-    Each distinct URL is scored once. The pages then meet their scores in a plain join, whose hot
-    URLs adaptive execution splits, so leave out wide columns that are not needed.
+    Each distinct URL is scored once. The pages then meet their scores in a join that spreads those
+    of a very frequent URL over many tasks. It moves whole rows, so leave out wide columns that are
+    not needed.
     """
     ruled = apply_rules(pages, rules)
     if model is None:
         is_accepted = (F.col("verdict") == "allow").alias("is_accepted")
         model = fit_url_model(ruled.select("url", is_accepted))
-    key, score = unused_name(ruled, "url_key"), unused_name(ruled, "url_score")
+    keyed = ruled.select(digest(_spelling()).alias("url_key"), F.struct("*").alias("page"))
+    score = unused_name(ruled, "url_score")
     by_model = F.when(F.col("p_allow") >= min_probability, "allow").otherwise("block")
     return (
-        ruled.join(model.scores(pages).toDF(key, score), digest(_spelling()) == F.col(key))
+        salted_join(keyed, model.scores(pages), ["url_key"])
+        .select("page.*", F.col("score").alias(score))
         .withColumns({"score": F.col(score), "p_allow": model.probability(F.col(score))})
         .withColumn("verdict", F.coalesce("verdict", by_model))
-        .drop(key, score)
+        .drop(score)
     )

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_digest
 
 from daybook.llm import queries, urls
-from daybook.session import small_table
+from daybook.operators.hot_keys import MIN_SLICE_ROWS_SETTING
+from daybook.session import setting, small_table
 from tests.llm.support import prose
 from tests.support import bag, physical_plan, rows
 
@@ -96,6 +97,22 @@ def test_scores_follow_the_definition(spark, tiny_slices, monkeypatch, broadcast
     assert all(row.url_key == 1 and row.verdict in ("allow", "block") for row in found)
 
 
+def test_the_pages_of_one_frequent_url_are_spread_whatever_their_columns(spark):
+    addresses = [None] * 600 + [f"s://{n}.test/" for n in range(200)]
+    extras = {"salt": F.lit(1), "page": F.lit(2), "a.b": F.create_map(F.lit("k"), F.lit("v"))}
+    table = pages(spark, addresses).withColumns(extras)
+    model = urls.fit_url_model(labelled(spark, 1, 0))
+    with (
+        setting(spark, MIN_SLICE_ROWS_SETTING, 2),
+        setting(spark, "spark.sql.autoBroadcastJoinThreshold", -1),
+        setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", False),
+    ):
+        judged = urls.judge_urls(table, model=model)
+        found = judged.withColumn("task", F.spark_partition_id()).collect()
+    assert sorted(row[:5] for row in found) == sorted(map(tuple, table.collect()))
+    assert max(Counter(row.task for row in found).values()) < 0.4 * len(addresses)
+
+
 def test_unseen_urls_are_told_apart_and_rules_come_first(spark):
     model = urls.fit_url_model(labelled(spark, 2, 150))
     judged = urls.judge_urls(labelled(spark, 3, 100), [urls.Rule("block", "ba.example")], model)
