@@ -9,6 +9,7 @@ import pyarrow.compute as pc
 import regex
 
 from daybook.llm import arrays
+from daybook.llm.pii import formats
 from daybook.llm.pii.names import KOREAN_FAMILY_NAMES, NAME_POOLS, TITLES
 
 MENTIONS = "array<struct<start: bigint, end: bigint, kind: string, value: string>>"
@@ -67,12 +68,21 @@ def _ipv6(spelling: str) -> str | None:
     return spelling.lower() if len(_bare(spelling)) >= 8 else None
 
 
+def _birth_date(spelling: str) -> str | None:
+    read = formats.read_date(spelling)
+    return read[0].date().isoformat() if read and 1900 <= read[0].year < 2100 else None
+
+
 def _secret(spelling: str) -> str | None:
     """A plain word after "password:" is more likely prose than a password."""
     is_word = spelling.isalpha() and spelling[1:].islower()
     return None if is_word else spelling
 
 
+def _password(spelling: str) -> str | None:
+    return spelling if _bare(spelling) else None
+
+
 class _Detector(NamedTuple):
     """``hint`` is a quick test that a text may hold the kind. ``read`` checks a match's value."""
 
@@ -99,6 +109,9 @@ def _alone(pattern: str) -> str:
 
 
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
+_HOUSE = _alone(r"[1-9]\d{0,4}[A-Za-z]?")
+_PLACE = r"\p{Lu}\p{Ll}{1,30}(?:[\ -]\p{Lu}\p{Ll}{1,30}){0,2}"
+_OF_PLACE = rf"(?:(?:{formats.STREET_PARTICLES})\ ){{0,2}}{_PLACE}"
 
 # Where mentions cover the same characters, the kind that comes first here wins.
 _DETECTORS = (
@@ -110,13 +123,39 @@ _DETECTORS = (
     ),
     _detector(
         "secret",
-        r"""(?i:pass|pwd|secret|token|key)\w*["']? *[:=]|A[KS]IA|gh[pousr]_""",
+        r"""(?i:pass|pwd|secret|token|key)\w*["']? *[:=]|A[KS]IA|gh[pousr]_|Bearer """,
         r"""(?i:password|passwd|pwd|secret|token|(?:api|access|secret)[_-]?key)
                 ["']?\ {0,3}[:=]\ {0,3}["']?(?P<value>[A-Za-z0-9][^\s"',;&<>()]{4,200}[A-Za-z0-9])
             | \bA[KS]IA(?P<value>[A-Z0-9]{16})\b
-            | \bgh[pousr]_(?P<value>[A-Za-z0-9]{36})\b""",
+            | \bgh[pousr]_(?P<value>[A-Za-z0-9]{36})\b
+            | \bBearer\ (?P<value>[A-Za-z0-9][A-Za-z0-9._~+/-]{18,4000}[A-Za-z0-9])""",
         _secret,
     ),
+    # The password of a URL, where no host name makes it look like an e-mail address.
+    _detector("secret", r"://\S+@", r"://[^\s:/@]{0,64}:(?P<value>[^\s/@]{1,200})@", _password),
+    _detector(
+        "birth_date",
+        r"\d\d[./-]\d\d[./-]\d\d",
+        rf"\b(?i:{formats.BIRTH_PHRASES})\ ?:?\ {{0,3}}"
+        + _alone(r"(?P<value>\d{4}[./-]\d\d[./-]\d\d | \d\d[./-]\d\d[./-]\d{4})"),
+        _birth_date,
+    ),
+    _detector(
+        "street",
+        rf" (?:{formats.ENGLISH_STREETS})\b|(?:{formats.GERMAN_STREETS}) \d"
+        rf"|\d\w?,? (?:{formats.FRENCH_STREETS}) |(?:{formats.SPANISH_STREETS}) ",
+        rf"""(?P<value>{_HOUSE}\ {_PLACE}\ (?:{formats.ENGLISH_STREETS})\b
+            | \b\p{{Lu}}\p{{Ll}}{{2,30}}(?:{formats.GERMAN_STREETS})\ {_HOUSE}
+            | {_HOUSE},?\ (?:{formats.FRENCH_STREETS})\ {_OF_PLACE}\b
+            | \b(?:{formats.SPANISH_STREETS})\ {_OF_PLACE},?\ {_HOUSE})""",
+        _lower,
+    ),
+    _detector(
+        "mac",
+        "(?:[0-9A-Fa-f]{2}:){5}",
+        r"(?<![\w:])(?P<value>[0-9A-Fa-f]{2}(?::[0-9A-Fa-f]{2}){5})(?![\w:])",
+        _lower,
+    ),
     _detector(
         "iban",
         r"[A-Z]{2}\d\d ?[A-Z0-9]{4}",

@@ -99,10 +99,11 @@ def replace_personal_data(
 ) -> DataFrame:
     """Replace the personal data in each ``text``, and list the new spans in the array ``output``.
 
-    Covers e-mail and IP addresses, phone, card, bank account and social security numbers,
-    credentials, and names that have a title or a known given name. A surrogate keeps the format,
-    script, check digits and, for names, gender. An entity gets the same one in every document and
-    spelling, and different entities get different ones.
+    Covers e-mail, IP, hardware and street addresses, phone, card, bank account and social security
+    numbers, dates of birth, credentials, and names that have a title or a known given name. A
+    surrogate keeps the format, script and check digits, a date's decade and a name's gender. An
+    entity gets the same one in every document and spelling, and different entities get different
+    ones.
 
     The key comes from ``secret`` or the setting ``KEY_SETTING``. Without either it is a digest of
     all entities, which is repeatable and known only to those who have the original corpus. Working

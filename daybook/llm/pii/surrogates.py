@@ -7,12 +7,16 @@ follows it. No value is its own surrogate, and no two values share one.
 
 import unicodedata
 from collections.abc import Callable, Sequence
+from datetime import date
 from functools import cache
 from hashlib import blake2b, shake_256
 from math import prod
 from string import digits
 from typing import NamedTuple
 
+import regex
+
+from daybook.llm.pii import formats
 from daybook.llm.pii.detection import iban_digits, luhn_digit
 from daybook.llm.pii.names import GENDERED_ENDINGS, KOREAN_FAMILY_NAMES, NAME_POOLS
 
@@ -35,6 +39,13 @@ CODE_ALPHABETS = (digits, "abcdef", "ghijklmnopqrstuvwxyz", "ABCDEF", "GHIJKLMNO
 
 _OCTETS = {size: [str(n) for n in range(256) if len(str(n)) == size] for size in (1, 2, 3)}
 
+# An address is read as the words that tell its kind of street, which stay, and single characters.
+_STREET_SYMBOL = regex.compile(
+    rf"""\b(?:{formats.ENGLISH_STREETS}|{formats.FRENCH_STREETS}|{formats.SPANISH_STREETS}
+        |{formats.STREET_PARTICLES})\b | (?:{formats.GERMAN_STREETS})\b | .""",
+    regex.IGNORECASE | regex.VERBOSE,
+)
+
 
 class _Shape(NamedTuple):
     """A value as ``symbols``, the ``choices`` for each, and how to make a value of such symbols.
@@ -84,12 +95,41 @@ def _family_name(name: str) -> _Shape:
     return _letters(name.removesuffix(ending), WORD_ALPHABETS, finish)
 
 
+def _street(address: str) -> _Shape:
+    def choices(before: str, symbol: str) -> Sequence[str]:
+        if symbol in digits and not before.isdigit():
+            return digits[1:]
+        return _alphabet(symbol, WORD_ALPHABETS) if len(symbol) == 1 else [symbol]
+
+    def spell(new: list[str]) -> str | None:
+        return "".join(new) if _STREET_SYMBOL.findall("".join(new)) == new else None
+
+    symbols = _STREET_SYMBOL.findall(address)
+    return _Shape(symbols, list(map(choices, ["", *symbols], symbols)), spell)
+
+
+@cache
+def _dates(decade: int, could_be_month: bool) -> list[str]:
+    """The days of a decade whose number could be that of a month, or the others.
+
+    A surrogate from the same list is read in the same format as the date that it replaces.
+    """
+    first, stop = (date(year, 1, 1).toordinal() for year in (decade, decade + 10))
+    days = map(date.fromordinal, range(first, stop))
+    return [each.isoformat() for each in days if (each.day <= 12) == could_be_month]
+
+
 def _shape(kind: str, value: str) -> _Shape:
     match kind:
         case "given_name":
             return _Shape([value], [NAME_POOLS[value]])
         case "family_name":
             return _family_name(value)
+        case "street":
+            return _street(value)
+        case "birth_date":
+            born = date.fromisoformat(value)
+            return _Shape([value], [_dates(born.year // 10 * 10, born.day <= 12)])
         case "email":
             address, _, top_level = value.rpartition(".")
             return _letters(address, WORD_ALPHABETS, lambda new: f"{new}.{top_level}")
@@ -167,6 +207,8 @@ def spell_like(spelling: str, kind: str, surrogate: str) -> str:
     """A surrogate with the separators and capitals of the mention that it replaces."""
     if kind == "given_name":
         return surrogate.upper() if spelling.isupper() else surrogate.capitalize()
+    if kind == "birth_date":
+        return date.fromisoformat(surrogate).strftime(formats.read_date(spelling)[1])
     symbols = filter(str.isalnum, surrogate)
 
     def replace(old: str) -> str:

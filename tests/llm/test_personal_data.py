@@ -35,12 +35,25 @@ MENTIONS = [
     ("secret", 'token = "', "0123456789abcdef0123456789abcdef", '"'),
     ("secret", "PASSWORD=", "Hunter2-again", " and"),
     ("secret", "key AKIA", "MADEUPMADEUP2345", "."),
+    ("secret", "Authorization: Bearer ", "madeUp0123.madeUp4567.made-Up_89", "\n"),
+    ("secret", "redis://app:", "madeup", "@localhost:6379"),
+    ("mac", "ether ", "00:00:5E:00:53:AF", " up"),
+    ("birth_date", "DOB: ", "1984-02-29", "."),
+    ("birth_date", "born on ", "03/04/1975", " in"),
+    ("birth_date", "née le ", "23/04/1975", ""),
+    ("birth_date", "Geburtsdatum ", "01.12.2003", ","),
+    ("street", "lives at ", "221B Old Quill Street", ", upstairs"),
+    ("street", "in der ", "Federstraße 12a", "."),
+    ("street", "au ", "7, rue de la Plume", " à"),
+    ("street", "en la ", "Calle del Tintero, 105", ""),
 ]
 CLEAN = [
     "Licensed under the Apache License, Version 2.0, or CC BY-NC 4.0.",
     "Order 4111111111111112 of 2024-01-15 at 12:30:45 cost 1,234,567.89 (up +3.5%).",
     "Version 1.2.3.4.5, or 999.1.1.1, std::vector and a::b @home",
     "Forgot your password: Please ask. The token: refreshed. Maria is a plural of mare.",
+    "Born 1984-02-30, stubborn 2001-01-01, a Bearer of news, s://user:***@host, 10:20:30:40:50",
+    "Wall Street fell 3 points on the 2 lane road, und der Weg 5 ist weg 7.",
 ]
 
 
@@ -73,6 +86,8 @@ def test_lookalikes_are_left_alone(text):
     [
         ("ipv4", [".".join(f"{n:04d}") for n in range(10_000)]),
         ("given_name", list(NAME_POOLS)),
+        ("birth_date", [f"1984-{m:02d}-{d:02d}" for m in range(1, 13) for d in range(1, 29)]),
+        ("street", [f"{n} rue {a}{b}" for n in range(1, 12) for a in "bdl" for b in "aeiou"]),
         ("family_name", [a + b + c for a in "bdkz" for b in "aeiou" for c in "lnv"]),
     ],
 )
@@ -124,6 +139,15 @@ def test_spellings_of_one_entity_agree_across_odd_rows(spark):
     assert [texts[8][span.start : span.end] for span in spans] == texts[8].split()
 
 
+def test_a_date_of_birth_is_one_entity_in_all_its_formats(spark):
+    texts = ["DOB 1975-04-23", "geboren am 23.04.1975", "born 04/23/1975"]
+    result = replace_personal_data(documents(spark, enumerate(texts)), "secret")
+    first, *others = (row.text for row in result.orderBy("doc_id").collect())
+    year, month, day = first.removeprefix("DOB ").split("-")
+    assert first != texts[0] and year.startswith("197")
+    assert others == [f"geboren am {day}.{month}.{year}", f"born {month}/{day}/{year}"]
+
+
 def test_an_empty_table_stays_empty(spark):
     assert replace_personal_data(documents(spark, [])).isEmpty()
 
