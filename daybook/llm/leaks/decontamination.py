@@ -11,24 +11,25 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daybook.llm.frames import row_key, unused_name
-from daybook.llm.leaks.qgrams import Matching, PassageIndex, cut_passages
+from daybook.llm.leaks.qgrams import Matching, PassageIndex
 from daybook.llm.runtime import text_function, text_of
 from daybook.sources.workspace import materialize
 
 MATCHES = "array<struct<item_id: bigint, start: bigint, end: bigint, edits: bigint>>"
 
-# An index closes with the item that brings it to this many passages, or about 100 MB.
-BLOCK_PASSAGES = 40_000
+# An index closes with the item that brings it to this many characters.
+BLOCK_CHARS = 1_000_000
 
 
 def _indexes(benchmark: DataFrame, matching: Matching, size: int) -> Iterator[PassageIndex]:
     """One index for each block of the benchmark, and an empty one for an empty benchmark."""
-    block = []
+    block, chars = [], 0
     for item_id, text in benchmark.select("item_id", text_of()).distinct().toLocalIterator():
-        if len(block) >= size:
+        if chars >= size:
             yield PassageIndex(block, matching)
-            block = []
-        block += [(item_id, passage) for passage in cut_passages(text, matching)]
+            block, chars = [], 0
+        block.append((item_id, text))
+        chars += len(text)
     yield PassageIndex(block, matching)
 
 
@@ -43,7 +44,7 @@ def find_leaks(
     matching: Matching = Matching(),
     *,
     output: str = "matches",
-    block_passages: int = BLOCK_PASSAGES,
+    block_chars: int = BLOCK_CHARS,
 ) -> DataFrame:
     """Add the array ``output`` of the ``benchmark`` items (``item_id``, ``text``) in each document.
 
@@ -58,7 +59,7 @@ def find_leaks(
     """
     spark = documents.sparkSession
     first, *others = (
-        _search(spark, index) for index in _indexes(benchmark, matching, block_passages)
+        _search(spark, index) for index in _indexes(benchmark, matching, block_chars)
     )
     searched = documents.withColumn(output, F.sort_array(first))
     if not others:

@@ -2,12 +2,14 @@
 
 If a passage of ``m`` characters occurs with at most ``k`` edits, then at least
 ``m + 1 - q * (k + 1)`` of its q-grams are untouched, and they lie on at most ``k + 1`` neighbouring
-diagonals (Jokinen and Ukkonen, 1991). Shared q-grams are counted in bands of diagonals that overlap
-by more than ``k``, and only the bands that reach the bound are aligned.
+diagonals (Jokinen and Ukkonen, 1991). Whole items are indexed, and the count of shared q-grams
+slides along bands of diagonals that overlap by more than ``k``. A passage is aligned from every
+offset at which that count reaches the bound.
 """
 
+import math
 import sys
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import cache
 from typing import NamedTuple
@@ -17,11 +19,17 @@ import pyarrow as pa
 
 from daybook.llm import arrays
 
-# How many shared q-grams are sorted at once, and how many bands are aligned at once.
+# How many shared q-grams are sorted at once, and how many passages are aligned at once.
 HITS_PER_RUN = 1_000_000
-BANDS_PER_RUN = 2048
+PASSAGES_PER_RUN = 4096
 
-_WILDCARD, _BARRIER, _SPACE = 0, 1, ord(" ")
+# Alignments that are decided are set aside each time after this many characters.
+ROWS_PER_STEP = 12
+
+# One alignment can rule out this many neighbouring starts.
+STARTS_PER_GROUP = 32
+
+_BARRIER, _SPACE = 1, ord(" ")
 
 
 @dataclass(frozen=True)
@@ -29,26 +37,35 @@ class Matching:
     """What counts as an occurrence of a benchmark item.
 
     Both sides are lower-cased, and each run of characters other than letters and digits counts as
-    one space. An item is cut into passages of ``passage_chars`` that start every ``stride``
-    characters, with a last one at its end. A shorter item is one passage, unless it has fewer than
-    ``min_chars`` characters and would match by chance. A passage occurs in a text if some substring
-    differs from it by no more than its :meth:`budget` of insertions, deletions and substitutions.
+    one space. A passage is any stretch of an item, at any offset, of ``passage_chars`` or more: by
+    default about 13 words. A shorter item is one passage, unless it has fewer than ``min_chars``
+    characters and would match by chance. A passage occurs in a text if some substring differs from
+    it by no more than its :meth:`budget` of insertions, deletions and substitutions.
     """
 
-    passage_chars: int = 100
-    stride: int = 25
+    passage_chars: int = 72
     min_chars: int = 20
     error_percent: int = 10
     q: int = 8
 
     def __post_init__(self) -> None:
-        if not (3 <= self.q <= self.min_chars <= self.passage_chars and self.stride > 0):
-            raise ValueError("expected 3 <= q <= min_chars <= passage_chars and a positive stride")
+        if not 3 <= self.q <= self.min_chars <= self.passage_chars:
+            raise ValueError("expected 3 <= q <= min_chars <= passage_chars")
 
     def budget(self, length: int) -> int:
         """The edits allowed in a passage. They always leave one of its q-grams whole."""
         return min(length * self.error_percent // 100, length // self.q - 1)
 
+    def deciding_lengths(self) -> list[int]:
+        """Lengths such that any passage that occurs contains one of them that occurs too.
+
+        A passage can be trimmed to the shortest length that has its budget. A long one can be split
+        after a whole number of q-grams, which leaves one of the two parts within its own budget.
+        """
+        shortest = self.passage_chars
+        longer = range(shortest + 1, shortest + math.ceil(shortest / self.q) * self.q)
+        return [shortest, *(n for n in longer if self.budget(n) > self.budget(n - 1))]
+
 
 class Folded(NamedTuple):
     """Normalised texts, end to end, with barriers between them that no match can cross.
@@ -85,54 +102,53 @@ def fold(texts: Sequence[str], barrier: int) -> Folded:
     return Folded(chars.take(origins), origins, offsets[:-1], lengths)
 
 
-def cut_passages(text: str, matching: Matching) -> Iterator[np.ndarray]:
-    """The normalised passages of one benchmark item."""
+def fold_item(text: str) -> np.ndarray:
+    """The normalised characters of one benchmark item."""
     chars = fold([text], 0).chars
-    if len(chars) and chars[-1] == _SPACE:
-        chars = chars[:-1]
-    if len(chars) >= matching.min_chars:
-        last = max(len(chars) - matching.passage_chars, 0)
-        for start in [*range(0, last, matching.stride), last]:
-            yield chars[start : start + matching.passage_chars]
+    return chars[:-1] if len(chars) and chars[-1] == _SPACE else chars
 
 
 class PassageIndex:
-    """A hash table from q-grams to their places in passages, each of which belongs to an item."""
+    """A hash table from q-grams to their places in the items, which lie end to end."""
 
-    def __init__(self, passages: Sequence[tuple[int | None, np.ndarray]], matching: Matching):
-        width, q = matching.passage_chars, matching.q
+    def __init__(self, items: Iterable[tuple[int | None, str]], matching: Matching):
+        folded = ((item_id, fold_item(text)) for item_id, text in items)
+        kept = [(item_id, chars) for item_id, chars in folded if len(chars) >= matching.min_chars]
+        lengths = np.array([len(chars) for _, chars in kept], np.int64)
         self.matching = matching
-        self.item_ids = pa.array([item_id for item_id, _ in passages], pa.int64())
-        self.lengths = np.array([len(chars) for _, chars in passages], np.int64)
-        self.budgets = np.array([matching.budget(length) for length in self.lengths], np.int64)
-        self.needed = self.lengths + 1 - q * (self.budgets + 1)
-        self.slack = matching.budget(width)
+        self.item_ids = pa.array([item_id for item_id, _ in kept], pa.int64())
+        self.chars = np.concatenate([np.zeros(0, np.uint32), *(chars for _, chars in kept)])
+        self.offsets = arrays.offsets_of(lengths)
+        self.shortest = np.minimum(lengths, matching.passage_chars)
+
+        # The edits allowed in a passage, and the q-grams that they leave whole, by its length.
+        self.widths = matching.deciding_lengths()
+        self.budgets = np.array([matching.budget(n) for n in range(self.widths[-1] + 1)])
+        self.needed = np.arange(len(self.budgets)) + 1 - matching.q * (self.budgets + 1)
+        self.least_needed = self.needed[np.append(self.shortest, self.widths)].min()
+        self.slack = matching.budget(self.widths[-1])
         # A band is two bins of diagonals, and a bin is wider than any budget.
         self.bin_bits = self.slack.bit_length()
 
-        self.chars = np.full((len(passages), width), _WILDCARD, np.uint32)
-        for row, (_, chars) in zip(self.chars, passages):
-            row[width - len(chars) :] = chars
-
-        first_places = np.arange(1, len(passages) + 1) * width - self.lengths
-        places = arrays.ranges(first_places, self.lengths - q + 1)
+        places = arrays.ranges(self.offsets[:-1], lengths - matching.q + 1)
         self.slot_bits = (4 * len(places) + 1).bit_length()
-        slots = self._slots(self.chars.ravel())[places]
+        slots = self._slots(self.chars)[places]
         sizes = np.bincount(slots, minlength=1 << self.slot_bits)
         self.is_used = sizes > 0
         self.slot_offsets = arrays.offsets_of(sizes).astype(np.int32)
-        # Adding a text position to a posting gives its passage and, in the low half, the diagonal.
-        passage, column = np.divmod(places[np.argsort(slots)], width)
-        self.postings = (passage << 32) + width - column
+        self.postings = places[np.argsort(slots)]
 
     def _slots(self, chars: np.ndarray) -> np.ndarray:
         hashes = arrays.window_hashes(chars, self.matching.q)
         return (hashes >> (64 - self.slot_bits)).view(np.int64)
 
-    def _bands(self, chars: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """The passage and first diagonal of the bands that share enough q-grams with ``chars``.
+    def _items(self, places: np.ndarray) -> np.ndarray:
+        return np.searchsorted(self.offsets, places, "right") - 1
 
-        A diagonal is named by the text position at which the passage would end on it.
+    def _candidates(self, chars: np.ndarray) -> Iterator[np.ndarray]:
+        """The starts from which a passage may occur in ``chars``.
+
+        Hits and starts are numbered by their band and, in the low half, their place in the items.
         """
         slots = self._slots(chars)
         positions = np.flatnonzero(self.is_used.take(slots))
@@ -140,47 +156,103 @@ class PassageIndex:
         firsts = self.slot_offsets.take(slots)
         sizes = self.slot_offsets.take(slots + 1) - firsts
         for run in arrays.bounded_slices(sizes, HITS_PER_RUN):
-            run = slice(run.start, run.stop + self.matching.passage_chars + self.slack)
-            hits = self.postings.take(arrays.ranges(firsts[run], sizes[run]))
-            bins = np.sort((hits + np.repeat(positions[run], sizes[run])) >> self.bin_bits)
-            bands = self._full_bands(bins) << self.bin_bits
-            for start in range(0, len(bands), BANDS_PER_RUN):
-                yield np.divmod(bands[start : start + BANDS_PER_RUN], 1 << 32)
-
-    def _full_bands(self, bins: np.ndarray) -> np.ndarray:
-        """The bins, among those of sorted hits, that meet the bound together with the next bin."""
-        ahead = bins[self.needed.min() - 1 :]
-        firsts = np.flatnonzero(ahead - bins[: len(ahead)] <= 1)
-        lasts = firsts + self.needed[bins[firsts] >> (32 - self.bin_bits)] - 1
-        is_full = (lasts < len(bins)) & (bins.take(lasts, mode="clip") - bins[firsts] <= 1)
-        return np.unique(bins[firsts[is_full]])
+            run = slice(run.start, run.stop + self.widths[-1] + self.slack)
+            places = self.postings.take(arrays.ranges(firsts[run], sizes[run]))
+            bins = (np.repeat(positions[run], sizes[run]) - places) >> self.bin_bits
+            hits = (bins << 32) + places
+            # Each bin belongs to two bands.
+            hits = np.sort(np.concatenate([hits, hits - (1 << 32)]))
+            yield from self._screen(chars, *self._starts(hits))
+
+    def _starts(self, hits: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The first and the number of the starts up to each hit from which the bound is met."""
+        q, ahead = self.matching.q, hits[self.least_needed - 1 :]
+        firsts = np.flatnonzero(ahead - hits[: len(ahead)] <= self.widths[-1] - q)
+        places = hits[firsts] % (1 << 32)
+        bands, items = hits[firsts] - places, self._items(places)
+        begins, ends = self.offsets[items], self.offsets[items + 1]
+        lowest = places + 1
+        for width in self.widths:
+            lengths = np.minimum(width, ends - begins)
+            lasts = firsts + self.needed[lengths] - 1
+            reach = hits.take(lasts, mode="clip") - bands + q
+            is_full = (lasts < len(hits)) & (reach <= ends)
+            np.minimum(lowest, reach - lengths, out=lowest, where=is_full)
+        np.maximum(lowest, hits[firsts - 1] - bands + 1, out=lowest, where=firsts > 0)
+        lowest = np.maximum(lowest, begins)
+        counts = np.minimum(places, ends - self.shortest[items]) + 1 - lowest
+        return (bands + lowest)[counts > 0], counts[counts > 0]
+
+    def _screen(
+        self, chars: np.ndarray, firsts: np.ndarray, counts: np.ndarray
+    ) -> Iterator[np.ndarray]:
+        """These starts, less the groups whose passages exceed their budget after the last start."""
+        groups = -(-counts // STARTS_PER_GROUP)
+        skipped = arrays.ranges(np.zeros_like(groups), groups) * STARTS_PER_GROUP
+        firsts = np.repeat(firsts, groups) + skipped
+        leads = np.minimum(np.repeat(counts, groups) - skipped, STARTS_PER_GROUP) - 1
+        for kept, *_ in self._alignments(chars, firsts + leads, leads):
+            yield arrays.ranges(firsts[kept], leads[kept] + 1)
+
+    def _extend(self, costs: np.ndarray, differs: np.ndarray) -> np.ndarray:
+        """The edit distances on each diagonal after one more character of the passages."""
+        extended = costs + differs
+        np.minimum(extended[:-1], costs[1:] + 1, out=extended[:-1])
+        for gap in (1 << bit for bit in range(self.bin_bits)):
+            np.minimum(extended[gap:], extended[:-gap] + gap, out=extended[gap:])
+        return extended
+
+    def _alignments(
+        self, chars: np.ndarray, starts: np.ndarray, leads: np.ndarray
+    ) -> Iterator[np.ndarray]:
+        """The number, length, end and edits of the shortest passage that occurs from each start.
+
+        The ``leads`` characters before a start are taken as matched, and count towards its budget.
+        """
+        for first in range(0, len(starts), PASSAGES_PER_RUN):
+            numbers = np.arange(first, min(first + PASSAGES_PER_RUN, len(starts)))
+            if found := list(self._align(chars, numbers, starts[numbers], leads[numbers])):
+                yield np.concatenate(found, axis=1)
 
     def _align(
-        self, chars: np.ndarray, passages: np.ndarray, diagonals: np.ndarray
-    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The passage, end and edit distance of the bands that hold an alignment within budget."""
-        width, band = self.matching.passage_chars, (2 << self.bin_bits) + 2 * self.slack
-        starts = diagonals - self.slack - width
-        text = chars.take(starts + np.arange(band + width)[:, None], mode="wrap")
-        wanted = self.chars[passages].T
-        costs = np.zeros((band, len(passages)), np.int16)
-        ramp = np.arange(band, dtype=np.int16)[:, None]
-        for row in range(width):
-            paired = costs + ((text[row : row + band] != wanted[row]) & (wanted[row] != _WILDCARD))
-            np.minimum(paired[:-1], costs[1:] + 1, out=paired[:-1])
-            costs = np.minimum.accumulate(paired - ramp) + ramp
-            if (width - 1 - row) % 8 == 0:
-                alive = costs.min(axis=0) <= self.budgets[passages]
-                passages, starts = passages[alive], starts[alive]
-                costs, text, wanted = costs[:, alive], text[:, alive], wanted[:, alive]
-        return passages, starts + width + costs.argmin(axis=0), costs.min(axis=0)
+        self, chars: np.ndarray, numbers: np.ndarray, starts: np.ndarray, leads: np.ndarray
+    ) -> Iterator[np.ndarray]:
+        band, widest = 2 << self.bin_bits, self.widths[-1]
+        costs = np.zeros((band, len(starts)), np.int16)
+        for done in range(0, widest, ROWS_PER_STEP):
+            places = starts % (1 << 32)
+            items, positions = self._items(places), places + (starts >> 32 << self.bin_bits)
+            shortest = self.shortest[items] - leads
+            longest = np.minimum(self.offsets[items + 1] - places, widest)
+            ahead = done + np.arange(band + ROWS_PER_STEP)[:, None]
+            # Positions beyond either end read the last character, which is a barrier.
+            text = chars.take((positions + ahead).clip(-1, len(chars) - 1))
+            wanted = self.chars.take(places + ahead[:ROWS_PER_STEP], mode="clip")
+            is_open = np.ones(len(starts), bool)
+            for row in range(ROWS_PER_STEP):
+                costs = self._extend(costs, text[row : row + band] != wanted[row])
+                length, edits = done + row + 1, costs.min(axis=0)
+                fits = edits <= self.budgets.take(length + leads, mode="clip")
+                found = np.flatnonzero(is_open & (shortest <= length) & fits)
+                if len(found):
+                    ends = positions[found] + length + costs[:, found].argmin(axis=0)
+                    yield np.stack([numbers[found], np.full_like(ends, length), ends, edits[found]])
+                is_open[found] = False
+                is_open &= length < longest
+            is_open &= edits <= self.budgets.take(longest + leads, mode="clip")
+            if not is_open.any():
+                return
+            numbers, starts, leads = numbers[is_open], starts[is_open], leads[is_open]
+            costs = costs.compress(is_open, axis=1)
 
     def search(self, texts: pa.Array) -> pa.ListArray:
         """For each text, the items found in it, with their extent and their fewest edits."""
         folded = fold(arrays.objects(texts), self.slack + 1)
-        aligned = [self._align(folded.chars, *bands) for bands in self._bands(folded.chars)]
-        passages, ends, edits = np.concatenate([np.zeros((3, 0), np.int64), *aligned], axis=1)
-        lengths = self.lengths[passages]
+        aligned = [np.zeros((4, 0), np.int64)]
+        for starts in self._candidates(folded.chars):
+            for numbers, *rest in self._alignments(folded.chars, starts, np.zeros_like(starts)):
+                aligned.append(np.stack([self._items(starts[numbers] % (1 << 32)), *rest]))
+        items, lengths, ends, edits = np.concatenate(aligned, axis=1)
         first, middle, last = folded.origins.take(
             [ends - lengths, ends - 1 - lengths // 2, ends - 1], mode="clip"
         )
@@ -189,7 +261,7 @@ class PassageIndex:
         start, end = extent.clip(0, folded.text_lengths[text])
         found = (
             pa.table(
-                [text, self.item_ids.take(passages), start, end, edits],
+                [text, self.item_ids.take(items), start, end, edits],
                 ["text", "item_id", "start", "end", "edits"],
             )
             .group_by(["text", "item_id"], use_threads=False)

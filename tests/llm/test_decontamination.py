@@ -11,7 +11,7 @@ from daybook.llm import queries
 from daybook.llm.inputs import read_corpus
 from daybook.llm.leaks import qgrams
 from daybook.llm.leaks.decontamination import drop_contaminated, find_leaks
-from daybook.llm.leaks.qgrams import Matching, PassageIndex, cut_passages
+from daybook.llm.leaks.qgrams import Matching, PassageIndex, fold_item
 from daybook.session import small_table
 from tests.llm.support import documents, odd_rows, prose
 from tests.support import bag, physical_plan, rows
@@ -29,42 +29,64 @@ def edited(random, text, edits):
     return "".join(characters)
 
 
-def distance(passage, text):
-    """The fewest edits that make ``passage`` a substring of ``text``, from the full table."""
-    ramp, costs = np.arange(len(text) + 1), np.zeros(len(text) + 1, int)
-    for row, character in enumerate(passage, 1):
-        costs = np.append(row, np.minimum(costs[:-1] + (text != character), costs[1:] + 1))
-        costs = np.minimum.accumulate(costs - ramp) + ramp
-    return costs.min()
+def fewest_edits(item, text, matching):
+    """The fewest edits of a passage that occurs, from the full table of each offset and length."""
+    ramp = np.arange(len(text) + 1, dtype=np.int16)
+    costs, starts = np.zeros((len(item), len(ramp)), np.int16), np.arange(len(item))
+    for length in range(1, len(item) + 1):
+        alive = (starts + length <= len(item)) & (costs.min(axis=1) <= matching.budget(len(item)))
+        costs, starts = costs[alive], starts[alive]
+        differs = text != item[starts + length - 1, None]
+        costs[:, 1:] = np.minimum(costs[:, :-1] + differs, costs[:, 1:] + 1)
+        costs[:, 0] = length
+        costs = np.minimum.accumulate(costs - ramp, axis=1) + ramp
+        is_passage = length >= max(min(matching.passage_chars, len(item)), matching.min_chars)
+        if is_passage and costs.size and costs.min() <= matching.budget(length):
+            return costs.min()
+    return None
 
 
-def align_everything(text, passages, matching):
-    found, chars = {}, qgrams.fold([text], 0).chars
-    for item_id, passage in passages:
-        if (edits := distance(passage, chars)) <= matching.budget(len(passage)):
-            found[item_id] = min(edits, found.get(item_id, edits))
-    return found
+def align_everything(text, items, matching):
+    chars = qgrams.fold([text], 0).chars
+    found = enumerate(fewest_edits(fold_item(item), chars, matching) for item in items)
+    return {item_id: edits for item_id, edits in found if edits is not None}
 
 
-@pytest.mark.parametrize(
-    "matching", [Matching(), Matching(40, 15, 12, 20, 4), Matching(30, 30, 8, 0, 8)]
-)
+@pytest.mark.parametrize("matching", [Matching(), Matching(40, 12, 20, 4), Matching(30, 8, 0, 8)])
 def test_the_filter_loses_no_alignment_and_adds_none(matching, monkeypatch):
     monkeypatch.setattr(qgrams, "HITS_PER_RUN", 3000)
     random = Random(1)
     items = [prose(random, random.randint(3, 35)) for _ in range(8)]
-    passages = [(n, each) for n, item in enumerate(items) for each in cut_passages(item, matching)]
     texts = []
     for item in random.choices(items, k=80):
         leak = edited(random, item, random.choice([0, 1, len(item) // 8, len(item) // 5]))
         texts.append(leak.join(prose(random, random.randint(0, 8)) for _ in range(2)))
+    for item in random.choices(items, k=80):
+        quote = item[random.randrange(len(item) // 2) :][: random.randint(60, 160)]
+        leak = edited(random, quote, len(quote) // random.randint(5, 12))
+        texts.append(leak.join(prose(random, random.randint(0, 8)) for _ in range(2)))
 
-    found = PassageIndex(passages, matching).search(pa.array(texts)).to_pylist()
-    expected = [align_everything(text, passages, matching) for text in texts]
+    found = PassageIndex(enumerate(items), matching).search(pa.array(texts)).to_pylist()
+    expected = [align_everything(text, items, matching) for text in texts]
     assert [{match["item_id"]: match["edits"] for match in each} for each in found] == expected
     assert sum(map(bool, expected)) > 15
 
 
+@pytest.mark.parametrize(
+    ("length", "typos"),
+    [(72, []), (72, range(7, 63, 8)), (100, range(7, 87, 8)), (100, range(45, 55))],
+)
+def test_a_quote_is_found_from_every_offset_with_its_whole_budget(length, typos):
+    # The quotes and their typos are made up.
+    random = Random(5)
+    item, texts = prose(random, 60), []
+    for start in range(len(item) - length + 1):
+        quote = "".join("7" if n in typos else item[start + n] for n in range(length))
+        texts.append(f"{prose(random, 10)}{quote}{prose(random, 10)}")
+    found = PassageIndex([(1, item)], Matching()).search(pa.array(texts)).to_pylist()
+    assert len(found) > 100 and all(found)
+
+
 def test_matches_have_their_place_and_ignore_case_and_punctuation(spark):
     random = Random(2)
     item, other = prose(random, 60), prose(random, 60)
@@ -82,15 +104,15 @@ def test_matches_have_their_place_and_ignore_case_and_punctuation(spark):
     assert [len(matches[n]) for n in range(6)] == [1, 1, 1, 0, 0, 0]
 
 
-@pytest.mark.parametrize("block_passages", [1, 1000])
-def test_odd_rows_on_both_sides_in_one_block_or_several(spark, block_passages):
+@pytest.mark.parametrize("block_chars", [1, 25_000])
+def test_odd_rows_on_both_sides_in_one_block_or_several(spark, block_chars):
     random = Random(3)
     first, second, third = (prose(random, 30) for _ in range(3))
     items = [(1, first), (1, first), (None, second), (3, third), (4, None), (5, ""), (6, "ab ab")]
     leaky = [(None, f"{first} {third}"), (8, second), (8, second)]
     leaky.append((9, f"{prose(random, 120_000)} {third}"))
     corpus = documents(spark, odd_rows() + leaky).withColumn("row_key", F.lit("mine"))
-    found = find_leaks(corpus, benchmark(spark, items), block_passages=block_passages)
+    found = find_leaks(corpus, benchmark(spark, items), block_chars=block_chars)
 
     assert found.columns == ["doc_id", "text", "row_key", "matches"]
     listed = [(n, tuple(ids)) for n, ids in rows(found.select("doc_id", "matches.item_id"))]
