@@ -125,14 +125,14 @@ _DETECTORS = (
         "secret",
         r"""(?i:pass|pwd|secret|token|key)\w*["']? *[:=]|A[KS]IA|gh[pousr]_|Bearer """,
         r"""(?i:password|passwd|pwd|secret|token|(?:api|access|secret)[_-]?key)
-                ["']?\ {0,3}[:=]\ {0,3}["']?(?P<value>[A-Za-z0-9][^\s"',;&<>()]{4,200}[A-Za-z0-9])
+                ["']?\ {0,3}[:=]\ {0,3}["']?(?P<value>[A-Za-z0-9][^\s"',;&<>()]{4,}[A-Za-z0-9])
             | \bA[KS]IA(?P<value>[A-Z0-9]{16})\b
             | \bgh[pousr]_(?P<value>[A-Za-z0-9]{36})\b
-            | \bBearer\ (?P<value>[A-Za-z0-9][A-Za-z0-9._~+/-]{18,4000}[A-Za-z0-9])""",
+            | \bBearer\ (?P<value>[A-Za-z0-9][A-Za-z0-9._~+/-]{18,}[A-Za-z0-9])""",
         _secret,
     ),
     # The password of a URL, where no host name makes it look like an e-mail address.
-    _detector("secret", r"://\S+@", r"://[^\s:/@]{0,64}:(?P<value>[^\s/@]{1,200})@", _password),
+    _detector("secret", r"://\S+@", r"://[^\s:/@]*+:(?P<value>[^\s/@]++)@", _password),
     _detector(
         "birth_date",
         r"\d\d[./-]\d\d[./-]\d\d",

@@ -6,6 +6,7 @@ follows it. No value is its own surrogate, and no two values share one.
 """
 
 import unicodedata
+from collections import Counter
 from collections.abc import Callable, Sequence
 from datetime import date
 from functools import cache
@@ -22,6 +23,9 @@ from daybook.llm.pii.names import GENDERED_ENDINGS, KOREAN_FAMILY_NAMES, NAME_PO
 
 FEISTEL_ROUNDS = 8
 
+# Longer values are numbered by halves, since symbol by symbol takes quadratic time.
+SPLIT_SYMBOLS = 256
+
 # Characters that may stand for each other in words, which stay pronounceable, and in codes.
 WORD_ALPHABETS = (
     digits,
@@ -183,23 +187,46 @@ class _Shuffle:
         return self._walk(place, range(FEISTEL_ROUNDS)[::-1])
 
 
+def _size(choices: Sequence[Sequence[str]]) -> int:
+    return prod(radix**count for radix, count in Counter(map(len, choices)).items())
+
+
+def _number(symbols: Sequence[str], choices: Sequence[Sequence[str]]) -> int:
+    """The number of these symbols among all that their choices allow."""
+    if len(choices) > SPLIT_SYMBOLS:
+        half = len(choices) // 2
+        high, low = _number(symbols[:half], choices[:half]), _number(symbols[half:], choices[half:])
+        return high * _size(choices[half:]) + low
+    number = 0
+    for symbol, each in zip(symbols, choices):
+        number = number * len(each) + each.index(symbol)
+    return number
+
+
+def _symbols(number: int, choices: Sequence[Sequence[str]]) -> list[str]:
+    """The symbols that have this number."""
+    if len(choices) > SPLIT_SYMBOLS:
+        half = len(choices) // 2
+        high, low = divmod(number, _size(choices[half:]))
+        return _symbols(high, choices[:half]) + _symbols(low, choices[half:])
+    symbols = []
+    for each in reversed(choices):
+        number, choice = divmod(number, len(each))
+        symbols.append(each[choice])
+    return symbols[::-1]
+
+
 def surrogate_for(key: bytes, kind: str, value: str) -> str:
     """The next value of the same shape in the key's cycle."""
     shape = _shape(kind, value)
-    size, number = prod(map(len, shape.choices)), 0
-    for symbol, choices in zip(shape.symbols, shape.choices):
-        number = number * len(choices) + choices.index(symbol)
+    size, number = _size(shape.choices), _number(shape.symbols, shape.choices)
     outline = "".join(choices[0] for choices in shape.choices)
     shuffle = _Shuffle(blake2b(f"{kind}:{outline}".encode(), key=key).digest(), size)
 
     place = shuffle.place_of(number)
     while True:
         place = (place + 1) % size
-        number, symbols = shuffle.at(place), []
-        for choices in reversed(shape.choices):
-            number, choice = divmod(number, len(choices))
-            symbols.append(choices[choice])
-        if surrogate := shape.spell(symbols[::-1]):
+        if surrogate := shape.spell(_symbols(shuffle.at(place), shape.choices)):
             return surrogate
 
 

@@ -76,6 +76,19 @@ def test_a_surrogate_is_a_valid_mention_in_the_same_format(kind, before, spellin
         assert mentions(before + new + after) == [found | {"value": surrogate}]
 
 
+@pytest.mark.parametrize("length", [1000, 20_000])
+@pytest.mark.parametrize(
+    ("before", "after"), [("token=", "&page=2"), ("Bearer ", "\n"), ("db://app:", "@localhost")]
+)
+def test_a_long_credential_is_replaced_to_its_end(before, after, length):
+    # The token is made up.
+    token = "madeUp.012" * (length // 10)
+    [found] = mentions(before + token + after)
+    assert (found["start"], found["end"]) == (len(before), len(before + token))
+    new = spell_like(token, "secret", surrogate_for(KEY, "secret", found["value"]))
+    assert outline(new) == outline(token) and "madeUp.012" not in new
+
+
 @pytest.mark.parametrize("text", CLEAN)
 def test_lookalikes_are_left_alone(text):
     assert mentions(text) == []
