@@ -1,43 +1,81 @@
 """Searching every document for every benchmark item.
 
-The benchmark is indexed in blocks of bounded size. Each block is broadcast and takes one scan of
-the corpus, so a benchmark of one block needs no shuffle at all.
+Tasks index the benchmark in blocks and store them in a working table. One block at a time is then
+broadcast and takes one scan of the corpus, so with a single block no document is shuffled.
 """
 
-from collections.abc import Iterator
+import math
+import pickle
 from functools import reduce
 
+import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daybook.llm.frames import row_key, unused_name
 from daybook.llm.leaks.qgrams import Matching, PassageIndex
-from daybook.llm.runtime import text_function, text_of
-from daybook.sources.workspace import materialize
+from daybook.llm.runtime import prepare_session, text_function, text_of
+from daybook.sources.workspace import materialize, release
 
 MATCHES = "array<struct<item_id: bigint, start: bigint, end: bigint, edits: bigint>>"
 
-# An index closes with the item that brings it to this many characters.
+# Whole items are dealt by their hash to blocks of about this many characters.
 BLOCK_CHARS = 1_000_000
 
 
-def _indexes(benchmark: DataFrame, matching: Matching, size: int) -> Iterator[PassageIndex]:
-    """One index for each block of the benchmark, and an empty one for an empty benchmark."""
-    block, chars = [], 0
-    for item_id, text in benchmark.select("item_id", text_of()).distinct().toLocalIterator():
-        if chars >= size:
-            yield PassageIndex(block, matching)
-            block, chars = [], 0
-        block.append((item_id, text))
-        chars += len(text)
-    yield PassageIndex(block, matching)
+def _indexes(benchmark: DataFrame, matching: Matching, size: int) -> DataFrame:
+    """A working table with the pickled ``index`` of each ``block`` that has items."""
 
+    def build(items: pa.Table) -> pa.Table:
+        index = PassageIndex(zip(items["item_id"].to_pylist(), items["text"].to_pylist()), matching)
+        return pa.table({"block": items["block"][:1], "index": [pickle.dumps(index)]})
 
-def _search(spark: SparkSession, index: PassageIndex) -> Column:
-    shared = spark.sparkContext.broadcast(index)
+    prepare_session(benchmark.sparkSession)
+    items = benchmark.select("item_id", text_of().alias("text"))
+    items = items.where(F.length("text") >= matching.min_chars).distinct()
+    blocks = math.ceil((items.agg(F.sum(F.length("text"))).first()[0] or 1) / size)
+    dealt = items.withColumn("block", F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)))
+    indexes = dealt.groupBy("block").applyInArrow(build, "block bigint, index binary")
+    return materialize(indexes, "benchmark_indexes")
+
+
+def _share(indexes: DataFrame, block: int, matching: Matching) -> Broadcast:
+    """Broadcast one block's index, which is empty if the block has no items."""
+    stored = indexes.where(F.col("block") == block).collect()
+    index = pickle.loads(stored[0]["index"]) if stored else PassageIndex([], matching)
+    return indexes.sparkSession.sparkContext.broadcast(index)
+
+
+def _search(spark: SparkSession, shared: Broadcast) -> Column:
     return text_function(spark, lambda texts: shared.value.search(texts), MATCHES)(text_of())
 
 
+def _scan(documents: DataFrame, shared: Broadcast) -> DataFrame:
+    """A working table of one block's matches by document ``key``. The broadcast is used up."""
+    try:
+        found = _search(documents.sparkSession, shared).alias("found")
+        matched = documents.select("doc_id", "text", found).where(F.size("found") > 0)
+        return materialize(matched.select(row_key().alias("key"), F.inline("found")), "block_leaks")
+    finally:
+        shared.destroy()
+
+
+def _gather(scans: list[DataFrame]) -> DataFrame:
+    """The ``found`` items of each document ``key``, from scans that are then released."""
+    extent = F.min("start").alias("start"), F.max("end").alias("end")
+    hits = (
+        reduce(DataFrame.union, scans)
+        .groupBy("key", "item_id")
+        .agg(*extent, F.min("edits").alias("edits"))
+        .groupBy("key")
+        .agg(F.collect_list(F.struct("item_id", "start", "end", "edits")).alias("found"))
+    )
+    hits = materialize(hits, "leaks")
+    release(*scans)
+    return hits
+
+
 def find_leaks(
     documents: DataFrame,
     benchmark: DataFrame,
@@ -57,21 +95,19 @@ def find_leaks(
     text, whatever its id is. A column named ``output`` is replaced. An empty benchmark matches
     nothing, and an empty table stays empty.
     """
-    spark = documents.sparkSession
-    first, *others = (
-        _search(spark, index) for index in _indexes(benchmark, matching, block_chars)
-    )
-    searched = documents.withColumn(output, F.sort_array(first))
-    if not others:
-        return searched
-
-    key, more = unused_name(searched, "row_key"), unused_name(searched, "more_matches")
-    scans = [documents.select(row_key().alias(key), found.alias(more)) for found in others]
-    hits = reduce(DataFrame.union, scans).select(key, F.explode(more).alias(more))
-    hits = materialize(hits.groupBy(key).agg(F.collect_set(more).alias(more)), "leaks")
-    every_match = F.sort_array(F.concat(output, F.coalesce(more, F.array())))
-    joined = searched.join(hits, row_key() == F.col(key), "left")
-    return joined.withColumn(output, every_match).drop(key, more)
+    indexes = _indexes(benchmark, matching, block_chars)
+    blocks = [row.block for row in indexes.select("block").collect()] or [0]
+    if len(blocks) == 1:
+        shared = _share(indexes, blocks[0], matching)
+        release(indexes)
+        return documents.withColumn(output, F.sort_array(_search(documents.sparkSession, shared)))
+
+    hits = _gather([_scan(documents, _share(indexes, block, matching)) for block in blocks])
+    release(indexes)
+    blank = documents.withColumn(output, F.array().cast(MATCHES))
+    key, found = unused_name(blank, "row_key"), unused_name(blank, "found")
+    joined = blank.join(hits.toDF(key, found), row_key() == F.col(key), "left")
+    return joined.withColumn(output, F.sort_array(F.coalesce(found, output))).drop(key, found)
 
 
 def drop_contaminated(

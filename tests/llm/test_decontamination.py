@@ -5,6 +5,7 @@ from random import Random
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark import Broadcast, SparkContext
 from pyspark.sql import functions as F
 
 from daybook.llm import queries
@@ -120,6 +121,18 @@ def test_odd_rows_on_both_sides_in_one_block_or_several(spark, block_chars):
     assert bag(listed) == bag(expected + [(doc_id, ()) for doc_id, _ in odd_rows()])
 
 
+def test_blocks_are_built_in_tasks_and_shared_one_at_a_time(spark, monkeypatch):
+    items = [(n, prose(Random(n), 30)) for n in range(12)]
+    steps, broadcast, destroy = [], SparkContext.broadcast, Broadcast.destroy
+    monkeypatch.setattr(SparkContext, "broadcast", lambda *a: steps.append("+") or broadcast(*a))
+    monkeypatch.setattr(Broadcast, "destroy", lambda *a: steps.append("-") or destroy(*a))
+    monkeypatch.setattr(PassageIndex, "__init__", lambda *_: pytest.fail("built outside a task"))
+    size = sum(len(text) for _, text in items) // 2 + 1
+    found = find_leaks(documents(spark, items), benchmark(spark, items), block_chars=size)
+    assert dict(rows(found.select("doc_id", "matches.item_id"))) == {n: [n] for n, _ in items}
+    assert "".join(steps) == "+-+-"
+
+
 def test_clashing_columns_and_empty_tables(spark):
     item = prose(Random(4), 30)
     schema = "doc_id bigint, text string, matches int"
