@@ -1,9 +1,10 @@
 """Groups of courses that share their learners, as a basis for bundles and finer categories.
 
 Labels spread over the graph of users and all the courses they enrolled in. In each pass a learner
-recommends the labels that stand out among their courses, so the work is linear in the enrolments
-and no user's courses are ever paired. Passes take turns at moving whole groups and single courses
-to where they add most modularity. Only who enrolled in what matters, not when.
+nominates the labels that stand out among their courses, and all learners of a course then vote on
+its nominees, so a user of very many courses never has them all paired. Passes take turns at moving
+whole groups and single courses to where they add most modularity. Only who enrolled in what
+matters, not when.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -18,7 +19,7 @@ from daybook.sources.workspace import materialize, materialize_measured, release
 # Courses belong together if they share users more than this many times as often as by chance.
 RESOLUTION = 3.0
 
-# How many labels a user recommends in one pass. The others are considered in later ones.
+# How many labels a learner nominates in one pass. Their votes count for anyone's nominees.
 RECOMMENDED_LABELS = 4
 
 # The passes end when no more than this share of the courses want to move, or after this many.
@@ -33,30 +34,48 @@ def _memberships(touches: DataFrame) -> DataFrame:
     return materialize(salted_join(pairs, breadths, ["user_id"]), "memberships")
 
 
-def _support(labelled: DataFrame, volumes: DataFrame, chance: float, step: int) -> DataFrame:
-    """For each ``mover``, the weight of its ties to its own label and to those recommended to it.
+def _holdings(labelled: DataFrame, volumes: DataFrame) -> DataFrame:
+    """How many courses each user has ``held`` of each ``candidate`` label, and its ``volume``."""
+    holdings = labelled.groupBy("user_id", "breadth", "label").agg(F.sum("has").alias("held"))
+    holdings = salted_join(holdings, volumes, ["label"])
+    return materialize(holdings.withColumnRenamed("label", "candidate"), "holdings")
+
+
+def _nominees(labelled: DataFrame, favourites: DataFrame) -> DataFrame:
+    """The ``nominees`` of each mover: its own label, and the favourite holdings of its users."""
+    offers = favourites.groupBy("user_id").agg(F.collect_list("candidate").alias("offers"))
+    offered = salted_join(labelled, offers, ["user_id"]).select(
+        "mover", F.explode(F.array_append("offers", F.col("label"))).alias("candidate")
+    )
+    nominees = offered.groupBy("mover").agg(F.collect_set("candidate").alias("nominees"))
+    return materialize(nominees, "nominees")
+
+
+def _support(labelled: DataFrame, holdings: DataFrame, nominees: DataFrame) -> DataFrame:
+    """For each ``mover``, the weight of its ties to each of its nominees, over all of its users.
 
     ``labelled`` has a row per user and mover, with the number of its courses that the user ``has``
     and the mover's ``label``. Each course of a user has one vote, shared among their other courses.
     """
-    holdings = labelled.groupBy("user_id", "breadth", "label").agg(F.sum("has").alias("held"))
-    holdings = salted_join(holdings, volumes, ["label"])
-    surplus = F.col("held") - chance * F.col("breadth") * F.col("volume")
-    order = [surplus.desc(), F.xxhash64(F.lit(step), "user_id", "label")]
-    favourites = top_per_group(holdings, ["user_id"], order, RECOMMENDED_LABELS)
-    offer = F.struct(F.col("label").alias("candidate"), "held", "volume")
-    offers = favourites.groupBy("user_id").agg(F.collect_list(offer).alias("offers"))
-
-    offered = salted_join(labelled, offers, ["user_id"])
-    others = offered.select(*labelled.columns, F.inline("offers"))
-    own = salted_join(labelled, holdings, ["user_id", "breadth", "label"]).withColumns(
-        {"candidate": F.col("label"), "held": F.col("held") - F.col("has")}
-    )
-    votes = F.col("has") * F.col("held") / (F.col("breadth") - 1)
+    counts = nominees.select("mover", F.size("nominees").alias("nominated"))
+    asked = salted_join(labelled, counts, ["mover"])
+    # Each row goes through the shorter list: its user's holdings, or its mover's nominees.
+    is_narrow = F.col("breadth") <= F.col("nominated")
+    holding, nominee = ["candidate", "held", "volume"], F.explode("nominees").alias("candidate")
+    lists = holdings.groupBy("user_id").agg(F.collect_list(F.struct(*holding)).alias("holdings"))
+    narrow = salted_join(asked.where(is_narrow), lists, ["user_id"])
+    narrow = narrow.select(*labelled.columns, F.inline("holdings"))
+    wide = salted_join(asked.where(~is_narrow), nominees, ["mover"])
+    wide = wide.select(*labelled.columns, nominee)
+    wide = salted_join(wide, holdings.select("user_id", *holding), ["user_id", "candidate"])
+
+    own = F.when(F.col("candidate") == F.col("label"), F.col("has")).otherwise(0)
+    votes = F.col("has") * (F.col("held") - own) / (F.col("breadth") - 1)
     return (
-        own.unionByName(others.where(~F.col("candidate").eqNullSafe(F.col("label"))))
+        narrow.unionByName(wide)
         .groupBy("mover", "label", "candidate", "volume")
         .agg(F.sum(votes.cast("decimal(30,9)")).cast("double").alias("support"))
+        .join(nominees.select("mover", nominee), ["mover", "candidate"], "left_semi")
     )
 
 
@@ -80,6 +99,10 @@ def _move(
     )
     labelled = materialize(labelled, "labelled")
     sizes = labels.groupBy("mover").agg(F.sum("degree").alias("size"))
+    holdings = _holdings(labelled, _volumes(labels))
+    surplus = F.col("held") - chance * F.col("breadth") * F.col("volume")
+    order = [surplus.desc(), F.xxhash64(F.lit(step), "user_id", "candidate")]
+    nominees = _nominees(labelled, top_per_group(holdings, ["user_id"], order, RECOMMENDED_LABELS))
 
     stays = F.col("candidate") == F.col("label")
     by_chance = chance * F.col("size") * (F.col("volume") - stays.cast("int") * F.col("size"))
@@ -88,7 +111,7 @@ def _move(
         # Scaling by size keeps big groups from swallowing the rest.
         gain = or_zero(F.try_divide(gain, F.sqrt(by_chance)))
     choices = (
-        _support(labelled, _volumes(labels), chance, step)
+        _support(labelled, holdings, nominees)
         .join(sizes, "mover")
         .groupBy("mover")
         .agg(F.max_by("candidate", F.struct(gain, stays, "candidate")).alias("choice"))
@@ -102,7 +125,7 @@ def _move(
         "course_id", "degree", label.alias("label"), F.expr("int(choice != label) AS unsettled")
     )
     moved, measured = materialize_measured(moved, "labels", unsettled=F.mean("unsettled"))
-    release(labelled)
+    release(labelled, holdings, nominees)
     return moved, measured["unsettled"] or 0
 
 
@@ -139,9 +162,11 @@ def _placed_by_visitors(visits: DataFrame, tied: DataFrame, resolution: float) -
     chance = resolution / max(seen["volume"], 1)
     degrees = labelled.groupBy("mover", "label").agg(F.count("*").alias("degree"))
     gain = F.col("support") - chance * F.col("degree") * F.col("volume")
+    holdings, unplaced = _holdings(labelled, _volumes(degrees)), labelled.where(F.isnull("label"))
+    # A group can gain only if some visitor favours it beyond chance, so no winner is left out.
+    is_favoured = F.col("held") / (F.col("breadth") - 1) >= chance * F.col("volume")
     return (
-        _support(labelled, _volumes(degrees), chance, 0)
-        .where(F.isnull("label"))
+        _support(unplaced, holdings, _nominees(unplaced, holdings.where(is_favoured)))
         .join(degrees.drop("label"), "mover")
         .where(gain > 0)
         .groupBy(F.col("mover").alias("course_id"))

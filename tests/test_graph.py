@@ -204,6 +204,32 @@ def test_communities_ignore_enrolment_order_and_mark_mere_visits(spark):
     assert found_with(1) == found_with(100) == expected
 
 
+def test_visitors_vote_for_all_their_groups(spark):
+    groups, visits = {"common": "shared"}, []
+    for user in "abcdef":
+        own = {f"{user}{n}": f"{user}-group{n // 2}" for n in range(8)}
+        visits += [(user, key, 10) for key in [*own, "common", "browsed"]]
+        groups |= own
+    placed = communities._placed_by_visitors(
+        small_table(spark, "user_id string, course_id string, breadth bigint", visits),
+        small_table(spark, "course_id string, label string", list(groups.items())),
+        resolution=0.5,
+    )
+    assert rows(placed) == [("browsed", "shared")]
+
+
+def test_a_nominee_has_the_votes_of_narrow_and_wide_users_who_did_not_name_it(spark):
+    baskets = {"narrow": "ab", "middling": "abc", "wide": "abcde"}
+    given = [(user, len(keys), key, key, 1) for user, keys in baskets.items() for key in keys]
+    schema = "user_id string, breadth bigint, mover string, label string, has bigint"
+    labelled = small_table(spark, schema, given)
+    volumes = labelled.groupBy("label").agg(F.count("*").alias("volume"))
+    holdings = communities._holdings(labelled, volumes)
+    nominees = communities._nominees(labelled, holdings.where("user_id = 'middling'"))
+    support = communities._support(labelled, holdings, nominees).where("mover = 'a'")
+    assert dict(rows(support.select("candidate", "support"))) == {"a": 0, "b": 1.75, "c": 0.75}
+
+
 def test_communities_foretell_other_users_better_than_categories(spark, large_sample_dir):
     events, courses = read_events(spark, large_sample_dir), read_courses(spark, large_sample_dir)
     is_held_out = F.pmod(F.xxhash64("user_id"), F.lit(5)) == 0
