@@ -3,7 +3,7 @@
 import random
 from collections import Counter, defaultdict
 from datetime import timedelta
-from itertools import groupby, pairwise, permutations
+from itertools import groupby, pairwise, permutations, takewhile
 
 import numpy as np
 import pytest
@@ -204,6 +204,69 @@ def test_communities_ignore_enrolment_order_and_mark_mere_visits(spark):
     assert found_with(1) == found_with(100) == expected
 
 
+def plans_run_by(spark, action) -> list[str]:
+    """The physical plans, as they finally ran, of all queries that ``action`` starts."""
+
+    def newest_queries():
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        queries = spark._jsparkSession.sharedState().statusStore().executionsList()
+        return (queries.apply(n) for n in reversed(range(queries.size())))
+
+    before = next((query.executionId() for query in newest_queries()), -1)
+    action()
+    since = takewhile(lambda query: query.executionId() > before, newest_queries())
+    return [query.physicalPlanDescription() for query in since]
+
+
+def test_communities_broadcast_no_table_of_users_or_courses(spark):
+    log = [event(0, "enroll", "2025-01-06", f"u{n // 2}", course=f"c{n}") for n in range(4)]
+    log.append(event(0, "page_view", "2025-01-07", "u0", course="c4"))
+    events = frame(spark, "event_log", log)
+    catalogue = frame(spark, "courses", [course(f"c{n}") for n in range(5)])
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    plans = plans_run_by(spark, lambda: rows(communities.course_communities(events, catalogue)))
+    assert plans and not any("BroadcastExchange" in plan for plan in plans)
+    assert spark.conf.get("spark.sql.autoBroadcastJoinThreshold") == limit
+
+
+def test_paired_and_unpaired_learners_give_the_same_support(spark, tiny_slices):
+    rng = random.Random(0)
+    baskets = [rng.sample(range(30), width) for width in [30, 17, 12, 9, 9, 5, 3, 3, 2, 2]]
+    given = [(user, key, len(keys)) for user, keys in enumerate(baskets) for key in keys]
+    memberships = small_table(spark, "user_id int, course_id int, breadth bigint", given)
+    degrees = Counter(key for _, key, _ in given)
+    labels = small_table(
+        spark,
+        "course_id int, degree bigint, mover int, label int",
+        [(key, degree, key % 24, key % 12) for key, degree in degrees.items()],
+    )
+    order = [F.col("volume") / 10 - F.col("held"), F.xxhash64("user_id", "candidate")]
+
+    def with_users(courses):
+        return memberships.join(courses, "course_id")
+
+    paired = bag(communities._paired_support(with_users, labels, order))
+    assert paired == bag(communities._unpaired_support(with_users, labels, order)[0])
+    assert 24 * communities.RECOMMENDED_LABELS < len(paired) < 24 * 12
+
+
+@pytest.mark.parametrize(
+    ("breadths", "paired"), [([3] * 50, True), ([50] * 3, False), ([1100] + [2] * 30_000, False)]
+)
+def test_learners_of_many_courses_are_not_paired(spark, monkeypatch, breadths, paired):
+    given = [(user, key, width) for user, width in enumerate(breadths) for key in range(width)]
+    chosen = set()
+
+    def stay(with_users, labels, mover, chance, step, is_paired):
+        chosen.add(is_paired)
+        return labels, 0
+
+    monkeypatch.setattr(communities, "_move", stay)
+    memberships = small_table(spark, "user_id int, course_id int, breadth bigint", given)
+    communities._learner_labels(memberships, communities.RESOLUTION)
+    assert chosen == {paired}
+
+
 def test_visitors_vote_for_all_their_groups(spark):
     groups, visits = {"common": "shared"}, []
     for user in "abcdef":

@@ -8,7 +8,14 @@ from pyspark.sql import functions as F
 
 from daybook.operators.history import with_history
 from daybook.operators.hot_keys import MIN_SLICE_ROWS_SETTING
-from daybook.operators.joins import grid, repeated_join, salted_join, thinned, tiled_join
+from daybook.operators.joins import (
+    grid,
+    repeated_join,
+    salted_join,
+    salted_like,
+    thinned,
+    tiled_join,
+)
 from daybook.operators.ranking import lower_median
 from daybook.session import setting, small_table
 from tests.support import bag, physical_plan, rows
@@ -97,6 +104,14 @@ def test_salted_join_spreads_a_hot_key(spark, fixed_tasks):
     assert largest_task_share(salted_join(table, lookup, ["key"])) < 0.12
 
 
+def test_rows_are_spread_by_the_hot_keys_of_their_source(spark, fixed_tasks):
+    source = spark.range(40_000).selectExpr("if(id % 2 = 0, 0, id) AS key", "id")
+    some, lookup = source.where("id % 3 > 0"), source.groupBy("key").count()
+    joined = salted_like(source)(some, lookup, ["key"])
+    assert bag(joined) == bag(some.join(lookup, "key"))
+    assert largest_task_share(joined) < 0.12
+
+
 def test_salted_join_spreads_rows_that_differ_only_in_a_map(spark, fixed_tasks):
     ids = spark.range(40_000, numPartitions=2)
     table = ids.selectExpr("if(id % 2 = 0, 0, id) AS key", "struct(map('id', id)) AS tags")
