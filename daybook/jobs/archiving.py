@@ -57,14 +57,17 @@ def catch_up(warehouse: Warehouse) -> DataFrame:
     The day of the newest event is still open and is left for a later run. Returns one row per day
     of either tier: the ``action`` taken, and the rows and amount that the archive now holds.
     """
-    archive, live = warehouse.archive, live_events(restore_reopened_days(warehouse))
-    archived = archive.read()
+    archive, snapshot = warehouse.archive, restore_reopened_days(warehouse)
+    live, archived = live_events(snapshot), archive.read()
     live_rows, archive_rows = count_tiers(live, archived)
     open_day = max(live_rows, default=None)
     finished = {day: rows for day, rows in live_rows.items() if day != open_day}
     kept = proven_days(live, archived, finished, archive_rows)
-    if due := finished.keys() - kept:
-        archive.export(on_days(live, due))
+    due, fragmented = finished.keys() - kept, set(fragmented_days(snapshot))
+    # A day that one write stored lies together already, and goes from file to file.
+    for days, rebalance in ((due - fragmented, False), (due & fragmented, True)):
+        if days:
+            archive.export(on_days(live, days), rebalance=rebalance)
 
     def action(day: date) -> str:
         if day not in live_rows:

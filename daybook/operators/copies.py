@@ -68,13 +68,28 @@ def lacking_keys(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> Dat
     return _match(rows, others, keys, "left_anti")
 
 
+def _in_both(rows: DataFrame, others: DataFrame) -> DataFrame:
+    """The distinct rows that both tables hold, null equal to null."""
+    return (
+        rows.withColumn("_side", F.lit(0))
+        .unionByName(others.withColumn("_side", F.lit(1)))
+        .groupBy(*rows.columns)
+        .agg((F.min("_side") < F.max("_side")).alias("_in_both"))
+        .where("_in_both")
+        .drop("_in_both")
+    )
+
+
 def not_yet_stored(arrivals: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The arrivals, which must be unique by ``keys``, that a much larger table does not hold.
 
     A direct anti join would shuffle the whole stored table. Arrivals that are small enough to be
-    broadcast are looked up in it first, and the table is then only scanned.
+    broadcast are looked up in it first, and the table is then only scanned. Otherwise its keys are
+    shuffled once, in an aggregation that passes on only those that have arrived again.
     """
     known = stored.select(*keys)
     if fits_broadcast(arrivals.select(*keys)):
-        known = having_keys(known, arrivals, keys)
-    return lacking_keys(arrivals, known.distinct(), keys)
+        known = having_keys(known, arrivals, keys).distinct()
+    else:
+        known = _in_both(known, arrivals.select(*keys))
+    return lacking_keys(arrivals, known, keys)

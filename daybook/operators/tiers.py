@@ -13,21 +13,31 @@ from daybook.operators.periods import business_day, distinct_days, on_days, rows
 from daybook.schema import EVENT_COLUMNS
 from daybook.session import run_together, small_table
 
+# The ids that their 16 bytes stand for without loss: hyphenated UUIDs in lower case.
+_PLAIN_UUID = r"\A[0-9a-f]{8}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{12}\z"
+
 
 def _surplus(live: DataFrame, archive: DataFrame, days: Collection[date]) -> DataFrame:
     """Per day that differs, the live rows without an archived partner and the other way about.
 
-    Whole rows are compared, not checksums, and a row must occur equally often on both sides.
+    Whole rows are compared, not checksums, and a row must occur equally often on both sides. The
+    id is the largest part of a row, so it is shuffled as bytes wherever that loses nothing.
     """
+    event_id = F.col("event_id")
+    id_bytes = F.when(event_id.rlike(_PLAIN_UUID), F.unhex(F.replace(event_id, F.lit("-"))))
 
     def signed(events: DataFrame, sign: int) -> DataFrame:
-        return on_days(events, days).select(*EVENT_COLUMNS, F.lit(sign).alias("sign"))
+        return (
+            on_days(events, days)
+            .select(*EVENT_COLUMNS, id_bytes.alias("id_bytes"), F.lit(sign).alias("sign"))
+            .withColumn("event_id", F.when(F.isnull("id_bytes"), event_id))
+        )
 
     balance = F.col("balance")
     return (
         signed(live, 1)
         .unionByName(signed(archive, -1))
-        .groupBy(*EVENT_COLUMNS)
+        .groupBy(*EVENT_COLUMNS, "id_bytes")
         .agg(F.sum("sign").alias("balance"))
         .where(balance != 0)
         .groupBy(storage_day().alias("day"))

@@ -51,15 +51,20 @@ def note_retired(change: Change, days: Iterable[date]) -> None:
     change.note(RETIRED_DAYS, sorted(day.isoformat() for day in days))
 
 
-def _append_events(change: Change, events: DataFrame) -> Snapshot:
-    return change.append(LIVE_EVENTS, with_origin(events).withColumn("event_date", storage_day()))
+def _append_events(change: Change, events: DataFrame, *, rebalance: bool = True) -> Snapshot:
+    dated = with_origin(events).withColumn("event_date", storage_day())
+    return change.append(LIVE_EVENTS, dated, rebalance=rebalance)
 
 
 def reopen_days(change: Change) -> None:
-    """Bring back from the archive each retired day that has live rows again."""
+    """Bring back from the archive each retired day that has live rows again.
+
+    The archive holds its rows by day already, so they are copied without a shuffle.
+    """
     retired = retired_days(change.after)
     if reopened := retired.intersection(change.after.days(LIVE_EVENTS)):
-        _append_events(change, on_days(Archive.beside(change.after.root).read(), reopened))
+        archived = on_days(Archive.beside(change.after.root).read(), reopened)
+        _append_events(change, archived, rebalance=False)
         note_retired(change, retired - reopened)
 
 

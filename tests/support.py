@@ -97,8 +97,7 @@ def physical_plan(result: DataFrame) -> str:
     return jvm.PythonSQLUtils.explainString(result._jdf.queryExecution(), "formatted")
 
 
-def rows_read(spark, action: Callable[[], object]) -> int:
-    """How many rows Spark's tasks read from files while ``action`` runs."""
+def _stages_run_by(spark, action: Callable[[], object]) -> Iterator:
     context, gateway = spark.sparkContext._jsc.sc(), spark.sparkContext._gateway
     no_quantiles = gateway.new_array(gateway.jvm.double, 0)
 
@@ -109,5 +108,14 @@ def rows_read(spark, action: Callable[[], object]) -> int:
 
     before = next((stage.stageId() for stage in newest_stages()), -1)
     action()
-    since = takewhile(lambda stage: stage.stageId() > before, newest_stages())
-    return sum(stage.inputRecords() for stage in since)
+    return takewhile(lambda stage: stage.stageId() > before, newest_stages())
+
+
+def rows_read(spark, action: Callable[[], object]) -> int:
+    """How many rows Spark's tasks read from files while ``action`` runs."""
+    return sum(stage.inputRecords() for stage in _stages_run_by(spark, action))
+
+
+def rows_shuffled(spark, action: Callable[[], object]) -> int:
+    """How many rows Spark's tasks write to shuffles while ``action`` runs."""
+    return sum(stage.shuffleWriteRecords() for stage in _stages_run_by(spark, action))

@@ -12,7 +12,8 @@ import pytest
 from daybook.jobs import archiving, compaction
 from daybook.jobs.deliveries import merge_events
 from daybook.jobs.loading import load_once
-from daybook.operators.tiers import whole_history
+from daybook.operators.copies import not_yet_stored
+from daybook.operators.tiers import verify_archive, whole_history
 from daybook.plans import lifecycle
 from daybook.schema import EVENT_COLUMNS
 from daybook.sources import catalog
@@ -31,6 +32,7 @@ from tests.support import (
     physical_plan,
     rows,
     rows_read,
+    rows_shuffled,
     run_sql,
     uuid,
 )
@@ -135,6 +137,45 @@ def test_a_retired_day_comes_back_whole_and_once_with_its_late_rows(spark, wareh
     assert untouched.items() <= data_files(warehouse.archive.path).items()
 
 
+def test_whole_days_move_between_the_tiers_without_a_shuffle(spark, warehouse):
+    old = [event(n, "signup", f"2025-01-06 10:{n % 60:02}") for n in range(1000)]
+    newest, late = event(1000, "signup", "2025-01-08"), event(1001, "signup", "2025-01-06 10:30")
+    load_once(warehouse.live, frame(spark, "event_log", [*old, newest]))
+    assert rows_shuffled(spark, lambda: archiving.catch_up(warehouse)) < 100
+    assert all(is_sorted_file(path, "event_time") for path in data_files(warehouse.archive.path))
+    archiving.retire_old_days(warehouse, hot_days=1)
+    assert warehouse.live.snapshot().days(LIVE_EVENTS) == [date(2025, 1, 8)]
+
+    delivery = frame(spark, "event_batches", [(1, 1, *late)])
+    assert rows_shuffled(spark, lambda: merge_events(warehouse.live, delivery)) < 100
+    archiving.catch_up(warehouse)
+    assert bag(warehouse.archive.read().drop("event_date")) == bag([*old, late])
+    (exported,) = data_files(warehouse.archive.path)
+    assert is_sorted_file(exported, "event_time")
+
+
+def test_a_large_delivery_shuffles_the_stored_keys_once(spark, no_broadcasts):
+    stored = small_table(spark, "id string", [(None,), ("7",), *((str(n),) for n in range(1000))])
+    arrivals = small_table(spark, "id string, n int", [(None, 1), ("7", 2), ("8", 3), ("new", 4)])
+    absent = not_yet_stored(arrivals, stored, ["id"])
+    assert rows_shuffled(spark, absent.collect) < 1100
+    assert rows(absent) == [("new", 4)]
+
+
+def test_archived_ids_are_compared_letter_by_letter(spark):
+    plain = uuid(0xABC)
+    ids = [plain, plain.upper(), plain.replace("-", ""), plain + "\n", uuid(1), "", "x", None]
+    pairs = [(one, other) for one in ids for other in ids]
+    days = [date.fromordinal(date(2025, 1, 1).toordinal() + n) for n in range(len(pairs))]
+
+    def tier(side: int):
+        others = (event(0, "signup", str(day))[1:] for day in days)
+        return frame(spark, "event_log", [(pair[side], *rest) for pair, rest in zip(pairs, others)])
+
+    found = rows(verify_archive(tier(0), tier(1)).orderBy("day").select("status"))
+    assert found == [("equal" if one == other else "different",) for one, other in pairs]
+
+
 def test_rows_added_while_their_day_is_retired_do_not_replace_it(spark, warehouse, monkeypatch):
     log = [event(1, "signup", "2025-01-06"), event(2, "signup", "2025-01-08")]
     late = event(3, "signup", "2025-01-06")
