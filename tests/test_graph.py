@@ -245,8 +245,10 @@ def test_paired_and_unpaired_learners_give_the_same_support(spark, tiny_slices):
     def with_users(courses):
         return memberships.join(courses, "course_id")
 
-    paired = bag(communities._paired_support(with_users, labels, order))
-    assert paired == bag(communities._unpaired_support(with_users, labels, order)[0])
+    columns = ["mover", "label", "candidate", "volume", "support"]
+    paired = bag(communities._paired_support(with_users, labels, order).select(columns))
+    unpaired, _ = communities._unpaired_support(with_users, labels, order)
+    assert paired == bag(unpaired.select(columns))
     assert 24 * communities.RECOMMENDED_LABELS < len(paired) < 24 * 12
 
 
