@@ -105,5 +105,19 @@ def test_the_sample_corpus_equals_a_count_of_all_windows(spark, sample_dir):
     assert bag(queries.repeated_passages(spark, sample_dir)) == bag(expected)
 
 
+def test_a_shared_passage_goes_by_its_bytes_and_not_by_its_words(spark, tmp_path):
+    many_words = " ".join(f"w{n:03}" for n in range(80))
+    one_word = "".join(f"x{n:03}" for n in range(100))
+    assert (len(many_words), len(one_word)) == (399, 400)
+    texts = [f"<{many_words}>", f"[{many_words}]", f"<{one_word}>", f"[{one_word}]"]
+    documents(spark, enumerate(texts)).write.parquet(str(tmp_path / "documents.parquet"))
+    assert sorted(rows(queries.repeated_passages(spark, str(tmp_path)))) == [
+        (0, 401, 0, 0, sha256(texts[0].encode()).hexdigest()),
+        (1, 401, 0, 0, sha256(texts[1].encode()).hexdigest()),
+        (2, 402, 400, 1, sha256(b"<>").hexdigest()),
+        (3, 402, 400, 1, sha256(b"[]").hexdigest()),
+    ]
+
+
 def test_an_empty_table_loses_nothing(spark):
     assert remove_repeated_passages(documents(spark, [])).isEmpty()
