stream_new_visitors: keep first days in Spark's own aggregation

Symptom: The stream took 1,621 CPU seconds a GB to find one minimum per user.
Evidence: On 2.0 million events, 99 of 106 CPU seconds were Python's, in the stage that calls a pandas state function once for each of 80,000 users.
Fix: A built-in streaming min keeps each user's first day in RocksDB and passes it on only when it is new or has moved; the day a user leaves comes from a stored table, of which only later days are read. Checkpoints of the old stream cannot be resumed, so replay the log into a new store.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1163 -> 335 s, shuffle 0.04 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 0.14 -> 0.14 GB, longest task 10 -> 5 s, peak JVM execution memory of a task 35 -> 101 MB; at 6 GB of input CPU 5512 -> 487 s, shuffle 0.24 -> 0.21 GB, spill 0.00 -> 0.00 GB, read 0.87 -> 0.87 GB, longest task 32 -> 5 s, peak JVM execution memory of a task 38 -> 102 MB; with hot keys, at 1 GB of input CPU 1235 -> 291 s, shuffle 0.04 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 0.14 -> 0.14 GB, longest task 10 -> 4 s, peak JVM execution memory of a task 35 -> 101 MB.

@@ -1,74 +1,59 @@
 """Daily new-visitor counts that correct themselves when an earlier page view arrives late."""
 
-import sys
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
-import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from daybook.functions.calendar import local_day
 from daybook.functions.measures import is_type
-from daybook.sources.store import Change, Store, Table
+from daybook.jobs.compaction import merge_small_writes
+from daybook.operators.copies import having_keys
+from daybook.sources.store import Change, Snapshot, Store, Table
 from daybook.streaming.runner import large_state, start_stream
 
-# The functions below travel with their tasks, so executors do not need this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 NEW_VISITORS = Table("new_visitors", "day date, new_visitors bigint")
 
-_CORRECTION_COLUMNS = pd.Index(["day", "new_visitors"])
+# Every day that a user has been counted on. The earliest of them holds.
+FIRST_DAYS = Table("first_days", "user_id string, day date", order=("day",))
 
 
-def _earliest_per_user(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Reduce the views before they are shuffled, so that a heavy user floods no task."""
-    for batch in batches:
-        by_user = pa.table(batch).group_by("user_id", use_threads=False)
-        earliest = by_user.aggregate([("day", "min")])
-        yield from earliest.rename_columns(["user_id", "day"]).to_batches()
+def _earliest_per_user(days: DataFrame) -> DataFrame:
+    """Each user's earliest day so far. It is taken map-side, so a heavy user floods no task."""
+    return days.groupBy("user_id").agg(F.min("day").alias("day"))
 
 
-def _corrections(_: tuple, views: Iterator[pd.DataFrame], state: GroupState) -> Iterator:
-    """Count a user on their first day, and take them off the day that had passed for it."""
-    day = min(int(part["day"].to_numpy().min()) for part in views)
-    if not state.exists or day < state.get[0]:
-        moves = [(day, 1), (state.get[0], -1)] if state.exists else [(day, 1)]
-        state.update((day,))
-        yield pd.DataFrame(np.array(moves), columns=_CORRECTION_COLUMNS)
+def _corrections(first_days: DataFrame, before: Snapshot) -> DataFrame:
+    """Count users on their first day, and take them off the day that had passed for it."""
+    gains = first_days.select("day", F.lit(1).alias("new_visitors"))
+    if not before.folders_of(FIRST_DAYS):
+        return gains
+    # A user only ever leaves a later day, so the files of earlier days are skipped.
+    earliest = first_days.agg(F.unix_date(F.min("day"))).first()[0]
+    is_later = F.col("day") > F.date_from_unix_date(F.lit(earliest))
+    later = before.read(FIRST_DAYS).where(is_later | F.isnull("day"))
+    left = _earliest_per_user(having_keys(later, first_days, ["user_id"]))
+    return gains.unionByName(left.select("day", F.lit(-1).alias("new_visitors")))
 
 
-def _apply(corrections: DataFrame, change: Change) -> None:
+def _apply(first_days: DataFrame, change: Change) -> None:
+    added = change.append(FIRST_DAYS, first_days).read(FIRST_DAYS)
     counts = (
-        corrections.withColumn("day", F.date_from_unix_date("day"))
+        _corrections(added, change.before)
         .unionByName(change.before.read(NEW_VISITORS))
         .groupBy("day")
         .agg(F.sum("new_visitors").alias("new_visitors"))
     )
     change.replace(NEW_VISITORS, counts.where(F.col("new_visitors") > 0))
+    merge_small_writes(change, FIRST_DAYS)
 
 
 def new_visitors(events: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
     """Keep the users per day of their earliest page view in ``NEW_VISITORS``.
 
-    Each user's first day is keyed state, so a micro-batch looks up its own users and no others.
+    Each user's first day is keyed state, and is passed on only when it is new or has moved. The day
+    that a user leaves is looked up among those who were first seen after the late view.
     """
-    views = events.where(is_type("page_view"))
-    days = views.select("user_id", F.unix_date(local_day()).alias("day"))
-    corrections = (
-        days.mapInArrow(_earliest_per_user, "user_id string, day int")
-        .groupBy("user_id")
-        .applyInPandasWithState(
-            _corrections,
-            outputStructType="day int, new_visitors bigint",
-            stateStructType="first_day int",
-            outputMode="append",
-            timeoutConf=GroupStateTimeout.NoTimeout,
-        )
-    )
+    days = events.where(is_type("page_view")).select("user_id", local_day().alias("day"))
+    first_days = _earliest_per_user(days).dropDuplicates()
     with large_state(store.spark):
-        return start_stream(corrections, store, NEW_VISITORS.name, _apply, every)
+        return start_stream(first_days, store, NEW_VISITORS.name, _apply, every, "update")

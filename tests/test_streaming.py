@@ -1,6 +1,7 @@
 """Streams end with the batch result however rows are ordered, batched, stopped and replayed."""
 
 import os
+import re
 import time
 from datetime import date, datetime, timedelta
 
@@ -161,6 +162,43 @@ def test_a_first_visit_only_ever_moves_earlier(feed):
         assert counts == [(date(2025, 1, first), 1)]
 
 
+def test_new_visitors_are_counted_without_python_workers(spark, warehouse, awkward_dir):
+    query = visitors.new_visitors(stream_input(spark, awkward_dir, "event_log"), warehouse.live)
+    query.awaitTermination()
+    plan = query._jsq.explainInternal(False)
+    assert "partial_min" in plan and not re.search("Python|Pandas|Arrow", plan)
+
+
+def test_missing_and_empty_user_ids_are_visitors_too(feed, monkeypatch):
+    def views(day: int, *users: str | None) -> list[tuple]:
+        return [event(1, "page_view", f"2025-01-0{day} 12:00", user) for user in users]
+
+    monkeypatch.setattr(compaction, "FAN_IN", 2)
+    stream, untimed = feed("stream_new_visitors"), event(2, "page_view", None, "u1")
+    assert stream.deliver(event(3, "signup", "2025-01-01"), event(4, None, "2025-01-01")) == []
+    counts = stream.deliver(*views(8, None, None, "", "u1", "u1", "U1"), untimed)
+    assert counts == [(date(2025, 1, 8), 4)]
+    counts = stream.deliver(*views(7, None, ""), *views(8, "u1"), *views(9, "U1"))
+    assert sorted(counts) == [(date(2025, 1, 7), 2), (date(2025, 1, 8), 2)]
+    counts = stream.deliver(*views(5, None), *views(6, None, "u1"), *views(7, "", "u2"))
+    assert {day.day: users for day, users in counts} == {5: 1, 6: 1, 7: 2, 8: 1}
+
+
+def test_a_visitor_without_a_time_moves_to_their_first_known_day(feed):
+    stream = feed("stream_new_visitors")
+    assert stream.deliver(event(1, "page_view", None)) == [(None, 1)]
+    assert stream.deliver(event(2, "page_view", "2025-01-08 12:00")) == [(date(2025, 1, 8), 1)]
+
+
+def test_a_late_view_reads_no_visitor_of_an_earlier_day(spark, feed):
+    stream = feed("stream_new_visitors")
+    stream.take_in([event(n, "page_view", "2025-01-06", f"u{n}") for n in range(2000)])
+    stream.take_in([event(2000, "page_view", "2025-01-08", "late")])
+    late = [event(2001, "page_view", "2025-01-07", user) for user in ("late", "u1")]
+    assert rows_read(spark, lambda: stream.take_in(late)) < 50
+    assert sorted(stream.deliver()) == [(date(2025, 1, 6), 2000), (date(2025, 1, 7), 1)]
+
+
 @pytest.mark.parametrize(
     "name", ["stream_dedup_events", "stream_new_visitors", "stream_sessions", "stream_refund_match"]
 )
