@@ -58,34 +58,34 @@ def catch_up(warehouse: Warehouse) -> DataFrame:
     of either tier: the ``action`` taken, and the rows and amount that the archive now holds.
     """
     archive, snapshot = warehouse.archive, restore_reopened_days(warehouse)
-    live, archived = live_events(snapshot), archive.read()
+    live_days = snapshot.days(LIVE_EVENTS)
+    finished = live_days[:-1]
+    # A day that the archive lacks is due whatever it holds, so only the others are counted.
+    shared = archive.exported(finished)
+    live, archived = live_events(snapshot, shared), archive.read(shared)
     live_rows, archive_rows = count_tiers(live, archived)
-    open_day = max(live_rows, default=None)
-    finished = {day: rows for day, rows in live_rows.items() if day != open_day}
-    kept = proven_days(live, archived, finished, archive_rows)
-    due, fragmented = finished.keys() - kept, set(fragmented_days(snapshot))
+    kept = proven_days(live, archived, live_rows, archive_rows)
+    due, fragmented = set(finished) - kept, set(fragmented_days(snapshot))
     # A day that one write stored lies together already, and goes from file to file.
     for days, rebalance in ((due - fragmented, False), (due & fragmented, True)):
         if days:
-            archive.export(on_days(live, days), rebalance=rebalance)
+            archive.export(on_days(live_events(snapshot, days), days), rebalance=rebalance)
 
     def action(day: date) -> str:
-        if day not in live_rows:
-            return "archive_only"
-        if day == open_day:
+        if day == live_days[-1]:
             return "open"
         if day not in archive_rows:
             return "added"
         return "kept" if day in kept else "replaced"
 
-    actions = [(day, action(day)) for day in sorted(live_rows | archive_rows)]
+    actions = [(day, action(day)) for day in live_days]
     held = (
         archive.read()
         .groupBy(F.col("event_date").alias("day"))
         .agg(F.count("*").alias("archive_rows"), F.sum("amount").alias("archive_amount"))
     )
     report = small_table(archive.spark, "day date, action string", actions)
-    return report.join(held, "day", "left").fillna(0)
+    return report.join(held, "day", "full").fillna(0).fillna("archive_only")
 
 
 def retire_old_days(warehouse: Warehouse, hot_days: int = HOT_DAYS) -> DataFrame:
@@ -94,11 +94,12 @@ def retire_old_days(warehouse: Warehouse, hot_days: int = HOT_DAYS) -> DataFrame
     A dropped day leaves the table at once; ``Store.unused_folders`` then lists its files. Returns
     one row per day: its ``outcome`` (hot, dropped or blocked) and its rows before and after.
     """
-    live, archived = warehouse.live, warehouse.archive.read()
+    live = warehouse.live
     with live.change(allow_appends=True) as change:
-        events = live_events(change.before)
+        events, days = live_events(change.before), change.before.days(LIVE_EVENTS)
+        last_old_day = add_days(max(days, default=date.max), -hot_days)
+        archived = warehouse.archive.read(day for day in days if day <= last_old_day)
         live_rows, archive_rows = count_tiers(events, archived)
-        last_old_day = add_days(max(live_rows, default=date.max), -hot_days)
         old = {day: rows for day, rows in live_rows.items() if day <= last_old_day}
         dropped = proven_days(events, archived, old, archive_rows)
         change.drop(LIVE_EVENTS, dropped)

@@ -19,7 +19,7 @@ from daybook.operators.validation import (
     judge_batches,
     valid_events,
 )
-from daybook.session import run_together
+from daybook.session import run_together, small_table
 from daybook.sources.store import Snapshot, Store, Table
 from daybook.sources.tables import (
     LIVE_COURSES,
@@ -29,6 +29,7 @@ from daybook.sources.tables import (
     add_events,
     kept_events,
     live_events,
+    retired_days,
 )
 from daybook.sources.workspace import materialize
 
@@ -107,14 +108,23 @@ def merge_events(live: Store, event_batches: DataFrame) -> DataFrame:
         added = add_events(change, not_yet_stored(arrivals, stored_ids, ["event_id"]))
         if added.has_rows(LIVE_EVENTS):
             change.append(TAKEN_ROWS, added.read(LIVE_EVENTS))
+
+    def totals(events: DataFrame, rows: str, amount: str) -> DataFrame:
+        by_day = events.groupBy(F.col("event_date").alias("day"))
+        return by_day.agg(F.count("*").alias(rows), total_of("amount").alias(amount))
+
+    days = retired_days(change.after).union(change.after.days(LIVE_EVENTS))
+    # Each side is summed on its own, so a caller who only asks for ``inserted`` reads no old row.
     return (
-        stored.withColumn("is_new", F.lit(False))
-        .unionByName(live_events(added).withColumn("is_new", F.lit(True)))
-        .groupBy(F.col("event_date").alias("day"))
-        .agg(
-            F.count_if(~F.col("is_new")).alias("rows_before"),
-            F.count_if("is_new").alias("inserted"),
-            F.count("*").alias("rows_after"),
-            total_of("amount").alias("amount_after"),
+        small_table(live.spark, "day date", [(day,) for day in sorted(days)])
+        .join(totals(stored, "rows_before", "amount_before"), "day", "left")
+        .join(totals(live_events(added), "inserted", "amount_inserted"), "day", "left")
+        .fillna(0)
+        .select(
+            "day",
+            "rows_before",
+            "inserted",
+            (F.col("rows_before") + F.col("inserted")).alias("rows_after"),
+            (F.col("amount_before") + F.col("amount_inserted")).alias("amount_after"),
         )
     )

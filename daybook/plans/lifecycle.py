@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from daybook.functions.calendar import add_days, day_literal, local_day
 from daybook.functions.labels import partition_name
+from daybook.functions.measures import total_of
 from daybook.jobs import archiving, compaction
 from daybook.jobs.deliveries import merge_events
 from daybook.jobs.loading import load_once
@@ -151,22 +152,27 @@ def reopen_retired_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Retire all finished days, merge the delivered events, export again, and report each day."""
     warehouse = _warehouse_with_log(spark, data_dir)
     archiving.catch_up(warehouse)
-    archiving.retire_old_days(warehouse, hot_days=1)
+    loaded = archiving.retire_old_days(warehouse, hot_days=1).select("day", "rows_before")
     retired = retired_days(warehouse.live.snapshot())
 
     merged = merge_events(warehouse.live, read_input(spark, data_dir, "event_batches"))
-    # The report reads archived files that the next export replaces.
-    merged = materialize(merged, "merge_report")
+    # The report refers to archived files that the next export replaces.
+    inserted = materialize(merged.select("day", "inserted"), "merge_report")
     exported = archiving.catch_up(warehouse)
 
     live = warehouse.live.snapshot()
     reopened = F.col("day").isin(*map(day_literal, retired - retired_days(live)))
-    live_rows = live_events(live).groupBy(F.col("event_date").alias("day")).count()
+    live_rows = live_events(live).select(
+        F.col("event_date").alias("day"), F.lit(1).alias("live_rows")
+    )
+    figures = ["rows_before", "inserted", "live_rows", "archive_rows", "archive_amount"]
     return (
-        merged.select("day", reopened.alias("reopened"), "rows_before", "inserted")
-        .join(live_rows.withColumnRenamed("count", "live_rows"), "day", "left")
-        .join(exported.drop("action"), "day")
-        .fillna(0)
+        loaded.unionByName(inserted, allowMissingColumns=True)
+        .unionByName(live_rows, allowMissingColumns=True)
+        .unionByName(exported, allowMissingColumns=True)
+        .groupBy("day")
+        .agg(*[total_of(name).alias(name) for name in figures])
+        .select("day", reopened.alias("reopened"), *figures)
     )
 
 

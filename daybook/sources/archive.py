@@ -1,5 +1,8 @@
 """The long-term tier: plain day-partitioned zstd Parquet, which any engine can query in place."""
 
+from collections.abc import Iterable
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -43,11 +46,23 @@ class Archive:
             compression="zstd",
         )
 
-    def read(self) -> DataFrame:
-        """The archived events with their ``event_date``; none before the first export."""
-        if self._is_empty():
+    def exported(self, days: Iterable[date]) -> list[date]:
+        """Those of ``days`` that have a folder in the archive. No data is read."""
+        names = set(Folder(self.spark, self.path).names())
+        return [day for day in days if f"event_date={day}" in names]
+
+    def read(self, days: Iterable[date] | None = None) -> DataFrame:
+        """The archived events with their ``event_date``; none before the first export.
+
+        With ``days``, no other day is listed or opened.
+        """
+        if days is None:
+            paths = [] if self._is_empty() else [self.path]
+        else:
+            paths = [f"{self.path}/event_date={day}" for day in self.exported(days)]
+        if not paths:
             return small_table(self.spark, DATED_EVENTS)
-        return self.spark.read.schema(DATED_EVENTS).parquet(self.path)
+        return self.spark.read.schema(DATED_EVENTS).option("basePath", self.path).parquet(*paths)
 
     def files(self) -> DataFrame:
         """The ``event_date`` and the ``length`` in bytes of each data file."""

@@ -63,7 +63,7 @@ def reopen_days(change: Change) -> None:
     """
     retired = retired_days(change.after)
     if reopened := retired.intersection(change.after.days(LIVE_EVENTS)):
-        archived = on_days(Archive.beside(change.after.root).read(), reopened)
+        archived = on_days(Archive.beside(change.after.root).read(reopened), reopened)
         _append_events(change, archived, rebalance=False)
         note_retired(change, retired - reopened)
 

@@ -36,6 +36,7 @@ from tests.support import (
     rows_shuffled,
     run_sql,
     uuid,
+    write_inputs,
 )
 
 DAY = "(event_time AT TIME ZONE 'Asia/Seoul')::DATE"
@@ -155,6 +156,60 @@ def test_whole_days_move_between_the_tiers_without_a_shuffle(spark, warehouse):
     assert is_sorted_file(exported, "event_time")
 
 
+def test_daily_upkeep_counts_no_day_that_it_has_nothing_to_decide_on(spark, warehouse):
+    history = [event(n, "signup", "2024-01-06") for n in range(1000)]
+    warehouse.archive.export(frame(spark, "event_log", history))
+    log = [event(n, "signup", f"2025-01-0{6 + n % 2}") for n in range(200)]
+    load_once(warehouse.live, frame(spark, "event_log", log))
+    assert rows_read(spark, lambda: archiving.catch_up(warehouse)) == 100
+    assert rows_read(spark, lambda: archiving.retire_old_days(warehouse, hot_days=1)) <= 500
+    assert bag(archiving.stored_history(warehouse).select(*EVENT_COLUMNS)) == bag(history + log)
+
+
+def test_an_empty_folder_is_no_archived_day(spark, warehouse):
+    log = [event(day, "signup", f"2025-01-0{day}") for day in (6, 7, 8)]
+    load_once(warehouse.live, frame(spark, "event_log", log))
+    refund = event(4, "refund", "2025-01-04", amount=9)
+    warehouse.archive.export(frame(spark, "event_log", [refund]))
+    for day in (5, 6):
+        os.mkdir(f"{warehouse.archive.path}/event_date=2025-01-0{day}")
+    assert {day.day: rest for day, *rest in rows(archiving.catch_up(warehouse))} == {
+        4: ["archive_only", 1, 9],
+        6: ["added", 1, 0],
+        7: ["added", 1, 0],
+        8: ["open", 0, 0],
+    }
+
+
+def test_reopening_does_not_count_the_retired_days_over_and_over(spark, tmp_path):
+    log = [event(n, "signup", "2025-01-06") for n in range(1000)]
+    log += [event(1000, "signup", "2025-01-07"), event(1001, "signup", "2025-01-08")]
+    late = (1, 1, *event(1002, "signup", "2025-01-07"))
+    folder = write_inputs(tmp_path, event_log=log, event_batches=[late])
+    # Load, export, id lookup and reading back, and a count and a proof on each of the two tiers.
+    assert rows_read(spark, lambda: rows(lifecycle.reopen_retired_day(spark, folder))) < 8100
+
+
+def test_reopening_reports_repeated_and_incomplete_rows(spark, tmp_path):
+    twice = event(1, "purchase", "2025-01-06", amount=5)
+    nameless = (None, *event(2, "signup", "2025-01-07", None)[1:])
+    delivered = [
+        (None, None, *event(4, "purchase", "2025-01-06", amount=2)),
+        (1, 1, *event(5, "signup", "2025-01-05")),
+        (2, 1, *event(5, "signup", "2025-01-07")),
+        (3, 1, *event(6, "signup", "2025-01-07", None)),
+        (4, 1, *twice),
+    ]
+    log = [twice, twice, nameless, event(3, "signup", "2025-01-08")]
+    folder = write_inputs(tmp_path, event_log=log, event_batches=delivered)
+    assert {day.day: rest for day, *rest in rows(lifecycle.reopen_retired_day(spark, folder))} == {
+        5: [False, 0, 1, 1, 1, 0],
+        6: [True, 2, 1, 3, 3, 12],
+        7: [False, 1, 0, 0, 1, 0],
+        8: [False, 1, 0, 1, 0, 0],
+    }
+
+
 def test_a_large_delivery_shuffles_the_stored_keys_once(spark, no_broadcasts):
     stored = small_table(spark, "id string", [(None,), ("7",), *((str(n),) for n in range(1000))])
     arrivals = small_table(spark, "id string, n int", [(None, 1), ("7", 2), ("8", 3), ("new", 4)])
