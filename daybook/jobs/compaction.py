@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from daybook.functions.measures import total_of
 from daybook.operators.periods import rows_per_day
 from daybook.sources.files import Folder
+from daybook.sources.parquet import footer_counts
 from daybook.sources.store import Change, Snapshot, Store, Table
 from daybook.sources.tables import LIVE_EVENTS, live_events
 
@@ -39,7 +40,8 @@ def compact_days(
     with live.change(allow_appends=True) as change:
         before = change.before
         days = fragmented_days(before) if days is None else days
-        sizes = rows_per_day(before.read(LIVE_EVENTS, days))
+        with footer_counts(live.spark):
+            sizes = rows_per_day(before.partition_columns(LIVE_EVENTS, days), "write_id")
         large = {day: rows for day, rows in sizes.items() if rows > rows_per_file}
         change.drop(LIVE_EVENTS, sizes)
         if small := sizes.keys() - large.keys():

@@ -1,5 +1,6 @@
 """Selecting events by time in ways that reach the scan, and the days that a log spans."""
 
+from collections import Counter
 from collections.abc import Collection
 from datetime import date, datetime
 from functools import reduce
@@ -101,9 +102,15 @@ def distinct_days(rows: DataFrame, day: Column | None = None) -> list[date]:
     return sorted(row.day for row in days.collect())
 
 
-def rows_per_day(events: DataFrame) -> dict[date, int]:
-    """The number of events on each business day that has any."""
-    return dict(events.groupBy(business_day(events)).count().collect())
+def rows_per_day(events: DataFrame, *partitioned_by: str) -> dict[date, int]:
+    """The number of events on each business day that has any.
+
+    A stored table that is ``partitioned_by`` further columns is counted folder by folder.
+    """
+    totals = Counter()
+    for day, *_, rows in events.groupBy(business_day(events), *partitioned_by).count().collect():
+        totals[day] += rows
+    return dict(totals)
 
 
 def latest_event_time(events: DataFrame) -> datetime | None:

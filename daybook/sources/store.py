@@ -105,6 +105,12 @@ class Snapshot:
         reader = self.root.spark.read.format("parquet").schema(table.schema)
         return self._load(reader, table, days, table.schema)
 
+    def partition_columns(self, table: Table, days: Iterable[date] | None = None) -> DataFrame:
+        """The ``write_id`` and the day of each row of a partitioned table, or of some days."""
+        reader = self.root.spark.read.format("parquet").schema(table.schema)
+        schema = StructType.fromDDL(f"write_id string, {table.day_column} date")
+        return self._load(reader, table, days, schema)
+
     def files(self, table: Table) -> DataFrame:
         """The day and the ``length`` in bytes of each data file of a partitioned table."""
         schema = StructType.fromDDL(f"{table.day_column} date, length bigint")

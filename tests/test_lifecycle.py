@@ -16,7 +16,7 @@ from daybook.operators.copies import not_yet_stored
 from daybook.operators.tiers import verify_archive, whole_history
 from daybook.plans import lifecycle
 from daybook.schema import EVENT_COLUMNS
-from daybook.session import small_table
+from daybook.session import setting, small_table
 from daybook.sources import catalog
 from daybook.sources.files import Folder
 from daybook.sources.inputs import read_events, read_input
@@ -318,6 +318,40 @@ def test_compaction_cuts_large_days_and_skips_tidy_ones(spark, loaded, events):
     assert compaction.fragmented_days(change.after) == []
 
 
+def test_compaction_reads_each_row_once(spark, warehouse):
+    log = [event(n, "signup", f"2025-01-0{6 + n % 2}") for n in range(500)]
+    for _ in range(2):
+        with warehouse.live.change() as change:
+            add_events(change, frame(spark, "event_log", log))
+    assert rows_read(spark, lambda: compaction.compact_days(warehouse.live)) < 1010
+    assert bag(live_events(warehouse.live).drop("event_date")) == bag(log * 2)
+    assert spark.conf.get("spark.sql.parquet.aggregatePushdown") == "false"
+    assert "parquet" in spark.conf.get("spark.sql.sources.useV1SourceList")
+
+
+def test_compaction_sizes_a_day_by_all_its_rows_in_all_its_files(spark, warehouse):
+    nameless = (None, *event(1, "signup", "2025-01-06", None)[1:])
+    full_day = [nameless] * 100 + [event(2, "signup", "2025-01-06")] * 200
+    larger_day = [event(n, "signup", "2025-01-07") for n in range(301)]
+    log = [*full_day, *larger_day, event(3, "signup", None)]
+    # Files of many row groups, each of which is read in several splits.
+    with (
+        setting(spark, "parquet.block.size", 1),
+        setting(spark, "spark.sql.files.maxPartitionBytes", 2048),
+    ):
+        for _ in range(2):
+            with warehouse.live.change() as change:
+                add_events(change, frame(spark, "event_log", log))
+        change = compaction.compact_days(warehouse.live, rows_per_file=600)
+    report = compaction.compaction_report(change).orderBy("day")
+    assert rows(report.select("row_count", "distinct_event_ids", "files_after")) == [
+        (600, 1, 1),
+        (602, 301, 2),
+        (2, 1, 1),
+    ]
+    assert bag(live_events(warehouse.live).drop("event_date")) == bag(log * 2)
+
+
 def test_the_named_table_follows_the_published_folders(spark, loaded):
     name = fresh_name("events")
     catalog.register_events(loaded.live.snapshot(), name)
